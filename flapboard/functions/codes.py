@@ -40,7 +40,7 @@ _SUBURBAN_LINE = r"^S([0-9]+)\z"
 _TYPE_WIDTH = 8
 
 
-def uic_from_station_id(station_id: Column) -> Column:
+def uic_from_station_id(station_id: Column | str) -> Column:
     """The code after the last dot of a feed id, as nine characters; empty if there is none."""
     code = clean_text(F.substring_index(station_id, ".", -1))
     return F.coalesce(F.lpad(code, UIC_WIDTH, "0"), F.lit(""))
@@ -60,11 +60,11 @@ def country_from_uic(uic_code: Column) -> Column:
 
 
 def split_vehicle_type(published: Column) -> tuple[Column, Column]:
-    """The service class and line of a published type.
+    """The service class and line of a published type that is already trimmed.
 
     Suburban trains are published by line, like ``S41``; they all belong to the one class ``S``.
     """
-    code = F.upper(clean_text(published))
+    code = F.upper(published)
     line = F.nullif(F.regexp_extract(code, _SUBURBAN_LINE, 1), F.lit(""))
     type_code = F.coalesce(
         F.when(code.rlike(_SUBURBAN_LINE), SUBURBAN_TYPE),

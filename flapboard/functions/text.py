@@ -1,14 +1,11 @@
-"""Read the feed's loosely typed scalars. A bad value gives null or a default, never an error."""
+"""Read the feed's loosely typed scalars. A bad value gives null or a default, never an error.
+
+White space is Unicode's throughout, which is what ``(?U)`` selects in the patterns.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 # The feed's spellings of a flag, in any case.
 TRUE_WORDS = ("1", "true", "yes")
 FALSE_WORDS = ("0", "false", "no")
@@ -16,18 +13,13 @@ FALSE_WORDS = ("0", "false", "no")
 _LARGEST_BIGINT = 2**63 - 1
 
 
-def trimmed(text: Column | str) -> Column:
-    """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def clean_text(text: Column | str, width: int | None = None) -> Column:
     """Trimmed text, null if nothing is left, cut to the ``width`` of the column it goes into."""
-    cleaned = F.nullif(trimmed(text), F.lit(""))
-    return cleaned if width is None else F.substring(cleaned, 1, width)
+    trimmed = F.get(F.regexp_extract_all(text, F.lit(r"(?Us)(\S(?:.*\S)?)")), 0)
+    return trimmed if width is None else F.substring(trimmed, 1, width)
 
 
-def first_filled(preferred: Column, fallback: Column) -> Column:
+def first_filled(preferred: Column | str, fallback: Column | str) -> Column:
     """``preferred`` unless it is null or empty. White space counts as filled."""
     return F.coalesce(F.nullif(preferred, F.lit("")), fallback)
 
@@ -35,28 +27,27 @@ def first_filled(preferred: Column, fallback: Column) -> Column:
 def as_integer(text: Column) -> Column:
     """A whole number as a bigint, else null.
 
-    One that is too long becomes the largest bigint of its sign, so that range checks reject it.
+    One with too many digits becomes the largest bigint, so that range checks reject it.
     """
-    digits = trimmed(text)
-    oversized = F.when(digits.rlike(r"^\+?[0-9]+\z"), _LARGEST_BIGINT).when(
-        digits.rlike(r"^-[0-9]+\z"), -_LARGEST_BIGINT
+    number = F.coalesce(
+        text.try_cast("bigint"), clean_text(text).try_cast("bigint"), F.lit(_LARGEST_BIGINT)
     )
-    return F.coalesce(digits.try_cast("bigint"), oversized)
+    return F.when(text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"), number)
 
 
-def says_true(text: Column) -> Column:
+def says_true(text: Column | str) -> Column:
     """Whether ``text`` spells true; anything else, null included, is false."""
     return F.coalesce(_spells(text, TRUE_WORDS), F.lit(False))
 
 
-def as_flag(text: Column) -> Column:
+def as_flag(text: Column | str) -> Column:
     """True or false as ``text`` spells it, else null."""
     return F.when(_spells(text, TRUE_WORDS), True).when(_spells(text, FALSE_WORDS), False)
 
 
-def as_coordinate(text: Column) -> Column:
+def as_coordinate(text: Column | str) -> Column:
     """Degrees to six decimals; null if not a number, too large, or the feed's 0 for unknown."""
-    number = trimmed(text)
+    number = clean_text(text)
     return F.when(number.try_cast("double") != 0, number.try_cast("decimal(9,6)"))
 
 
@@ -66,8 +57,8 @@ def case_key(text: Column | str) -> Column:
     Lowering and then raising the case merges sharp s, final sigma and ligatures as folding does.
     It would also merge the dotless i with i, so that letter is first swapped for a noncharacter.
     """
-    return F.upper(F.lower(F.translate(text, "\u0131", "\uffff")))
+    return F.upper(F.lower(F.translate(text, "\N{LATIN SMALL LETTER DOTLESS I}", chr(0xFFFF))))
 
 
-def _spells(text: Column, words: tuple[str, ...]) -> Column:
-    return trimmed(text).rlike(rf"(?i)^({'|'.join(words)})\z")
+def _spells(text: Column | str, words: tuple[str, ...]) -> Column:
+    return F.rlike(text, F.lit(rf"^(?U:\s*)(?i:{'|'.join(words)})(?U:\s*)$"))

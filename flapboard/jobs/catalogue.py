@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import utc_now
-from flapboard.operators.boards import offers
-from flapboard.operators.catalogue import parse_pulls
+from flapboard.operators.catalogue import listed_stations, parse_pulls
 from flapboard.operators.dimensions import merge_stations
-from flapboard.operators.hubs import resolve_requests
+from flapboard.operators.hubs import with_requested_hub
 from flapboard.operators.run_log import catalogue_entries
 from flapboard.sources.changes import Append, Change, Replace, Upsert
 from flapboard.sources.literals import literal_rows
@@ -46,13 +45,13 @@ def seed_station_catalogue(
         pulls = checkpointed(parse_pulls(unread))
         if pulls.isEmpty():
             return []
-        listed = offers(pulls, "stations")
+        listed = listed_stations(pulls)
         hub_ids = _hub_ids(hubs, listed, landed).withColumn("is_hub", F.lit(True))
         flagged = listed.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"])
-        entries = catalogue_entries(pulls.where("is_readable"), trigger_source, started)
+        readable = pulls.where("is_readable")
         return [
             Replace(STATIONS, merge_stations(tables.read(STATIONS), flagged)),
-            Upsert(INGESTION_RUNS, entries),
+            Upsert(INGESTION_RUNS, catalogue_entries(readable, trigger_source, started), readable),
             Append(CATALOGUE_RECEIPTS, pulls),
         ]
 
@@ -64,4 +63,4 @@ def _hub_ids(hubs: list[str] | None, listed: DataFrame, landed: Tables) -> DataF
         timed = landed.read(BOARD_POLLS).where("trigger_source = 'timer'")
         return timed.selectExpr("requested_station AS station_id").distinct()
     requests = literal_rows(landed.spark, [(hub,) for hub in hubs], "requested_station string")
-    return resolve_requests(requests, listed).select("station_id").distinct()
+    return with_requested_hub(requests, listed).select("hub.station_id").distinct()

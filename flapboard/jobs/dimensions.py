@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flapboard.operators.boards import offers, parse_polls
+from flapboard.operators.boards import parse_polls, platform_offers, station_offers, vehicle_offers
 from flapboard.operators.dimensions import (
     merge_platforms,
     merge_stations,
@@ -26,22 +26,21 @@ from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
 
 
 class Dimension(NamedTuple):
-    """A dimension table, the array of a parsed poll that feeds it, and how the two are merged."""
+    """A dimension table, what parsed polls offer to it, and how the two are merged."""
 
     table: Table
-    offered_as: str
+    offers: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
 
     def change(self, tables: Tables, parsed: DataFrame) -> Change:
         """The table after the offers of some parsed polls."""
-        merged = self.merge(tables.read(self.table), offers(parsed, self.offered_as))
-        return Replace(self.table, merged)
+        return Replace(self.table, self.merge(tables.read(self.table), self.offers(parsed)))
 
 
-STATION_DIMENSION = Dimension(STATIONS, "stations", merge_stations)
-TYPE_DIMENSION = Dimension(VEHICLE_TYPES, "vehicles", with_discovered_types)
-VEHICLE_DIMENSION = Dimension(VEHICLES, "vehicles", merge_vehicles)
-PLATFORM_DIMENSION = Dimension(PLATFORMS, "platforms", merge_platforms)
+STATION_DIMENSION = Dimension(STATIONS, station_offers, merge_stations)
+TYPE_DIMENSION = Dimension(VEHICLE_TYPES, vehicle_offers, with_discovered_types)
+VEHICLE_DIMENSION = Dimension(VEHICLES, vehicle_offers, merge_vehicles)
+PLATFORM_DIMENSION = Dimension(PLATFORMS, platform_offers, merge_platforms)
 
 DIMENSIONS = (STATION_DIMENSION, TYPE_DIMENSION, VEHICLE_DIMENSION, PLATFORM_DIMENSION)
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from flapboard.functions.clock import utc_now
 from flapboard.jobs.backlog import changed_records, records_around
 from flapboard.jobs.dimensions import DIMENSIONS
-from flapboard.operators.boards import offers, parse_polls
-from flapboard.operators.hubs import resolve_requests
-from flapboard.operators.lookups import matching
+from flapboard.operators.boards import parse_polls, sightings
+from flapboard.operators.hubs import with_requested_hub
 from flapboard.operators.merge import MARKED_RECORDS, count_merge_actions
-from flapboard.operators.run_log import closed_entries, not_yet_loaded, opened_entries
-from flapboard.sources.changes import Change, Insert, Upsert
+from flapboard.operators.run_log import closed_entries, loaded_runs, opened_entries
+from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.literals import literal_rows
 from flapboard.sources.schemas import (
     BOARD_POLLS,
@@ -64,7 +63,8 @@ def ingest_run_log(
     """Load all pending polls and return their closed log entries."""
     store = open_warehouse(spark, source, warehouse)
     polls = open_tables(spark, source).read(BOARD_POLLS)
-    pending = not_yet_loaded(polls, store.tables().read(INGESTION_RUNS))
+    loaded = loaded_runs(store.tables().read(INGESTION_RUNS), polls)
+    pending = polls.join(loaded, "run_id", "left_anti")
     log = ingest_polls(store, polls).read(INGESTION_RUNS)
     return log.join(pending, "run_id", "left_semi").select(
         "run_id",
@@ -89,7 +89,14 @@ def ingest_run_log(
 def ingest_polls(store: Warehouse, polls: DataFrame) -> Tables:
     """Open, load and close the runs of ``polls`` that the warehouse has not dealt with yet."""
     started = utc_now()
-    store.commit(lambda tables: [Upsert(INGESTION_RUNS, opened_entries(_pending(tables, polls)))])
+
+    def open_runs(tables: Tables) -> list[Change]:
+        pending = polls.join(_settled_runs(tables, polls), "run_id", "left_anti")
+        return [Upsert(INGESTION_RUNS, opened_entries(pending))]
+
+    before = store.tables()
+    if store.commit(open_runs).version == before.version:
+        return before
     return store.commit(lambda tables: plan_load(tables, polls, started))
 
 
@@ -97,36 +104,37 @@ def plan_load(
     tables: Tables, polls: DataFrame, started: datetime, *, accept_late_runs: bool = False
 ) -> list[Change]:
     """All changes that the pending ones of ``polls`` make. Each payload is parsed once."""
-    parsed = parse_polls(_pending(tables, polls))
+    parsed = parse_polls(polls, skipped_runs=_settled_runs(tables, polls))
     parsed = checkpointed(parsed.withColumn("payload", F.expr("nvl2(failure, payload, NULL)")))
     if parsed.isEmpty():
         return []
 
     loadable = parsed.where("failure IS NULL")
     failed = parsed.where("failure IS NOT NULL").withColumnRenamed("failure", "reason")
-    sightings = offers(loadable, "sightings")
-    stored = records_around(tables, sightings)
-    changed = changed_records(tables, sightings, stored=stored, accept_late_runs=accept_late_runs)
-    actions = count_merge_actions(stored, sightings, accept_late_runs=accept_late_runs)
+    seen = sightings(loadable)
+    stored = records_around(tables, seen)
+    changed = changed_records(tables, seen, stored=stored, accept_late_runs=accept_late_runs)
+    actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)
+    entries = closed_entries(parsed, actions, tables.read(STATIONS), started)
     return [
         *(dimension.change(tables, loadable) for dimension in DIMENSIONS),
         Upsert(MARKED_RECORDS, changed),
-        Upsert(INGESTION_RUNS, closed_entries(parsed, actions, tables.read(STATIONS), started)),
-        Insert(QUARANTINED_POLLS, failed.select(*QUARANTINED_POLLS.columns)),
+        Upsert(INGESTION_RUNS, entries, keys=parsed),
+        Append(QUARANTINED_POLLS, failed),
     ]
 
 
-def _pending(tables: Tables, polls: DataFrame) -> DataFrame:
-    """The polls that are neither loaded nor in quarantine, where they would only fail again."""
-    unloaded = not_yet_loaded(polls, tables.read(INGESTION_RUNS))
-    return unloaded.join(tables.read(QUARANTINED_POLLS), "run_id", "left_anti")
+def _settled_runs(tables: Tables, polls: DataFrame) -> DataFrame:
+    """The runs to leave alone: those loaded, and those in quarantine, which would fail again."""
+    quarantined = tables.read(QUARANTINED_POLLS).select("run_id")
+    return loaded_runs(tables.read(INGESTION_RUNS), polls).union(quarantined)
 
 
 def _polls_of(station: str, polls: DataFrame, stations: DataFrame) -> DataFrame:
     """The polls that asked for ``station``, by whichever of its id, code and name."""
     hubs = stations.where("is_hub")
     wanted = literal_rows(polls.sparkSession, [(station,)], "requested_station string")
-    spellings = resolve_requests(polls, hubs).join(
-        resolve_requests(wanted, hubs), "poll_target", "left_semi"
-    )
-    return polls.join(spellings, "requested_station", "left_semi")
+    target = with_requested_hub(wanted, hubs).first().poll_target
+    resolved = with_requested_hub(polls.select("requested_station").distinct(), hubs)
+    spellings = [row[0] for row in resolved.where(F.col("poll_target") == target).collect()]
+    return polls.where(F.col("requested_station").isin(spellings))

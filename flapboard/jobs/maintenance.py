@@ -1,0 +1,64 @@
+"""Keep a long-lived warehouse quick to read, and tell which of its files are no longer needed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flapboard.operators.merge import MARKED_RECORDS
+from flapboard.sources.changes import Change, Replace, ReplaceDays
+from flapboard.sources.files import Files
+from flapboard.sources.literals import literal_rows
+from flapboard.sources.schemas import Table
+from flapboard.sources.tables import Layout, Tables
+from flapboard.sources.warehouse import Folder, Warehouse
+
+
+def compact_warehouse(spark: SparkSession, warehouse: Folder) -> DataFrame:
+    """Give each day of each table a single folder, and return how many each table has.
+
+    This splits adopted tables by day, so that loads stop scanning them, and joins the many small
+    folders that streams append. No row changes.
+    """
+
+    def plan(tables: Tables) -> list[Change]:
+        changes = (_compaction(tables, name, layout) for name, layout in tables.layouts.items())
+        return [change for change in changes if change]
+
+    layouts = Warehouse(spark, warehouse).commit(plan).layouts
+    counts = [(name, len(layout.folders)) for name, layout in layouts.items()]
+    return literal_rows(spark, counts, "table_name string, folders int")
+
+
+def expired_folders(spark: SparkSession, warehouse: Folder, *, keep_versions: int = 10) -> DataFrame:
+    """The data folders that none of the latest versions reads, for a retention job to remove.
+
+    Folders of commits that may still be under way are never listed, nor are adopted tables.
+    """
+    store = Warehouse(spark, warehouse)
+    latest = store.tables().version
+    kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+    in_use = {
+        folder.partition("/day=")[0]
+        for version in kept
+        for layout in store.tables(version).layouts.values()
+        for folder in layout.folders
+    }
+    files = Files(spark, store.folder)
+    expired = [
+        (table, folder)
+        for table in files.names(f"{store.folder}/[^_]*")
+        for batch in files.names(f"{store.folder}/{table}/v[0-9]*-*")
+        if int(batch[1:].partition("-")[0]) <= latest
+        and (folder := f"{store.folder}/{table}/{batch}") not in in_use
+    ]
+    return literal_rows(spark, expired, "table_name string, folder string")
+
+
+def _compaction(tables: Tables, name: str, layout: Layout) -> Change | None:
+    if layout.day_column is None:
+        return None
+    table = Table(name, layout.schema, day_column=layout.day_column)
+    if name == MARKED_RECORDS.name:
+        table = MARKED_RECORDS
+    if layout.base:
+        return Replace(table, tables.read(table))
+    scattered = [day for day, folders in layout.day_folders.items() if len(folders) > 1]
+    return ReplaceDays(table, tables.read(table, scattered), scattered) if scattered else None

@@ -29,7 +29,7 @@ def migrate_warehouse(
     store = open_warehouse(spark, source, warehouse)
     written = set_up(store)
     tables = store.tables()
-    views = register_views(spark, tables)
+    views = register_views(tables)
     logger.info("tables written: %s", ", ".join(written) or "none")
     logger.info("views registered: %s", ", ".join(views))
     return tables.read(VEHICLE_TYPES)

@@ -1,9 +1,11 @@
 """Turn the feed's descriptions of stations into typed rows."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.functions.arrays import last_per_key
+from flapboard.functions.arrays import last_per_key, unnested
 from flapboard.functions.codes import country_from_uic, uic_from_station_id
 from flapboard.functions.documents import parse_document, parse_objects
 from flapboard.functions.text import as_coordinate, clean_text
@@ -13,36 +15,6 @@ STATION_FIELDS = """
 """
 
 
-def station_id_of(info: Column) -> Column:
-    """The id in a station description; null if it is missing or blank."""
-    return clean_text(info["id"], 24)
-
-
-def identified(infos: Column) -> Column:
-    """The station descriptions of an array that have an id, as ``(station_id, info)``."""
-    keyed = F.transform(
-        infos, lambda info: F.struct(station_id_of(info).alias("station_id"), info.alias("info"))
-    )
-    return F.filter(keyed, lambda station: station["station_id"].isNotNull())
-
-
-def typed_station(station: Column) -> Column:
-    """The columns of the station dimension for one element of :func:`identified`."""
-    station_id, info = station["station_id"], station["info"]
-    uic_code = uic_from_station_id(station_id)
-    standard_name = clean_text(info["standardname"], 120)
-    return F.struct(
-        station_id.alias("station_id"),
-        uic_code.alias("uic_code"),
-        country_from_uic(uic_code).alias("country_code"),
-        F.coalesce(clean_text(info["name"], 120), standard_name, station_id).alias("name"),
-        standard_name.alias("standard_name"),
-        as_coordinate(info["locationY"]).alias("latitude"),
-        as_coordinate(info["locationX"]).alias("longitude"),
-        clean_text(info["@id"], 200).alias("source_url"),
-    )
-
-
 def parse_pulls(pulls: DataFrame) -> DataFrame:
     """One row per catalogue pull: whether it ``is_readable``, and the ``stations`` it lists.
 
@@ -51,10 +23,45 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     documents = pulls.dropDuplicates(["run_id"]).withColumn(
         "document", parse_document("payload", "station array<string>")
     )
-    listed = identified(parse_objects(F.col("document.station"), STATION_FIELDS))
+    listed = F.transform(parse_objects(F.col("document.station"), STATION_FIELDS), identified)
+    with_id = F.filter(listed, lambda station: station["station_id"].isNotNull())
     return documents.select(
         "run_id",
         "started_utc",
-        F.col("document").isNotNull().alias("is_readable"),
-        F.transform(last_per_key(listed, "station_id"), typed_station).alias("stations"),
+        F.expr("document IS NOT NULL AS is_readable"),
+        last_per_key(with_id, "station_id").alias("stations"),
+    )
+
+
+def listed_stations(pulls: DataFrame) -> DataFrame:
+    """The typed stations of parsed pulls."""
+    return typed_stations(unnested(pulls, "stations", "station"))
+
+
+def identified(info: Column) -> Column:
+    """A station description as ``(station_id, info)``; the id is null if missing or blank."""
+    return F.struct(clean_text(info["id"], 24).alias("station_id"), info.alias("info"))
+
+
+def typed_stations(runs: DataFrame, *others: Column) -> DataFrame:
+    """The station dimension's columns, from runs with one :func:`identified` ``station`` each."""
+    return runs.where("station.station_id IS NOT NULL").select(*_station_columns(), *others)
+
+
+@cache
+def _station_columns() -> tuple[Column | str, ...]:
+    uic_code = uic_from_station_id("station.station_id")
+    standard_name = clean_text("station.info.standardname", 120)
+    name = F.coalesce(clean_text("station.info.name", 120), standard_name, "station.station_id")
+    return (
+        "run_id",
+        "station.station_id",
+        uic_code.alias("uic_code"),
+        country_from_uic(uic_code).alias("country_code"),
+        name.alias("name"),
+        standard_name.alias("standard_name"),
+        as_coordinate("station.info.locationY").alias("latitude"),
+        as_coordinate("station.info.locationX").alias("longitude"),
+        clean_text("station.info.`@id`", 200).alias("source_url"),
+        F.col("started_utc").alias("seen_utc"),
     )

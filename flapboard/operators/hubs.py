@@ -1,47 +1,28 @@
 """Find the hub that someone meant by an id, a UIC code or a name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.text import case_key, clean_text
 
-# The ways to name a hub, most trusted first.
-MATCH_KINDS = ("id", "uic", "name")
 
+def with_requested_hub(requests: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the ``hub`` that each ``requested_station`` means, and the ``poll_target`` to ask for.
 
-def resolve_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Match each distinct ``requested_station`` with one of the candidate stations.
-
-    Gives ``matched_by``, ``station_id``, ``station_name`` and the ``poll_target`` to ask the feed
-    for. An unmatched request is passed on as typed, since the feed may know a station that we do
-    not. Of equally good candidates the smallest id wins.
+    ``hub`` is a struct of ``station_id``, ``name`` and ``matched_by``, or null. An id counts before
+    a UIC code, and that before a name in any case; of equally good hubs the smallest id wins. An
+    unmatched request is passed on as typed, since the feed may know a station that we do not.
     """
-    known = (
-        candidates.select(
-            F.struct("station_id", "name").alias("hub"),
-            _spellings(F.col("station_id"), F.col("uic_code"), case_key("name")),
-        )
-        .groupBy("level", "spelling")
-        .agg(F.min("hub").alias("hub"))
-    )
     token = clean_text("requested_station")
-    asked = requests.select("requested_station").distinct()
-    found = F.when(F.col("hub").isNotNull(), F.struct("level", "hub"))
-    best = (
-        asked.select("*", _spellings(token, token, case_key(token)))
-        .join(known, ["level", "spelling"], "left")
-        .groupBy("requested_station")
-        .agg(F.min(found).alias("best"))
-    )
-    kind = F.get(F.lit(list(MATCH_KINDS)), F.col("best.level"))
-    return best.select(
-        "requested_station",
-        F.coalesce(kind, F.lit("none")).alias("matched_by"),
-        "best.hub.station_id",
-        F.col("best.hub.name").alias("station_name"),
-        F.coalesce("best.hub.station_id", token).alias("poll_target"),
-    )
-
-
-def _spellings(as_id: Column, as_uic: Column, as_name: Column) -> Column:
-    return F.posexplode(F.array(as_id, as_uic, as_name)).alias("level", "spelling")
+    spellings = {
+        "id": (token, F.col("station_id")),
+        "uic": (token, F.col("uic_code")),
+        "name": (case_key(token), case_key("name")),
+    }
+    for kind, (as_asked, as_known) in spellings.items():
+        hub = F.expr(f"min(struct(station_id, name, '{kind}' AS matched_by)) AS hub_by_{kind}")
+        known = hubs.groupBy(as_known.alias("spelling")).agg(hub)
+        requests = requests.withColumn("spelling", as_asked).join(known, "spelling", "left")
+    candidates = [f"hub_by_{kind}" for kind in spellings]
+    resolved = requests.withColumn("hub", F.coalesce(*candidates)).drop("spelling", *candidates)
+    return resolved.withColumn("poll_target", F.coalesce("hub.station_id", token))

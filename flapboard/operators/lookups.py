@@ -4,8 +4,6 @@ Stations and vehicles grow with the network, so nothing here forces a broadcast.
 when it has measured the side as small, and otherwise splits the hot keys of a shuffled join.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +54,13 @@ def overall(rows: DataFrame, aggregate: str) -> Column:
     return rows.selectExpr(aggregate).scalar()
 
 
-def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``rows``.
+def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies between its extremes in ``rows``.
 
-    The range of the first key column reaches the scan, so a long history is mostly skipped.
+    The bounds reach the scan, so most of a long history is skipped before it is joined.
     """
-    lead = key[0]
-    in_range = F.col(lead).between(overall(rows, f"min({lead})"), overall(rows, f"max({lead})"))
-    return stored.where(in_range).join(rows, list(key), "left_semi")
+    lowest, highest = overall(rows, f"min({column})"), overall(rows, f"max({column})")
+    return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
 
 
 def days_of(rows: DataFrame, column: str) -> list[str]:

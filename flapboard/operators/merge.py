@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
+from flapboard.operators.spreading import spread
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS
 
 KEY = list(DEPARTURE_KEY)
@@ -55,7 +56,7 @@ def rejected_runs(sightings: DataFrame) -> DataFrame:
 
 def accepted_sightings(sightings: DataFrame) -> DataFrame:
     """The sightings of the runs that are not rejected, each once."""
-    return sightings.join(rejected_runs(sightings), "run_id", "left_anti").distinct()
+    return spread(sightings, *KEY).join(rejected_runs(sightings), "run_id", "left_anti").distinct()
 
 
 def fold_sightings(
@@ -89,9 +90,9 @@ def fold_sightings(
 def count_merge_actions(
     stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
 ) -> DataFrame:
-    """For each run, how many of its sightings a merge inserts, updates and skips as replayed."""
+    """For each run, how many of its distinct sightings a merge inserts, updates and skips."""
     floors = stored.groupBy(*KEY).agg(F.max(_replay_floor(accept_late_runs)).alias("replay_floor"))
-    seen = sightings.select("run_id", *KEY).distinct().join(floors, KEY, "left")
+    seen = sightings.select("run_id", *KEY).join(floors, KEY, "left")
     replays = seen.groupBy("run_id").agg(
         F.expr("count(*) AS rows_staged"),
         F.expr("count_if(run_id <= replay_floor) AS rows_replayed"),

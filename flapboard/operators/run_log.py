@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.clock import minutes_between, moment, utc_now
 from flapboard.operators.derived import MAX_DELAY_S, MIN_DELAY_S
-from flapboard.operators.hubs import resolve_requests
-from flapboard.operators.lookups import matching, overall
+from flapboard.operators.hubs import with_requested_hub
+from flapboard.operators.lookups import overall, within_range
 from flapboard.sources.schemas import INGESTION_RUNS
 
 CATALOGUE_REQUEST = "__station_catalogue__"
@@ -31,10 +31,9 @@ _POLL_COLUMNS = (
 )
 
 
-def not_yet_loaded(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows of ``runs`` whose run the log does not hold as a success."""
-    loaded = matching(log.where("status = 'success'"), runs, ["run_id"])
-    return runs.join(loaded, "run_id", "left_anti")
+def loaded_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ids of the successful runs in the part of the log that ``runs`` could belong to."""
+    return within_range(log, runs, "run_id").where("status = 'success'").select("run_id")
 
 
 def opened_entries(polls: DataFrame) -> DataFrame:
@@ -57,19 +56,16 @@ def closed_entries(
         "feed_timestamp_utc",
         "departures_returned",
         "duplicates_dropped + unusable_dropped AS rows_skipped",
-        "size(stations) AS stations_upserted",
-        "size(vehicles) AS vehicles_upserted",
+        "stations_named AS stations_upserted",
+        "vehicles_named AS vehicles_upserted",
         "'success' AS status",
     )
 
-    failures = parsed.where("failure IS NOT NULL")
-    asked_for = resolve_requests(failures, stations.where("is_hub")).selectExpr(
-        "requested_station", "station_id AS hub_id"
-    )
+    failures = with_requested_hub(parsed.where("failure IS NOT NULL"), stations.where("is_hub"))
     reasons = " ".join(f"WHEN '{kind}' THEN '{text}'" for kind, text in FAILURE_MESSAGES.items())
-    failed = failures.join(asked_for, "requested_station").selectExpr(
+    failed = failures.selectExpr(
         *_POLL_COLUMNS,
-        "coalesce(station_id, hub_id) AS station_id",
+        "coalesce(station_id, hub.station_id) AS station_id",
         "departures_returned",
         "'failed' AS status",
         f"concat(failure, ': ', CASE failure {reasons} END) AS error_message",

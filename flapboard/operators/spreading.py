@@ -1,0 +1,18 @@
+"""Share out a small input that takes much work."""
+
+from pyspark.sql import DataFrame
+
+_FEW_SPLITS = 4
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Partition freshly read rows by ``keys`` if only a few tasks would read them.
+
+    Parquet packs repetitive boards so tightly that a whole day's polls can be a single split. A
+    larger input is left alone, so that it is still combined before its first shuffle.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() < min(_FEW_SPLITS, cores)
+    return scan.repartition(cores, *keys) if is_small else scan

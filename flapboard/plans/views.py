@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.plans import coverage, hours, operations, platforms, quality, services, stations
 from flapboard.plans.departures import departures_wide
-from flapboard.sources.tables import Source, open_tables
+from flapboard.sources.schemas import STORED_TABLES
+from flapboard.sources.tables import Source, Tables, open_tables
 
 
 def calendar_departures(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,12 +35,20 @@ VIEWS = (
 )
 
 
-def register_views(spark: SparkSession, source: Source) -> list[str]:
+def register_views(tables: Tables) -> list[str]:
     """Register the ``VIEWS`` in the session under their functions' names, and return those.
 
     The views show the tables as they are now. Register them again to see later commits.
     """
-    tables = open_tables(spark, source)
     for view in VIEWS:
-        view(spark, tables).createOrReplaceTempView(view.__name__)
+        view(tables.spark, tables).createOrReplaceTempView(view.__name__)
     return [view.__name__ for view in VIEWS]
+
+
+def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Answer a Spark SQL query over the stored tables and the reporting views."""
+    tables = open_tables(spark, source)
+    for name in tables.layouts if tables.version else (table.name for table in STORED_TABLES):
+        tables[name].createOrReplaceTempView(name)
+    register_views(tables)
+    return spark.sql(query)

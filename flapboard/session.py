@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of the ingest runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a restarted stream reuse those classes; no job here adds jars to its session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

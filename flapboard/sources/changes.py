@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import days_of, matching
+from flapboard.operators.lookups import days_of, within_range
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed
@@ -36,7 +36,7 @@ class Replace(Change):
         if table.schema:
             casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
             rows = rows.selectExpr(*casts)
-        schema = table.public_schema or table.schema or rows.schema.toNullable().toDDL()
+        schema = table.public_schema or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         layout = Layout(schema, table.day_column)
         if table.day_column is None:
             rows.write.parquet(folder)
@@ -98,21 +98,29 @@ class Insert(Change):
 
 @dataclass(frozen=True, eq=False)
 class Upsert(Change):
-    """The rows take the place of stored rows with their key. Only their days are rewritten."""
+    """The rows take the place of stored rows with their key. Only their days are rewritten.
+
+    Attributes:
+        keys: the rows' key and day columns, if those are at hand without computing the rows.
+    """
+
+    keys: DataFrame | None = None
 
     def write(self, tables: Tables, folder: str) -> Layout:
-        table = self.table
-        rows = checkpointed(self.rows)
+        table, rows, keys = self.table, self.rows, self.keys
         if table.name not in tables:
             return Replace(table, rows).write(tables, folder)
-        touched = rows.select(table.day_column)
+        if keys is None:
+            keys = rows = checkpointed(rows)
+        touched = keys.select(table.day_column)
         if table.day_column not in table.key:
-            moved_from = matching(tables.read(table), rows, table.key)
+            nearby = within_range(tables.read(table), keys, table.key[0])
+            moved_from = nearby.join(keys, list(table.key), "left_semi")
             touched = touched.union(moved_from.select(table.day_column))
         days = days_of(touched, table.day_column)
         if not days:
             return tables.layouts[table.name]
-        kept = tables.read(table, days).join(rows, list(table.key), "left_anti")
+        kept = tables.read(table, days).join(keys, list(table.key), "left_anti")
         return ReplaceDays(table, kept.unionByName(rows), days).write(tables, folder)
 
 

@@ -34,6 +34,12 @@ class Layout:
     highest_id: int | None = None
     version: int = 0
 
+    @property
+    def folders(self) -> list[str]:
+        """Every folder that the table reads."""
+        by_day = [folder for folders in self.day_folders.values() for folder in folders]
+        return [self.base, *by_day] if self.base else by_day
+
 
 class Tables:
     """One unchanging state of a set of tables; ``tables["stations"]`` is a DataFrame."""

@@ -7,7 +7,7 @@ they are a second, independent wording against which the tests compare the DataF
 import re
 from importlib.resources import files
 
-_PACKAGES = ("plans", "jobs", "streaming")
+_PACKAGES = ("plans", "jobs", "streaming", "models")
 _INCLUSION = re.compile(r"\{\{(\w+)\}\}")
 
 

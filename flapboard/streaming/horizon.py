@@ -15,7 +15,7 @@ from flapboard.sources.changes import Append, Change, Insert, Replace, not_store
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Warehouse
+from flapboard.sources.warehouse import Folder, Warehouse
 from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
 
 HORIZON_END = "scheduled_departure_utc + INTERVAL 48 HOURS"
@@ -49,7 +49,7 @@ def start_live_delays(landing: Landing, store: Warehouse) -> StreamingQuery:
     return landing.start(committing(sightings, store, _plan_batch), store, "live_delays")
 
 
-def catch_up(store: Warehouse) -> DataFrame:
+def catch_up_late_sightings(spark: SparkSession, warehouse: Folder) -> DataFrame:
     """Apply the late sightings on top of the timely ones, into ``final_delays``; repeatable."""
 
     def plan(tables: Tables) -> list[Change]:
@@ -69,7 +69,7 @@ def catch_up(store: Warehouse) -> DataFrame:
         )
         return [Replace(FINAL_DELAYS, final)]
 
-    return store.commit(plan).read(FINAL_DELAYS)
+    return Warehouse(spark, warehouse).commit(plan).read(FINAL_DELAYS)
 
 
 def stream_late_sightings(
@@ -79,7 +79,7 @@ def stream_late_sightings(
     store = Warehouse(spark)
     arrivals = in_waves(open_tables(spark, source).read(STAGED_DEPARTURES), "landed_utc", waves)
     replay(arrivals, store, start_live_delays)
-    return catch_up(store)
+    return catch_up_late_sightings(spark, store.folder)
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.jobs.backlog import changed_records, set_aside_rejected
-from flapboard.operators.lookups import matching
+from flapboard.operators.lookups import within_range
 from flapboard.operators.merge import MARKED_RECORDS, accepted_sightings
 from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.schemas import STAGED_DEPARTURES, Table
@@ -50,8 +50,7 @@ def stream_merge_sightings(
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    runs = checkpointed(_runs_of(batch))
-    handled = matching(tables.read(HANDLED_RUNS), runs, ["run_id"])
+    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id")
     staged = checkpointed(batch.join(handled, "run_id", "left_anti"))
     if staged.isEmpty():
         return []
