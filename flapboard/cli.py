@@ -36,13 +36,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each public function that takes a session or a landing."""
+    """A parser with one command for each of the :func:`entry_points`."""
     parser = argparse.ArgumentParser(prog="flapboard", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _public_functions():
+    for function in entry_points():
         first, *others = inspect.signature(function).parameters.values()
-        if first.annotation not in (SparkSession, Landing):
-            continue
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             function.__name__.replace("_", "-"), help=text.splitlines()[0], description=text
@@ -56,7 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _public_functions() -> list[Callable]:
+def entry_points() -> list[Callable]:
+    """The public functions of the jobs, streams, reports and models that can be run as they are."""
     modules = [
         import_module(f"flapboard.{package}.{module.name}")
         for package in _PACKAGES
@@ -66,7 +65,9 @@ def _public_functions() -> list[Callable]:
         function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(function.__annotations__.values()), None) in (SparkSession, Landing)
     ]
 
 

@@ -55,9 +55,9 @@ def case_key(text: Column | str) -> Column:
     """A value that is equal for two texts exactly when their Unicode case foldings are.
 
     Lowering and then raising the case merges sharp s, final sigma and ligatures as folding does.
-    It would also merge the dotless i with i, so that letter is first swapped for a noncharacter.
+    It would also merge the dotless i with i, so in between that one becomes a noncharacter.
     """
-    return F.upper(F.lower(F.translate(text, "\N{LATIN SMALL LETTER DOTLESS I}", chr(0xFFFF))))
+    return F.upper(F.translate(F.lower(text), "\N{LATIN SMALL LETTER DOTLESS I}", chr(0xFFFF)))
 
 
 def _spells(text: Column | str, words: tuple[str, ...]) -> Column:

@@ -1,9 +1,10 @@
 """Merge a backlog of typed sightings into the departure table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flapboard.operators.identifiers import with_new_ids
-from flapboard.operators.lookups import days_of
+from flapboard.operators.lookups import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.operators.merge import (
     MARKED_RECORDS,
     accepted_sightings,
@@ -13,6 +14,7 @@ from flapboard.operators.merge import (
 from flapboard.plans.quality import staged_violations
 from flapboard.sources.changes import Change, Insert, Upsert
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
+from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Folder, open_warehouse
 
@@ -59,8 +61,20 @@ def validate_staged_departures(
 
 
 def records_around(tables: Tables, sightings: DataFrame) -> DataFrame:
-    """The stored records of the days that ``sightings`` fall on; no others can be affected."""
-    return tables.read(MARKED_RECORDS, days_of(sightings, MARKED_RECORDS.day_column))
+    """Stored records among which are all that ``sightings`` can affect.
+
+    Only the sightings' days are read. If their departures are few enough to broadcast a hash of
+    each, the other records of those days are dropped before anything is shuffled.
+    """
+    if MARKED_RECORDS.name not in tables:
+        return tables.read(MARKED_RECORDS)
+    key_hash = f"xxhash64({', '.join(DEPARTURE_KEY)})"
+    days = count_per_day(sightings, MARKED_RECORDS.day_column, f"count(DISTINCT {key_hash})")
+    stored = tables.read(MARKED_RECORDS, days)
+    if sum(days.values()) > MAX_BROADCAST_KEYS:
+        return stored
+    sighted = F.broadcast(sightings.selectExpr(f"{key_hash} AS sighted").distinct())
+    return checkpointed(stored.join(sighted, F.expr(f"{key_hash} = sighted"), "left_semi"))
 
 
 def changed_records(

@@ -7,6 +7,7 @@ from flapboard.functions.clock import utc_now
 from flapboard.operators.catalogue import listed_stations, parse_pulls
 from flapboard.operators.dimensions import merge_stations
 from flapboard.operators.hubs import with_requested_hub
+from flapboard.operators.lookups import join_summary
 from flapboard.operators.run_log import catalogue_entries
 from flapboard.sources.changes import Append, Change, Replace, Upsert
 from flapboard.sources.literals import literal_rows
@@ -47,7 +48,7 @@ def seed_station_catalogue(
             return []
         listed = listed_stations(pulls)
         hub_ids = _hub_ids(hubs, listed, landed).withColumn("is_hub", F.lit(True))
-        flagged = listed.join(hub_ids, "station_id", "left").fillna(False, ["is_hub"])
+        flagged = join_summary(listed, hub_ids, "station_id").fillna(False, ["is_hub"])
         readable = pulls.where("is_readable")
         return [
             Replace(STATIONS, merge_stations(tables.read(STATIONS), flagged)),

@@ -111,7 +111,7 @@ def plan_load(
 
     loadable = parsed.where("failure IS NULL")
     failed = parsed.where("failure IS NOT NULL").withColumnRenamed("failure", "reason")
-    seen = sightings(loadable)
+    seen = checkpointed(sightings(loadable))
     stored = records_around(tables, seen)
     changed = changed_records(tables, seen, stored=stored, accept_late_runs=accept_late_runs)
     actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)

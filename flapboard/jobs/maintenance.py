@@ -27,7 +27,9 @@ def compact_warehouse(spark: SparkSession, warehouse: Folder) -> DataFrame:
     return literal_rows(spark, counts, "table_name string, folders int")
 
 
-def expired_folders(spark: SparkSession, warehouse: Folder, *, keep_versions: int = 10) -> DataFrame:
+def expired_folders(
+    spark: SparkSession, warehouse: Folder, *, keep_versions: int = 10
+) -> DataFrame:
     """The data folders that none of the latest versions reads, for a retention job to remove.
 
     Folders of commits that may still be under way are never listed, nor are adopted tables.

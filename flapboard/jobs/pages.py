@@ -1,31 +1,41 @@
 """Write the data behind the report pages."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flapboard.plans import pages
+from flapboard.concurrency import run_together
+from flapboard.operators import pages
+from flapboard.operators.derived import with_derived_columns
 from flapboard.plans.departures import departures_wide
 from flapboard.plans.operations import ingestion_health
+from flapboard.plans.pages import delay_evolution_by_bucket
 from flapboard.plans.quality import data_quality_summary
-from flapboard.sources.changes import Replace
+from flapboard.sources.changes import Change
 from flapboard.sources.schemas import Table
 from flapboard.sources.tables import Source, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse
+from flapboard.sources.warehouse import Folder, open_target
 
-# Each page's report, and SQL for the departures of a row, leaving out rows that count them again.
-PAGES = {
-    "scorecard": (pages.measure_scorecard, "IF(scope = 'network', departures, 0)"),
-    "rush_hour": (pages.rush_hour_matrix, "IF(day_type = 'all', departures, 0)"),
-    "train_class": (pages.train_class_delay_share, "IF(day_type = 'all', departures, 0)"),
-    "platforms": (pages.platform_congestion, "departures"),
-    "hubs": (
-        pages.hub_comparison_slices,
-        "IF(day_type = 'all' AND peak_window = 'all', departures, 0)",
-    ),
-    "delay_evolution": (pages.delay_evolution_by_bucket, "departures"),
-    "destinations": (pages.destination_performance, "departures"),
-    "quality": (data_quality_summary, "row_count"),
+# Each reportable departure's first and latest delay, with all that the pages group by.
+DELAY_READINGS = Table(
+    "delay_readings",
+    """record_id bigint, station_name string, vehicle_name string, vehicle_type string,
+    destination_name string, is_international boolean, platform_code string,
+    platform_is_normal boolean, scheduled_departure_utc timestamp_ntz,
+    scheduled_departure_local timestamp_ntz, delay_first_seen_s int, delay_seconds int,
+    observation_count int, is_canceled boolean, is_extra boolean""",
+)
+
+# For each page, SQL for the departures of a row, leaving out the rows that count them again.
+DEPARTURES_ON_PAGE = {
+    "scorecard": "IF(scope = 'network', departures, 0)",
+    "rush_hour": "IF(day_type = 'all', departures, 0)",
+    "train_class": "IF(day_type = 'all', departures, 0)",
+    "platforms": "departures",
+    "hubs": "IF(day_type = 'all' AND peak_window = 'all', departures, 0)",
+    "delay_evolution": "departures",
+    "destinations": "departures",
+    "quality": "row_count",
 }
 
 
@@ -35,33 +45,35 @@ def refresh_report_pages(
     """Replace all page tables at once, from one state of the warehouse; return each page's size.
 
     Each departure's first and latest delay and the stations' freshness are written beside them.
+    The pages are computed from those written readings, so the dimensions are joined only once.
     """
     tables = open_tables(spark, source)
-    contents = {page: report(spark, tables) for page, (report, _) in PAGES.items()}
-    contents["delay_readings"] = _delay_readings(departures_wide(spark, tables))
-    contents["freshness"] = ingestion_health(spark, tables)
-    changes = [Replace(Table(name), rows) for name, rows in contents.items()]
-    written = Warehouse(spark, target).commit(lambda _: changes)
+    store = open_target(spark, target)
+    readings = store.stage(DELAY_READINGS, departures_wide(spark, tables))
+    departures = with_derived_columns(readings.rows)
+    reports = {
+        "scorecard": partial(pages.scorecard_page, departures),
+        "rush_hour": partial(pages.rush_hour_page, departures),
+        "train_class": partial(pages.train_class_page, departures),
+        "platforms": partial(pages.platforms_page, departures),
+        "hubs": partial(pages.hubs_page, departures),
+        "delay_evolution": partial(delay_evolution_by_bucket, spark, tables),
+        "destinations": partial(pages.destinations_page, departures),
+        "quality": partial(data_quality_summary, spark, tables),
+        "freshness": partial(ingestion_health, spark, tables),
+    }
+
+    def stage(name: str) -> Change:
+        return store.stage(Table(name), reports[name]())
+
+    staged = run_together(spark, [partial(stage, name) for name in reports])
+    written = store.commit(lambda _: [readings, *staged])
     sizes = (
         written[page].selectExpr(
             f"'{page}' AS page",
             "count(*) AS rows_written",
-            f"coalesce(sum({departures}), 0) AS departures_covered",
+            f"coalesce(sum({counted}), 0) AS departures_covered",
         )
-        for page, (_, departures) in PAGES.items()
+        for page, counted in DEPARTURES_ON_PAGE.items()
     )
     return reduce(DataFrame.union, sizes)
-
-
-def _delay_readings(departures: DataFrame) -> DataFrame:
-    return departures.select(
-        "record_id",
-        "station_name",
-        "vehicle_name",
-        "destination_name",
-        "scheduled_departure_local",
-        "delay_first_seen_s",
-        "delay_seconds",
-        "delay_growth_s",
-        "observation_count",
-    )

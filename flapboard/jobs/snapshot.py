@@ -13,7 +13,7 @@ from flapboard.plans.views import calendar_departures
 from flapboard.sources.changes import Change, Replace
 from flapboard.sources.schemas import DATES, HOURS, Table, column_types
 from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse
+from flapboard.sources.warehouse import Folder, Warehouse, open_target
 
 # The published columns and their types. Reports built on the snapshot depend on them.
 DEPARTURES = Table(
@@ -82,7 +82,7 @@ def publish_bi_snapshot(
             raise SnapshotShapeChanged(f"{target} has another shape; publish with recreate")
         return contents
 
-    return Warehouse(spark, target).commit(plan, keep_others=False).read(DEPARTURES)
+    return open_target(spark, target).commit(plan, keep_others=False).read(DEPARTURES)
 
 
 def verify_bi_snapshot(

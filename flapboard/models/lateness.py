@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.clock import moment
 from flapboard.models.linear import fitted_score
+from flapboard.operators.lookups import join_summary
 from flapboard.plans.departures import all_departures
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, open_tables
@@ -82,5 +83,5 @@ def _with_risk(rows: DataFrame, training: DataFrame, factor: str, late_rate: flo
 
     by_fold = ", ".join(risk_without(fold) for fold in range(_FOLDS + 1))
     risks = training.groupBy(factor).agg(F.expr(f"array({by_fold}) AS risks"))
-    rated = rows.join(risks, factor, "left")
+    rated = join_summary(rows, risks, factor)
     return rated.selectExpr("* EXCEPT (risks)", f"coalesce(risks[fold], 0) AS {factor}_risk")

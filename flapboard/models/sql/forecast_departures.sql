@@ -1,4 +1,4 @@
--- The departures that get a forecast, with the delays that it is judged by.
+-- The departures that get a forecast, with the delays that it is compared with.
 WITH sightings AS (
     SELECT *, scheduled_departure_utc - seen_utc >= INTERVAL 60 MINUTE AS is_early
     FROM staged_departures

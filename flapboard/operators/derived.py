@@ -1,7 +1,6 @@
 """What late, on time and peak mean. Every report takes these attributes from here."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # A delay outside one hour early to two days late is a fault of the feed.
 MIN_DELAY_S = -3_600

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.text import case_key, clean_text
+from flapboard.operators.lookups import join_summary
 
 
 def with_requested_hub(requests: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def with_requested_hub(requests: DataFrame, hubs: DataFrame) -> DataFrame:
     for kind, (as_asked, as_known) in spellings.items():
         hub = F.expr(f"min(struct(station_id, name, '{kind}' AS matched_by)) AS hub_by_{kind}")
         known = hubs.groupBy(as_known.alias("spelling")).agg(hub)
-        requests = requests.withColumn("spelling", as_asked).join(known, "spelling", "left")
+        requests = join_summary(requests.withColumn("spelling", as_asked), known, "spelling")
     candidates = [f"hub_by_{kind}" for kind in spellings]
     resolved = requests.withColumn("hub", F.coalesce(*candidates)).drop("spelling", *candidates)
     return resolved.withColumn("poll_target", F.coalesce("hub.station_id", token))

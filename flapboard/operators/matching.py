@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.operators.lookups import join_summary
+
 _SLOT = ["scheduled_departure_local", "station_id"]
+_TRAIN = [*_SLOT, "train_number"]
 _HOUR = ["station_id", "service_date", "scheduled_hour_local"]
 
 _LOWEST_RECORD = (
@@ -18,7 +21,7 @@ def with_coverage(schedule: DataFrame, records: DataFrame) -> DataFrame:
     Cheaper than :func:`with_best_match` where it does not matter which train was seen.
     """
     slots = records.selectExpr(*_SLOT, "true AS was_observed").distinct()
-    observed = schedule.join(slots, _SLOT, "left").fillna(False, ["was_observed"])
+    observed = join_summary(schedule, slots, _SLOT).fillna(False, ["was_observed"])
     return _with_sampled_hours(observed, records)
 
 
@@ -32,16 +35,12 @@ def with_best_match(schedule: DataFrame, records: DataFrame, vehicles: DataFrame
     numbers = vehicles.selectExpr("vehicle_id", "vehicle_number AS train_number")
     by_number = (
         records.join(numbers, "vehicle_id")
-        .groupBy(*_SLOT, "train_number")
+        .groupBy(*_TRAIN)
         .agg(F.expr(f"{_LOWEST_RECORD} AS same_train"))
     )
     by_time = records.groupBy(*_SLOT).agg(F.expr(f"{_LOWEST_RECORD} AS same_time"))
-    paired = (
-        schedule.join(by_time, _SLOT, "left")
-        .join(by_number, [*_SLOT, "train_number"], "left")
-        .withColumn("best", F.coalesce("same_train", "same_time"))
-    )
-    matched = paired.selectExpr(
+    paired = join_summary(join_summary(schedule, by_time, _SLOT), by_number, _TRAIN)
+    matched = paired.withColumn("best", F.coalesce("same_train", "same_time")).selectExpr(
         *schedule.columns,
         "best.*",
         "best IS NOT NULL AS was_observed",
@@ -59,9 +58,7 @@ def _with_sampled_hours(schedule: DataFrame, records: DataFrame) -> DataFrame:
         "station_id",
         "CAST(scheduled_departure_local AS DATE) AS service_date",
         "hour(scheduled_departure_local) AS scheduled_hour_local",
+        "true AS hour_was_sampled",
     ).distinct()
-    return (
-        schedule.withColumn("scheduled_hour_local", F.hour("scheduled_departure_local"))
-        .join(sampled.withColumn("hour_was_sampled", F.lit(True)), _HOUR, "left")
-        .fillna(False, ["hour_was_sampled"])
-    )
+    hourly = schedule.withColumn("scheduled_hour_local", F.hour("scheduled_departure_local"))
+    return join_summary(hourly, sampled, _HOUR).fillna(False, ["hour_was_sampled"])

@@ -1,16 +1,19 @@
 """Fold sightings into the one record that the warehouse keeps of each departure.
 
 The result is that of applying the sightings one by one in ``run_id`` order, but it is computed as
-one aggregation per departure and one join with the stored records.
+an aggregation per departure and a join with the stored records.
 """
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
+from flapboard.operators.lookups import overall
 from flapboard.operators.spreading import spread
+from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS
 
 KEY = list(DEPARTURE_KEY)
@@ -54,9 +57,12 @@ def rejected_runs(sightings: DataFrame) -> DataFrame:
     return sightings.where(~is_plausible_delay(F.col("delay_seconds"))).select("run_id").distinct()
 
 
-def accepted_sightings(sightings: DataFrame) -> DataFrame:
-    """The sightings of the runs that are not rejected, each once."""
-    return spread(sightings, *KEY).join(rejected_runs(sightings), "run_id", "left_anti").distinct()
+def accepted_sightings(sightings: DataFrame, skipped_runs: DataFrame | None = None) -> DataFrame:
+    """The freshly read sightings of the runs that are neither rejected nor skipped."""
+    unwanted = rejected_runs(sightings)
+    if skipped_runs is not None:
+        unwanted = unwanted.union(skipped_runs)
+    return spread(sightings, *KEY).join(unwanted, "run_id", "left_anti")
 
 
 def fold_sightings(
@@ -66,17 +72,16 @@ def fold_sightings(
 
     Args:
         stored: the records, in the columns of ``MARKED_RECORDS``.
-        sightings: at most one row per run and departure.
+        sightings: rows that agree on run and departure are copies and count once.
         accept_late_runs: normally a run at or below a record's last one is a replay and is
             skipped. With this, it takes its place in run order, unless the record had passed it
-            before the first such merge. The caller must then offer no run twice.
+            before the first such merge. The caller must then offer no run to two merges.
     """
     if not accept_late_runs:
         stored = stored.withColumn("marks", F.lit(None).cast(_MARKS))
     stored = stored.withColumn("replay_floor", _replay_floor(accept_late_runs))
-    same_key = " AND ".join(f"seen.{name} = old.{name}" for name in KEY)
-    is_replay = F.expr(f"{same_key} AND seen.run_id <= old.replay_floor")
-    fresh = sightings.alias("seen").join(stored.alias("old"), is_replay, "left_anti")
+    newer, older = _split_at_newest_floor(sightings, stored)
+    fresh = newer.union(_join_on_replay(older, stored, "left_anti"))
 
     paired = _summarise(fresh).alias("new").join(stored.alias("old"), KEY, "left")
     rules = _combining_rules()
@@ -91,22 +96,37 @@ def count_merge_actions(
     stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
 ) -> DataFrame:
     """For each run, how many of its distinct sightings a merge inserts, updates and skips."""
-    floors = stored.groupBy(*KEY).agg(F.max(_replay_floor(accept_late_runs)).alias("replay_floor"))
-    seen = sightings.select("run_id", *KEY).join(floors, KEY, "left")
-    replays = seen.groupBy("run_id").agg(
-        F.expr("count(*) AS rows_staged"),
-        F.expr("count_if(run_id <= replay_floor) AS rows_replayed"),
-    )
-    founders = seen.where("replay_floor IS NULL").groupBy(*KEY).agg(F.min("run_id").alias("run_id"))
-    return replays.join(founders.groupBy("run_id").count(), "run_id", "left").selectExpr(
+    stored = stored.withColumn("replay_floor", _replay_floor(accept_late_runs))
+    _, older = _split_at_newest_floor(sightings, stored)
+    earliest = sightings.groupBy(*KEY).agg(F.min("run_id").alias("run_id"))
+    kinds = {
+        "staged": sightings,
+        "replayed": _join_on_replay(older, stored, "left_semi"),
+        "inserted": earliest.join(stored, KEY, "left_anti"),
+    }
+    tagged = (rows.selectExpr("run_id", f"'{kind}' AS kind") for kind, rows in kinds.items())
+    counts = {f"rows_{kind}": f"count_if(kind = '{kind}')" for kind in kinds}
+    return aggregate(reduce(DataFrame.union, tagged), "run_id", **counts).selectExpr(
         "run_id",
         "rows_staged",
-        "coalesce(count, 0) AS rows_inserted",
-        "rows_staged - rows_replayed - coalesce(count, 0) AS rows_updated",
+        "rows_inserted",
+        "rows_staged - rows_inserted - rows_replayed AS rows_updated",
         "rows_replayed",
     )
 
 
+def _split_at_newest_floor(sightings: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sightings too new to be a replay, which are nearly all and need no join, and the rest."""
+    is_older = F.col("run_id") <= overall(stored, "max(replay_floor)")
+    return sightings.where(~is_older.eqNullSafe(True)), sightings.where(is_older)
+
+
+def _join_on_replay(sightings: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    same_key = " AND ".join(f"seen.{name} = old.{name}" for name in KEY)
+    is_replay = F.expr(f"{same_key} AND seen.run_id <= old.replay_floor")
+    return sightings.alias("seen").join(stored.alias("old"), is_replay, how)
+
+
 def _replay_floor(accept_late_runs: bool) -> Column:
     """The run up to which a stored record skips sightings; null if it skips none."""
     if accept_late_runs:
@@ -115,9 +135,12 @@ def _replay_floor(accept_late_runs: bool) -> Column:
 
 
 def _summarise(sightings: DataFrame) -> DataFrame:
-    """Reduce each departure's sightings to one row, however many there are."""
+    """Reduce each departure's sightings to one row, however many there are.
+
+    Only the count is upset by copies. It is taken apart, on the key columns alone, so that the wide
+    rows can be combined before they are shuffled.
+    """
     parts = [
-        "CAST(count(*) AS INT) AS observation_count",
         "bool_or(has_left) AS has_left",
         "min_by(occupancy, run_id) AS first_occupancy",
         *(f"min_by({source}, run_id) AS {name}" for name, source in _FROM_FIRST.items()),
@@ -127,7 +150,9 @@ def _summarise(sightings: DataFrame) -> DataFrame:
         parts.append(f"max_by({name}, run_id) FILTER (WHERE {is_known}) AS {name}")
         parts.append(f"max(run_id) FILTER (WHERE {is_known}) AS {name}_run")
     typed = sightings.withColumn("delay_seconds", F.col("delay_seconds").cast("int"))
-    return typed.groupBy(*KEY).agg(*map(F.expr, parts))
+    counts = aggregate(sightings, *KEY, observation_count="CAST(count(DISTINCT run_id) AS INT)")
+    # Both sides come out partitioned by the key, so a merge join needs no further exchange.
+    return typed.groupBy(*KEY).agg(*map(F.expr, parts)).join(counts.hint("merge"), KEY)
 
 
 def _combining_rules() -> dict[str, str]:

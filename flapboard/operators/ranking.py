@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flapboard.operators.lookups import join_summary
 from flapboard.operators.tallies import aggregate
 
 
@@ -31,7 +32,7 @@ def with_rank(rows: DataFrame, name: str, score: str, band: Column) -> DataFrame
             f"CAST(1 + nvl(in_higher_bands, 0) + nvl(higher_in_band, 0) AS INT) AS {name}",
         )
     )
-    return rows.join(ranks, score)
+    return join_summary(rows, ranks, score)
 
 
 def exact_percentiles(

@@ -8,8 +8,8 @@ _FEW_SPLITS = 4
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Partition freshly read rows by ``keys`` if only a few tasks would read them.
 
-    Parquet packs repetitive boards so tightly that a whole day's polls can be a single split. A
-    larger input is left alone, so that it is still combined before its first shuffle.
+    Parquet packs repetitive rows so tightly that a day's work can be a single split. A larger
+    input is left alone, so that it is still combined before its first shuffle.
     """
     if scan.isStreaming:
         return scan

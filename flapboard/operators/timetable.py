@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.codes import uic_from_stop_id
 from flapboard.functions.text import clean_text
+from flapboard.operators.lookups import join_summary
+from flapboard.operators.spreading import spread
 from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import SCHEDULED_DEPARTURES
 
@@ -26,8 +28,8 @@ def running_services(service_dates: DataFrame) -> DataFrame:
 def locate_calls(calls: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each call's ``uic_code`` and its hub's ``station_id``, null where it has none."""
     hubs = stations.where("is_hub").groupBy("uic_code").agg(F.min("station_id").alias("station_id"))
-    coded = calls.withColumn("uic_code", uic_from_stop_id("gtfs_station_id"))
-    return coded.join(hubs, "uic_code", "left")
+    coded = spread(calls, "call_id").withColumn("uic_code", uic_from_stop_id("gtfs_station_id"))
+    return join_summary(coded, hubs, "uic_code")
 
 
 def skipped_calls(located_calls: DataFrame, services: DataFrame) -> DataFrame:

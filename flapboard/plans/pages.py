@@ -1,28 +1,14 @@
-"""The data behind the report pages: the shared measures under each page's groupings."""
+"""The data behind the report pages, one page at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flapboard.operators.calendars import hour_dimension
-from flapboard.operators.lookups import overall, with_destination, with_station
+from flapboard.operators import pages
+from flapboard.operators.lookups import with_destination
 from flapboard.operators.measures import MEASURES, evaluate_measures, measures
-from flapboard.operators.tallies import (
-    ALL,
-    DISTINCT_DAYS,
-    also_as_all,
-    also_for_network,
-    roll_up,
-    tally,
-    tally_with_days,
-)
-from flapboard.plans.departures import (
-    all_departures,
-    classified_departures,
-    departures_wide,
-    reportable_departures,
-)
-from flapboard.sources.scratch import checkpointed
-from flapboard.sources.tables import Source, Tables, open_tables
+from flapboard.operators.tallies import tally
+from flapboard.plans.departures import all_departures, departures_wide, reportable_departures
+from flapboard.sources.tables import Source, open_tables
 
 
 def custom_measures(
@@ -40,36 +26,19 @@ def custom_measures(
 
 def measure_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """All sixteen measures for the network and for each station name."""
-    cells = checkpointed(_station_cells(open_tables(spark, source), "departure_date_local"))
-    keys = ("scope", "station_name")
-    scopes = roll_up(also_for_network(cells, "station_name"), *keys, days_observed=DISTINCT_DAYS)
-    return _with_network_delay(scopes, cells).select(*keys, *measures(*MEASURES))
+    return pages.scorecard_page(reportable_departures(open_tables(spark, source)))
 
 
 def rush_hour_matrix(
     spark: SparkSession, source: Source, *, station: str | None = None
 ) -> DataFrame:
     """Volume against delay for all 24 hours and each day type, empty hours included."""
-    departures = reportable_departures(open_tables(spark, source), station)
-    keys = ["day_type", "hour_of_day"]
-    hours = tally_with_days(departures.withColumnRenamed("departure_hour_local", keys[1]), *keys)
-    # No date is both a weekday and a weekend day, so their numbers of days add up.
-    seen = roll_up(also_as_all(hours, "day_type"), *keys, days_observed="sum(days_observed)")
-    day_types = F.explode(F.lit(["weekday", "weekend", ALL])).alias("day_type")
-    grid = hour_dimension(spark).select(day_types, "*")
-    return grid.join(seen, keys, "left").select(
-        *grid.columns,
-        *measures("departures", "departures_per_day", "mean_delay_min", "on_time_2min"),
-    )
+    return pages.rush_hour_page(reportable_departures(open_tables(spark, source), station))
 
 
 def train_class_delay_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each class's delay in total and per train. The two rank the classes very differently."""
-    keys = ("vehicle_type", "day_type")
-    cells = checkpointed(tally(reportable_departures(open_tables(spark, source)), *keys))
-    classes = roll_up(also_as_all(cells, "day_type"), *keys)
-    names = ("departures", "delay_minutes", "share_of_delay", "mean_delay_min", "on_time_2min")
-    return _with_network_delay(classes, cells).select(*keys, *measures(*names))
+    return pages.train_class_page(reportable_departures(open_tables(spark, source)))
 
 
 def platform_congestion(
@@ -77,27 +46,13 @@ def platform_congestion(
 ) -> DataFrame:
     """Load and delay per platform beside its share of international trains, which import delay."""
     tables = open_tables(spark, source)
-    keys = ("station_name", "platform_label")
     departures = with_destination(reportable_departures(tables, station), tables["stations"])
-    return tally(departures, *keys, international_departures="count_if(is_international)").select(
-        *keys,
-        "departures",
-        "international_departures",
-        F.expr("international_departures / departures AS international_share"),
-        *measures("mean_delay_min", "delay_minutes", "on_time_2min"),
-    )
+    return pages.platforms_page(departures)
 
 
 def hub_comparison_slices(spark: SparkSession, source: Source) -> DataFrame:
     """Station names compared under every choice of day type and peak window, or ``all``."""
-    cells = checkpointed(_station_cells(open_tables(spark, source), "day_type", "peak_window"))
-    keys = ("station_name", "day_type", "peak_window")
-    slices = roll_up(also_as_all(also_as_all(cells, "day_type"), "peak_window"), *keys)
-    return _with_network_delay(slices, cells).select(
-        *keys,
-        *measures("departures", "on_time_2min", "mean_delay_min", "delay_minutes"),
-        *measures("share_of_delay", "reliability_score"),
-    )
+    return pages.hubs_page(reportable_departures(open_tables(spark, source)))
 
 
 def delay_evolution_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,18 +68,4 @@ def delay_evolution_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
 
 def destination_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, delay and cancellations per destination name; unknown ones share a null name."""
-    tables = open_tables(spark, source)
-    by_id = tally(reportable_departures(tables), "destination_station_id")
-    return roll_up(with_destination(by_id, tables["stations"]), "destination_name").select(
-        "destination_name",
-        *measures("departures", "mean_delay_min", "on_time_2min", "cancelled_share"),
-    )
-
-
-def _station_cells(tables: Tables, *keys: str) -> DataFrame:
-    cells = tally(classified_departures(tables), "station_id", *keys)
-    return with_station(cells, tables["stations"]).select("station_name", *cells.columns)
-
-
-def _with_network_delay(tallies: DataFrame, cells: DataFrame) -> DataFrame:
-    return tallies.withColumn("network_delay_sum", overall(cells, "sum(running_delay_sum)"))
+    return pages.destinations_page(departures_wide(spark, source))

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.operators.derived import STRICT_ON_TIME_S
+from flapboard.operators.lookups import join_summary
 from flapboard.operators.sequences import trace_roots, with_previous
 from flapboard.operators.tallies import aggregate
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 
+_PLATFORM = ["station_id", "platform_code"]
+
 
 def delay_carryover_between_hubs(
     spark: SparkSession, source: Source, *, max_leg_minutes: int = 120
 ) -> DataFrame:
     """For each pair of consecutive stops, how much delay trains bring along and add on the way."""
-    stops = _with_earlier(_running(open_tables(spark, source)), "origin", ["vehicle_id"])
+    running = _running(open_tables(spark, source))
+    stops = _with_earlier(running, "origin", ["vehicle_id"], "station_id", "delay_seconds")
     legs = stops.where(f"origin.station_id != station_id AND {_within('origin', max_leg_minutes)}")
     links = aggregate(
         legs,
@@ -38,18 +42,18 @@ def delay_propagation_roots(
     A departure inherits from its train's previous stop if that was late and at most
     ``train_minutes`` earlier; failing that, from the previous train at its platform, likewise.
     """
-    stops = _with_earlier(_running(open_tables(spark, source)), "train", ["vehicle_id"])
-    stops = _with_earlier(stops, "platform", ["station_id", "platform_code"])
-    link = f"""
-        CASE WHEN train.is_late AND {_within("train", train_minutes)} THEN 'train'
-             WHEN platform_code IS NOT NULL AND platform.is_late
-                  AND {_within("platform", platform_minutes)} THEN 'platform'
-             ELSE 'root' END"""
-    parent = "CASE link WHEN 'train' THEN train.record_id WHEN 'platform' THEN platform.record_id END"
-    linked = stops.where("is_late").withColumn("link", F.expr(link))
+    stops = _running(open_tables(spark, source))
+    stops = _with_late_parent(stops, "by_train", ["vehicle_id"], train_minutes)
+    stops = _with_late_parent(stops, "by_platform", _PLATFORM, platform_minutes)
     late = checkpointed(
-        linked.selectExpr(
-            "record_id", "station_id", "delay_seconds", f"{parent} AS parent_record_id", "link"
+        stops.where("is_late").selectExpr(
+            "record_id",
+            "station_id",
+            "delay_seconds",
+            "coalesce(by_train, by_platform) AS parent_record_id",
+            """CASE WHEN by_train IS NOT NULL THEN 'train'
+                    WHEN by_platform IS NOT NULL THEN 'platform'
+                    ELSE 'root' END AS link""",
         )
     )
 
@@ -59,12 +63,9 @@ def delay_propagation_roots(
     origins = late.where("link = 'root'").selectExpr(
         "record_id AS root_record_id", "station_id AS root_station_id"
     )
-    # Spark splits a hot key only in a join of plain inputs, so the roots are computed first.
-    roots = checkpointed(sizes.join(origins, "root_record_id"))
-    return (
-        late.join(traced, "record_id")
-        .join(roots, "root_record_id")
-        .select(*late.columns, "root_record_id", "root_station_id", "depth", "affected_departures")
+    rooted = join_summary(traced, sizes.join(origins, "root_record_id"), "root_record_id")
+    return late.join(rooted, "record_id").select(
+        *late.columns, "root_record_id", "root_station_id", "depth", "affected_departures"
     )
 
 
@@ -73,12 +74,21 @@ def _running(tables: Tables) -> DataFrame:
     return running.withColumn("is_late", F.col("delay_seconds") >= STRICT_ON_TIME_S)
 
 
-def _with_earlier(stops: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def _with_earlier(stops: DataFrame, name: str, keys: list[str], *columns: str) -> DataFrame:
+    """Add the time, lateness and other ``columns`` of the preceding stop with the same ``keys``."""
     time = "scheduled_departure_utc"
-    stop = F.struct("record_id", "station_id", time, "delay_seconds", "is_late")
+    stop = F.struct(time, "is_late", *columns)
     return with_previous(stops, name, stop, keys=keys, time=time, tie="record_id")
 
 
+def _with_late_parent(stops: DataFrame, name: str, keys: list[str], minutes: int) -> DataFrame:
+    """Add the id of the preceding stop with the same known ``keys``, if it is late and recent."""
+    is_known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    inherits = f"{is_known} AND {name}.is_late AND {_within(name, minutes)}"
+    parent = F.expr(f"IF({inherits}, {name}.record_id, NULL)")
+    return _with_earlier(stops, name, keys, "record_id").withColumn(name, parent)
+
+
 def _within(earlier: str, minutes: int) -> str:
     reach = f"{earlier}.scheduled_departure_utc + INTERVAL {minutes:d} MINUTES"
     return f"scheduled_departure_utc <= {reach}"

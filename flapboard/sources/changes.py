@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import days_of, within_range
+from flapboard.operators.lookups import MAX_BROADCAST_KEYS, count_per_day, days_of, within_range
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed
@@ -57,6 +57,16 @@ class Replace(Change):
         return max(written.agg(F.max(column)).first()[0] or 0, tables.highest_id(self.table))
 
 
+@dataclass(frozen=True, eq=False)
+class Staged(Change):
+    """Rows that are written already become the whole table."""
+
+    layout: Layout
+
+    def write(self, tables: Tables, folder: str) -> Layout:
+        return self.layout
+
+
 @dataclass(frozen=True, eq=False)
 class ReplaceDays(Change):
     """The stored rows of ``days`` go, even where no new row has that day, and the rows come in."""
@@ -117,10 +127,14 @@ class Upsert(Change):
             nearby = within_range(tables.read(table), keys, table.key[0])
             moved_from = nearby.join(keys, list(table.key), "left_semi")
             touched = touched.union(moved_from.select(table.day_column))
-        days = days_of(touched, table.day_column)
+        days = count_per_day(touched, table.day_column)
         if not days:
             return tables.layouts[table.name]
-        kept = tables.read(table, days).join(keys, list(table.key), "left_anti")
+        # Broadcasting the ids spares the stored rows, which are far more, a shuffle.
+        identity = [table.id_column] if table.id_column else list(table.key)
+        is_few = len(identity) == 1 and sum(days.values()) <= MAX_BROADCAST_KEYS
+        replaced = F.broadcast(keys.select(identity)) if is_few else keys
+        kept = tables.read(table, days).join(replaced, identity, "left_anti")
         return ReplaceDays(table, kept.unionByName(rows), days).write(tables, folder)
 
 

@@ -54,7 +54,8 @@ class Tables:
         return name in self.layouts
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(Table(name))
+        unwritten = None if name in self else DECLARED_TABLES.get(name)
+        return self.read(unwritten or Table(name))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The rows of ``table``, or only those on ``days``, opening no other day's folder.

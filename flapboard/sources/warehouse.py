@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.concurrency import run_together
-from flapboard.sources.changes import Change, Replace
+from flapboard.sources.changes import Change, Replace, Staged
 from flapboard.sources.files import Files
-from flapboard.sources.schemas import STORED_TABLES, Table
+from flapboard.sources.schemas import DEPARTURE_RECORDS, STATIONS, STORED_TABLES, Table
 from flapboard.sources.scratch import scratch_folder
 from flapboard.sources.tables import (
     MANIFEST,
@@ -80,6 +80,12 @@ class Warehouse:
         """Make ``rows`` the contents of one table and return them as written."""
         return self.commit(lambda _: [Replace(table, rows)]).read(table)
 
+    def stage(self, table: Table, rows: DataFrame) -> Staged:
+        """Write a table's next contents now, for a later commit; its ``rows`` read them back."""
+        before = self.tables()
+        layout = Replace(table, rows).write(before, self._new_folder(table, before))
+        return Staged(table, Tables(self.spark, {table.name: layout}).read(table), layout)
+
     def adopt(self, source: Tables) -> None:
         """Start a new warehouse from the stored tables of ``source``, reading them where they lie.
 
@@ -98,15 +104,15 @@ class Warehouse:
                 layouts[table.name] = layout
         self._publish({name: replace(layout, version=1) for name, layout in layouts.items()}, 1)
 
-    def _write(self, before: Tables, changes: Sequence[Change]) -> dict[str, Layout]:
-        version = before.version + 1
-        batch = f"v{version}-{uuid.uuid4().hex}"
+    def _new_folder(self, table: Table, before: Tables) -> str:
+        return f"{self.folder}/{table.name}/v{before.version + 1}-{uuid.uuid4().hex}"
 
+    def _write(self, before: Tables, changes: Sequence[Change]) -> dict[str, Layout]:
         def write(change: Change) -> tuple[str, Layout]:
             name = change.table.name
-            layout = change.write(before, f"{self.folder}/{name}/{batch}")
+            layout = change.write(before, self._new_folder(change.table, before))
             unchanged = layout == before.layouts.get(name)
-            return name, layout if unchanged else replace(layout, version=version)
+            return name, layout if unchanged else replace(layout, version=before.version + 1)
 
         return dict(run_together(self.spark, [partial(write, change) for change in changes]))
 
@@ -127,6 +133,14 @@ def open_warehouse(spark: SparkSession, source: Source, folder: Folder | None) -
     return warehouse
 
 
+def open_target(spark: SparkSession, folder: Folder | None) -> Warehouse:
+    """A place for a published set of tables, which must not displace those of a warehouse."""
+    target = Warehouse(spark, folder)
+    if {DEPARTURE_RECORDS.name, STATIONS.name} & target.tables().layouts.keys():
+        raise ValueError(f"{folder} holds warehouse tables; publish to a folder of its own")
+    return target
+
+
 def stored_tables(spark: SparkSession, source: Source, folder: Folder | None) -> Tables:
     """The tables that :func:`open_warehouse` would start from, without writing anything."""
     committed = committed_tables(spark, os.fspath(folder)) if folder else None

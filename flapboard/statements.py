@@ -12,7 +12,7 @@ _INCLUSION = re.compile(r"\{\{(\w+)\}\}")
 
 
 def statement(name: str) -> str:
-    """The text of ``NAME.sql``, with each ``{{other}}`` replaced by that statement as a subquery."""
+    """The text of ``NAME.sql``, in which each ``{{other}}`` becomes a subquery."""
     for package in _PACKAGES:
         path = files("flapboard") / package / "sql" / f"{name}.sql"
         if path.is_file():

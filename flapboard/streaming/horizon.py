@@ -1,7 +1,7 @@
 """Keep live delays for the last 48 hours only, without losing sightings that come after that.
 
 A watermark would bound the state as well, but it drops late rows silently, and which ones depends
-on the order of arrival. Here each row is judged by its own landing time, and the state lives in
+on the order of arrival. Here a row's own landing time makes it late, and the state lives in
 tables that are split by day, of which a batch reads only the days that it touches.
 """
 
@@ -16,7 +16,7 @@ from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Folder, Warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 HORIZON_END = "scheduled_departure_utc + INTERVAL 48 HOURS"
 IS_TIMELY = f"landed_utc <= {HORIZON_END}"
@@ -45,8 +45,7 @@ def start_live_delays(landing: Landing, store: Warehouse) -> StreamingQuery:
 
     Departures whose horizon has passed move from ``live_delays`` to ``released_delays``.
     """
-    sightings = landing.read(store.spark, STAGED_DEPARTURES)
-    return landing.start(committing(sightings, store, _plan_batch), store, "live_delays")
+    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "live_delays")
 
 
 def catch_up_late_sightings(spark: SparkSession, warehouse: Folder) -> DataFrame:

@@ -19,7 +19,7 @@ from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.horizon import IS_TIMELY
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 HOURLY_READINGS = Table(
     "hourly_readings",
@@ -42,14 +42,7 @@ _COUNTED = ("departures", "cancellations", "trains_measured", "running_delay_sum
 
 def start_hourly_counts(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Keep ``hourly_sums`` up to date from the timely sightings with a plausible delay."""
-    readings = (
-        landing.read(store.spark, STAGED_DEPARTURES)
-        .where(IS_TIMELY)
-        .where(is_plausible_delay(F.col("delay_seconds")))
-        .withColumn("hour_start_local", start_of_hour("scheduled_departure_local"))
-        .select(*HOURLY_READINGS.columns)
-    )
-    return landing.start(committing(readings, store, _plan_batch), store, "hourly_counts")
+    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "hourly_counts")
 
 
 def hourly_departures(tables: Tables) -> DataFrame:
@@ -69,9 +62,14 @@ def stream_hourly_departures(
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    days = days_of(batch, HOURLY_READINGS.day_column)
+    readings = (
+        batch.where(F.expr(IS_TIMELY) & is_plausible_delay(F.col("delay_seconds")))
+        .withColumn("hour_start_local", start_of_hour("scheduled_departure_local"))
+        .select(*HOURLY_READINGS.columns)
+    )
+    days = days_of(readings, HOURLY_READINGS.day_column)
     known = tables.read(HOURLY_READINGS, days)
-    fresh = checkpointed(batch.distinct().join(known, list(HOURLY_READINGS.key), "left_anti"))
+    fresh = checkpointed(readings.distinct().join(known, list(HOURLY_READINGS.key), "left_anti"))
     latest = ("hour_start_local", "delay_seconds", "is_canceled")
     departures = aggregate(
         fresh.unionByName(known),

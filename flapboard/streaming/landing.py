@@ -1,8 +1,10 @@
 """Read a landing folder as a stream, and replay an archive through one."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from flapboard.sources.warehouse import Folder, Warehouse
 
 DEFAULT_WAVES = 3
 
+BatchPlan = Callable[[Tables, DataFrame], Sequence[Change]]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,10 +48,25 @@ class Landing:
         progress = f"{store.folder}/_streams/{name}"
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
+    def start_loading(
+        self, table: Table, store: Warehouse, plan: BatchPlan, name: str
+    ) -> StreamingQuery:
+        """Start a stream that commits ``plan`` for each batch of files.
+
+        The stream only finds the new files, and ``plan`` gets them as an ordinary scan. Unlike a
+        stream's own batch, that has a known size and reads just the columns each step asks for.
+        """
+
+        def plan_files(tables: Tables, batch: DataFrame) -> Sequence[Change]:
+            paths = [_as_pattern(row.file_path) for row in batch.distinct().collect()]
+            reader = store.spark.read.schema(table.schema)
+            return plan(tables, reader.parquet(*paths)) if paths else []
+
+        files = self.read(store.spark, table).select("_metadata.file_path")
+        return self.start(committing(files, store, plan_files), store, name)
 
-def committing(
-    stream: DataFrame, store: Warehouse, plan: Callable[[Tables, DataFrame], Sequence[Change]]
-) -> DataStreamWriter:
+
+def committing(stream: DataFrame, store: Warehouse, plan: BatchPlan) -> DataStreamWriter:
     """A writer that makes each batch one commit.
 
     Spark delivers a batch again if it stops just after the commit, so ``plan`` must be idempotent.
@@ -80,3 +99,8 @@ def replay(
         wave.write.mode("append").parquet(landing.folder)
         start(landing, store).awaitTermination()
     return store.tables()
+
+
+def _as_pattern(uri: str) -> str:
+    """The glob pattern that matches just the file at ``uri``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))

@@ -12,7 +12,7 @@ from flapboard.sources.schemas import STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse, open_warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 # The runs that the stream has merged or rejected, committed together with their effects.
 HANDLED_RUNS = Table(
@@ -25,8 +25,7 @@ def start_sighting_merge(landing: Landing, store: Warehouse) -> StreamingQuery:
 
     All rows of a run must land together, since a run is accepted or rejected as a whole.
     """
-    sightings = landing.read(store.spark, STAGED_DEPARTURES)
-    return landing.start(committing(sightings, store, _plan_batch), store, "sighting_merge")
+    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "sighting_merge")
 
 
 def streamed_records(tables: Tables) -> DataFrame:
@@ -36,8 +35,8 @@ def streamed_records(tables: Tables) -> DataFrame:
 
 def whole_runs_in_waves(staged: DataFrame, waves: int) -> list[DataFrame]:
     """Sightings in parts by time of arrival, with no run spread over two of them."""
-    runs = checkpointed(_runs_of(staged))
-    return [staged.join(part, "run_id", "left_semi") for part in in_waves(runs, "landed_utc", waves)]
+    parts = in_waves(checkpointed(_runs_of(staged)), "landed_utc", waves)
+    return [staged.join(runs, "run_id", "left_semi") for runs in parts]
 
 
 def stream_merge_sightings(
@@ -50,13 +49,13 @@ def stream_merge_sightings(
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id")
-    staged = checkpointed(batch.join(handled, "run_id", "left_anti"))
+    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id").select("run_id")
+    staged = batch.join(handled, "run_id", "left_anti")
     if staged.isEmpty():
         return []
-    changed = changed_records(tables, accepted_sightings(staged), accept_late_runs=True)
+    sightings = accepted_sightings(batch, skipped_runs=handled)
     return [
-        Upsert(MARKED_RECORDS, changed),
+        Upsert(MARKED_RECORDS, changed_records(tables, sightings, accept_late_runs=True)),
         set_aside_rejected(staged),
         Append(HANDLED_RUNS, _runs_of(staged)),
     ]

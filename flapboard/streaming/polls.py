@@ -10,7 +10,7 @@ from flapboard.sources.changes import Change
 from flapboard.sources.schemas import BOARD_POLLS, DEPARTURE_RECORDS
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 _SORTED_POLLS = "sorted_polls"
 
@@ -24,8 +24,7 @@ def start_poll_ingest(landing: Landing, store: Warehouse) -> StreamingQuery:
     def plan(tables: Tables, polls: DataFrame) -> list[Change]:
         return plan_load(tables, polls, utc_now(), accept_late_runs=True)
 
-    polls = landing.read(store.spark, BOARD_POLLS)
-    return landing.start(committing(polls, store, plan), store, "poll_ingest")
+    return landing.start_loading(BOARD_POLLS, store, plan, "poll_ingest")
 
 
 def start_poll_sorting(landing: Landing, store: Warehouse) -> StreamingQuery:

@@ -34,7 +34,7 @@ def sample() -> Path:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> Path:
-    """Sample tables with enough rows to judge estimates and models by."""
+    """Sample tables with enough rows to measure the accuracy of a model."""
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

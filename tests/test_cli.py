@@ -11,7 +11,8 @@ def test_help_lists_jobs_reports_and_streams(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     text = capsys.readouterr().out
-    assert all(name in text for name in ("refresh-warehouse", "hub-leaderboard", "start-poll-ingest"))
+    for command in ("refresh-warehouse", "hub-leaderboard", "start-poll-ingest"):
+        assert command in text
 
 
 def test_a_report_takes_options_and_writes_csv(spark, odd, tmp_path):
@@ -21,7 +22,9 @@ def test_a_report_takes_options_and_writes_csv(spark, odd, tmp_path):
     assert [line.split(",")[0] for line in path.read_text().splitlines()] == ["run_id", "87", "84"]
 
 
-@pytest.mark.parametrize(("now", "status"), [("2027-01-04T07:30", 0), ("2027-01-05", EXIT_DEGRADED)])
+@pytest.mark.parametrize(
+    ("now", "status"), [("2027-01-04T07:30", 0), ("2027-01-05", EXIT_DEGRADED)]
+)
 def test_health_is_signalled_by_the_exit_status(spark, tmp_path, now, status):
     source = rows.write_tables(tmp_path, ingestion_runs=[rows.logged_run(1)])
     assert main(["health-snapshot", str(source), "--now", now], spark) == status

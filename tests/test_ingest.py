@@ -78,7 +78,8 @@ def test_only_successful_polls_reach_the_dimensions(loaded):
         "S7": "S",
     }
     assert {row.type_code for row in tables["vehicle_types"].collect()} == {"TRN", "S"}
-    assert {row[:2] for row in tables["platforms"].collect()} == {("A", "1"), ("A", "4"), ("B", "1")}
+    platforms = {row[:2] for row in tables["platforms"].collect()}
+    assert platforms == {("A", "1"), ("A", "4"), ("B", "1")}
 
 
 def test_failed_polls_are_quarantined_with_their_payload(loaded):

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -84,10 +85,8 @@ def timetable(tmp_path):
 
 
 def test_reloading_the_timetable_replaces_its_dates_with_fresh_ids(spark, timetable, tmp_path):
-    first, second = (
-        sorted(load_timetable_baseline(spark, timetable, tmp_path / "out", feed_version=v).collect())
-        for v in ("first", "second")
-    )
+    load = partial(load_timetable_baseline, spark, timetable, tmp_path / "out")
+    first, second = (sorted(load(feed_version=name).collect()) for name in ("first", "second"))
     assert [row.feed_version for row in second] == [None, "second", "second"]
     assert first[0] == second[0] and first[0].schedule_id == 7
     assert len({8, *(row.schedule_id for row in first + second)}) == 6

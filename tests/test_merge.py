@@ -22,7 +22,7 @@ def merged_one_by_one(stored, staged):
         record = records.get(key_of(row))
         if row["run_id"] in rejected or (record and record["last_seen_run_id"] >= row["run_id"]):
             continue
-        reading = {name: value for name, value in row.items() if name in blank and value is not None}
+        reading = {name: row[name] for name in blank if row.get(name) is not None}
         if record is None:
             record = records[key_of(row)] = {**blank, **reading, "observation_count": 0}
             record["first_seen_utc"], record["first_seen_run_id"] = row["seen_utc"], row["run_id"]
@@ -67,10 +67,11 @@ def test_merging_again_changes_nothing_and_rejects_nothing_twice(spark, tmp_path
 
 def test_later_merges_never_reuse_an_id(spark, tmp_path):
     for run_id in (2, 3):
+        trains = [f"{run_id}-{number}" for number in range(900)]
         source = rows.write_tables(
             tmp_path / f"in{run_id}",
             departure_records=[rows.record(10**12, rows.MONDAY.replace(day=1))],
-            staged_departures=[rows.sighting(run_id, vehicle_id=f"{run_id}-{n}") for n in range(900)],
+            staged_departures=[rows.sighting(run_id, vehicle_id=train) for train in trains],
         )
         merged = merge_staged_departures(spark, source, tmp_path / "out")
     assert merged.select("record_id").distinct().count() == merged.count() == 1801

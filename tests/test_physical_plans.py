@@ -50,7 +50,8 @@ def test_unused_counters_are_not_read(spark, sample, plan_of):
 
 def test_departures_are_tallied_before_they_are_shuffled(spark, sample, plan_of):
     tree = plan_of(platforms.platform_hour_grid(spark, sample)).partition("\n\n")[0]
-    assert re.findall("Exchange|HashAggregate", tree) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert re.findall("Exchange|Aggregate", tree) == ["Aggregate", "Exchange", "Aggregate"]
+    assert "SortAggregate" not in tree
 
 
 def test_a_list_of_the_latest_needs_no_global_sort(spark, sample, plan_of):

@@ -7,7 +7,7 @@ import pytest
 
 from flapboard.jobs import snapshot
 from flapboard.jobs.backlog import merge_staged_departures
-from flapboard.jobs.pages import PAGES, refresh_report_pages
+from flapboard.jobs.pages import refresh_report_pages
 from flapboard.jobs.status import health_snapshot, stats_snapshot
 from flapboard.jobs.summaries import (
     ENRICHED_DEPARTURES,
@@ -15,7 +15,7 @@ from flapboard.jobs.summaries import (
     refresh_daily_punctuality,
 )
 from flapboard.sources.schemas import DATES, HOURS, Table
-from flapboard.sources.warehouse import Warehouse
+from flapboard.sources.warehouse import Warehouse, open_warehouse
 from tests import rows
 from tests.comparing import assert_matches_statement
 
@@ -39,7 +39,8 @@ def test_a_snapshot_is_a_complete_star_that_replaces_the_last(spark, odd, tidy,
     departures = snapshot.publish_bi_snapshot(spark, odd, tmp_path)
     published = Warehouse(spark, tmp_path).tables()
     for table in (snapshot.DEPARTURES, DATES, HOURS, snapshot.FRESHNESS, snapshot.DATA_QUALITY):
-        assert dict(spark.read.parquet(*published.layouts[table.name].folders).dtypes) == table.types
+        files = spark.read.parquet(*published.layouts[table.name].folders)
+        assert dict(files.dtypes) == table.types
     assert departures.join(published["dates"], "date_key", "anti").isEmpty()
     assert departures.join(published["hours"], "hour_of_day", "anti").isEmpty()
     assert_matches_statement(published["freshness"], odd, "ingestion_health")
@@ -68,9 +69,27 @@ def test_page_tables_hold_their_reports_and_replace_earlier_ones(spark, odd, tid
     refresh_report_pages(spark, tidy, tmp_path)
     refresh_report_pages(spark, odd, tmp_path)
     written = Warehouse(spark, tmp_path).tables()
-    assert written.layouts.keys() == {*PAGES, "delay_readings", "freshness"}
-    for page, (report, _) in PAGES.items():
-        assert_matches_statement(written[page], odd, report.__name__)
+    statements = {
+        "scorecard": "measure_scorecard",
+        "rush_hour": "rush_hour_matrix",
+        "train_class": "train_class_delay_share",
+        "platforms": "platform_congestion",
+        "hubs": "hub_comparison_slices",
+        "delay_evolution": "delay_evolution_by_bucket",
+        "destinations": "destination_performance",
+        "quality": "data_quality_summary",
+        "freshness": "ingestion_health",
+    }
+    assert written.layouts.keys() == {*statements, "delay_readings"}
+    for page, name in statements.items():
+        assert_matches_statement(written[page], odd, name)
+
+
+@pytest.mark.parametrize("publish", [refresh_report_pages, snapshot.publish_bi_snapshot])
+def test_nothing_is_published_over_a_warehouse(spark, tidy, tmp_path, publish):
+    store = open_warehouse(spark, tidy, tmp_path)
+    with pytest.raises(ValueError, match="of its own"):
+        publish(spark, store.folder, store.folder)
 
 
 @pytest.mark.parametrize(("seconds", "stale"), [(3659, []), (3660, ["A"])])
@@ -110,7 +129,8 @@ def daily_delays(daily):
 
 
 def test_the_daily_table_is_updated_only_where_the_merge_reaches(spark, tidy, tmp_path):
-    assert daily_delays(refresh_daily_punctuality(spark, tidy, tmp_path)) == [(60, True), (0, False)]
+    first = refresh_daily_punctuality(spark, tidy, tmp_path)
+    assert daily_delays(first) == [(60, True), (0, False)]
     store = Warehouse(spark, tmp_path)
     built, updated = (store.tables(n).layouts["daily_punctuality"].day_folders for n in (2, 3))
     assert built["2027-01-05"] == updated["2027-01-05"]

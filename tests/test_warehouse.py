@@ -124,8 +124,8 @@ def test_compaction_takes_over_adopted_tables(spark, odd, tmp_path):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared, scratch = (urlparse(uri).path for uri in (shared_folder(spark), scratch_folder(spark, "x")))
-    assert Path(scratch).parent == Path(shared)
+    shared, scratch = urlparse(shared_folder(spark)), urlparse(scratch_folder(spark, "trial"))
+    assert Path(scratch.path).parent == Path(shared.path)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
