@@ -32,12 +32,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(message)s")
     logging.getLogger("flapboard").setLevel(logging.INFO)
     run, function = options.pop("run"), options.pop("function")
-    return run(spark or build_session(), function, **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    return run(spark or build_session(settings), function, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each of the :func:`entry_points`."""
     parser = argparse.ArgumentParser(prog="flapboard", description=__doc__.splitlines()[0])
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in entry_points():
         first, *others = inspect.signature(function).parameters.values()

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, so they run inside the JVM."""
+"""Column expressions and DataFrame helpers, all made of built-in Spark functions."""

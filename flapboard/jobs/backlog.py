@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.operators.identifiers import with_new_ids
-from flapboard.operators.lookups import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.operators.merge import (
     MARKED_RECORDS,
     accepted_sightings,
@@ -39,7 +39,8 @@ def merge_staged_departures(
     staged = open_tables(spark, source).read(STAGED_DEPARTURES)
 
     def plan(tables: Tables) -> list[Change]:
-        changed = changed_records(tables, accepted_sightings(staged))
+        stored = records_around(tables, staged)
+        changed = changed_records(tables, stored, accepted_sightings(staged))
         return [Upsert(MARKED_RECORDS, changed), set_aside_rejected(staged)]
 
     return open_warehouse(spark, source, warehouse).commit(plan).read(DEPARTURE_RECORDS)
@@ -78,15 +79,9 @@ def records_around(tables: Tables, sightings: DataFrame) -> DataFrame:
 
 
 def changed_records(
-    tables: Tables,
-    sightings: DataFrame,
-    *,
-    stored: DataFrame | None = None,
-    accept_late_runs: bool = False,
+    tables: Tables, stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
 ) -> DataFrame:
-    """The records that ``sightings`` update or insert, the latter with unused ids."""
-    if stored is None:
-        stored = records_around(tables, sightings)
+    """The ``stored`` records that ``sightings`` update, and those they insert under unused ids."""
     folded = fold_sightings(stored, sightings, accept_late_runs=accept_late_runs)
     return with_new_ids(folded, "record_id", DEPARTURE_KEY, tables.highest_id(DEPARTURE_RECORDS))
 

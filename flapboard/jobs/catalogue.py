@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import utc_now
+from flapboard.functions.frames import join_summary
 from flapboard.operators.catalogue import listed_stations, parse_pulls
 from flapboard.operators.dimensions import merge_stations
 from flapboard.operators.hubs import with_requested_hub
-from flapboard.operators.lookups import join_summary
 from flapboard.operators.run_log import catalogue_entries
 from flapboard.sources.changes import Append, Change, Replace, Upsert
 from flapboard.sources.literals import literal_rows

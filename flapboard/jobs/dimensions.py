@@ -17,8 +17,8 @@ from flapboard.sources.schemas import (
     BOARD_POLLS,
     PLATFORMS,
     STATIONS,
-    VEHICLE_TYPES,
     VEHICLES,
+    VEHICLE_TYPES,
     Table,
 )
 from flapboard.sources.tables import Source, Tables, open_tables

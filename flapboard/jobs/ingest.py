@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import utc_now
+from flapboard.functions.frames import within_range
 from flapboard.jobs.backlog import changed_records, records_around
 from flapboard.jobs.dimensions import DIMENSIONS
 from flapboard.operators.boards import parse_polls, sightings
@@ -91,8 +92,7 @@ def ingest_polls(store: Warehouse, polls: DataFrame) -> Tables:
     started = utc_now()
 
     def open_runs(tables: Tables) -> list[Change]:
-        pending = polls.join(_settled_runs(tables, polls), "run_id", "left_anti")
-        return [Upsert(INGESTION_RUNS, opened_entries(pending))]
+        return [Upsert(INGESTION_RUNS, opened_entries(_pending(tables, polls)))]
 
     before = store.tables()
     if store.commit(open_runs).version == before.version:
@@ -104,7 +104,7 @@ def plan_load(
     tables: Tables, polls: DataFrame, started: datetime, *, accept_late_runs: bool = False
 ) -> list[Change]:
     """All changes that the pending ones of ``polls`` make. Each payload is parsed once."""
-    parsed = parse_polls(polls, skipped_runs=_settled_runs(tables, polls))
+    parsed = parse_polls(_pending(tables, polls))
     parsed = checkpointed(parsed.withColumn("payload", F.expr("nvl2(failure, payload, NULL)")))
     if parsed.isEmpty():
         return []
@@ -113,7 +113,7 @@ def plan_load(
     failed = parsed.where("failure IS NOT NULL").withColumnRenamed("failure", "reason")
     seen = checkpointed(sightings(loadable))
     stored = records_around(tables, seen)
-    changed = changed_records(tables, seen, stored=stored, accept_late_runs=accept_late_runs)
+    changed = changed_records(tables, stored, seen, accept_late_runs=accept_late_runs)
     actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)
     entries = closed_entries(parsed, actions, tables.read(STATIONS), started)
     return [
@@ -124,10 +124,11 @@ def plan_load(
     ]
 
 
-def _settled_runs(tables: Tables, polls: DataFrame) -> DataFrame:
-    """The runs to leave alone: those loaded, and those in quarantine, which would fail again."""
-    quarantined = tables.read(QUARANTINED_POLLS).select("run_id")
-    return loaded_runs(tables.read(INGESTION_RUNS), polls).union(quarantined)
+def _pending(tables: Tables, polls: DataFrame) -> DataFrame:
+    """The polls that are neither loaded nor in quarantine, where they would only fail again."""
+    quarantined = within_range(tables.read(QUARANTINED_POLLS), polls, "run_id").select("run_id")
+    settled = loaded_runs(tables.read(INGESTION_RUNS), polls).union(quarantined)
+    return polls.join(settled, "run_id", "left_anti")
 
 
 def _polls_of(station: str, polls: DataFrame, stations: DataFrame) -> DataFrame:
@@ -136,5 +137,5 @@ def _polls_of(station: str, polls: DataFrame, stations: DataFrame) -> DataFrame:
     wanted = literal_rows(polls.sparkSession, [(station,)], "requested_station string")
     target = with_requested_hub(wanted, hubs).first().poll_target
     resolved = with_requested_hub(polls.select("requested_station").distinct(), hubs)
-    spellings = [row[0] for row in resolved.where(F.col("poll_target") == target).collect()]
-    return polls.where(F.col("requested_station").isin(spellings))
+    spellings = resolved.where(F.col("poll_target") == target)
+    return polls.join(spellings, "requested_station", "left_semi")

@@ -32,7 +32,8 @@ def expired_folders(
 ) -> DataFrame:
     """The data folders that none of the latest versions reads, for a retention job to remove.
 
-    Folders of commits that may still be under way are never listed, nor are adopted tables.
+    Adopted tables are never listed. Nor are folders newer than the oldest kept version, which may
+    belong to a job that is still running.
     """
     store = Warehouse(spark, warehouse)
     latest = store.tables().version
@@ -48,7 +49,7 @@ def expired_folders(
         (table, folder)
         for table in files.names(f"{store.folder}/[^_]*")
         for batch in files.names(f"{store.folder}/{table}/v[0-9]*-*")
-        if int(batch[1:].partition("-")[0]) <= latest
+        if int(batch[1:].partition("-")[0]) <= kept.start <= latest
         and (folder := f"{store.folder}/{table}/{batch}") not in in_use
     ]
     return literal_rows(spark, expired, "table_name string, folder string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
 from flapboard.functions.clock import utc_now
-from flapboard.operators.lookups import overall
+from flapboard.functions.frames import overall
 from flapboard.operators.run_log import time_of_check
 from flapboard.plans.operations import INGESTED_TABLES, ingestion_health, recent_runs, table_counts
 from flapboard.plans.quality import data_quality_summary

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flapboard.functions.frames import aggregate, days_of
 from flapboard.jobs.backlog import changed_records, records_around, set_aside_rejected
 from flapboard.operators.derived import DERIVED_COLUMNS, with_derived_columns
-from flapboard.operators.lookups import days_of
 from flapboard.operators.merge import MARKED_RECORDS, accepted_sightings
-from flapboard.operators.tallies import aggregate, pct_on_time, tally
+from flapboard.operators.tallies import pct_on_time, tally
 from flapboard.plans.departures import all_departures
 from flapboard.plans.estimates import daily_vehicle_sketches, estimate_distinct_vehicles
 from flapboard.sources.changes import Change, Replace, ReplaceDays, Upsert
@@ -68,7 +68,6 @@ def refresh_daily_punctuality(
     """
     store = open_warehouse(spark, source, warehouse)
     staged = open_tables(spark, source).read(STAGED_DEPARTURES)
-    sightings = accepted_sightings(staged)
 
     def build(tables: Tables) -> list[Change]:
         if _is_current(tables):
@@ -76,8 +75,8 @@ def refresh_daily_punctuality(
         return [Replace(DAILY_PUNCTUALITY, _daily_rows(_sums(tables.read(DEPARTURE_RECORDS))))]
 
     def merge(tables: Tables) -> list[Change]:
-        stored = records_around(tables, sightings)
-        changed = checkpointed(changed_records(tables, sightings, stored=stored))
+        stored = records_around(tables, staged)
+        changed = checkpointed(changed_records(tables, stored, accepted_sightings(staged)))
         replaced = stored.join(changed, "record_id", "left_semi")
         return [
             Upsert(MARKED_RECORDS, changed),

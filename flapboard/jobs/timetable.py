@@ -1,13 +1,14 @@
 """Load a published timetable as the baseline of what should have departed from the hubs."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import falls_on, moment, utc_now
+from flapboard.functions.frames import days_of
 from flapboard.operators.identifiers import with_new_ids
-from flapboard.operators.lookups import days_of
 from flapboard.operators.timetable import (
     dated_hub_calls,
     distinct_departures,
@@ -81,6 +82,8 @@ def _plan(
     if dates is None:
         observed = observed_service_dates(service_dates, tables["departure_records"])
         dates = days_of(observed, "service_date")
+    else:
+        dates = [date.fromisoformat(day).isoformat() for day in dates]
     if not dates:
         raise NothingToLoad("no date to load; name some, or ingest boards of the timetable's dates")
 

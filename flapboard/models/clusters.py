@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
-from flapboard.operators.tallies import aggregate
+from flapboard.functions.frames import aggregate
 from flapboard.plans.departures import all_departures
 from flapboard.plans.stations import MIN_HUB_TRAINS
 from flapboard.sources.scratch import checkpointed

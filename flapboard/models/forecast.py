@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import moment
+from flapboard.functions.frames import aggregate
 from flapboard.models.linear import fitted_score
 from flapboard.operators.derived import (
     EVENING_PEAK,
@@ -14,7 +15,6 @@ from flapboard.operators.derived import (
     is_plausible_delay,
     peak_window_sql,
 )
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import DEPARTURE_KEY
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, open_tables

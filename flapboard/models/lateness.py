@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import moment
+from flapboard.functions.frames import join_summary
 from flapboard.models.linear import fitted_score
-from flapboard.operators.lookups import join_summary
 from flapboard.plans.departures import all_departures
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, open_tables

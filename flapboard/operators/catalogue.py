@@ -5,9 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.functions.arrays import last_per_key, unnested
+from flapboard.functions.arrays import last_per_key
 from flapboard.functions.codes import country_from_uic, uic_from_station_id
 from flapboard.functions.documents import parse_document, parse_objects
+from flapboard.functions.frames import unnested
 from flapboard.functions.text import as_coordinate, clean_text
 
 STATION_FIELDS = """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.sources.literals import literal_rows
-from flapboard.sources.schemas import PLATFORMS, STATIONS, VEHICLE_TYPES, VEHICLES, Table
+from flapboard.sources.schemas import PLATFORMS, STATIONS, VEHICLES, VEHICLE_TYPES, Table
 
 # The documented service classes: code, label and description.
 DOCUMENTED_TYPES = (

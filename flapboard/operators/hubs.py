@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import join_summary
 from flapboard.functions.text import case_key, clean_text
-from flapboard.operators.lookups import join_summary
 
 
 def with_requested_hub(requests: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -1,19 +1,13 @@
-"""Joins to the dimensions, and lookups of stored rows.
+"""Joins to the dimensions.
 
 Stations and vehicles grow with the network, so no join with them forces a broadcast. Spark picks
 one when it has measured the side as small, and otherwise splits the hot keys of a shuffled join.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flapboard.functions.codes import HOME_COUNTRY
 
-# The most bigint keys that a job broadcasts after counting them: some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
-_UNLIMITED_PARTITIONS = 2**31 - 1
-
 
 def with_station(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
     """Add the station's attributes; by default, rows at unknown stations are left out."""
@@ -55,39 +49,3 @@ def with_vehicle(rows: DataFrame, vehicles: DataFrame, vehicle_types: DataFrame)
         "is_documented AS type_is_documented",
     )
     return rows.join(trains, "vehicle_id").join(classes, "vehicle_type_code")
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` with a ``summary`` that was aggregated by the join keys, safely for a hot key.
-
-    Spark would run such a join in the aggregation's own tasks, where it cannot split a hot key.
-    Coalescing to more partitions than there are moves no row, but hides the summary's partitioning.
-    """
-    return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), on, how)
-
-
-def overall(rows: DataFrame, aggregate: str) -> Column:
-    """One SQL aggregate over all of ``rows``, as a value that any other query can use."""
-    return rows.selectExpr(aggregate).scalar()
-
-
-def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its extremes in ``rows``.
-
-    The bounds reach the scan, so most of a long history is skipped before it is joined.
-    """
-    lowest, highest = overall(rows, f"min({column})"), overall(rows, f"max({column})")
-    return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
-
-
-def count_per_day(rows: DataFrame, column: str, count: str = "count(*)") -> dict[str, int]:
-    """An SQL count for each ISO date of a column. The calendar keeps the result small."""
-    days = rows.groupBy(F.expr(f"CAST({column} AS DATE)")).agg(F.expr(count)).collect()
-    return {day.isoformat(): number for day, number in sorted(days)}
-
-
-def days_of(rows: DataFrame, column: str) -> list[str]:
-    """The distinct ISO dates of a column, ascending."""
-    return list(count_per_day(rows, column, "max(1)"))

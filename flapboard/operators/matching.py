@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import join_summary
+from flapboard.functions.frames import join_summary
 
 _SLOT = ["scheduled_departure_local", "station_id"]
 _TRAIN = [*_SLOT, "train_number"]

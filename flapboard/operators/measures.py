@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import overall
-from flapboard.operators.tallies import COUNTERS, DISTINCT_DAYS, MEAN_DELAY, aggregate
+from flapboard.functions.frames import aggregate, overall
+from flapboard.operators.tallies import COUNTERS, DISTINCT_DAYS, MEAN_DELAY
 
 # SQL over a tally. Nothing is rounded, and shares are fractions of one.
 MEASURES = {

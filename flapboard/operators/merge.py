@@ -5,15 +5,13 @@ an aggregation per departure and a join with the stored records.
 """
 
 from dataclasses import replace
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate, overall, spread
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
-from flapboard.operators.lookups import overall
-from flapboard.operators.spreading import spread
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS
 
 KEY = list(DEPARTURE_KEY)
@@ -57,12 +55,9 @@ def rejected_runs(sightings: DataFrame) -> DataFrame:
     return sightings.where(~is_plausible_delay(F.col("delay_seconds"))).select("run_id").distinct()
 
 
-def accepted_sightings(sightings: DataFrame, skipped_runs: DataFrame | None = None) -> DataFrame:
-    """The freshly read sightings of the runs that are neither rejected nor skipped."""
-    unwanted = rejected_runs(sightings)
-    if skipped_runs is not None:
-        unwanted = unwanted.union(skipped_runs)
-    return spread(sightings, *KEY).join(unwanted, "run_id", "left_anti")
+def accepted_sightings(sightings: DataFrame) -> DataFrame:
+    """The sightings of the runs that are not rejected."""
+    return sightings.join(rejected_runs(sightings), "run_id", "left_anti")
 
 
 def fold_sightings(
@@ -83,13 +78,13 @@ def fold_sightings(
     newer, older = _split_at_newest_floor(sightings, stored)
     fresh = newer.union(_join_on_replay(older, stored, "left_anti"))
 
-    paired = _summarise(fresh).alias("new").join(stored.alias("old"), KEY, "left")
-    rules = _combining_rules()
-    if not accept_late_runs:
-        rules["marks"] = "old.marks"
-    return paired.selectExpr(
-        *(f"{rules.get(name, name)} AS {name}" for name in MARKED_RECORDS.columns)
-    )
+    # Only the count is upset by copies and replays. It is taken apart, on the key columns alone,
+    # and both sides come out partitioned by the key, ready for a merge join.
+    counts = aggregate(fresh, *KEY, observation_count="CAST(count(DISTINCT run_id) AS INT)")
+    summaries = _summarise(sightings).join(counts.hint("merge"), KEY)
+    paired = summaries.alias("new").join(stored.alias("old"), KEY, "left")
+    marks = _next_marks() if accept_late_runs else F.col("old.marks")
+    return paired.select(*_merged_columns(), marks.alias("marks"))
 
 
 def count_merge_actions(
@@ -135,46 +130,56 @@ def _replay_floor(accept_late_runs: bool) -> Column:
 
 
 def _summarise(sightings: DataFrame) -> DataFrame:
-    """Reduce each departure's sightings to one row, however many there are.
-
-    Only the count is upset by copies. It is taken apart, on the key columns alone, so that the wide
-    rows can be combined before they are shuffled.
-    """
-    parts = [
-        "bool_or(has_left) AS has_left",
-        "min_by(occupancy, run_id) AS first_occupancy",
-        *(f"min_by({source}, run_id) AS {name}" for name, source in _FROM_FIRST.items()),
-        *(f"max_by({source}, run_id) AS {name}" for name, source in _FROM_LAST.items()),
-    ]
+    """Each departure's first and latest values, with the run that each came from."""
+    parts = {
+        "has_left_run": "max(run_id) FILTER (WHERE has_left)",
+        "first_occupancy": "min_by(occupancy, run_id)",
+        **{name: f"min_by({source}, run_id)" for name, source in _FROM_FIRST.items()},
+        **{name: f"max_by({source}, run_id)" for name, source in _FROM_LAST.items()},
+    }
     for name, is_known in _LAST_KNOWN.items():
-        parts.append(f"max_by({name}, run_id) FILTER (WHERE {is_known}) AS {name}")
-        parts.append(f"max(run_id) FILTER (WHERE {is_known}) AS {name}_run")
+        parts[name] = f"max_by({name}, run_id) FILTER (WHERE {is_known})"
+        parts[f"{name}_run"] = f"max(run_id) FILTER (WHERE {is_known})"
     typed = sightings.withColumn("delay_seconds", F.col("delay_seconds").cast("int"))
-    counts = aggregate(sightings, *KEY, observation_count="CAST(count(DISTINCT run_id) AS INT)")
-    # Both sides come out partitioned by the key, so a merge join needs no further exchange.
-    return typed.groupBy(*KEY).agg(*map(F.expr, parts)).join(counts.hint("merge"), KEY)
+    return aggregate(spread(typed, *KEY), *KEY, **parts)
 
 
-def _combining_rules() -> dict[str, str]:
-    """SQL for each record column, from the stored record ``old`` and the summary ``new``."""
+@cache
+def _merged_columns() -> tuple[Column, ...]:
+    """A record's columns, from the stored record ``old``, if any, and the summary ``new``."""
+    is_new = F.isnull("old.record_id")
     # Only a record that a stream began can turn out to have an earlier first sighting.
-    is_earlier = "old.replay_floor IS NULL AND new.first_seen_run_id < old.first_seen_run_id"
-    is_first = f"old.record_id IS NULL OR ({is_earlier})"
-    is_last = "old.record_id IS NULL OR new.last_seen_run_id > old.last_seen_run_id"
-    rules = {
-        "observation_count": "coalesce(old.observation_count, 0) + new.observation_count",
-        "has_left": "coalesce(old.has_left, false) OR new.has_left",
-        **{name: f"IF({is_first}, new.{name}, old.{name})" for name in _FROM_FIRST},
-        **{name: f"IF({is_last}, new.{name}, old.{name})" for name in _FROM_LAST},
+    is_earlier = F.col("new.first_seen_run_id") < F.col("old.first_seen_run_id")
+    has_first = is_new | (F.isnull("old.replay_floor") & is_earlier)
+    has_last = is_new | (F.col("new.last_seen_run_id") > F.col("old.last_seen_run_id"))
+    merged = {
+        "observation_count": F.zeroifnull("old.observation_count") + F.col("new.observation_count"),
+        "has_left": F.col("old.has_left").eqNullSafe(True) | _fresh_run("has_left").isNotNull(),
+        **{name: _new_if(has_first, name) for name in _FROM_FIRST},
+        **{name: _new_if(has_last, name) for name in _FROM_LAST},
+        **{name: _new_if(_fresh_run(name) == _latest_run(name), name) for name in _LAST_KNOWN},
     }
-
     # Until a real occupancy is known, the record shows whatever its first sighting said.
-    takes_first = f"({is_first}) AND old.marks.occupancy IS NULL"
-    otherwise = {"occupancy": f"IF({takes_first}, new.first_occupancy, old.occupancy)"}
-    marks = ["old.replay_floor"]
-    for name in _LAST_KNOWN:
-        latest_run = f"greatest(new.{name}_run, old.marks.{name})"
-        kept = otherwise.get(name, f"old.{name}")
-        rules[name] = f"IF(new.{name}_run = {latest_run}, new.{name}, {kept})"
-        marks.append(f"{latest_run} AS {name}")
-    return {**rules, "marks": f"struct({', '.join(marks)})"}
+    never_known = has_first & _latest_run("occupancy").isNull()
+    first_said = F.when(never_known, F.col("new.first_occupancy"))
+    merged["occupancy"] = first_said.otherwise(merged["occupancy"])
+    return tuple(merged.get(name, F.col(name)).alias(name) for name in DEPARTURE_RECORDS.columns)
+
+
+@cache
+def _next_marks() -> Column:
+    return F.struct("old.replay_floor", *(_latest_run(name).alias(name) for name in _LAST_KNOWN))
+
+
+def _new_if(condition: Column, name: str) -> Column:
+    return F.when(condition, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+
+
+def _fresh_run(name: str) -> Column:
+    """The run that gave the summary its value of a column; null if none did, or only a replay."""
+    return F.expr(f"IF(new.{name}_run <= old.replay_floor, NULL, new.{name}_run)")
+
+
+def _latest_run(name: str) -> Column:
+    """The later of :func:`_fresh_run` and the run that a stream took the stored value from."""
+    return F.greatest(_fresh_run(name), f"old.marks.{name}")

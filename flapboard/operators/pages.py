@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import overall
 from flapboard.operators.calendars import hour_dimension
-from flapboard.operators.lookups import overall
 from flapboard.operators.measures import MEASURES, measures
 from flapboard.operators.tallies import (
     ALL,

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import join_summary
-from flapboard.operators.tallies import aggregate
+from flapboard.functions.frames import aggregate, join_summary
 
 
 def with_rank(rows: DataFrame, name: str, score: str, band: Column) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import minutes_between, moment, utc_now
+from flapboard.functions.frames import overall, within_range
 from flapboard.operators.derived import MAX_DELAY_S, MIN_DELAY_S
 from flapboard.operators.hubs import with_requested_hub
-from flapboard.operators.lookups import overall, within_range
 from flapboard.sources.schemas import INGESTION_RUNS
 
 CATALOGUE_REQUEST = "__station_catalogue__"

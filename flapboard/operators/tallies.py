@@ -8,6 +8,7 @@ that a report does not use, along with the columns they would have read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage, rounded_ratio
 from flapboard.operators.derived import DETERIORATION_S
 
@@ -49,12 +50,6 @@ def tally_with_days(departures: DataFrame, *keys: str) -> DataFrame:
     return roll_up(daily, *keys, days_observed="count(*)")
 
 
-def aggregate(rows: DataFrame, *keys: str | Column, **aggregates: str) -> DataFrame:
-    """Group ``rows`` by ``keys`` and compute named SQL aggregates."""
-    columns = [F.expr(f"{definition} AS {name}") for name, definition in aggregates.items()]
-    return rows.groupBy(*keys).agg(*columns)
-
-
 def also_as_all(tallies: DataFrame, column: str) -> DataFrame:
     """Each tally twice: as it is, and with ``all`` in ``column``, ready for a roll-up."""
     return tallies.withColumn(column, F.expr(f"explode(array({column}, '{ALL}'))"))

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.codes import uic_from_stop_id
+from flapboard.functions.frames import aggregate, join_summary, spread
 from flapboard.functions.text import clean_text
-from flapboard.operators.lookups import join_summary
-from flapboard.operators.spreading import spread
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import SCHEDULED_DEPARTURES
 
 SECONDS_PER_DAY = 86_400

@@ -7,10 +7,10 @@ reports keep sampled and unsampled hours apart.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage
 from flapboard.operators.lookups import with_station
 from flapboard.operators.matching import with_best_match, with_coverage
-from flapboard.operators.tallies import aggregate
 from flapboard.plans.departures import chosen_stations
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables

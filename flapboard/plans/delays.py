@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import minutes_between
+from flapboard.functions.frames import overall
 from flapboard.functions.ratios import percentage, rounded_ratio
 from flapboard.operators.derived import DETERIORATION_S
-from flapboard.operators.lookups import overall, with_destination
+from flapboard.operators.lookups import with_destination
 from flapboard.operators.tallies import DISTINCT_DAYS, pct_on_time, tally
 from flapboard.plans.departures import all_departures, reportable_departures
 from flapboard.sources.tables import Source, open_tables

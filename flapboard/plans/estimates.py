@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flapboard.operators.tallies import aggregate, also_as_all, also_for_network
+from flapboard.functions.frames import aggregate
+from flapboard.operators.tallies import also_as_all, also_for_network
 from flapboard.plans.departures import all_departures
 from flapboard.sources.tables import Source, open_tables
 

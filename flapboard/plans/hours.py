@@ -6,12 +6,12 @@ Boards are polled harder in some hours than in others, so hours are compared per
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import rounded_ratio
 from flapboard.operators.derived import EVENING_PEAK, MORNING_PEAK
 from flapboard.operators.lookups import with_station
 from flapboard.operators.tallies import (
     ALL,
-    aggregate,
     also_as_all,
     also_for_network,
     departures_per_day,

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.clock import epoch_minute
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import rounded_ratio
 from flapboard.operators.lookups import with_station
 from flapboard.operators.run_log import time_of_check, with_staleness
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.tables import Source, open_tables
 
 MAX_RECENT_RUNS = 200
@@ -126,3 +127,34 @@ def invocation_summary(spark: SparkSession, source: Source) -> DataFrame:
         **{name: f"coalesce(sum({name}), 0)" for name in summed},
         status="IF(every(status = 'success'), 'ok', 'partial')",
     )
+
+
+def polling_outages(spark: SparkSession, source: Source, *, min_failures: int = 2) -> DataFrame:
+    """The spells in which a station's polls kept failing, and when they recovered, if they have.
+
+    Its boards were not watched in these spells. Runs are combined per minute first, so a station's
+    window is bounded by the calendar; a minute with any success counts as working.
+    """
+    log = open_tables(spark, source)["ingestion_runs"]
+    minutes = aggregate(
+        log.where("station_id IS NOT NULL AND status IN ('success', 'failed')"),
+        "station_id",
+        epoch_minute("started_utc").alias("minute"),
+        runs="count(*)",
+        first_start="min(started_utc)",
+        last_start="max(started_utc)",
+        success_start="min(started_utc) FILTER (WHERE status = 'success')",
+    )
+    next_success = "min(success_start) OVER (PARTITION BY station_id ORDER BY minute DESC)"
+    failing = minutes.selectExpr("*", f"{next_success} AS recovered_utc")
+    spells = aggregate(
+        failing.where("success_start IS NULL"),
+        "station_id",
+        "recovered_utc",
+        first_failure_utc="min(first_start)",
+        last_failure_utc="max(last_start)",
+        failed_runs="sum(runs)",
+    )
+    return spells.where(F.col("failed_runs") >= min_failures).select(
+        "station_id", "first_failure_utc", "last_failure_utc", "failed_runs", "recovered_utc"
+    )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate, overall
 from flapboard.operators.calendars import FIRST_YEAR, LAST_YEAR, date_dimension, year_range
-from flapboard.operators.lookups import overall
-from flapboard.operators.tallies import DISTINCT_DAYS, aggregate
+from flapboard.operators.tallies import DISTINCT_DAYS
 from flapboard.plans.departures import all_departures
 from flapboard.sources.tables import Source, open_tables
 

@@ -1,15 +1,17 @@
-"""Where a station has no slack. Windows here span one station's platforms, already tallied."""
+"""Where a station has no slack. Ranks and shares span a station's platforms, not its trains."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.clock import epoch_minute
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage, rounded_ratio
 from flapboard.operators.derived import UNKNOWN_PLATFORM
 from flapboard.operators.lookups import with_station
+from flapboard.operators.sequences import with_previous
 from flapboard.operators.tallies import (
     DISTINCT_DAYS,
     MEAN_DELAY,
-    aggregate,
     departures_per_day,
     mean_delay,
     pct_on_time,
@@ -102,6 +104,34 @@ def platform_hour_grid(spark: SparkSession, source: Source) -> DataFrame:
     return cells.select(*_PLATFORM, "hour_local", "departures", mean_delay("avg_delay_s"))
 
 
+def platform_conflicts(
+    spark: SparkSession, source: Source, *, min_gap_minutes: int = 3
+) -> DataFrame:
+    """Per platform, how often a train left less than ``min_gap_minutes`` after the one before.
+
+    ``from_delay`` counts the conflicts between trains that were planned far enough apart. The
+    others are built into the timetable.
+    """
+    departures = all_departures(open_tables(spark, source))
+    trains = departures.where(f"NOT is_canceled AND {_IS_ALLOCATED}").select(
+        *_PLATFORM,
+        "record_id",
+        epoch_minute("actual_departure_utc").alias("actual"),
+        epoch_minute("scheduled_departure_utc").alias("planned"),
+    )
+    times = F.struct("actual", "planned")
+    pairs = with_previous(trains, "ahead", times, keys=_PLATFORM, time="actual", tie="record_id")
+    is_conflict = f"actual - ahead.actual < {min_gap_minutes:d}"
+    was_planned_apart = f"abs(planned - ahead.planned) >= {min_gap_minutes:d}"
+    return aggregate(
+        pairs,
+        *_PLATFORM,
+        trains_measured="count(*)",
+        conflicts=f"count_if({is_conflict})",
+        from_delay=f"count_if({is_conflict} AND {was_planned_apart})",
+    ).withColumn("pct_in_conflict", percentage("conflicts", "trains_measured"))
+
+
 def _platform_tallies(departures: DataFrame) -> DataFrame:
     hours = tally(departures, *_PLATFORM, "departure_date_local", "departure_hour_local")
     return roll_up(

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate, join_summary
 from flapboard.operators.derived import STRICT_ON_TIME_S
-from flapboard.operators.lookups import join_summary
 from flapboard.operators.sequences import trace_roots, with_previous
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 

@@ -6,16 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage, rounded_ratio
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.schemas import (
     DEPARTURE_KEY,
     INGESTION_RUNS,
     PLATFORMS,
     STATIONS,
-    VEHICLE_TYPES,
     VEHICLES,
+    VEHICLE_TYPES,
     Table,
 )
 from flapboard.sources.tables import Source, Tables, open_tables

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate, overall
 from flapboard.functions.ratios import rounded_ratio
-from flapboard.operators.lookups import overall, with_destination, with_vehicle
-from flapboard.operators.tallies import (
-    aggregate,
-    mean_delay,
-    pct_cancelled,
-    pct_on_time,
-    roll_up,
-    tally,
-)
+from flapboard.operators.lookups import with_destination, with_vehicle
+from flapboard.operators.tallies import mean_delay, pct_cancelled, pct_on_time, roll_up, tally
 from flapboard.plans.departures import all_departures
 from flapboard.sources.tables import Source, open_tables
 

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Delay tracking and poll sorting keep their state for good, so it must not lie on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A batch of the ingest runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a restarted stream reuse those classes; no job here adds jars to its session.

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.operators.lookups import MAX_BROADCAST_KEYS, count_per_day, days_of, within_range
+from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day, days_of, within_range
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed

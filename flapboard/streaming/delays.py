@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flapboard.functions.frames import aggregate
 from flapboard.operators.derived import DETERIORATION_S, is_plausible_delay
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.changes import Change, Insert
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.tables import Source, Tables, open_tables
@@ -26,8 +26,8 @@ DELAY_CHANGES = Table(
 def start_delay_tracking(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Add a departure's new state to ``delay_changes`` whenever a batch changes it.
 
-    No sighting is too late, so there is no watermark and the state is kept for good. On a cluster
-    it belongs in Spark's RocksDB state store.
+    No sighting is too late, so there is no watermark and the state is kept for good. It belongs
+    in Spark's RocksDB state store, which ``build_session`` selects.
     """
     sightings = (
         landing.read(store.spark, STAGED_DEPARTURES)

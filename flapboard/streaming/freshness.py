@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.operators.lookups import overall
+from flapboard.functions.frames import aggregate, overall
 from flapboard.operators.run_log import with_staleness
-from flapboard.operators.tallies import aggregate
 from flapboard.sources.changes import Change, Replace
 from flapboard.sources.schemas import INGESTION_RUNS, Table
 from flapboard.sources.scratch import checkpointed

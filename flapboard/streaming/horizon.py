@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.operators.lookups import overall
-from flapboard.operators.tallies import aggregate
+from flapboard.functions.frames import aggregate, overall
 from flapboard.sources.changes import Append, Change, Insert, Replace, not_stored
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.functions.clock import start_of_hour
+from flapboard.functions.frames import aggregate, days_of
 from flapboard.operators.derived import is_plausible_delay
-from flapboard.operators.lookups import days_of
-from flapboard.operators.tallies import COUNTERS, aggregate, mean_delay
+from flapboard.operators.tallies import COUNTERS, mean_delay
 from flapboard.sources.changes import Append, Change, ReplaceDays
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.jobs.backlog import changed_records, set_aside_rejected
-from flapboard.operators.lookups import within_range
+from flapboard.functions.frames import within_range
+from flapboard.jobs.backlog import changed_records, records_around, set_aside_rejected
 from flapboard.operators.merge import MARKED_RECORDS, accepted_sightings
 from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.schemas import STAGED_DEPARTURES, Table
@@ -49,13 +49,14 @@ def stream_merge_sightings(
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id").select("run_id")
+    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id")
     staged = batch.join(handled, "run_id", "left_anti")
     if staged.isEmpty():
         return []
-    sightings = accepted_sightings(batch, skipped_runs=handled)
+    stored = records_around(tables, batch)
+    changed = changed_records(tables, stored, accepted_sightings(staged), accept_late_runs=True)
     return [
-        Upsert(MARKED_RECORDS, changed_records(tables, sightings, accept_late_runs=True)),
+        Upsert(MARKED_RECORDS, changed),
         set_aside_rejected(staged),
         Append(HANDLED_RUNS, _runs_of(staged)),
     ]

@@ -190,6 +190,8 @@ def _entry(dice: Random, key: tuple):
     _, train, at = key
     seconds = rows.epoch(at)
     flags = ["1", "0", " Yes ", "NO", True, False, "maybe", None]
+    works = {"header": " Works ", "description": "Buses replace trains."}
+    alerts = [{"alert": works}, {"alert": [works, {"header": "Strike"}, {"id": "2"}, "text"]}]
     described = {
         "name": dice.choice([train, train, f" {train}\n", "", None, " ", train + "x" * 50]),
         "shortname": dice.choice(["IC 1", "", None]),
@@ -212,7 +214,7 @@ def _entry(dice: Random, key: tuple):
         },
         "occupancy": dice.choice([{"name": "Low"}, {"name": "unknown"}, {}, " OVERCROWDED ", None]),
         "departureConnection": dice.choice(["link", "l" * 210, None]),
-        "alerts": dice.choice([{"number": "1"}, "0", True, {}, [], "", 0, False, None]),
+        "alerts": dice.choice([*alerts, {"number": "1"}, "0", True, {}, [], "", 0, False, None]),
     }
     present = {name: value for name, value in fields.items() if dice.random() < 0.93}
     return dice.choice([present] * 15 + ["text", None, [], 7])
