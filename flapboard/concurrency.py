@@ -11,7 +11,10 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of ``actions``, in order. They keep the caller's job group and tags."""
+    """The results of ``actions``, in order.
+
+    Each starts as soon as the iterable gives it, under the caller's job group and tags.
+    """
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

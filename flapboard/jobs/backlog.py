@@ -1,20 +1,18 @@
 """Merge a backlog of typed sightings into the departure table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.concurrency import run_together
 from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.operators.identifiers import with_new_ids
-from flapboard.operators.merge import (
-    MARKED_RECORDS,
-    accepted_sightings,
-    fold_sightings,
-    rejected_runs,
-)
+from flapboard.operators.merge import MARKED_RECORDS, fold_sightings, rejected_runs
 from flapboard.plans.quality import staged_violations
 from flapboard.sources.changes import Change, Insert, Upsert
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed
+from flapboard.sources.scratch import checkpointed, counted_keys
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Folder, open_warehouse
 
@@ -28,6 +26,21 @@ REJECTED_SIGHTINGS = Table(
 QUARANTINED_SIGHTINGS = Table("quarantined_sightings")
 
 
+class Merge(NamedTuple):
+    """The records that a backlog may affect, those it changes, and the rows of rejected runs."""
+
+    stored: DataFrame
+    changed: DataFrame
+    rejected: DataFrame
+
+    def changes(self) -> list[Change]:
+        """Store the changed records, and keep the rejected rows in a table of their own."""
+        return [
+            Upsert(MARKED_RECORDS, self.changed, keys=self.changed),
+            Insert(REJECTED_SIGHTINGS, self.rejected),
+        ]
+
+
 def merge_staged_departures(
     spark: SparkSession, source: Source, warehouse: Folder | None = None
 ) -> DataFrame:
@@ -37,13 +50,8 @@ def merge_staged_departures(
     Runs that a record has already passed are skipped, so merging again changes nothing.
     """
     staged = open_tables(spark, source).read(STAGED_DEPARTURES)
-
-    def plan(tables: Tables) -> list[Change]:
-        stored = records_around(tables, staged)
-        changed = changed_records(tables, stored, accepted_sightings(staged))
-        return [Upsert(MARKED_RECORDS, changed), set_aside_rejected(staged)]
-
-    return open_warehouse(spark, source, warehouse).commit(plan).read(DEPARTURE_RECORDS)
+    store = open_warehouse(spark, source, warehouse)
+    return store.commit(lambda tables: plan_merge(tables, staged).changes()).read(DEPARTURE_RECORDS)
 
 
 def validate_staged_departures(
@@ -61,6 +69,18 @@ def validate_staged_departures(
     )
 
 
+def plan_merge(tables: Tables, staged: DataFrame, *, accept_late_runs: bool = False) -> Merge:
+    """Work out what merging ``staged`` into the stored departures comes to."""
+    bad_runs, stored = run_together(
+        tables.spark,
+        [lambda: counted_keys(rejected_runs(staged)), lambda: records_around(tables, staged)],
+    )
+    accepted = staged.join(bad_runs, "run_id", "left_anti")
+    changed = changed_records(tables, stored, accepted, accept_late_runs=accept_late_runs)
+    rejected = staged.join(bad_runs, "run_id", "left_semi").distinct()
+    return Merge(stored, checkpointed(changed), rejected)
+
+
 def records_around(tables: Tables, sightings: DataFrame) -> DataFrame:
     """Stored records among which are all that ``sightings`` can affect.
 
@@ -84,9 +104,3 @@ def changed_records(
     """The ``stored`` records that ``sightings`` update, and those they insert under unused ids."""
     folded = fold_sightings(stored, sightings, accept_late_runs=accept_late_runs)
     return with_new_ids(folded, "record_id", DEPARTURE_KEY, tables.highest_id(DEPARTURE_RECORDS))
-
-
-def set_aside_rejected(staged: DataFrame) -> Change:
-    """Keep all rows of the rejected runs in a table of their own."""
-    rows = staged.join(rejected_runs(staged), "run_id", "left_semi")
-    return Insert(REJECTED_SIGHTINGS, rows.distinct())

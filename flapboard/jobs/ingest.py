@@ -5,6 +5,7 @@ so a departure never shows without its dimension rows and its closed log entry.
 runs are still open, and the next ingest picks them up.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,26 +103,28 @@ def ingest_polls(store: Warehouse, polls: DataFrame) -> Tables:
 
 def plan_load(
     tables: Tables, polls: DataFrame, started: datetime, *, accept_late_runs: bool = False
-) -> list[Change]:
+) -> Iterator[Change]:
     """All changes that the pending ones of ``polls`` make. Each payload is parsed once."""
     parsed = parse_polls(_pending(tables, polls))
     parsed = checkpointed(parsed.withColumn("payload", F.expr("nvl2(failure, payload, NULL)")))
     if parsed.isEmpty():
-        return []
+        return
+
+    failed = parsed.where("failure IS NOT NULL")
+    yield Append(QUARANTINED_POLLS, failed.withColumnRenamed("failure", "reason"))
 
     loadable = parsed.where("failure IS NULL")
-    failed = parsed.where("failure IS NOT NULL").withColumnRenamed("failure", "reason")
     seen = checkpointed(sightings(loadable))
+    for dimension in DIMENSIONS:
+        yield dimension.change(tables, loadable)
+
     stored = records_around(tables, seen)
     changed = changed_records(tables, stored, seen, accept_late_runs=accept_late_runs)
+    yield Upsert(MARKED_RECORDS, changed)
+
     actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)
     entries = closed_entries(parsed, actions, tables.read(STATIONS), started)
-    return [
-        *(dimension.change(tables, loadable) for dimension in DIMENSIONS),
-        Upsert(MARKED_RECORDS, changed),
-        Upsert(INGESTION_RUNS, entries, keys=parsed),
-        Append(QUARANTINED_POLLS, failed),
-    ]
+    yield Upsert(INGESTION_RUNS, entries, keys=parsed)
 
 
 def _pending(tables: Tables, polls: DataFrame) -> DataFrame:

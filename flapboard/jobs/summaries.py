@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.functions.frames import aggregate, days_of
-from flapboard.jobs.backlog import changed_records, records_around, set_aside_rejected
+from flapboard.jobs.backlog import plan_merge
 from flapboard.operators.derived import DERIVED_COLUMNS, with_derived_columns
-from flapboard.operators.merge import MARKED_RECORDS, accepted_sightings
 from flapboard.operators.tallies import pct_on_time, tally
 from flapboard.plans.departures import all_departures
 from flapboard.plans.estimates import daily_vehicle_sketches, estimate_distinct_vehicles
-from flapboard.sources.changes import Change, Replace, ReplaceDays, Upsert
+from flapboard.sources.changes import Change, Replace, ReplaceDays
 from flapboard.sources.schemas import DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
 
@@ -75,14 +73,9 @@ def refresh_daily_punctuality(
         return [Replace(DAILY_PUNCTUALITY, _daily_rows(_sums(tables.read(DEPARTURE_RECORDS))))]
 
     def merge(tables: Tables) -> list[Change]:
-        stored = records_around(tables, staged)
-        changed = checkpointed(changed_records(tables, stored, accepted_sightings(staged)))
-        replaced = stored.join(changed, "record_id", "left_semi")
-        return [
-            Upsert(MARKED_RECORDS, changed),
-            _daily_update(tables, replaced, changed),
-            set_aside_rejected(staged),
-        ]
+        backlog = plan_merge(tables, staged)
+        replaced = backlog.stored.join(backlog.changed, "record_id", "left_semi")
+        return [*backlog.changes(), _daily_update(tables, replaced, backlog.changed)]
 
     built = store.commit(build)
     daily = store.commit(merge).read(DAILY_PUNCTUALITY)

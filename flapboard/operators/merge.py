@@ -55,11 +55,6 @@ def rejected_runs(sightings: DataFrame) -> DataFrame:
     return sightings.where(~is_plausible_delay(F.col("delay_seconds"))).select("run_id").distinct()
 
 
-def accepted_sightings(sightings: DataFrame) -> DataFrame:
-    """The sightings of the runs that are not rejected."""
-    return sightings.join(rejected_runs(sightings), "run_id", "left_anti")
-
-
 def fold_sightings(
     stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
 ) -> DataFrame:

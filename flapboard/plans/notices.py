@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flapboard.functions.clock import minutes_between
 from flapboard.functions.frames import aggregate
 from flapboard.operators.boards import alert_sightings
-from flapboard.operators.merge import accepted_sightings
+from flapboard.operators.merge import rejected_runs
 from flapboard.sources.schemas import DEPARTURE_KEY
+from flapboard.sources.scratch import counted_keys
 from flapboard.sources.tables import Source, open_tables
 
 
@@ -32,8 +33,8 @@ def disruption_notice(
     ``short_notice`` counts those first seen less than ``short_minutes`` ahead, and ``withdrawn``
     those that a later run took back. Records keep only the last reading, so this reads sightings.
     """
-    staged = accepted_sightings(open_tables(spark, source)["staged_departures"])
-    readings = staged.selectExpr(
+    staged = open_tables(spark, source)["staged_departures"]
+    readings = staged.join(counted_keys(rejected_runs(staged)), "run_id", "left_anti").selectExpr(
         "*",
         """stack(2, 'cancellation', is_canceled, 'platform change', NOT platform_is_normal)
            AS (disruption, is_shown)""",

@@ -1,7 +1,11 @@
 """Make the main reports available by name, for ``spark.sql`` and for tools that speak SQL."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flapboard.concurrency import run_together
 from flapboard.plans import coverage, hours, operations, platforms, quality, services, stations
 from flapboard.plans.departures import departures_wide
 from flapboard.sources.schemas import STORED_TABLES
@@ -40,9 +44,12 @@ def register_views(tables: Tables) -> list[str]:
 
     The views show the tables as they are now. Register them again to see later commits.
     """
-    for view in VIEWS:
+
+    def register(view: Callable[[SparkSession, Source], DataFrame]) -> str:
         view(tables.spark, tables).createOrReplaceTempView(view.__name__)
-    return [view.__name__ for view in VIEWS]
+        return view.__name__
+
+    return run_together(tables.spark, [partial(register, view) for view in VIEWS])
 
 
 def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flapboard.functions.frames import MAX_BROADCAST_KEYS
 from flapboard.sources.files import Files
 
 
@@ -35,3 +37,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot reach."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """A column of bigints, computed once and marked for broadcast if there are few enough.
+
+    Spark learns that a filtered side is small only after it has shuffled the other one.
+    """
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

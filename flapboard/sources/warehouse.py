@@ -9,7 +9,7 @@ and of two jobs that race for one number the loser plans again on the winner's r
 import logging
 import os
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -58,10 +58,11 @@ class Warehouse:
         return committed_tables(self.spark, self.folder, version)
 
     def commit(
-        self, plan: Callable[[Tables], Sequence[Change]], *, keep_others: bool = True
+        self, plan: Callable[[Tables], Iterable[Change]], *, keep_others: bool = True
     ) -> Tables:
         """Apply all the changes that ``plan`` derives from the current state, or none of them.
 
+        The changes are written side by side, each from the moment that ``plan`` yields it, and
         ``plan`` is called again if another job commits first. Without ``keep_others`` the new
         state holds only the tables that the plan names.
         """
@@ -107,14 +108,14 @@ class Warehouse:
     def _new_folder(self, table: Table, before: Tables) -> str:
         return f"{self.folder}/{table.name}/v{before.version + 1}-{uuid.uuid4().hex}"
 
-    def _write(self, before: Tables, changes: Sequence[Change]) -> dict[str, Layout]:
+    def _write(self, before: Tables, changes: Iterable[Change]) -> dict[str, Layout]:
         def write(change: Change) -> tuple[str, Layout]:
             name = change.table.name
             layout = change.write(before, self._new_folder(change.table, before))
             unchanged = layout == before.layouts.get(name)
             return name, layout if unchanged else replace(layout, version=before.version + 1)
 
-        return dict(run_together(self.spark, [partial(write, change) for change in changes]))
+        return dict(run_together(self.spark, (partial(write, change) for change in changes)))
 
     def _publish(self, layouts: Mapping[str, Layout], version: int) -> Tables | None:
         state = Tables(self.spark, layouts, version)

@@ -5,6 +5,8 @@ on the order of arrival. Here a row's own landing time makes it late, and the st
 tables that are split by day, of which a batch reads only the days that it touches.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,9 +82,13 @@ def stream_late_sightings(
     return catch_up_late_sightings(spark, store.folder)
 
 
-def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
+def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
+    yield Insert(LATE_SIGHTINGS, batch.where(f"NOT {IS_TIMELY}").distinct())
+
     timely = _as_states(batch.where(IS_TIMELY)).distinct()
     fresh = checkpointed(not_stored(tables, TIMELY_RECEIPTS, timely))
+    yield Append(TIMELY_RECEIPTS, fresh)
+
     states = aggregate(
         fresh.unionByName(tables.read(LIVE_DELAYS)),
         *DEPARTURE_KEY,
@@ -92,12 +98,8 @@ def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
     )
     is_over = F.expr(HORIZON_END) < overall(batch, "max(landed_utc)")
     states = checkpointed(states.withColumn("is_over", is_over.eqNullSafe(True)))
-    return [
-        Append(TIMELY_RECEIPTS, fresh),
-        Insert(LATE_SIGHTINGS, batch.where(f"NOT {IS_TIMELY}").distinct()),
-        Replace(LIVE_DELAYS, states.where("NOT is_over")),
-        Append(RELEASED_DELAYS, states.where("is_over")),
-    ]
+    yield Replace(LIVE_DELAYS, states.where("NOT is_over"))
+    yield Append(RELEASED_DELAYS, states.where("is_over"))
 
 
 def _as_states(sightings: DataFrame) -> DataFrame:

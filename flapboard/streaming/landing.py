@@ -4,13 +4,16 @@ import os
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flapboard.concurrency import run_together
 from flapboard.sources.changes import Change
+from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import scratch_folder
 from flapboard.sources.tables import Tables
@@ -18,12 +21,12 @@ from flapboard.sources.warehouse import Folder, Warehouse
 
 DEFAULT_WAVES = 3
 
-BatchPlan = Callable[[Tables, DataFrame], Sequence[Change]]
+BatchPlan = Callable[[Tables, DataFrame], Iterable[Change]]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive, and the pace at which a stream takes them.
+    """A folder in or below which Parquet files arrive, and the pace at which they are taken.
 
     Attributes:
         interval: how often to look, like ``15 minutes``. Without one the stream works off what has
@@ -37,7 +40,7 @@ class Landing:
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows, in the declared schema of ``table``."""
-        reader = spark.readStream.schema(table.schema)
+        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(os.fspath(self.folder))
@@ -57,7 +60,7 @@ class Landing:
         stream's own batch, that has a known size and reads just the columns each step asks for.
         """
 
-        def plan_files(tables: Tables, batch: DataFrame) -> Sequence[Change]:
+        def plan_files(tables: Tables, batch: DataFrame) -> Iterable[Change]:
             paths = [_as_pattern(row.file_path) for row in batch.distinct().collect()]
             reader = store.spark.read.schema(table.schema)
             return plan(tables, reader.parquet(*paths)) if paths else []
@@ -89,14 +92,18 @@ def in_waves(archive: DataFrame, arrival_column: str, waves: int) -> list[DataFr
 
 
 def replay(
-    waves: Iterable[DataFrame],
+    waves: Sequence[DataFrame],
     store: Warehouse,
     start: Callable[[Landing, Warehouse], StreamingQuery],
 ) -> Tables:
     """Land each wave in turn and restart the stream on it; return the tables that result."""
-    landing = Landing(scratch_folder(store.spark, "landing"))
-    for wave in waves:
-        wave.write.mode("append").parquet(landing.folder)
+    folder = scratch_folder(store.spark, "replay")
+    landing = Landing(f"{folder}/landed")
+    waiting = [f"{folder}/waiting/{number}" for number in range(len(waves))]
+    writes = (partial(wave.write.parquet, path) for wave, path in zip(waves, waiting, strict=True))
+    run_together(store.spark, writes)
+    for number, path in enumerate(waiting):
+        Files(store.spark, folder).rename(path, f"{landing.folder}/{number}")
         start(landing, store).awaitTermination()
     return store.tables()
 

@@ -1,15 +1,17 @@
 """Merge typed sightings into the departure table as they land, each run exactly once."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.functions.frames import within_range
-from flapboard.jobs.backlog import changed_records, records_around, set_aside_rejected
-from flapboard.operators.merge import MARKED_RECORDS, accepted_sightings
-from flapboard.sources.changes import Append, Change, Upsert
+from flapboard.jobs.backlog import plan_merge
+from flapboard.operators.merge import MARKED_RECORDS
+from flapboard.sources.changes import Append, Change
 from flapboard.sources.schemas import STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed
+from flapboard.sources.scratch import checkpointed, counted_keys
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
@@ -48,18 +50,13 @@ def stream_merge_sightings(
     return streamed_records(replay(arrivals, store, start_sighting_merge))
 
 
-def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id")
-    staged = batch.join(handled, "run_id", "left_anti")
+def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
+    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id").select("run_id")
+    staged = batch.join(counted_keys(handled), "run_id", "left_anti")
     if staged.isEmpty():
-        return []
-    stored = records_around(tables, batch)
-    changed = changed_records(tables, stored, accepted_sightings(staged), accept_late_runs=True)
-    return [
-        Upsert(MARKED_RECORDS, changed),
-        set_aside_rejected(staged),
-        Append(HANDLED_RUNS, _runs_of(staged)),
-    ]
+        return
+    yield Append(HANDLED_RUNS, _runs_of(staged))
+    yield from plan_merge(tables, staged, accept_late_runs=True).changes()
 
 
 def _runs_of(staged: DataFrame) -> DataFrame:

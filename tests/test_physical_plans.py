@@ -27,6 +27,7 @@ def plan_of(spark, capsys):
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_cross_join_forced_broadcast_or_python(spark, sample, plan_of, monkeypatch, report):
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    monkeypatch.setattr("flapboard.sources.scratch.MAX_BROADCAST_KEYS", -1)
     assert not re.findall("Cartesian|Broadcast|Python|Pandas", plan_of(report(spark, sample)))
 
 
