@@ -13,25 +13,25 @@ UNKNOWN_COUNTRY = "XX"
 
 # UIC country numbers, the third and fourth digit of a station code, and their ISO countries.
 UIC_COUNTRIES = {
-    "54": "CZ",
-    "70": "GB",
-    "71": "ES",
-    "72": "RS",
-    "74": "SE",
-    "75": "TR",
-    "76": "NO",
-    "78": "HR",
-    "79": "SI",
+    "88": "BE",
+    "84": "NL",
     "80": "DE",
-    "81": "AT",
+    "87": "FR",
     "82": "LU",
-    "83": "IT",
-    "84": "NL",
     "85": "CH",
+    "83": "IT",
+    "81": "AT",
+    "70": "GB",
+    "54": "CZ",
+    "78": "HR",
+    "79": "SI",
+    "76": "NO",
+    "74": "SE",
     "86": "DK",
-    "87": "FR",
-    "88": "BE",
+    "71": "ES",
     "94": "PT",
+    "75": "TR",
+    "72": "RS",
 }
 
 UNCLASSIFIED_TYPE = "TRN"

@@ -5,12 +5,15 @@ so a departure never shows without its dimension rows and its closed log entry.
 runs are still open, and the next ingest picks them up.
 """
 
+import logging
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.concurrency import run_together
 from flapboard.functions.clock import utc_now
 from flapboard.functions.frames import within_range
 from flapboard.jobs.backlog import changed_records, records_around
@@ -40,6 +43,8 @@ QUARANTINED_POLLS = Table(
     day_column="started_utc",
 )
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_board_polls(
     spark: SparkSession,
@@ -96,7 +101,8 @@ def ingest_polls(store: Warehouse, polls: DataFrame) -> Tables:
         return [Upsert(INGESTION_RUNS, opened_entries(_pending(tables, polls)))]
 
     before = store.tables()
-    if store.commit(open_runs).version == before.version:
+    nothing_to_open = store.commit(open_runs).version == before.version
+    if nothing_to_open:
         return before
     return store.commit(lambda tables: plan_load(tables, polls, started))
 
@@ -107,14 +113,17 @@ def plan_load(
     """All changes that the pending ones of ``polls`` make. Each payload is parsed once."""
     parsed = parse_polls(_pending(tables, polls))
     parsed = checkpointed(parsed.withColumn("payload", F.expr("nvl2(failure, payload, NULL)")))
-    if parsed.isEmpty():
+    loadable = parsed.where("failure IS NULL")
+    # Both are read several times, and are much narrower than the boards they come from.
+    narrow = (parsed.drop("polled", "entries"), sightings(loadable))
+    runs, seen = run_together(tables.spark, (partial(checkpointed, rows) for rows in narrow))
+    verdicts = dict(runs.groupBy(F.expr("coalesce(failure, 'ok')")).count().collect())
+    logger.info("pending polls: %s", verdicts or "none")
+    if not verdicts:
         return
 
-    failed = parsed.where("failure IS NOT NULL")
+    failed = runs.where("failure IS NOT NULL")
     yield Append(QUARANTINED_POLLS, failed.withColumnRenamed("failure", "reason"))
-
-    loadable = parsed.where("failure IS NULL")
-    seen = checkpointed(sightings(loadable))
     for dimension in DIMENSIONS:
         yield dimension.change(tables, loadable)
 
@@ -123,8 +132,8 @@ def plan_load(
     yield Upsert(MARKED_RECORDS, changed)
 
     actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)
-    entries = closed_entries(parsed, actions, tables.read(STATIONS), started)
-    yield Upsert(INGESTION_RUNS, entries, keys=parsed)
+    entries = closed_entries(runs, actions, tables.read(STATIONS), started)
+    yield Upsert(INGESTION_RUNS, entries, keys=runs)
 
 
 def _pending(tables: Tables, polls: DataFrame) -> DataFrame:

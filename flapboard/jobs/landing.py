@@ -22,9 +22,10 @@ def land_catalogue_files(spark: SparkSession, files: Folder, landed: Folder) ->
 
 
 def _land(answers: DataFrame, table: Table, landed: Folder) -> DataFrame:
-    tables = plain_tables(answers.sparkSession, landed)
-    path = tables.layouts[table.name].base
-    if Files(tables.spark, path).exists(path):
-        answers = answers.join(tables.read(table), "run_id", "left_anti")
+    spark = answers.sparkSession
+    before = plain_tables(spark, landed)
+    path = before.layouts[table.name].base
+    if Files(spark, path).exists(path):
+        answers = answers.join(before.read(table), "run_id", "left_anti")
     answers.hint("rebalance").write.mode("append").parquet(path)
-    return tables.read(table)
+    return plain_tables(spark, landed).read(table)

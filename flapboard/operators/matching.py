@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.functions.frames import join_summary
+from flapboard.functions.frames import aggregate, join_summary, spread
 
 _SLOT = ["scheduled_departure_local", "station_id"]
 _TRAIN = [*_SLOT, "train_number"]
@@ -18,11 +18,20 @@ _LOWEST_RECORD = (
 def with_coverage(schedule: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``was_observed``, ``scheduled_hour_local`` and ``hour_was_sampled`` to the schedule.
 
-    Cheaper than :func:`with_best_match` where it does not matter which train was seen.
+    Cheaper than :func:`with_best_match` where it does not matter which train was seen: the times
+    that differ only in their minute share one row, with a bit for each minute.
     """
-    slots = records.selectExpr(*_SLOT, "true AS was_observed").distinct()
-    observed = join_summary(schedule, slots, _SLOT).fillna(False, ["was_observed"])
-    return _with_sampled_hours(observed, records)
+    minute = "minute(scheduled_departure_local)"
+    without_minute = F.expr(f"timestampadd(MINUTE, -{minute}, scheduled_departure_local)")
+    key = ["without_minute", "station_id"]
+    seen = aggregate(
+        records.withColumn("without_minute", without_minute),
+        *key,
+        minutes_seen=f"bit_or(shiftleft(1L, {minute}))",
+    )
+    observed = join_summary(schedule.withColumn("without_minute", without_minute), seen, key)
+    was_observed = f"bit_get(minutes_seen, {minute}) <=> 1 AS was_observed"
+    return _with_sampled_hours(observed.selectExpr(*schedule.columns, was_observed), records)
 
 
 def with_best_match(schedule: DataFrame, records: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -32,13 +41,14 @@ def with_best_match(schedule: DataFrame, records: DataFrame, vehicles: DataFrame
     with the lowest id. Records are reduced to a single candidate per join key first, so a minute
     that many trains share never multiplies rows.
     """
+    candidates = spread(records, *_SLOT)
     numbers = vehicles.selectExpr("vehicle_id", "vehicle_number AS train_number")
     by_number = (
-        records.join(numbers, "vehicle_id")
+        candidates.join(numbers, "vehicle_id")
         .groupBy(*_TRAIN)
         .agg(F.expr(f"{_LOWEST_RECORD} AS same_train"))
     )
-    by_time = records.groupBy(*_SLOT).agg(F.expr(f"{_LOWEST_RECORD} AS same_time"))
+    by_time = candidates.groupBy(*_SLOT).agg(F.expr(f"{_LOWEST_RECORD} AS same_time"))
     paired = join_summary(join_summary(schedule, by_time, _SLOT), by_number, _TRAIN)
     matched = paired.withColumn("best", F.coalesce("same_train", "same_time")).selectExpr(
         *schedule.columns,

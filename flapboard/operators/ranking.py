@@ -34,6 +34,14 @@ def with_rank(rows: DataFrame, name: str, score: str, band: Column) -> DataFrame
     return join_summary(rows, ranks, score)
 
 
+def cumulative(histogram: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add to each ``value`` and its ``count`` the count ``up_to`` it, and its group's ``total``."""
+    group = Window.partitionBy(*keys)
+    return histogram.withColumns(
+        {"up_to": F.sum("count").over(group.orderBy(value)), "total": F.sum("count").over(group)}
+    )
+
+
 def exact_percentiles(
     rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
@@ -41,12 +49,7 @@ def exact_percentiles(
 
     They are read off a histogram, so a group costs only as much as it has distinct values.
     """
-    histogram = rows.groupBy(key, value).count().selectExpr(
-        key,
-        value,
-        f"sum(count) OVER (PARTITION BY {key} ORDER BY {value}) AS up_to",
-        f"sum(count) OVER (PARTITION BY {key}) AS total",
-    )
+    histogram = cumulative(rows.groupBy(key, value).count(), [key], value)
     interpolated = {}
     for name, percent in percents.items():
         # A position in the sorted values, counted from zero in hundredths.

@@ -1,36 +1,39 @@
-"""Figures estimated from mergeable sketches, whose size does not grow with the departures."""
+"""Figures estimated from mergeable summaries, whose size does not grow with the departures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.frames import aggregate
+from flapboard.operators.ranking import cumulative
 from flapboard.operators.tallies import also_as_all, also_for_network
 from flapboard.plans.departures import all_departures
 from flapboard.sources.tables import Source, open_tables
 
+_PERCENTS = (50, 90, 99)
+
 # HyperLogLog with 2^14 registers: at most 16 KB a sketch, and a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
 
-def approx_delay_percentiles(
-    spark: SparkSession, source: Source, *, accuracy: int = 10_000
-) -> DataFrame:
-    """Median and tail delays per station and overall, with a rank error of ``1 / accuracy``."""
+def approx_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Median and tail delays of running trains per station and overall, off by at most one rank.
+
+    Delays are whole seconds in a fixed range, so a histogram is their summary of bounded size.
+    Unlike quantile sketches, which would all meet in one task, it is also merged in parallel.
+    """
     running = open_tables(spark, source)["departure_records"].where("NOT is_canceled")
-    scopes = aggregate(
-        also_for_network(running.select("station_id", "delay_seconds"), "station_id"),
-        "scope",
-        "station_id",
-        trains_measured="count(delay_seconds)",
-        delays=f"percentile_approx(delay_seconds, array(0.5, 0.9, 0.99), {accuracy:d})",
-    )
-    return scopes.selectExpr(
-        "scope",
-        "station_id",
-        "trains_measured",
-        "delays[0] AS p50_delay_s",
-        "delays[1] AS p90_delay_s",
-        "delays[2] AS p99_delay_s",
+    keys = ["scope", "station_id"]
+    scoped = also_for_network(running.groupBy("station_id", "delay_seconds").count(), "station_id")
+    histogram = aggregate(scoped, *keys, "delay_seconds", count="sum(count)")
+    percentiles = {
+        f"p{percent}_delay_s": f"min(delay_seconds) FILTER (WHERE 100 * up_to >= {percent} * total)"
+        for percent in _PERCENTS
+    }
+    return aggregate(
+        cumulative(histogram, keys, "delay_seconds"),
+        *keys,
+        trains_measured="coalesce(sum(count), 0)",
+        **percentiles,
     )
 
 

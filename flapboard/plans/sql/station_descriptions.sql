@@ -27,9 +27,9 @@ WITH pulls AS (
 SELECT found_in, place, run_id, station_id,
     CASE WHEN tail = '' THEN '' ELSE lpad(tail, 9, '0') END AS uic_code,
     coalesce(MAP {
-        '54': 'CZ', '70': 'GB', '71': 'ES', '72': 'RS', '74': 'SE', '75': 'TR', '76': 'NO',
-        '78': 'HR', '79': 'SI', '80': 'DE', '81': 'AT', '82': 'LU', '83': 'IT', '84': 'NL',
-        '85': 'CH', '86': 'DK', '87': 'FR', '88': 'BE', '94': 'PT'
+        '88': 'BE', '84': 'NL', '80': 'DE', '87': 'FR', '82': 'LU', '85': 'CH', '83': 'IT',
+        '81': 'AT', '70': 'GB', '54': 'CZ', '78': 'HR', '79': 'SI', '76': 'NO', '74': 'SE',
+        '86': 'DK', '71': 'ES', '94': 'PT', '75': 'TR', '72': 'RS'
     }[uic_code[3:4]], 'XX') AS country_code,
     coalesce(given_name, standard_name, station_id) AS name,
     standard_name,

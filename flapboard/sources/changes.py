@@ -132,8 +132,10 @@ class Upsert(Change):
             return tables.layouts[table.name]
         # Broadcasting the ids spares the stored rows, which are far more, a shuffle.
         identity = [table.id_column] if table.id_column else list(table.key)
-        is_few = len(identity) == 1 and sum(days.values()) <= MAX_BROADCAST_KEYS
-        replaced = F.broadcast(keys.select(identity)) if is_few else keys
+        replaced = keys.select(identity)
+        is_number = [kind for _, kind in replaced.dtypes] == ["bigint"]
+        if is_number and sum(days.values()) <= MAX_BROADCAST_KEYS:
+            replaced = F.broadcast(replaced)
         kept = tables.read(table, days).join(replaced, identity, "left_anti")
         return ReplaceDays(table, kept.unionByName(rows), days).write(tables, folder)
 

@@ -15,3 +15,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
     constant = F.from_json(F.lit(text), f"array<struct<{schema}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(constant))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so joins with it are planned away."""
+    return literal_rows(spark, [], schema).limit(0)

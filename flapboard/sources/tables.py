@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.clock import falls_on
 from flapboard.sources.files import Files
+from flapboard.sources.literals import no_rows
 from flapboard.sources.schemas import DECLARED_TABLES, Table
 
 MANIFEST = "manifest.json"
@@ -48,6 +49,7 @@ class Tables:
         self.spark = spark
         self.layouts = dict(layouts)
         self.version = version
+        self._base_scans: dict[tuple[str, str], DataFrame] = {}
         self._highest_ids = {name: layout.highest_id for name, layout in layouts.items()}
 
     def __contains__(self, name: str) -> bool:
@@ -65,14 +67,18 @@ class Tables:
         if table.name not in self and table.schema is None:
             raise KeyError(f"no table {table.name!r}; there are {sorted(self.layouts)}")
         layout = self.layouts.get(table.name) or Layout(table.schema)
-        reader = self.spark.read.schema(table.schema or layout.schema)
+        schema = table.schema or layout.schema
+        reader = self.spark.read.schema(schema)
         wanted = layout.day_folders if days is None else days
         folders = [folder for day in wanted for folder in layout.day_folders.get(day, [])]
         base_days = None if days is None else set(days) - set(layout.superseded_days)
         if layout.base is None or base_days == set():
-            return reader.parquet(*folders) if folders else reader.parquet().limit(0)
+            return reader.parquet(*folders) if folders else no_rows(self.spark, schema)
 
-        rows = reader.parquet(layout.base)
+        # Files may keep landing in a plain folder, so each is listed only once.
+        if (layout.base, schema) not in self._base_scans:
+            self._base_scans.setdefault((layout.base, schema), reader.parquet(layout.base))
+        rows = self._base_scans[layout.base, schema]
         if base_days:
             rows = rows.where(falls_on(layout.day_column, base_days))
         elif layout.superseded_days:

@@ -73,6 +73,7 @@ class Warehouse:
             if layouts == before.layouts:
                 return before
             if after := self._publish(layouts, before.version + 1):
+                logger.info("version %d of %s: %s", after.version, self.folder, ", ".join(written))
                 return after
             logger.info("another job wrote version %d first; planning again", before.version + 1)
         raise CommitConflict(f"no commit to {self.folder} in {COMMIT_ATTEMPTS} attempts")

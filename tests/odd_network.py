@@ -16,7 +16,7 @@ OCCUPANCIES = ["low", "high", "unknown", "not reported", None]
 DELAYS = [-3600, -61, -1, 0, 0, 0, 59, 60, 119, 120, 299, 300, 359, 360, 361, 899, 900, 1800]
 
 # The doubled hour of autumn, local midnight at New Year, the hour that New York skips in spring,
-# the edges of both peaks, and a day outside the default calendar.
+# the edges of both peaks, times with seconds, and a day outside the default calendar.
 MOMENTS = [
     start + timedelta(minutes=minutes)
     for start in (
@@ -24,7 +24,7 @@ MOMENTS = [
         datetime(2026, 12, 31, 22, 45),
         datetime(2027, 1, 4, 4, 45),
         datetime(2027, 1, 4, 14, 59),
-        datetime(2027, 1, 5, 5, 0),
+        datetime(2027, 1, 5, 5, 0, 30),
         datetime(2027, 3, 14, 1, 30),
         datetime(2028, 2, 29, 10, 45),
     )
@@ -138,7 +138,7 @@ def _request(dice: Random) -> str:
 
 
 def _planned(dice: Random, schedule_id: int) -> dict:
-    at = dice.choice(MOMENTS) + timedelta(minutes=dice.choice([0, 0, 0, 1, 600]))
+    at = dice.choice(MOMENTS) + timedelta(minutes=dice.choice([0, 0, 0, 0.5, 1, 600]))
     return rows.planned(
         schedule_id,
         at,

@@ -70,7 +70,7 @@ def test_arrival_order_repeats_and_a_crash_do_not_matter(spark, odd, tmp_path, n
     with pytest.raises(StreamingQueryException, match="stopped after the commit"):
         start(landing, CrashingWarehouse(spark, folder)).awaitTermination()
     repeats = [] if table is INGESTION_RUNS else early
-    rows.write_rows(landing.folder / "late.parquet", table, late + repeats)
+    rows.write_rows(landing.folder / "day 2" / "late [1].parquet", table, late + repeats)
     start(landing, store).awaitTermination()
 
     assert_matches_statement(result(store), odd, name)

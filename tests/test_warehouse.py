@@ -14,10 +14,11 @@ from flapboard.concurrency import run_together
 from flapboard.jobs.maintenance import compact_warehouse, expired_folders
 from flapboard.sources.changes import Append, Insert, Replace, ReplaceDays, Upsert
 from flapboard.sources.literals import literal_rows
-from flapboard.sources.schemas import STORED_TABLES, Table
+from flapboard.sources.schemas import STATIONS, STORED_TABLES, Table
 from flapboard.sources.scratch import scratch_folder, shared_folder
 from flapboard.sources.tables import open_tables
 from flapboard.sources.warehouse import CommitConflict, Warehouse, open_warehouse
+from tests import rows
 from tests.comparing import assert_same_rows
 
 NOTES = Table("notes", "id int, dated date, text string", key=("id",), day_column="dated")
@@ -132,3 +133,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_open_plain_folder_does_not_see_files_that_land_later(spark, tmp_path):
+    folder = tmp_path / "stations.parquet"
+    rows.write_rows(folder / "first.parquet", STATIONS, [rows.station("A")])
+    tables = open_tables(spark, tmp_path)
+    assert tables["stations"].count() == 1
+    rows.write_rows(folder / "second.parquet", STATIONS, [rows.station("B")])
+    assert tables["stations"].count() == 1
+    assert open_tables(spark, tmp_path)["stations"].count() == 2
