@@ -28,6 +28,15 @@ def parse_objects(elements: Column, fields: str) -> Column:
     )
 
 
+def list_of_one(document: Column | str, outer: str, inner: str) -> Column:
+    """The text of ``outer.inner`` in an array if it is an object, else null.
+
+    The feed may give a list with a single element as the bare element.
+    """
+    as_object = F.from_json(document, f"{outer} struct<{inner} map<string,string>>")[outer][inner]
+    return F.when(as_object.isNotNull(), F.array(F.get_json_object(document, f"$.{outer}.{inner}")))
+
+
 def has_content(value: Column) -> Column:
     """Whether a variant is something other than null, false, zero or empty."""
     return ~F.to_json(value).isin(*_EMPTY_VALUES)

@@ -3,10 +3,8 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
-from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.operators.identifiers import with_new_ids
 from flapboard.operators.merge import MARKED_RECORDS, fold_sightings, rejected_runs
 from flapboard.plans.quality import staged_violations
@@ -82,20 +80,9 @@ def plan_merge(tables: Tables, staged: DataFrame, *, accept_late_runs: bool = Fa
 
 
 def records_around(tables: Tables, sightings: DataFrame) -> DataFrame:
-    """Stored records among which are all that ``sightings`` can affect.
-
-    Only the sightings' days are read. If their departures are few enough to broadcast a hash of
-    each, the other records of those days are dropped before anything is shuffled.
-    """
-    if MARKED_RECORDS.name not in tables:
-        return tables.read(MARKED_RECORDS)
-    key_hash = f"xxhash64({', '.join(DEPARTURE_KEY)})"
-    days = count_per_day(sightings, MARKED_RECORDS.day_column, f"count(DISTINCT {key_hash})")
-    stored = tables.read(MARKED_RECORDS, days)
-    if sum(days.values()) > MAX_BROADCAST_KEYS:
-        return stored
-    sighted = F.broadcast(sightings.selectExpr(f"{key_hash} AS sighted").distinct())
-    return checkpointed(stored.join(sighted, F.expr(f"{key_hash} = sighted"), "left_semi"))
+    """Stored records among which are all that ``sightings`` can affect."""
+    stored = tables.read_near(MARKED_RECORDS, sightings, DEPARTURE_KEY)
+    return checkpointed(stored) if MARKED_RECORDS.name in tables else stored
 
 
 def changed_records(

@@ -1,7 +1,5 @@
 """Turn the feed's descriptions of stations into typed rows."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from flapboard.functions.arrays import last_per_key
 from flapboard.functions.codes import country_from_uic, uic_from_station_id
 from flapboard.functions.documents import parse_document, parse_objects
 from flapboard.functions.frames import unnested
+from flapboard.functions.reuse import built_once
 from flapboard.functions.text import as_coordinate, clean_text
 
 STATION_FIELDS = """
@@ -49,7 +48,7 @@ def typed_stations(runs: DataFrame, *others: Column) -> DataFrame:
     return runs.where("station.station_id IS NOT NULL").select(*_station_columns(), *others)
 
 
-@cache
+@built_once
 def _station_columns() -> tuple[Column | str, ...]:
     uic_code = uic_from_station_id("station.station_id")
     standard_name = clean_text("station.info.standardname", 120)

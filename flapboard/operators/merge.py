@@ -5,12 +5,13 @@ an aggregation per departure and a join with the stored records.
 """
 
 from dataclasses import replace
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.frames import aggregate, overall, spread
+from flapboard.functions.reuse import built_once
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS
 
@@ -139,7 +140,7 @@ def _summarise(sightings: DataFrame) -> DataFrame:
     return aggregate(spread(typed, *KEY), *KEY, **parts)
 
 
-@cache
+@built_once
 def _merged_columns() -> tuple[Column, ...]:
     """A record's columns, from the stored record ``old``, if any, and the summary ``new``."""
     is_new = F.isnull("old.record_id")
@@ -161,7 +162,7 @@ def _merged_columns() -> tuple[Column, ...]:
     return tuple(merged.get(name, F.col(name)).alias(name) for name in DEPARTURE_RECORDS.columns)
 
 
-@cache
+@built_once
 def _next_marks() -> Column:
     return F.struct("old.replay_floor", *(_latest_run(name).alias(name) for name in _LAST_KNOWN))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day, days_of, within_range
+from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day, within_range
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed
@@ -100,10 +100,12 @@ class Insert(Change):
     """The rows whose key is not stored yet are added, so offering them again changes nothing."""
 
     def write(self, tables: Tables, folder: str) -> Layout:
-        if self.table.name not in tables:
-            return Replace(self.table, self.rows).write(tables, folder)
-        new_rows = not_stored(tables, self.table, checkpointed(self.rows))
-        return Append(self.table, new_rows).write(tables, folder)
+        table = self.table
+        if table.name not in tables:
+            return Replace(table, self.rows).write(tables, folder)
+        rows = checkpointed(self.rows)
+        stored = tables.read_near(table, rows, table.key)
+        return Append(table, rows.join(stored, list(table.key), "left_anti")).write(tables, folder)
 
 
 @dataclass(frozen=True, eq=False)
@@ -138,9 +140,3 @@ class Upsert(Change):
             replaced = F.broadcast(replaced)
         kept = tables.read(table, days).join(replaced, identity, "left_anti")
         return ReplaceDays(table, kept.unionByName(rows), days).write(tables, folder)
-
-
-def not_stored(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key ``table`` does not hold on their days."""
-    stored = tables.read(table, days_of(rows, table.day_column))
-    return rows.join(stored, list(table.key), "left_anti")

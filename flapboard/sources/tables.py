@@ -2,13 +2,14 @@
 
 import json
 import os
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import falls_on
+from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.sources.files import Files
 from flapboard.sources.literals import no_rows
 from flapboard.sources.schemas import DECLARED_TABLES, Table
@@ -85,6 +86,22 @@ class Tables:
             rows = rows.where(~falls_on(layout.day_column, layout.superseded_days))
         return rows.union(reader.parquet(*folders)) if folders else rows
 
+    def read_near(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A part of ``table`` that holds every row with the day and ``key`` of one of ``rows``.
+
+        Only their days are read. If their keys are few enough to broadcast a hash of each, the
+        other rows of those days are dropped before anything is shuffled.
+        """
+        if table.name not in self:
+            return self.read(table)
+        key_hash = f"xxhash64({', '.join(key)})"
+        days = count_per_day(rows, table.day_column, f"count(DISTINCT {key_hash})")
+        stored = self.read(table, days)
+        if sum(days.values()) > MAX_BROADCAST_KEYS:
+            return stored
+        wanted = F.broadcast(rows.selectExpr(f"{key_hash} AS wanted").distinct())
+        return stored.join(wanted, F.expr(f"{key_hash} = wanted"), "left_semi")
+
     def highest_id(self, table: Table) -> int:
         """The greatest surrogate key in use; the table is scanned only if that is not on record."""
         if self._highest_ids.get(table.name) is None:

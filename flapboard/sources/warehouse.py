@@ -48,7 +48,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: Folder | None = None):
-        folder = os.fspath(folder or scratch_folder(spark, "warehouse"))
+        if folder is None:
+            folder = scratch_folder(spark, "warehouse")
+            logger.info("no folder was given, so this is a rehearsal and nothing will be kept")
+        folder = os.fspath(folder)
         self.spark = spark
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)

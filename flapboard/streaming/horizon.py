@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.functions.frames import aggregate, overall
-from flapboard.sources.changes import Append, Change, Insert, Replace, not_stored
+from flapboard.sources.changes import Append, Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
@@ -85,8 +85,9 @@ def stream_late_sightings(
 def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
     yield Insert(LATE_SIGHTINGS, batch.where(f"NOT {IS_TIMELY}").distinct())
 
-    timely = _as_states(batch.where(IS_TIMELY)).distinct()
-    fresh = checkpointed(not_stored(tables, TIMELY_RECEIPTS, timely))
+    timely = _as_states(batch.where(IS_TIMELY))
+    received = tables.read_near(TIMELY_RECEIPTS, timely, DEPARTURE_KEY)
+    fresh = checkpointed(timely.distinct().join(received, list(TIMELY_RECEIPTS.key), "left_anti"))
     yield Append(TIMELY_RECEIPTS, fresh)
 
     states = aggregate(

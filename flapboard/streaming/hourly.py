@@ -1,19 +1,21 @@
 """Keep live hourly counts and delays per station.
 
 A later reading of a departure replaces the earlier one instead of adding to it, which a windowed
-aggregation cannot express. So the readings are kept by day, and each batch recomputes the hours
-of the days that it touches.
+aggregation cannot express. So the readings are kept by day, and each batch recomputes the
+station hours that it touches.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.functions.clock import start_of_hour
-from flapboard.functions.frames import aggregate, days_of
+from flapboard.functions.frames import aggregate
 from flapboard.operators.derived import is_plausible_delay
 from flapboard.operators.tallies import COUNTERS, mean_delay
-from flapboard.sources.changes import Append, Change, ReplaceDays
+from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
@@ -24,16 +26,20 @@ from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 HOURLY_READINGS = Table(
     "hourly_readings",
     """station_id string, vehicle_id string, scheduled_departure_utc timestamp_ntz, run_id bigint,
-    hour_start_local timestamp_ntz, delay_seconds int, is_canceled boolean""",
+    hour_start_utc timestamp_ntz, hour_start_local timestamp_ntz, delay_seconds int,
+    is_canceled boolean""",
     key=(*DEPARTURE_KEY, "run_id"),
     day_column="scheduled_departure_utc",
 )
 
+# The local hour that occurs twice in autumn has two rows here, one for each hour of UTC.
 HOURLY_SUMS = Table(
     "hourly_sums",
-    """utc_date date, station_id string, hour_start_local timestamp_ntz, departures bigint,
-    sightings bigint, cancellations bigint, trains_measured bigint, running_delay_sum bigint""",
-    day_column="utc_date",
+    """station_id string, hour_start_utc timestamp_ntz, hour_start_local timestamp_ntz,
+    departures bigint, sightings bigint, cancellations bigint, trains_measured bigint,
+    running_delay_sum bigint""",
+    key=("hour_start_utc", "station_id"),
+    day_column="hour_start_utc",
 )
 
 _HOUR = ("station_id", "hour_start_local")
@@ -61,27 +67,30 @@ def stream_hourly_departures(
     return hourly_departures(replay(arrivals, Warehouse(spark), start_hourly_counts))
 
 
-def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
+def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
     readings = (
         batch.where(F.expr(IS_TIMELY) & is_plausible_delay(F.col("delay_seconds")))
+        .withColumn("hour_start_utc", start_of_hour("scheduled_departure_utc"))
         .withColumn("hour_start_local", start_of_hour("scheduled_departure_local"))
         .select(*HOURLY_READINGS.columns)
     )
-    days = days_of(readings, HOURLY_READINGS.day_column)
-    known = tables.read(HOURLY_READINGS, days)
+    known = tables.read_near(HOURLY_READINGS, readings, HOURLY_SUMS.key)
     fresh = checkpointed(readings.distinct().join(known, list(HOURLY_READINGS.key), "left_anti"))
+    yield Append(HOURLY_READINGS, fresh)
+
     latest = ("hour_start_local", "delay_seconds", "is_canceled")
     departures = aggregate(
         fresh.unionByName(known),
         *DEPARTURE_KEY,
+        "hour_start_utc",
         sightings="count(*)",
         **{name: f"max_by({name}, run_id)" for name in latest},
     )
     hours = aggregate(
         departures,
-        F.to_date("scheduled_departure_utc").alias("utc_date"),
+        "hour_start_utc",
         *_HOUR,
         sightings="sum(sightings)",
         **{name: COUNTERS[name] for name in _COUNTED},
     )
-    return [Append(HOURLY_READINGS, fresh), ReplaceDays(HOURLY_SUMS, hours, days)]
+    yield Upsert(HOURLY_SUMS, hours)

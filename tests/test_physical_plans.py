@@ -37,7 +37,9 @@ def test_no_cross_join_forced_broadcast_or_python(spark, sample, plan_of, monkey
 )
 def test_a_payload_and_its_entries_are_each_parsed_once(spark, sample, plan_of, rows_of):
     parsed = boards.parse_polls(open_tables(spark, sample)["board_polls"])
-    assert plan_of(rows_of(parsed)).count("from_json(") == 2
+    first_fields = re.findall(r"from_json\(StructField\((\w+)", plan_of(rows_of(parsed)))
+    # One parser for the board, one for a board whose list is a bare object, one for an entry.
+    assert sorted(first_fields) == ["body", "departures", "time"]
 
 
 def test_unused_counters_are_not_read(spark, sample, plan_of):

@@ -58,7 +58,7 @@ def test_a_crowded_minute_is_matched_in_split_tasks_without_pairing_all(cramped)
     [(merge_staged_departures, "record_id"), (ingest_run_log, "error_message")],
 )
 def test_loads_too_large_to_broadcast_give_the_same(cramped, odd, monkeypatch, job, free_column):
-    for module in ("jobs.backlog", "sources.changes", "sources.scratch"):
-        monkeypatch.setattr(f"flapboard.{module}.MAX_BROADCAST_KEYS", -1)
+    for module in ("changes", "scratch", "tables"):
+        monkeypatch.setattr(f"flapboard.sources.{module}.MAX_BROADCAST_KEYS", -1)
     monkeypatch.setattr("flapboard.functions.frames._SMALL_INPUT_BYTES", 0)
     assert_matches_statement(job(cramped, odd).drop(free_column), odd, job.__name__)
