@@ -2,39 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flapboard.functions.frames import aggregate, days_of
-from flapboard.jobs.backlog import plan_merge
-from flapboard.operators.derived import DERIVED_COLUMNS, with_derived_columns
-from flapboard.operators.tallies import pct_on_time, tally
+from flapboard.operators.derived import DERIVED_COLUMNS
 from flapboard.plans.departures import all_departures
 from flapboard.plans.estimates import daily_vehicle_sketches, estimate_distinct_vehicles
-from flapboard.sources.changes import Change, Replace, ReplaceDays
-from flapboard.sources.schemas import DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
+from flapboard.sources.schemas import Table
+from flapboard.sources.tables import Source, open_tables
+from flapboard.sources.warehouse import Folder, Warehouse
 
 ENRICHED_DEPARTURES = Table("enriched_departures", day_column="departure_date_local")
 
 VEHICLE_SKETCHES = Table("vehicle_sketches")
 
-DAILY_PUNCTUALITY = Table(
-    "daily_punctuality",
-    """station_id string, departure_date_local date, departures_observed bigint,
-    cancellations bigint, trains_measured bigint, total_delay_seconds bigint,
-    trains_on_time_6min bigint, pct_on_time_6min decimal(5,2), refreshed_in_version bigint""",
-    key=("station_id", "departure_date_local"),
-    day_column="departure_date_local",
-)
-
-# The additive columns of the daily table, as SQL over a tally.
-_DAILY_SUMS = {
-    "departures_observed": "departures",
-    "cancellations": "cancellations",
-    "trains_measured": "trains_measured",
-    "total_delay_seconds": "coalesce(running_delay_sum, 0)",
-    "trains_on_time_6min": "trains_on_time_6min",
-}
-
 
 def departure_derived_columns(
     spark: SparkSession, source: Source, target: Folder | None = None
@@ -54,65 +32,3 @@ def approx_distinct_vehicles(
     """
     sketches = daily_vehicle_sketches(spark, source)
     return estimate_distinct_vehicles(Warehouse(spark, target).replace(VEHICLE_SKETCHES, sketches))
-
-
-def refresh_daily_punctuality(
-    spark: SparkSession, source: Source, warehouse: Folder | None = None
-) -> DataFrame:
-    """Merge the staged backlog and update the daily table for the station days that it touches.
-
-    Returns the daily table, with ``refreshed`` true on those. The table is built in full first if
-    it is missing, or if another job has changed the departures since it was written.
-    """
-    store = open_warehouse(spark, source, warehouse)
-    staged = open_tables(spark, source).read(STAGED_DEPARTURES)
-
-    def build(tables: Tables) -> list[Change]:
-        if _is_current(tables):
-            return []
-        return [Replace(DAILY_PUNCTUALITY, _daily_rows(_sums(tables.read(DEPARTURE_RECORDS))))]
-
-    def merge(tables: Tables) -> list[Change]:
-        backlog = plan_merge(tables, staged)
-        replaced = backlog.stored.join(backlog.changed, "record_id", "left_semi")
-        return [*backlog.changes(), _daily_update(tables, replaced, backlog.changed)]
-
-    built = store.commit(build)
-    daily = store.commit(merge).read(DAILY_PUNCTUALITY)
-    return daily.selectExpr(
-        "* EXCEPT (trains_on_time_6min, refreshed_in_version)",
-        f"refreshed_in_version > {built.version} AS refreshed",
-    )
-
-
-def _is_current(tables: Tables) -> bool:
-    daily, records = (tables.layouts.get(t.name) for t in (DAILY_PUNCTUALITY, DEPARTURE_RECORDS))
-    return daily is not None and (records is None or daily.version >= records.version)
-
-
-def _daily_update(tables: Tables, replaced: DataFrame, changed: DataFrame) -> Change:
-    """Take the replaced records out of the daily sums and put the changed ones in."""
-    difference = _sums(replaced, sign=-1).union(_sums(changed, version=tables.version + 1))
-    if not _is_current(tables):
-        everything = _sums(tables.read(DEPARTURE_RECORDS))
-        return Replace(DAILY_PUNCTUALITY, _daily_rows(everything.union(difference)))
-    days = days_of(changed, "scheduled_departure_local")
-    written = tables.read(DAILY_PUNCTUALITY, days).select(*difference.columns)
-    return ReplaceDays(DAILY_PUNCTUALITY, _daily_rows(written.union(difference)), days)
-
-
-def _sums(records: DataFrame, sign: int = 1, version: int = 0) -> DataFrame:
-    return tally(with_derived_columns(records), *DAILY_PUNCTUALITY.key).selectExpr(
-        *DAILY_PUNCTUALITY.key,
-        *(f"{sign} * {value} AS {name}" for name, value in _DAILY_SUMS.items()),
-        f"{version}L AS refreshed_in_version",
-    )
-
-
-def _daily_rows(sums: DataFrame) -> DataFrame:
-    return aggregate(
-        sums,
-        *DAILY_PUNCTUALITY.key,
-        **{name: f"sum({name})" for name in _DAILY_SUMS},
-        refreshed_in_version="max(refreshed_in_version)",
-    ).select("*", pct_on_time(6))

@@ -60,14 +60,15 @@ class Tables:
         unwritten = None if name in self else DECLARED_TABLES.get(name)
         return self.read(unwritten or Table(name))
 
-    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only those on ``days``, opening no other day's folder.
-
-        A table with a declared schema that was never written reads as empty.
-        """
+    def layout(self, table: Table) -> Layout:
+        """Where the rows of ``table`` lie; nowhere, if it is declared but was never written."""
         if table.name not in self and table.schema is None:
             raise KeyError(f"no table {table.name!r}; there are {sorted(self.layouts)}")
-        layout = self.layouts.get(table.name) or Layout(table.schema)
+        return self.layouts.get(table.name) or Layout(table.schema)
+
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or only those on ``days``, opening no other day's folder."""
+        layout = self.layout(table)
         schema = table.schema or layout.schema
         reader = self.spark.read.schema(schema)
         wanted = layout.day_folders if days is None else days

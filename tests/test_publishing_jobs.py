@@ -7,13 +7,10 @@ import pytest
 
 from flapboard.jobs import snapshot
 from flapboard.jobs.backlog import merge_staged_departures
+from flapboard.jobs.daily import refresh_daily_punctuality
 from flapboard.jobs.pages import refresh_report_pages
 from flapboard.jobs.status import health_snapshot, stats_snapshot
-from flapboard.jobs.summaries import (
-    ENRICHED_DEPARTURES,
-    departure_derived_columns,
-    refresh_daily_punctuality,
-)
+from flapboard.jobs.summaries import ENRICHED_DEPARTURES, departure_derived_columns
 from flapboard.sources.schemas import DATES, HOURS, Table
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from tests import rows
@@ -145,3 +142,16 @@ def test_the_daily_table_catches_up_with_other_jobs(spark, tidy, tmp_path):
     merge_staged_departures(spark, other, tmp_path / "out")
     daily = refresh_daily_punctuality(spark, tidy, tmp_path / "out")
     assert daily_delays(daily) == [(60, False), (120, False)]
+
+
+def test_catching_up_crosses_local_midnight_and_leaves_far_days_alone(spark, tidy, tmp_path):
+    store = Warehouse(spark, tmp_path / "out")
+    refresh_daily_punctuality(spark, tidy, store.folder)
+    before = store.tables().layouts["daily_punctuality"].day_folders
+    late_on_friday = rows.sighting(3, rows.MONDAY.replace(day=8, hour=23), delay_seconds=30)
+    other = rows.write_tables(tmp_path / "in", staged_departures=[late_on_friday])
+    merge_staged_departures(spark, other, store.folder)
+
+    saturday = max(refresh_daily_punctuality(spark, tidy, store.folder).collect())
+    assert (saturday.departure_date_local.day, saturday.total_delay_seconds) == (9, 30)
+    assert before.items() <= store.tables().layouts["daily_punctuality"].day_folders.items()

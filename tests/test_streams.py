@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.sources.schemas import BOARD_POLLS, INGESTION_RUNS, STAGED_DEPARTURES
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from flapboard.streaming import delays, freshness, horizon, hourly, merge, polls
@@ -121,3 +122,28 @@ def test_live_state_is_released_at_the_horizon_and_late_rows_are_caught_up(spark
     for _ in range(2):
         monday, _ = sorted(horizon.catch_up_late_sightings(spark, store.folder).collect())
         assert monday[3:] == (1, 1, 60, 900, 2)
+
+
+def test_a_running_stream_shares_the_departures_with_batch_jobs(spark, tmp_path):
+    landing = Landing(tmp_path / "landing", interval="100 milliseconds")
+    store = Warehouse(spark, tmp_path / "warehouse")
+    seen = {run_id: rows.sighting(run_id, delay_seconds=60 * run_id) for run_id in range(1, 5)}
+
+    def deliver(name, *run_ids):
+        rows.write_rows(tmp_path / name, STAGED_DEPARTURES, [seen[run_id] for run_id in run_ids])
+        (tmp_path / name).rename(landing.folder / name)
+        stream.processAllAvailable()
+
+    landing.folder.mkdir()
+    stream = merge.start_sighting_merge(landing, store)
+    try:
+        deliver("first", 2)
+        deliver("late", 1)
+        backlog = rows.write_tables(tmp_path / "in", staged_departures=[seen[2], seen[3]])
+        merge_staged_departures(spark, backlog, store.folder)
+        deliver("overlapping", 3, 4)
+    finally:
+        stream.stop()
+    (record,) = store.tables()["departure_records"].collect()
+    assert record.observation_count == 4
+    assert (record.delay_first_seen_s, record.delay_seconds) == (60, 240)
