@@ -9,7 +9,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.jobs.status import health_snapshot
 from flapboard.session import build_session
+from flapboard.sources.period import Period
+from flapboard.sources.tables import open_tables
 from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.landing import Landing
 
@@ -52,6 +54,10 @@ def build_parser() -> argparse.ArgumentParser:
         if first.annotation is Landing:
             _add_stream_arguments(command)
             command.set_defaults(function=function, run=_run_stream)
+        elif function.__module__.startswith("flapboard.plans."):
+            _add_batch_arguments(command, others)
+            _add_period_arguments(command)
+            command.set_defaults(function=function, run=_run_report)
         else:
             _add_batch_arguments(command, others)
             command.set_defaults(function=function, run=_run_batch)
@@ -98,6 +104,12 @@ def _add_batch_arguments(
     command.add_argument("--output-format", choices=("parquet", "csv", "json"), default="parquet")
 
 
+def _add_period_arguments(command: argparse.ArgumentParser) -> None:
+    for flag, end in (("--since", "first"), ("--until", "last")):
+        text = f"the {end} date of the stored departures and runs to use"
+        command.add_argument(flag, type=date.fromisoformat, help=text)
+
+
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("folder", help="where the Parquet files land")
     command.add_argument("warehouse")
@@ -122,6 +134,19 @@ def _run_batch(
     return EXIT_DEGRADED if is_degraded else 0
 
 
+def _run_report(
+    spark: SparkSession,
+    report: Callable[..., DataFrame],
+    source: str,
+    since: date | None,
+    until: date | None,
+    **arguments,
+) -> int:
+    tables = open_tables(spark, source)
+    chosen = Period(tables, since, until) if since or until else tables
+    return _run_batch(spark, report, source=chosen, **arguments)
+
+
 def _run_stream(spark: SparkSession, start: Callable, warehouse: str, **landing) -> int:
     start(Landing(**landing), Warehouse(spark, warehouse)).awaitTermination()
     return 0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import moment
-from flapboard.functions.frames import join_summary
+from flapboard.functions.frames import aggregate, join_summary
 from flapboard.models.linear import fitted_score
 from flapboard.plans.departures import all_departures
 from flapboard.sources.scratch import checkpointed
@@ -51,13 +51,13 @@ def predict_late_departures(
             F.when(is_training, day_fold).otherwise(_FOLDS).alias("fold"),
         )
     )
-    training = departures.where(F.col("fold") < _FOLDS)
-    late_rate = training.agg(F.avg(F.col("is_late").cast("int"))).first()[0] or 0.0
+    history = checkpointed(_history(departures.where(F.col("fold") < _FOLDS)))
+    late_rate = history.selectExpr("sum(late) / sum(late + punctual)").first()[0] or 0.0
 
     probability = F.lit(late_rate)
     if 0 < late_rate < 1:
         for factor in FACTORS:
-            departures = _with_risk(departures, training, factor, late_rate)
+            departures = _with_risk(departures, history, factor, late_rate)
         departures = checkpointed(departures.drop(*FACTORS))
         labelled = departures.where(F.col("fold") < _FOLDS).selectExpr(
             "*", "CAST(is_late AS DOUBLE) AS label"
@@ -69,7 +69,15 @@ def predict_late_departures(
     return upcoming.select("record_id", "is_late", probability.alias("late_probability"))
 
 
-def _with_risk(rows: DataFrame, training: DataFrame, factor: str, late_rate: float) -> DataFrame:
+def _history(training: DataFrame) -> DataFrame:
+    """The late and the punctual trains per fold and value of each factor, from a single pass."""
+    by_each = training.groupingSets([[factor, "fold"] for factor in FACTORS], *FACTORS, "fold")
+    return by_each.agg(
+        F.expr("count_if(is_late) AS late"), F.expr("count_if(NOT is_late) AS punctual")
+    )
+
+
+def _with_risk(rows: DataFrame, history: DataFrame, factor: str, late_rate: float) -> DataFrame:
     """Add how far the log odds of lateness for a row's ``factor`` lie above the network's.
 
     A training row is rated without the days of its own fold. Otherwise its own outcome would leak
@@ -77,11 +85,11 @@ def _with_risk(rows: DataFrame, training: DataFrame, factor: str, late_rate: flo
     """
 
     def risk_without(fold: int) -> str:
-        late = f"count_if(fold != {fold} AND is_late) / {late_rate}D"
-        punctual = f"count_if(fold != {fold} AND NOT is_late) / {1 - late_rate}D"
+        late = f"sum(IF(fold = {fold}, 0, late)) / {late_rate}D"
+        punctual = f"sum(IF(fold = {fold}, 0, punctual)) / {1 - late_rate}D"
         return f"ln(({late} + {_PRIOR_DEPARTURES}) / ({punctual} + {_PRIOR_DEPARTURES}))"
 
     by_fold = ", ".join(risk_without(fold) for fold in range(_FOLDS + 1))
-    risks = training.groupBy(factor).agg(F.expr(f"array({by_fold}) AS risks"))
+    risks = aggregate(history.dropna(subset=factor), factor, risks=f"array({by_fold})")
     rated = join_summary(rows, risks, factor)
     return rated.selectExpr("* EXCEPT (risks)", f"coalesce(risks[fold], 0) AS {factor}_risk")

@@ -1,0 +1,40 @@
+"""Narrow a set of tables to a range of dates, so that any report reads only those days' files."""
+
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flapboard.sources.schemas import Table
+from flapboard.sources.tables import Tables
+
+# The tables that are narrowed, and the column whose date decides. Dimensions stay whole.
+DATED_BY = {
+    "departure_records": "scheduled_departure_local",
+    "scheduled_departures": "scheduled_departure_local",
+    "ingestion_runs": "started_utc",
+}
+
+
+class Period(Tables):
+    """``tables`` with just the departures and runs from ``first`` to ``last``, for reports."""
+
+    def __init__(self, tables: Tables, first: date | None = None, last: date | None = None):
+        super().__init__(tables.spark, tables.layouts, tables.version)
+        self.first, self.last = first or date.min, last or date.max
+
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+        if table.name not in DATED_BY:
+            return super().read(table, days)
+        layout = self.layout(table)
+        near = {day: paths for day, paths in layout.day_folders.items() if self._is_near(day)}
+        narrowed = Tables(self.spark, {table.name: replace(layout, day_folders=near)})
+        dated = F.col(DATED_BY[table.name]).cast("date")
+        return narrowed.read(table, days).where(dated.between(str(self.first), str(self.last)))
+
+    def _is_near(self, day: str) -> bool:
+        """Files are split by UTC or service date, which may be a day off the local date."""
+        stored = date.fromisoformat(day)
+        return max(self.first - stored, stored - self.last) <= timedelta(days=1)

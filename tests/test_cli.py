@@ -37,3 +37,11 @@ def test_a_stream_fills_a_table_that_sql_can_read(spark, tmp_path, capsys):
     main(["start-freshness-tracking", str(landing), warehouse, "--files-per-batch", "1"], spark)
     main(["run-sql", warehouse, "SELECT last_run_id * runs FROM station_freshness"], spark)
     assert "84|" in capsys.readouterr().out
+
+
+def test_a_report_can_be_narrowed_to_a_period(spark, tmp_path, capsys):
+    runs = [rows.logged_run(770 + day, started_utc=rows.MONDAY.replace(day=day)) for day in (1, 2)]
+    source = rows.write_tables(tmp_path, ingestion_runs=runs)
+    main(["recent-runs", str(source), "--since", "2027-01-02"], spark)
+    shown = capsys.readouterr().out
+    assert "772" in shown and "771" not in shown

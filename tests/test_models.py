@@ -100,6 +100,12 @@ def test_hubs_sit_with_their_nearest_centre_in_tight_ordered_clusters(spark, lar
     assert distances.min(axis=1).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
 
 
+def test_profiles_are_the_shares_of_running_trains(spark, odd):
+    hubs = cluster_hub_delay_profiles(spark, odd)
+    assert_matches_statement(hubs.drop("cluster_id"), odd, "hub_delay_profiles")
+    assert {row.cluster_id for row in hubs.collect()} == {0, 1, 2}
+
+
 def test_equal_profiles_share_a_cluster(spark, empty, tmp_path):
     delays = {"A": 0, "B": 0, "C": 900}
     records = [

@@ -14,6 +14,7 @@ from flapboard.concurrency import run_together
 from flapboard.jobs.maintenance import compact_warehouse, expired_folders
 from flapboard.sources.changes import Append, Insert, Replace, ReplaceDays, Upsert
 from flapboard.sources.literals import literal_rows
+from flapboard.sources.period import Period
 from flapboard.sources.schemas import STATIONS, STORED_TABLES, Table
 from flapboard.sources.scratch import scratch_folder, shared_folder
 from flapboard.sources.tables import open_tables
@@ -124,6 +125,19 @@ def test_compaction_takes_over_adopted_tables(spark, odd, tmp_path):
     assert store.tables().layouts["departure_records"].base is None
 
 
+def test_a_period_reads_its_local_dates_from_the_nearby_days_only(spark, odd, tmp_path):
+    store = open_warehouse(spark, odd, tmp_path)
+    compact_warehouse(spark, tmp_path)
+    new_year = date(2027, 1, 1)
+    for name in ("departure_records", "scheduled_departures"):
+        whole = store.tables()[name].collect()
+        expected = [row for row in whole if row.scheduled_departure_local.date() == new_year]
+        narrowed = Period(store.tables(), new_year, new_year)[name]
+        assert_same_rows(narrowed.collect(), expected)
+        days = {Path(path).parent.name for path in narrowed.inputFiles()}
+        assert expected and days <= {"day=2026-12-31", "day=2027-01-01", "day=2027-01-02"}
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared, scratch = urlparse(shared_folder(spark)), urlparse(scratch_folder(spark, "trial"))
     assert Path(scratch.path).parent == Path(shared.path)
