@@ -1,6 +1,8 @@
 """A Spark session tuned for these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -13,11 +15,6 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Delay tracking and poll sorting keep their state for good, so it must not lie on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A batch of the ingest runs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a restarted stream reuse those classes; no job here adds jars to its session.
@@ -26,8 +23,24 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` take precedence over the defaults."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a moment, those of ``settings`` that the session's owner has not chosen."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over a folder in which Parquet files keep landing.
 
-Each module has a ``start_...`` function that starts the stream and a ``stream_...`` function that
-replays an archived table through it, for backfills and rehearsals.
+Each stream has a ``start_...`` function that starts it, and a ``stream_...`` function that
+rehearses it by replaying an archived table into scratch space.
 """

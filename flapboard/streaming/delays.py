@@ -26,8 +26,7 @@ DELAY_CHANGES = Table(
 def start_delay_tracking(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Add a departure's new state to ``delay_changes`` whenever a batch changes it.
 
-    No sighting is too late, so there is no watermark and the state is kept for good. It belongs
-    in Spark's RocksDB state store, which ``build_session`` selects.
+    No sighting is too late, so there is no watermark and the state is kept for good, in RocksDB.
     """
     sightings = (
         landing.read(store.spark, STAGED_DEPARTURES)

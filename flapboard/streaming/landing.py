@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flapboard.concurrency import run_together
+from flapboard.session import unless_set
 from flapboard.sources.changes import Change
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
@@ -21,6 +22,16 @@ from flapboard.sources.warehouse import Folder, Warehouse
 
 DEFAULT_WAVES = 3
 
+# Some streams keep their state for good, so it must not lie on the heap. A stream holds on to the
+# settings of its first start.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 BatchPlan = Callable[[Tables, DataFrame], Iterable[Change]]
 
 
@@ -49,7 +60,8 @@ class Landing:
         """Start a stream that saves its progress in the warehouse under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{store.folder}/_streams/{name}"
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        with unless_set(store.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def start_loading(
         self, table: Table, store: Warehouse, plan: BatchPlan, name: str
@@ -102,9 +114,13 @@ def replay(
     waiting = [f"{folder}/waiting/{number}" for number in range(len(waves))]
     writes = (partial(wave.write.parquet, path) for wave, path in zip(waves, waiting, strict=True))
     run_together(store.spark, writes)
+    cores = store.spark.sparkContext.defaultParallelism
+    one_state_store_per_core = {"spark.sql.shuffle.partitions": str(cores)}
     for number, path in enumerate(waiting):
         Files(store.spark, folder).rename(path, f"{landing.folder}/{number}")
-        start(landing, store).awaitTermination()
+        with unless_set(store.spark, one_state_store_per_core):
+            stream = start(landing, store)
+        stream.awaitTermination()
     return store.tables()
 
 

@@ -102,6 +102,10 @@ def test_each_batch_emits_only_the_departures_it_changes(spark, tmp_path):
     changes = store.tables()["delay_changes"].select("vehicle_id", "delay_growth_s", "deteriorated")
     assert sorted(changes.collect()) == [("IC1", 0, False), ("IC1", 340, True), ("IC2", 0, False)]
 
+    first_batch = tmp_path / "warehouse" / "_streams" / "delay_tracking" / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
 
 def test_live_state_is_released_at_the_horizon_and_late_rows_are_caught_up(spark, tmp_path):
     landing, store = Landing(tmp_path / "landing"), Warehouse(spark, tmp_path / "warehouse")
