@@ -28,13 +28,15 @@ def unnested(rows: DataFrame, items: Column | str, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(items)).where(f"{name} IS NOT NULL")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str]) -> DataFrame:
-    """Left join ``rows`` with a ``summary`` that was aggregated by the join keys.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` with a ``summary`` that was aggregated by the join keys.
 
     Spark would run such a join in the aggregation's own tasks, where it cannot split a hot key.
     Coalescing to more partitions than there are moves no row, but hides the summary's partitioning.
     """
-    return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), on, "left")
+    return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), on, how)
 
 
 def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
