@@ -189,11 +189,15 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < len(self._opens_word)), ids, self._unknown)
         data, ends = self._surfaces.take(ids)
         rows = Ragged.of_counts(ids, pc.list_value_length(lists).fill_null(0).to_numpy())
+        # A control id has no text, but it parts the bytes around it.
+        controls = np.flatnonzero(np.diff(ends) == 0)
+        breaks = Ragged(ends[controls], np.searchsorted(controls, rows.offsets)).rows()
         texts = []
-        for start, end in pairwise(ends[rows.offsets]):
+        for (start, end), inside in zip(pairwise(ends[rows.offsets]), breaks, strict=True):
             if start < end:
                 start += self._opens_word[ids[np.searchsorted(ends, start, "right") - 1]]
-            texts.append(_as_text(data[start:end].tobytes()))
+            parts = pairwise([start, *inside[inside > start], end])
+            texts.append("".join(_as_text(data[low:high].tobytes()) for low, high in parts))
         return texts
 
 
