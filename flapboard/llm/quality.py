@@ -61,9 +61,9 @@ class HashedGrams:
 class Ftrl:
     """The learning rate ``alpha / (beta + root of the squared gradients)``, and the penalties."""
 
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 0.01
+    alpha: float = 8.0
+    beta: float = 1.0
+    l1: float = 0.1
     l2: float = 0.001
 
     def weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
