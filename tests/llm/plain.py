@@ -63,3 +63,19 @@ def similarity_groups(texts: dict[int, str | None], width: int) -> dict[int, tup
         for shingle in shingles:
             holders[shingle].append(doc_id)
     return {doc_id: (len(shingles), root(doc_id)) for doc_id, shingles in sets.items()}
+
+
+SENTENCE = prose(0, 60)
+ODD_TEXTS = [
+    (1, None),
+    (2, ""),
+    (3, " \t\n"),
+    (4, "12 34 !"),
+    (5, SENTENCE),
+    (5, SENTENCE),
+    (6, SENTENCE),
+    (None, SENTENCE),
+    (7, prose(1, 150_000)),
+    (8, "x" * 200_000),
+    (9, "\x00 na\u0308ive \u2581 日本語 \N{STATION}\r\n"),
+]
