@@ -62,6 +62,21 @@ def decode_ids(rows: DataFrame, model_path: str | None = None, ids: str = "ids")
     return annotate(rows, F.col(ids).cast("array<int>"), decode, "decoded string", _SLICE_BYTES)
 
 
+def round_trip_texts(
+    docs: DataFrame, model_path: str | None = None, text: str = "text"
+) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker instead of two."""
+    model = _read_model(model_path)
+    coders = docs.sparkSession.sparkContext.broadcast((Encoder(model), Decoder(model)))
+
+    def round_trip(texts: pa.Array) -> Columns:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts).to_lists()
+        return ids, decoder.decode(ids)
+
+    return annotate(docs, text_of(text), round_trip, "ids array<int>, decoded string", _SLICE_BYTES)
+
+
 class Encoder:
     """A model's pieces and merge ranks. Each worker builds the rest on first use."""
 

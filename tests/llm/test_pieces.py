@@ -9,7 +9,14 @@ import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
-from flapboard.llm.pieces import DEFAULT_MODEL, Decoder, Encoder, decode_ids, encode_texts
+from flapboard.llm.pieces import (
+    DEFAULT_MODEL,
+    Decoder,
+    Encoder,
+    decode_ids,
+    encode_texts,
+    round_trip_texts,
+)
 from flapboard.llm.queries import piece_round_trip
 from tests.llm.plain import ODD_TEXTS
 
@@ -51,13 +58,14 @@ def test_any_ids_are_decoded_like_the_library(library):
     assert Decoder(library).decode(pa.array(lists)) == library.decode(lists)
 
 
-def test_odd_rows_make_the_round_trip(library, odd_docs, no_docs):
-    result = decode_ids(encode_texts(odd_docs)).collect()
+@pytest.mark.parametrize("trip", [round_trip_texts, lambda docs: decode_ids(encode_texts(docs))])
+def test_odd_rows_make_the_round_trip(library, odd_docs, no_docs, trip):
+    result = trip(odd_docs).collect()
     assert [row[:2] for row in result] == ODD_TEXTS
     for row in result:
         assert row.ids == library.encode(row.text or "")
         assert (row.decoded, row.size) == (library.decode(row.ids), "in the way")
-    assert decode_ids(encode_texts(no_docs)).collect() == []
+    assert trip(no_docs).collect() == []
 
 
 def test_missing_and_foreign_ids_are_the_unknown_piece(library, table):
