@@ -13,7 +13,7 @@ from flapboard.llm.credentials import redact_secrets
 from flapboard.llm.decontamination import find_contamination
 from flapboard.llm.languages import identify_languages, train_languages
 from flapboard.llm.near_duplicates import near_duplicate_groups
-from flapboard.llm.pieces import decode_ids, encode_texts
+from flapboard.llm.pieces import round_trip_texts
 from flapboard.llm.tables import read_table, written
 from flapboard.sources.scratch import counted_keys
 
@@ -78,7 +78,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids, which restores them.
     """
-    return decode_ids(encode_texts(docs)).selectExpr(
+    return round_trip_texts(docs).selectExpr(
         "doc_id",
         "lang",
         "source",
