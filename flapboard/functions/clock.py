@@ -6,6 +6,7 @@ clock changes, so they are not used here.
 
 from collections.abc import Collection
 from datetime import date, datetime, timezone
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def to_local(utc: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
 
 
+def to_utc(local: Column | str) -> Column:
+    """The UTC moment of one of the network's wall-clock times; the first, if it occurs twice."""
+    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), local)
+
+
 def start_of_hour(timestamp: Column | str) -> Column:
     """``timestamp`` cut to the whole hour."""
     return F.timestamp_add("HOUR", F.hour(timestamp), F.to_date(timestamp).cast("timestamp_ntz"))
@@ -59,6 +65,10 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 
 def falls_on(column: str, days: Collection[str]) -> Column:
-    """Whether the date of ``column`` is one of some ISO dates."""
-    dates = ", ".join(f"DATE '{date.fromisoformat(day)}'" for day in sorted(days))
-    return F.expr(f"CAST({column} AS DATE) IN ({dates})") if days else F.lit(False)
+    """Whether the date of ``column`` is one of some ISO dates, as ranges that reach the scan."""
+    numbered = enumerate(sorted(set(map(date.fromisoformat, days))))
+    ranges = []
+    for _, consecutive in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]):
+        dates = [day for _, day in consecutive]
+        ranges.append(f"{column} >= DATE '{dates[0]}' AND {column} < DATE '{dates[-1]}' + 1")
+    return F.expr(" OR ".join(ranges) or "false")

@@ -1,12 +1,13 @@
 """DataFrame helpers that know nothing of trains."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most bigint keys that a job broadcasts after counting them: some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_SMALL_INPUT_BYTES = 16 << 20
 _UNLIMITED_PARTITIONS = 2**31 - 1
 
 
@@ -16,6 +17,11 @@ def aggregate(rows: DataFrame, *keys: str | Column, **aggregates: str) -> DataFr
     return rows.groupBy(*keys).agg(*columns)
 
 
+def among(column: str, values: Collection | None) -> Column:
+    """Whether a column holds one of some chosen values; always, if there is no choice."""
+    return F.lit(True) if values is None else F.col(column).isin(*values)
+
+
 def overall(rows: DataFrame, definition: str) -> Column:
     """One SQL aggregate over all of ``rows``, as a value that any other query can use."""
     return rows.selectExpr(definition).scalar()
@@ -39,31 +45,22 @@ def join_summary(
     return rows.join(summary.coalesce(_UNLIMITED_PARTITIONS), on, how)
 
 
-def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its extremes in ``rows``.
-
-    The bounds reach the scan, so most of a long history is skipped before it is joined.
-    """
-    lowest, highest = overall(rows, f"min({column})"), overall(rows, f"max({column})")
-    return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """A column of at most ``count`` bigints, marked for broadcast if that is few enough."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition ``rows`` by ``keys`` if their files are so small that a few tasks would read them.
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its extremes in ``rows``.
 
-    Parquet packs repetitive rows so tightly that a day's work can be a single split. A larger
-    input is left alone, so that it is still combined before its first shuffle.
+    The bounds reach the scan, so most of a long history is skipped before it is joined.
     """
-    if rows.isStreaming:
-        return rows
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= _SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
 
 
-def count_per_day(rows: DataFrame, column: str, count: str = "count(*)") -> dict[str, int]:
-    """An SQL count for each ISO date of a column. The calendar keeps the result small."""
-    days = rows.groupBy(F.expr(f"CAST({column} AS DATE)")).agg(F.expr(count)).collect()
+def count_per_day(rows: DataFrame, column: str) -> dict[str, int]:
+    """The number of rows on each ISO date of a column. The calendar keeps the result small."""
+    days = rows.groupBy(F.expr(f"CAST({column} AS DATE)")).count().collect()
     return {day.isoformat(): number for day, number in sorted(days)}
 
 

@@ -1,18 +1,23 @@
 """Merge a backlog of typed sightings into the departure table."""
 
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
+from flapboard.functions.clock import falls_on
+from flapboard.functions.frames import broadcast_if_few, count_per_day, days_of
+from flapboard.operators.derived import is_plausible_delay
 from flapboard.operators.identifiers import with_new_ids
-from flapboard.operators.merge import MARKED_RECORDS, fold_sightings, rejected_runs
+from flapboard.operators.merge import RECORDS_WITH_BASELINE, WAS_CHANGED, fold_sightings
 from flapboard.plans.quality import staged_violations
-from flapboard.sources.changes import Change, Insert, Upsert
+from flapboard.sources.changes import Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed, counted_keys
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, open_warehouse
+from flapboard.sources.scratch import checkpointed
+from flapboard.sources.tables import Folder, Source, Tables, open_tables, with_day
+from flapboard.sources.warehouse import open_warehouse
 
 REJECTED_SIGHTINGS = Table(
     "rejected_sightings",
@@ -24,19 +29,12 @@ REJECTED_SIGHTINGS = Table(
 QUARANTINED_SIGHTINGS = Table("quarantined_sightings")
 
 
-class Merge(NamedTuple):
-    """The records that a backlog may affect, those it changes, and the rows of rejected runs."""
+class Backlog(NamedTuple):
+    """The sightings of accepted and of rejected runs, and the days of their departures."""
 
-    stored: DataFrame
-    changed: DataFrame
+    accepted: DataFrame
     rejected: DataFrame
-
-    def changes(self) -> list[Change]:
-        """Store the changed records, and keep the rejected rows in a table of their own."""
-        return [
-            Upsert(MARKED_RECORDS, self.changed, keys=self.changed),
-            Insert(REJECTED_SIGHTINGS, self.rejected),
-        ]
+    days: Collection[str]
 
 
 def merge_staged_departures(
@@ -47,9 +45,13 @@ def merge_staged_departures(
     A record keeps its first reading, its last known values and the fact that the train has left.
     Runs that a record has already passed are skipped, so merging again changes nothing.
     """
-    staged = open_tables(spark, source).read(STAGED_DEPARTURES)
-    store = open_warehouse(spark, source, warehouse)
-    return store.commit(lambda tables: plan_merge(tables, staged).changes()).read(DEPARTURE_RECORDS)
+    backlog = sorted_backlog(open_tables(spark, source).read(STAGED_DEPARTURES))
+
+    def plan(tables: Tables) -> Iterator[Change]:
+        yield Insert(REJECTED_SIGHTINGS, backlog.rejected)
+        yield storing(tables, merged_records(tables, backlog.accepted, backlog.days))
+
+    return open_warehouse(spark, source, warehouse).commit(plan).read(DEPARTURE_RECORDS)
 
 
 def validate_staged_departures(
@@ -67,27 +69,32 @@ def validate_staged_departures(
     )
 
 
-def plan_merge(tables: Tables, staged: DataFrame, *, accept_late_runs: bool = False) -> Merge:
-    """Work out what merging ``staged`` into the stored departures comes to."""
-    bad_runs, stored = run_together(
-        tables.spark,
-        [lambda: counted_keys(rejected_runs(staged)), lambda: records_around(tables, staged)],
-    )
-    accepted = staged.join(bad_runs, "run_id", "left_anti")
-    changed = changed_records(tables, stored, accepted, accept_late_runs=accept_late_runs)
-    rejected = staged.join(bad_runs, "run_id", "left_semi").distinct()
-    return Merge(stored, checkpointed(changed), rejected)
+def sorted_backlog(staged: DataFrame) -> Backlog:
+    """Find the days and the rejected runs of some sightings, in one scan of three columns."""
+    rejected_run = F.when(~is_plausible_delay(F.col("delay_seconds")), F.col("run_id"))
+    outline = with_day(staged, DEPARTURE_RECORDS).select("day", rejected_run.alias("run_id"))
+    outline = checkpointed(outline.distinct())
+    days = count_per_day(outline, "day")
+    rejected = broadcast_if_few(outline.select("run_id"), sum(days.values()))
+    set_aside = staged.join(rejected, "run_id", "left_semi").distinct()
+    return Backlog(staged.join(rejected, "run_id", "left_anti"), set_aside, days)
 
 
-def records_around(tables: Tables, sightings: DataFrame) -> DataFrame:
-    """Stored records among which are all that ``sightings`` can affect."""
-    stored = tables.read_near(MARKED_RECORDS, sightings, DEPARTURE_KEY)
-    return checkpointed(stored) if MARKED_RECORDS.name in tables else stored
+def merged_records(tables: Tables, sightings: DataFrame, days: Collection[str]) -> DataFrame:
+    """All records of the ``days`` of some sightings, with those folded in."""
+    folded = fold_sightings(tables.read(RECORDS_WITH_BASELINE, days), sightings)
+    return checkpointed(folded.withColumn("baseline", F.expr(f"IF({WAS_CHANGED}, NULL, baseline)")))
 
 
-def changed_records(
-    tables: Tables, stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
-) -> DataFrame:
-    """The ``stored`` records that ``sightings`` update, and those they insert under unused ids."""
-    folded = fold_sightings(stored, sightings, accept_late_runs=accept_late_runs)
-    return with_new_ids(folded, "record_id", DEPARTURE_KEY, tables.highest_id(DEPARTURE_RECORDS))
+def storing(tables: Tables, records: DataFrame, days: Collection[str] | None = None) -> Change:
+    """Number the new ones of merged ``records``, and rewrite ``days`` or else the changed days."""
+    table = RECORDS_WITH_BASELINE
+    highest_id, days = run_together(
+        tables.spark,
+        [
+            lambda: tables.highest_id(table),
+            lambda: days_of(records.where(WAS_CHANGED), table.day_column) if days is None else days,
+        ],
+    )
+    rewritten = records.where(falls_on(table.day_column, days))
+    return Replace(table, with_new_ids(rewritten, table.id_column, table.key, highest_id), days)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.clock import utc_now
 from flapboard.functions.frames import join_summary
+from flapboard.jobs.dimensions import merging
 from flapboard.operators.catalogue import listed_stations, parse_pulls
-from flapboard.operators.dimensions import merge_stations
 from flapboard.operators.hubs import with_requested_hub
 from flapboard.operators.run_log import catalogue_entries
-from flapboard.sources.changes import Append, Change, Replace, Upsert
+from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.literals import literal_rows
 from flapboard.sources.schemas import BOARD_POLLS, CATALOGUE_PULLS, INGESTION_RUNS, STATIONS, Table
 from flapboard.sources.scratch import checkpointed
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, open_warehouse
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import open_warehouse
 
 # Every pull that was ever read, so that a rerun cannot undo what boards have corrected since.
 CATALOGUE_RECEIPTS = Table(
@@ -51,8 +51,8 @@ def seed_station_catalogue(
         flagged = join_summary(listed, hub_ids, "station_id").fillna(False, ["is_hub"])
         readable = pulls.where("is_readable")
         return [
-            Replace(STATIONS, merge_stations(tables.read(STATIONS), flagged)),
-            Upsert(INGESTION_RUNS, catalogue_entries(readable, trigger_source, started), readable),
+            merging(tables, STATIONS, flagged),
+            Upsert(INGESTION_RUNS, catalogue_entries(readable, trigger_source, started)),
             Append(CATALOGUE_RECEIPTS, pulls),
         ]
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.functions.clock import falls_on
 from flapboard.functions.frames import aggregate, days_of
-from flapboard.jobs.backlog import Merge, plan_merge
+from flapboard.jobs.backlog import REJECTED_SIGHTINGS, merged_records, sorted_backlog, storing
 from flapboard.operators.derived import with_derived_columns
+from flapboard.operators.merge import WAS_CHANGED
 from flapboard.operators.tallies import pct_on_time, tally
-from flapboard.sources.changes import Change, Replace, ReplaceDays
+from flapboard.sources.changes import Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import open_warehouse
 
 DAILY_PUNCTUALITY = Table(
     "daily_punctuality",
@@ -42,18 +43,23 @@ def refresh_daily_punctuality(
     is missing, or catches up on the days that other jobs have changed since it was written.
     """
     store = open_warehouse(spark, source, warehouse)
-    staged = open_tables(spark, source).read(STAGED_DEPARTURES)
+    backlog = sorted_backlog(open_tables(spark, source).read(STAGED_DEPARTURES))
 
     def catch_up(tables: Tables) -> list[Change]:
         if DAILY_PUNCTUALITY.name not in tables:
             return [Replace(DAILY_PUNCTUALITY, _added_up(_sums(tables.read(DEPARTURE_RECORDS))))]
-        if stale := _stale_dates(store, tables):
-            return [ReplaceDays(DAILY_PUNCTUALITY, _added_up(_recounted(tables, stale)), stale)]
+        if stale := _stale_dates(tables):
+            return [Replace(DAILY_PUNCTUALITY, _added_up(_recounted(tables, stale)), stale)]
         return []
 
     def merge(tables: Tables) -> list[Change]:
-        backlog = plan_merge(tables, staged)
-        return [*backlog.changes(), _after_merge(tables, backlog, _stale_dates(store, tables))]
+        records = merged_records(tables, backlog.accepted, backlog.days)
+        stored = tables.read(DEPARTURE_RECORDS, backlog.days)
+        return [
+            Insert(REJECTED_SIGHTINGS, backlog.rejected),
+            storing(tables, records),
+            _after_merge(tables, stored, records.where(WAS_CHANGED)),
+        ]
 
     caught_up = store.commit(catch_up)
     daily = store.commit(merge).read(DAILY_PUNCTUALITY)
@@ -63,25 +69,26 @@ def refresh_daily_punctuality(
     )
 
 
-def _after_merge(tables: Tables, backlog: Merge, stale: set[str]) -> Change:
+def _after_merge(tables: Tables, stored: DataFrame, changed: DataFrame) -> Change:
     """Take the records that the merge replaces out of the sums, and put the changed ones in."""
-    touched = set(days_of(backlog.changed, "scheduled_departure_local"))
-    replaced = backlog.stored.join(backlog.changed, "record_id", "left_semi")
+    touched, stale = set(days_of(changed, "scheduled_departure_local")), _stale_dates(tables)
+    replaced = stored.join(changed, "record_id", "left_semi")
     sums = (
         tables.read(DAILY_PUNCTUALITY, touched - stale)
         .drop("pct_on_time_6min")
         .unionByName(_recounted(tables, stale))
         .unionByName(_sums(replaced, sign=-1))
-        .unionByName(_sums(backlog.changed, version=tables.version + 1))
+        .unionByName(_sums(changed, version=tables.version + 1))
     )
-    return ReplaceDays(DAILY_PUNCTUALITY, _added_up(sums), touched | stale)
+    return Replace(DAILY_PUNCTUALITY, _added_up(sums), touched | stale)
 
 
-def _stale_dates(store: Warehouse, tables: Tables) -> set[str]:
+def _stale_dates(tables: Tables) -> set[str]:
     """The local dates whose departures may have changed since the daily table was written."""
-    when_written = store.tables(tables.layouts[DAILY_PUNCTUALITY.name].version)
-    then, now = (state.layout(DEPARTURE_RECORDS).day_folders for state in (when_written, tables))
-    return _with_neighbours({day for day in now if now[day] != then.get(day)})
+    written = max(filter(None, tables.layouts[DAILY_PUNCTUALITY.name].loads.values()), default="")
+    departures = tables.layouts.get(DEPARTURE_RECORDS.name)
+    loads = departures.loads if departures else {}
+    return _with_neighbours({day for day, load in loads.items() if not load or load > written})
 
 
 def _recounted(tables: Tables, dates: set[str]) -> DataFrame:

@@ -1,18 +1,12 @@
 """Bring one dimension at a time up to date from all readable boards, without loading departures."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.operators.boards import parse_polls, platform_offers, station_offers, vehicle_offers
-from flapboard.operators.dimensions import (
-    merge_platforms,
-    merge_stations,
-    merge_vehicles,
-    with_discovered_types,
-)
-from flapboard.sources.changes import Change, Replace
+from flapboard.operators.dimensions import discovered_types, merge_offers, with_stream_notes
+from flapboard.sources.changes import Change, Outcome
 from flapboard.sources.schemas import (
     BOARD_POLLS,
     PLATFORMS,
@@ -21,49 +15,59 @@ from flapboard.sources.schemas import (
     VEHICLE_TYPES,
     Table,
 )
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import Warehouse, open_warehouse
 
+# Each dimension, and what parsed polls offer to it.
+BOARD_OFFERS = {
+    STATIONS: station_offers,
+    VEHICLE_TYPES: vehicle_offers,
+    VEHICLES: vehicle_offers,
+    PLATFORMS: platform_offers,
+}
 
-class Dimension(NamedTuple):
-    """A dimension table, what parsed polls offer to it, and how the two are merged."""
 
-    table: Table
-    offers: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
+@dataclass(frozen=True, eq=False)
+class _Merged(Change):
+    """The rows become the whole dimension, which is left alone if there are no ``offers``."""
 
-    def change(self, tables: Tables, parsed: DataFrame) -> Change:
-        """The table after the offers of some parsed polls."""
-        return Replace(self.table, self.merge(tables.read(self.table), self.offers(parsed)))
+    offers: DataFrame
 
+    def outcome(self, tables: Tables) -> Outcome:
+        return self.rows, () if self.offers.isEmpty() else None
 
-STATION_DIMENSION = Dimension(STATIONS, station_offers, merge_stations)
-TYPE_DIMENSION = Dimension(VEHICLE_TYPES, vehicle_offers, with_discovered_types)
-VEHICLE_DIMENSION = Dimension(VEHICLES, vehicle_offers, merge_vehicles)
-PLATFORM_DIMENSION = Dimension(PLATFORMS, platform_offers, merge_platforms)
 
-DIMENSIONS = (STATION_DIMENSION, TYPE_DIMENSION, VEHICLE_DIMENSION, PLATFORM_DIMENSION)
+def merging(
+    tables: Tables, dimension: Table, offers: DataFrame, *, accept_late_runs: bool = False
+) -> Change:
+    """The change that ``offers`` make to one of the four dimensions."""
+    if dimension == VEHICLE_TYPES:
+        added = discovered_types(tables.read(dimension), offers)
+        return _Merged(dimension, tables.read(dimension).unionByName(added), added)
+    table = with_stream_notes(dimension)
+    merged = merge_offers(table, tables.read(table), offers, accept_late_runs=accept_late_runs)
+    return _Merged(table, merged, offers)
 
 
 def upsert_stations(
     spark: SparkSession, source: Source, warehouse: Folder | None = None
 ) -> DataFrame:
     """Merge the polled stations, as hubs, and the trains' termini; return all stations."""
-    return _upsert(open_warehouse(spark, source, warehouse), source, STATION_DIMENSION)
+    return _upsert(open_warehouse(spark, source, warehouse), source, STATIONS)
 
 
 def upsert_vehicles(
     spark: SparkSession, source: Source, warehouse: Folder | None = None
 ) -> DataFrame:
     """Merge the trains on the boards, with their class and line; return all vehicles."""
-    return _upsert(open_warehouse(spark, source, warehouse), source, VEHICLE_DIMENSION)
+    return _upsert(open_warehouse(spark, source, warehouse), source, VEHICLES)
 
 
 def upsert_platforms(
     spark: SparkSession, source: Source, warehouse: Folder | None = None
 ) -> DataFrame:
     """Merge the platforms in use, which no catalogue lists; return all platforms."""
-    return _upsert(open_warehouse(spark, source, warehouse), source, PLATFORM_DIMENSION)
+    return _upsert(open_warehouse(spark, source, warehouse), source, PLATFORMS)
 
 
 def extend_vehicle_types(
@@ -72,10 +76,11 @@ def extend_vehicle_types(
     """Add the classes first met on the boards as undocumented; return all, marking those added."""
     store = open_warehouse(spark, source, warehouse)
     known = store.tables().read(VEHICLE_TYPES).selectExpr("type_code", "true AS was_known")
-    types = _upsert(store, source, TYPE_DIMENSION).join(known, "type_code", "left")
+    types = _upsert(store, source, VEHICLE_TYPES).join(known, "type_code", "left")
     return types.selectExpr("type_code", "label", "is_documented", "was_known IS NULL AS added")
 
 
-def _upsert(store: Warehouse, source: Source, dimension: Dimension) -> DataFrame:
+def _upsert(store: Warehouse, source: Source, dimension: Table) -> DataFrame:
     parsed = parse_polls(open_tables(store.spark, source).read(BOARD_POLLS))
-    return store.commit(lambda tables: [dimension.change(tables, parsed)]).read(dimension.table)
+    offers = BOARD_OFFERS[dimension](parsed)
+    return store.commit(lambda tables: [merging(tables, dimension, offers)]).read(dimension)

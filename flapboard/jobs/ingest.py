@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
 from flapboard.functions.clock import utc_now
-from flapboard.functions.frames import within_range
-from flapboard.jobs.backlog import changed_records, records_around
-from flapboard.jobs.dimensions import DIMENSIONS
+from flapboard.functions.frames import days_of, join_summary, within_range_of
+from flapboard.jobs.backlog import merged_records, storing
+from flapboard.jobs.dimensions import BOARD_OFFERS, merging
+from flapboard.jobs.late_runs import refolded_records
 from flapboard.operators.boards import parse_polls, sightings
 from flapboard.operators.hubs import with_requested_hub
-from flapboard.operators.merge import MARKED_RECORDS, count_merge_actions
-from flapboard.operators.run_log import closed_entries, loaded_runs, opened_entries
+from flapboard.operators.merge import applied_per_run
+from flapboard.operators.run_log import (
+    closed_entries,
+    loaded_runs,
+    opened_entries,
+    rebooked_entries,
+)
 from flapboard.sources.changes import Append, Change, Upsert
 from flapboard.sources.literals import literal_rows
 from flapboard.sources.schemas import (
@@ -32,8 +38,8 @@ from flapboard.sources.schemas import (
     Table,
 )
 from flapboard.sources.scratch import checkpointed
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import Warehouse, open_warehouse
 
 QUARANTINED_POLLS = Table(
     "quarantined_polls",
@@ -60,7 +66,8 @@ def ingest_board_polls(
     store = open_warehouse(spark, source, warehouse)
     polls = open_tables(spark, source).read(BOARD_POLLS)
     if station is not None:
-        polls = _polls_of(station, polls, store.tables().read(STATIONS))
+        hubs = store.tables().read(STATIONS).where("is_hub")
+        polls = polls_of(poll_targets([station], hubs), polls, hubs).drop("poll_target")
     return ingest_polls(store, polls).read(DEPARTURE_RECORDS)
 
 
@@ -70,8 +77,7 @@ def ingest_run_log(
     """Load all pending polls and return their closed log entries."""
     store = open_warehouse(spark, source, warehouse)
     polls = open_tables(spark, source).read(BOARD_POLLS)
-    loaded = loaded_runs(store.tables().read(INGESTION_RUNS), polls)
-    pending = polls.join(loaded, "run_id", "left_anti")
+    pending = unloaded(store.tables(), polls)
     log = ingest_polls(store, polls).read(INGESTION_RUNS)
     return log.join(pending, "run_id", "left_semi").select(
         "run_id",
@@ -124,30 +130,47 @@ def plan_load(
 
     failed = runs.where("failure IS NOT NULL")
     yield Append(QUARANTINED_POLLS, failed.withColumnRenamed("failure", "reason"))
-    for dimension in DIMENSIONS:
-        yield dimension.change(tables, loadable)
+    for dimension, offers in BOARD_OFFERS.items():
+        yield merging(tables, dimension, offers(loadable), accept_late_runs=accept_late_runs)
+
+    if accept_late_runs:
+        records, _, days = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
+    else:
+        records = merged_records(tables, seen, days_of(seen, DEPARTURE_RECORDS.day_column))
+        days = None
+    entries = closed_entries(runs, applied_per_run(records), tables.read(STATIONS), started)
+    if accept_late_runs:
+        entries = entries.union(rebooked_entries(tables.read(INGESTION_RUNS), records))
+    yield Upsert(INGESTION_RUNS, entries)
+    yield storing(tables, records, days)
+
+
+def poll_targets(stations: list[str] | None, hubs: DataFrame) -> DataFrame:
+    """The distinct ``poll_target`` of some ids, UIC codes or names; by default the hubs' names."""
+    if stations is None:
+        listed = hubs.selectExpr("name AS requested_station")
+    else:
+        listed = literal_rows(hubs.sparkSession, zip(stations), "requested_station string")
+    return checkpointed(with_requested_hub(listed, hubs).select("poll_target").dropna().distinct())
 
-    stored = records_around(tables, seen)
-    changed = changed_records(tables, stored, seen, accept_late_runs=accept_late_runs)
-    yield Upsert(MARKED_RECORDS, changed)
 
-    actions = count_merge_actions(stored, seen, accept_late_runs=accept_late_runs)
-    entries = closed_entries(runs, actions, tables.read(STATIONS), started)
-    yield Upsert(INGESTION_RUNS, entries, keys=runs)
+def polls_of(targets: DataFrame, polls: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The polls that asked for one of ``targets`` in any spelling, with their ``poll_target``."""
+    spellings = with_requested_hub(polls.select("requested_station").distinct(), hubs).drop("hub")
+    wanted = checkpointed(spellings.join(targets, "poll_target"))
+    return join_summary(polls, wanted, "requested_station", "inner")
+
+
+def unloaded(tables: Tables, polls: DataFrame) -> DataFrame:
+    """The polls that the log does not hold as successful."""
+    return _without(polls, loaded_runs(tables.read(INGESTION_RUNS)))
 
 
 def _pending(tables: Tables, polls: DataFrame) -> DataFrame:
     """The polls that are neither loaded nor in quarantine, where they would only fail again."""
-    quarantined = within_range(tables.read(QUARANTINED_POLLS), polls, "run_id").select("run_id")
-    settled = loaded_runs(tables.read(INGESTION_RUNS), polls).union(quarantined)
-    return polls.join(settled, "run_id", "left_anti")
-
-
-def _polls_of(station: str, polls: DataFrame, stations: DataFrame) -> DataFrame:
-    """The polls that asked for ``station``, by whichever of its id, code and name."""
-    hubs = stations.where("is_hub")
-    wanted = literal_rows(polls.sparkSession, [(station,)], "requested_station string")
-    target = with_requested_hub(wanted, hubs).first().poll_target
-    resolved = with_requested_hub(polls.select("requested_station").distinct(), hubs)
-    spellings = resolved.where(F.col("poll_target") == target)
-    return polls.join(spellings, "requested_station", "left_semi")
+    quarantined = tables.read(QUARANTINED_POLLS).select("run_id")
+    return _without(polls, loaded_runs(tables.read(INGESTION_RUNS)).union(quarantined))
+
+
+def _without(polls: DataFrame, runs: DataFrame) -> DataFrame:
+    return polls.join(runs.where(within_range_of(polls, "run_id")), "run_id", "left_anti")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flapboard.sources.answers import read_board_files, read_catalogue_files
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import BOARD_POLLS, CATALOGUE_PULLS, Table
-from flapboard.sources.tables import plain_tables
-from flapboard.sources.warehouse import Folder
+from flapboard.sources.tables import Folder, plain_tables
 
 
 def land_board_files(

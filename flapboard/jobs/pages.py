@@ -11,10 +11,9 @@ from flapboard.plans.departures import departures_wide
 from flapboard.plans.operations import ingestion_health
 from flapboard.plans.pages import delay_evolution_by_bucket
 from flapboard.plans.quality import data_quality_summary
-from flapboard.sources.changes import Change
+from flapboard.sources.publishing import Publication
 from flapboard.sources.schemas import Table
-from flapboard.sources.tables import Source, open_tables
-from flapboard.sources.warehouse import Folder, open_target
+from flapboard.sources.tables import Folder, Source, open_tables
 
 # Each reportable departure's first and latest delay, with all that the pages group by.
 DELAY_READINGS = Table(
@@ -42,15 +41,16 @@ DEPARTURES_ON_PAGE = {
 def refresh_report_pages(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
-    """Replace all page tables at once, from one state of the warehouse; return each page's size.
+    """Replace the folders ``TARGET/PAGE`` from one state of the warehouse; return their sizes.
 
     Each departure's first and latest delay and the stations' freshness are written beside them.
     The pages are computed from those written readings, so the dimensions are joined only once.
     """
     tables = open_tables(spark, source)
-    store = open_target(spark, target)
-    readings = store.stage(DELAY_READINGS, departures_wide(spark, tables))
-    departures = with_derived_columns(readings.rows)
+    publication = Publication(spark, target)
+    publication.stage(DELAY_READINGS, departures_wide(spark, tables))
+    readings = spark.read.parquet(publication.staged_path(DELAY_READINGS.name))
+    departures = with_derived_columns(readings)
     reports = {
         "scorecard": partial(pages.scorecard_page, departures),
         "rush_hour": partial(pages.rush_hour_page, departures),
@@ -63,13 +63,13 @@ def refresh_report_pages(
         "freshness": partial(ingestion_health, spark, tables),
     }
 
-    def stage(name: str) -> Change:
-        return store.stage(Table(name), reports[name]())
+    def stage(name: str) -> None:
+        publication.stage(Table(name), reports[name]())
 
-    staged = run_together(spark, [partial(stage, name) for name in reports])
-    written = store.commit(lambda _: [readings, *staged])
+    run_together(spark, [partial(stage, name) for name in reports])
+    publication.switch()
     sizes = (
-        written[page].selectExpr(
+        publication.read(Table(page)).selectExpr(
             f"'{page}' AS page",
             "count(*) AS rows_written",
             f"coalesce(sum({counted}), 0) AS departures_covered",

@@ -9,9 +9,12 @@ from flapboard.jobs.setup import set_up
 from flapboard.jobs.status import health_snapshot, stats_snapshot
 from flapboard.jobs.timetable import load_timetable_baseline
 from flapboard.plans.operations import table_counts
-from flapboard.sources.schemas import STORED_TABLES
-from flapboard.sources.tables import Source
-from flapboard.sources.warehouse import Folder, open_warehouse
+from flapboard.sources.schemas import STORED_TABLES, Table
+from flapboard.sources.tables import Folder, Source
+from flapboard.sources.warehouse import open_warehouse
+
+# The sizes of the tables when the refresh that is under way began; empty between two refreshes.
+OPEN_REFRESH = Table("open_refresh", "table_name string, rows_before bigint")
 
 
 class IngestNotIdempotent(RuntimeError):
@@ -27,7 +30,11 @@ def refresh_warehouse(
     is safe to repeat, so after a stop the whole job is simply run again.
     """
     store = open_warehouse(spark, source, warehouse)
-    before = store.tables()
+    names = [table.name for table in STORED_TABLES]
+    rows_before = store.tables().read(OPEN_REFRESH)
+    if rows_before.isEmpty():
+        sizes = table_counts(spark, store.tables(), names=names)
+        rows_before = store.replace(OPEN_REFRESH, sizes.toDF(*OPEN_REFRESH.columns))
 
     set_up(store)
     seed_station_catalogue(spark, source, store.folder)
@@ -45,7 +52,6 @@ def refresh_warehouse(
             lambda: health_snapshot(spark, after, reports),
         ],
     )
-    names = [table.name for table in STORED_TABLES]
-    rows_before = table_counts(spark, before, names=names).toDF("table_name", "rows_before")
+    store.replace(OPEN_REFRESH, rows_before.limit(0))
     rows_after = table_counts(spark, after, names=names).toDF("table_name", "rows_after")
     return rows_before.join(rows_after, "table_name")

@@ -16,8 +16,8 @@ from flapboard.operators.dimensions import with_documented_types
 from flapboard.plans.views import register_views
 from flapboard.sources.changes import Change, Replace
 from flapboard.sources.schemas import DATES, HOURS, STORED_TABLES, VEHICLE_TYPES
-from flapboard.sources.tables import Source, Tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_warehouse
+from flapboard.sources.tables import Folder, Source, Tables
+from flapboard.sources.warehouse import Warehouse, open_warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -1,19 +1,20 @@
 """Publish a small star schema for BI tools, and check it against the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flapboard.concurrency import run_together
 from flapboard.operators.calendars import date_dimension, hour_dimension, years_covering
 from flapboard.operators.measures import evaluate_measures
 from flapboard.plans.departures import all_departures
 from flapboard.plans.operations import ingestion_health
 from flapboard.plans.quality import data_quality_summary
 from flapboard.plans.views import calendar_departures
-from flapboard.sources.changes import Change, Replace
-from flapboard.sources.schemas import DATES, HOURS, Table, column_types
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse, open_target
+from flapboard.sources.publishing import Publication
+from flapboard.sources.schemas import DATES, HOURS, Table
+from flapboard.sources.tables import Folder, Source, open_tables
 
 # The published columns and their types. Reports built on the snapshot depend on them.
 DEPARTURES = Table(
@@ -65,24 +66,27 @@ def publish_bi_snapshot(
 ) -> DataFrame:
     """Create or refresh the five tables of the snapshot as a whole; return its departures.
 
-    A refresh refuses to change the snapshot's tables or columns unless ``recreate`` is set.
+    Each is a plain Parquet folder ``TARGET/NAME`` that holds the current snapshot alone. A refresh
+    refuses to change the snapshot's tables or columns unless ``recreate`` is set.
     """
-    tables = open_tables(spark, source)
+    tables, snapshot = open_tables(spark, source), Publication(spark, target)
     years = years_covering(tables["departure_records"], "scheduled_departure_local")
-    contents = [
-        Replace(DEPARTURES, calendar_departures(spark, tables)),
-        Replace(DATES, date_dimension(years)),
-        Replace(HOURS, hour_dimension(spark)),
-        Replace(FRESHNESS, ingestion_health(spark, tables)),
-        Replace(DATA_QUALITY, data_quality_summary(spark, tables)),
-    ]
+    contents = {
+        DEPARTURES: partial(calendar_departures, spark, tables),
+        DATES: partial(date_dimension, years),
+        HOURS: partial(hour_dimension, spark),
+        FRESHNESS: partial(ingestion_health, spark, tables),
+        DATA_QUALITY: partial(data_quality_summary, spark, tables),
+    }
+    if not recreate and not _has_shape(snapshot, contents):
+        raise SnapshotShapeChanged(f"{target} has another shape; publish with recreate")
 
-    def plan(published: Tables) -> Sequence[Change]:
-        if published.version and not recreate and not _has_shape(published, contents):
-            raise SnapshotShapeChanged(f"{target} has another shape; publish with recreate")
-        return contents
+    def stage(table: Table) -> None:
+        snapshot.stage(table, contents[table]())
 
-    return open_target(spark, target).commit(plan, keep_others=False).read(DEPARTURES)
+    run_together(spark, [partial(stage, table) for table in contents])
+    snapshot.switch(*snapshot.published())
+    return snapshot.read(DEPARTURES)
 
 
 def verify_bi_snapshot(
@@ -93,23 +97,24 @@ def verify_bi_snapshot(
     Without a target the departures are published to scratch space first. The snapshot leaves out
     records of unknown stations and trains, so those show here as well as lost or doubled rows.
     """
-    tables = open_tables(spark, source)
+    tables, snapshot = open_tables(spark, source), Publication(spark, target)
     if target is None:
-        published = Warehouse(spark).replace(DEPARTURES, calendar_departures(spark, tables))
-    else:
-        published = Warehouse(spark, target).tables()[DEPARTURES.name]
+        snapshot.stage(DEPARTURES, calendar_departures(spark, tables))
+        snapshot.switch()
     stored = _measure_rows(all_departures(tables), "warehouse_value")
-    shown = _measure_rows(published, "snapshot_value")
+    shown = _measure_rows(snapshot.read(DEPARTURES), "snapshot_value")
     is_close = f"abs(warehouse_value - snapshot_value) < {TOLERANCE}"
     return stored.join(shown, "measure").selectExpr(
         "*", f"coalesce({is_close}, warehouse_value <=> snapshot_value) AS agrees"
     )
 
 
-def _has_shape(published: Tables, contents: Sequence[Change]) -> bool:
-    wanted = {change.table.name: change.table.types for change in contents}
-    return published.layouts.keys() == wanted.keys() and all(
-        column_types(layout.schema) == wanted[name] for name, layout in published.layouts.items()
+def _has_shape(snapshot: Publication, tables: Iterable[Table]) -> bool:
+    """Whether all that is published is one of ``tables``, with its declared columns."""
+    wanted = {table.name: table.types for table in tables}
+    return all(
+        name in wanted and dict(snapshot.read(Table(name)).dtypes) == wanted[name]
+        for name in snapshot.published()
     )
 
 

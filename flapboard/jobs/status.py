@@ -17,8 +17,7 @@ from flapboard.plans.quality import data_quality_summary
 from flapboard.plans.stations import busiest_stations
 from flapboard.sources.files import Files
 from flapboard.sources.scratch import checkpointed, scratch_folder
-from flapboard.sources.tables import Source, open_tables
-from flapboard.sources.warehouse import Folder
+from flapboard.sources.tables import Folder, Source, open_tables
 
 logger = logging.getLogger(__name__)
 

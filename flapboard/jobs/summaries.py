@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flapboard.operators.derived import DERIVED_COLUMNS
 from flapboard.plans.departures import all_departures
 from flapboard.plans.estimates import daily_vehicle_sketches, estimate_distinct_vehicles
+from flapboard.sources.publishing import Publication
 from flapboard.sources.schemas import Table
-from flapboard.sources.tables import Source, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse
+from flapboard.sources.tables import Folder, Source, open_tables
 
-ENRICHED_DEPARTURES = Table("enriched_departures", day_column="departure_date_local")
+ENRICHED_DEPARTURES = "enriched_departures"
 
 VEHICLE_SKETCHES = Table("vehicle_sketches")
 
@@ -17,9 +17,14 @@ VEHICLE_SKETCHES = Table("vehicle_sketches")
 def departure_derived_columns(
     spark: SparkSession, source: Source, target: Folder | None = None
 ) -> DataFrame:
-    """Write the departures with their derived columns, split by local date; return the columns."""
-    departures = all_departures(open_tables(spark, source))
-    written = Warehouse(spark, target).replace(ENRICHED_DEPARTURES, departures)
+    """Publish the departures with their derived columns, by local date; return the columns."""
+    departures, day = all_departures(open_tables(spark, source)), "departure_date_local"
+    publication = Publication(spark, target)
+    writer = departures.hint("rebalance", day).write.partitionBy(day)
+    writer.parquet(publication.staged_path(ENRICHED_DEPARTURES))
+    publication.switch()
+    reader = spark.read.schema(departures.schema)
+    written = reader.parquet(f"{publication.folder}/{ENRICHED_DEPARTURES}")
     return written.select("record_id", *DERIVED_COLUMNS)
 
 
@@ -30,5 +35,7 @@ def approx_distinct_vehicles(
 
     Daily distinct counts cannot be added up, since most trains run every day. Sketches can.
     """
-    sketches = daily_vehicle_sketches(spark, source)
-    return estimate_distinct_vehicles(Warehouse(spark, target).replace(VEHICLE_SKETCHES, sketches))
+    publication = Publication(spark, target)
+    publication.stage(VEHICLE_SKETCHES, daily_vehicle_sketches(spark, source))
+    publication.switch()
+    return estimate_distinct_vehicles(publication.read(VEHICLE_SKETCHES))

@@ -18,10 +18,10 @@ from flapboard.operators.timetable import (
     skipped_calls,
 )
 from flapboard.plans.coverage import coverage_summary
-from flapboard.sources.changes import Change, Replace, ReplaceDays
+from flapboard.sources.changes import Replace
 from flapboard.sources.schemas import SCHEDULED_DEPARTURES, Table
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, open_warehouse, stored_tables
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import open_warehouse, stored_tables
 
 DEFAULT_FEED_VERSION = "winter-2026"
 
@@ -75,7 +75,7 @@ def coverage_after_timetable_load(
 
 def _plan(
     tables: Tables, landed: Tables, dates: list[str] | None, feed_version: str
-) -> tuple[ReplaceDays, Change]:
+) -> tuple[Replace, Replace]:
     if tables["stations"].where("is_hub").isEmpty():
         raise NothingToLoad("no station is a hub; load the catalogue or ingest a board first")
     service_dates = landed["service_dates"]
@@ -99,6 +99,6 @@ def _plan(
     table = SCHEDULED_DEPARTURES
     numbered = with_new_ids(planned, table.id_column, table.key, tables.highest_id(table))
     return (
-        ReplaceDays(table, numbered.select(*table.columns), dates),
+        Replace(table, numbered.select(*table.columns), dates),
         Replace(TIMETABLE_SKIPS, skipped_calls(calls, services)),
     )

@@ -4,13 +4,14 @@ Each merge is a single aggregation over the stored rows and the offers. Offers a
 the shuffle, so a station that is named on every board costs no more than any other.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate
 from flapboard.sources.literals import literal_rows
-from flapboard.sources.schemas import PLATFORMS, STATIONS, VEHICLES, VEHICLE_TYPES, Table
+from flapboard.sources.schemas import VEHICLE_TYPES, Table
 
 # The documented service classes: code, label and description.
 DOCUMENTED_TYPES = (
@@ -36,30 +37,58 @@ DISCOVERED_DESCRIPTION = "Discovered on a departure board; not documented yet."
 _BEFORE_ANY_RUN = -(2**63)
 
 
-def merge_stations(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The station dimension after ``offers``. A hub is never demoted."""
-    return _merge(STATIONS, stored, offers, sticky=["is_hub"])
+def _attributes(table: Table) -> list[str]:
+    """The columns that take the latest known value."""
+    others = (*table.key, "is_hub", "first_seen_utc", "last_seen_utc", "streamed")
+    return [name for name in table.columns if name not in others]
 
 
-def merge_vehicles(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The vehicle dimension after ``offers``."""
-    return _merge(VEHICLES, stored, offers)
+def with_stream_notes(table: Table) -> Table:
+    """A dimension with the column ``streamed``, which is null until a stream changes a row.
 
+    It tells whether the stream added the row, and from which run it took each attribute.
+    """
+    fields = ",".join(["added:boolean", *(f"{name}:bigint" for name in _attributes(table))])
+    return replace(table, schema=f"{table.schema}, streamed struct<{fields}>")
 
-def merge_platforms(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The platform dimension after ``offers``."""
-    return _merge(PLATFORMS, stored, offers)
 
+def merge_offers(
+    table: Table, stored: DataFrame, offers: DataFrame, *, accept_late_runs: bool = False
+) -> DataFrame:
+    """A dimension :func:`with_stream_notes` after ``offers``. A hub is never demoted.
 
-def with_discovered_types(stored: DataFrame, vehicle_offers: DataFrame) -> DataFrame:
-    """The type table plus the offered classes it lacks, so that no vehicle is left without one."""
+    Each attribute takes its latest known value by run. Stored values count as older than any offer,
+    unless ``accept_late_runs`` is set and they come from an earlier merge of that kind.
+    """
+    notes = "streamed" if accept_late_runs else f"CAST(NULL AS {table.types['streamed']})"
+    settled_first = "min(first_seen_utc) FILTER (WHERE notes.added IS NOT TRUE)"
+    rules = {
+        "is_hub": "bool_or(is_hub)",
+        "first_seen_utc": f"nvl({settled_first}, least(min(first_seen_utc), min(seen_utc)))",
+        "last_seen_utc": "greatest(max(last_seen_utc), max(seen_utc))",
+        "streamed": "IF(count(run_id) = 0, any_value(streamed, true), NULL)",
+    }
+    noted = [f"{settled_first} IS NULL AS added"]
+    for name in _attributes(table):
+        run, if_known = f"nvl(run_id, notes.{name})", f"FILTER (WHERE {name} IS NOT NULL)"
+        rules[name] = f"max_by({name}, nvl({run}, {_BEFORE_ANY_RUN})) {if_known}"
+        noted.append(f"max({run}) {if_known} AS {name}")
+    if accept_late_runs:
+        rules["streamed"] = f"struct({', '.join(noted)})"
+    rows = stored.selectExpr("*", f"{notes} AS notes").unionByName(offers, allowMissingColumns=True)
+    merged = {name: rules[name] for name in table.columns if name not in table.key}
+    return aggregate(rows, *table.key, **merged)
+
+
+def discovered_types(stored: DataFrame, vehicle_offers: DataFrame) -> DataFrame:
+    """Rows for the offered classes that the type table lacks, so that every vehicle has one."""
     unknown = vehicle_offers.select("type_code").distinct().join(stored, "type_code", "left_anti")
     discovered = {
         "label": F.col("type_code"),
         "description": F.lit(DISCOVERED_DESCRIPTION),
         "is_documented": F.lit(False),
     }
-    return stored.unionByName(unknown.withColumns(discovered))
+    return unknown.withColumns(discovered)
 
 
 def with_documented_types(stored: DataFrame) -> DataFrame:
@@ -67,22 +96,3 @@ def with_documented_types(stored: DataFrame) -> DataFrame:
     rows = [(*entry, True) for entry in DOCUMENTED_TYPES]
     others = stored.where(~F.col("type_code").isin([row[0] for row in rows]))
     return others.unionByName(literal_rows(stored.sparkSession, rows, VEHICLE_TYPES.schema))
-
-
-def _merge(
-    table: Table, stored: DataFrame, offers: DataFrame, sticky: Sequence[str] = ()
-) -> DataFrame:
-    """Give each attribute its latest known value by run; a ``sticky`` flag stays true once true."""
-    rules = {
-        "first_seen_utc": "coalesce(min(first_seen_utc), min(seen_utc))",
-        "last_seen_utc": "greatest(max(last_seen_utc), max(seen_utc))",
-        **{name: f"bool_or({name})" for name in sticky},
-    }
-    latest_known = "max_by({0}, run_id) FILTER (WHERE {0} IS NOT NULL)"
-    merged = [
-        F.expr(rules.get(name) or latest_known.format(name)).alias(name)
-        for name in table.columns
-        if name not in table.key
-    ]
-    oldest = stored.withColumn("run_id", F.lit(_BEFORE_ANY_RUN))
-    return oldest.unionByName(offers, allowMissingColumns=True).groupBy(*table.key).agg(*merged)

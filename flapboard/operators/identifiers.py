@@ -11,10 +11,10 @@ _LANES = 1 << 16
 def with_new_ids(rows: DataFrame, column: str, key: Sequence[str], above: int) -> DataFrame:
     """Fill the nulls of ``column`` with distinct numbers greater than ``above``.
 
-    Rows are hashed into lanes by their unique ``key``, and the lanes take turns along the number
-    line. The numbers depend only on the data, so a retried task hands out the same ones.
+    Those rows are hashed into lanes by their unique ``key``, and the lanes take turns along the
+    number line. The numbers depend only on the data, so a retried task hands out the same ones.
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
-    missing_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first(column), *key)
-    turn = F.row_number().over(missing_first).cast("bigint") - 1
-    return rows.withColumn(column, F.coalesce(column, turn * _LANES + lane + (above + 1)))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
+    numbered = rows.where(F.isnull(column)).withColumn(column, turn * _LANES + lane + (above + 1))
+    return rows.where(F.isnotnull(column)).union(numbered)

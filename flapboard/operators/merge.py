@@ -1,31 +1,30 @@
 """Fold sightings into the one record that the warehouse keeps of each departure.
 
 The result is that of applying the sightings one by one in ``run_id`` order, but it is computed as
-an aggregation per departure and a join with the stored records.
+one aggregation per departure and one join with the stored records.
 """
 
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flapboard.functions.frames import aggregate, overall, spread
-from flapboard.functions.reuse import built_once
+from flapboard.functions.frames import aggregate, join_summary
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS
 
 KEY = list(DEPARTURE_KEY)
+WAS_CHANGED = "size(applied_runs) > 0"
 
 # Record columns that come from the first and from the last sighting, and their sighting columns.
 _FROM_FIRST = {
     "scheduled_departure_local": "scheduled_departure_local",
     "first_seen_utc": "seen_utc",
-    "delay_first_seen_s": "delay_seconds",
+    "delay_first_seen_s": "CAST(delay_seconds AS INT)",
     "first_seen_run_id": "run_id",
 }
 _FROM_LAST = {
-    "delay_seconds": "delay_seconds",
+    "delay_seconds": "CAST(delay_seconds AS INT)",
     "is_canceled": "is_canceled",
     "is_extra": "is_extra",
     "last_seen_utc": "seen_utc",
@@ -39,15 +38,20 @@ _LAST_KNOWN = {
     "platform_is_normal": "platform_is_normal IS NOT NULL",
     "departure_connection": "departure_connection IS NOT NULL",
     "occupancy": f"occupancy != '{UNKNOWN_OCCUPANCY}'",
+    "has_left": "has_left",
 }
+# What a new record shows in those columns until there is such a reading, if not null.
+_UNTIL_KNOWN = {"occupancy": "first_occupancy", "has_left": "false"}
 
-# A stream notes on each record what it needs to slot in a late run: the last run that the record
-# held before the stream touched it, and the run that supplied each of the last known values.
-_MARKS = f"struct<{','.join(f'{name}:bigint' for name in ['replay_floor', *_LAST_KNOWN])}>"
-MARKED_RECORDS = replace(
-    DEPARTURE_RECORDS,
-    schema=f"{DEPARTURE_RECORDS.schema}, marks {_MARKS}",
-    public_schema=DEPARTURE_RECORDS.schema,
+_STATE = {
+    name: kind for name, kind in DEPARTURE_RECORDS.types.items() if name not in (*KEY, "record_id")
+}
+
+# A record that a stream has changed keeps its state from before, so that a late run can take its
+# place in the order. All of that baseline is null if the stream inserted the record.
+_BASELINE = f"struct<{','.join(f'{name}:{kind}' for name, kind in _STATE.items())}>"
+RECORDS_WITH_BASELINE = replace(
+    DEPARTURE_RECORDS, schema=f"{DEPARTURE_RECORDS.schema}, baseline {_BASELINE}"
 )
 
 
@@ -56,126 +60,82 @@ def rejected_runs(sightings: DataFrame) -> DataFrame:
     return sightings.where(~is_plausible_delay(F.col("delay_seconds"))).select("run_id").distinct()
 
 
-def fold_sightings(
-    stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
-) -> DataFrame:
-    """The records that ``sightings`` insert or update; new ones have no ``record_id`` yet.
+def fold_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """All ``stored`` records and the new ones, which have no ``record_id`` yet, after sightings.
 
-    Args:
-        stored: the records, in the columns of ``MARKED_RECORDS``.
-        sightings: rows that agree on run and departure are copies and count once.
-        accept_late_runs: normally a run at or below a record's last one is a replay and is
-            skipped. With this, it takes its place in run order, unless the record had passed it
-            before the first such merge. The caller must then offer no run to two merges.
+    A run at or below a record's last one is a replay and is skipped. Rows that agree on run and
+    departure are copies and count once. Each record says whether it ``is_new``, and lists the
+    ``applied_runs``: at most the polls of its station while the train was on the board.
     """
-    if not accept_late_runs:
-        stored = stored.withColumn("marks", F.lit(None).cast(_MARKS))
-    stored = stored.withColumn("replay_floor", _replay_floor(accept_late_runs))
-    newer, older = _split_at_newest_floor(sightings, stored)
-    fresh = newer.union(_join_on_replay(older, stored, "left_anti"))
-
-    # Only the count is upset by copies and replays. It is taken apart, on the key columns alone,
-    # and both sides come out partitioned by the key, ready for a merge join.
-    counts = aggregate(fresh, *KEY, observation_count="CAST(count(DISTINCT run_id) AS INT)")
-    summaries = _summarise(sightings).join(counts.hint("merge"), KEY)
-    paired = summaries.alias("new").join(stored.alias("old"), KEY, "left")
-    marks = _next_marks() if accept_late_runs else F.col("old.marks")
-    return paired.select(*_merged_columns(), marks.alias("marks"))
-
-
-def count_merge_actions(
-    stored: DataFrame, sightings: DataFrame, *, accept_late_runs: bool = False
-) -> DataFrame:
-    """For each run, how many of its distinct sightings a merge inserts, updates and skips."""
-    stored = stored.withColumn("replay_floor", _replay_floor(accept_late_runs))
-    _, older = _split_at_newest_floor(sightings, stored)
-    earliest = sightings.groupBy(*KEY).agg(F.min("run_id").alias("run_id"))
-    kinds = {
-        "staged": sightings,
-        "replayed": _join_on_replay(older, stored, "left_semi"),
-        "inserted": earliest.join(stored, KEY, "left_anti"),
-    }
-    tagged = (rows.selectExpr("run_id", f"'{kind}' AS kind") for kind, rows in kinds.items())
-    counts = {f"rows_{kind}": f"count_if(kind = '{kind}')" for kind in kinds}
-    return aggregate(reduce(DataFrame.union, tagged), "run_id", **counts).selectExpr(
-        "run_id",
-        "rows_staged",
-        "rows_inserted",
-        "rows_staged - rows_inserted - rows_replayed AS rows_updated",
-        "rows_replayed",
+    paired = stored.join(_summarise(sightings), KEY, "full").selectExpr(
+        "*",
+        "observation_count IS NULL AS is_new",
+        "filter(nvl(runs, array()), run -> (run <= last_seen_run_id) IS NOT TRUE) AS applied_runs",
     )
+    merged = {"observation_count": "nvl(observation_count, 0) + size(applied_runs)"}
+    for name in _FROM_FIRST:
+        merged[name] = f"IF(is_new, new_{name}, {name})"
+    for name in _FROM_LAST:
+        merged[name] = f"IF({WAS_CHANGED}, new_{name}, {name})"
+    for name in _LAST_KNOWN:
+        merged[name] = f"""CASE WHEN is_new THEN nvl(new_{name}, {_UNTIL_KNOWN.get(name, "NULL")})
+            WHEN {name}_run > last_seen_run_id THEN new_{name} ELSE {name} END"""
+    columns = (f"{merged.get(name, name)} AS {name}" for name in stored.columns)
+    return paired.selectExpr(*columns, "is_new", "applied_runs")
+
+
+def refold_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Like :func:`fold_sightings`, but from the records' baselines and with all sightings since.
+
+    So the order of arrival leaves no trace, and neither do sightings that are left out this time.
+    ``first_run_before`` is the run that a record had as its first until now.
+    """
+    baseline = F.expr(f"nvl(baseline, struct({', '.join(_STATE)}))")
+    rewound = stored.withColumn("baseline", baseline).selectExpr(
+        "record_id", *KEY, "baseline.*", "baseline", "first_seen_run_id AS first_run_before"
+    )
+    folded = fold_sightings(rewound, sightings).where(f"{WAS_CHANGED} OR NOT is_new")
+    return folded.withColumn("baseline", F.when(F.expr(WAS_CHANGED), F.struct("baseline.*")))
 
 
-def _split_at_newest_floor(sightings: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sightings too new to be a replay, which are nearly all and need no join, and the rest."""
-    is_older = F.col("run_id") <= overall(stored, "max(replay_floor)")
-    return sightings.where(~is_older.eqNullSafe(True)), sightings.where(is_older)
-
-
-def _join_on_replay(sightings: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    same_key = " AND ".join(f"seen.{name} = old.{name}" for name in KEY)
-    is_replay = F.expr(f"{same_key} AND seen.run_id <= old.replay_floor")
-    return sightings.alias("seen").join(stored.alias("old"), is_replay, how)
-
-
-def _replay_floor(accept_late_runs: bool) -> Column:
-    """The run up to which a stored record skips sightings; null if it skips none."""
-    if accept_late_runs:
-        return F.expr("IF(marks IS NULL, last_seen_run_id, marks.replay_floor)")
-    return F.col("last_seen_run_id")
+def applied_per_run(folded: DataFrame) -> DataFrame:
+    """The ``rows_inserted`` and ``rows_updated`` of each run that took effect in a fold."""
+    return aggregate(
+        folded.withColumn("run_id", F.explode("applied_runs")),
+        "run_id",
+        rows_inserted="count_if(is_new AND run_id = first_seen_run_id)",
+        rows_applied=f"count(DISTINCT {', '.join(KEY)})",
+    ).selectExpr("run_id", "rows_inserted", "rows_applied - rows_inserted AS rows_updated")
+
+
+def count_merge_actions(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each run, how many of its distinct sightings a merge would insert, update and skip."""
+    floors = stored.select(*KEY, "last_seen_run_id")
+    departures = aggregate(
+        sightings.unionByName(floors, allowMissingColumns=True),
+        *KEY,
+        first_run="min(run_id)",
+        floor="max(last_seen_run_id)",
+    )
+    return aggregate(
+        join_summary(sightings, departures.where("first_run IS NOT NULL"), KEY),
+        "run_id",
+        rows_staged="count(*)",
+        rows_inserted="count_if(floor IS NULL AND run_id = first_run)",
+        rows_updated="count_if(run_id > nvl(floor, first_run))",
+        rows_replayed="count_if(run_id <= floor)",
+    )
 
 
 def _summarise(sightings: DataFrame) -> DataFrame:
-    """Each departure's first and latest values, with the run that each came from."""
+    """Each departure's runs, its first and latest values, and the run of each last known one."""
     parts = {
-        "has_left_run": "max(run_id) FILTER (WHERE has_left)",
+        "runs": "collect_set(run_id)",
         "first_occupancy": "min_by(occupancy, run_id)",
-        **{name: f"min_by({source}, run_id)" for name, source in _FROM_FIRST.items()},
-        **{name: f"max_by({source}, run_id)" for name, source in _FROM_LAST.items()},
+        **{f"new_{name}": f"min_by({source}, run_id)" for name, source in _FROM_FIRST.items()},
+        **{f"new_{name}": f"max_by({source}, run_id)" for name, source in _FROM_LAST.items()},
     }
     for name, is_known in _LAST_KNOWN.items():
-        parts[name] = f"max_by({name}, run_id) FILTER (WHERE {is_known})"
-        parts[f"{name}_run"] = f"max(run_id) FILTER (WHERE {is_known})"
-    typed = sightings.withColumn("delay_seconds", F.col("delay_seconds").cast("int"))
-    return aggregate(spread(typed, *KEY), *KEY, **parts)
-
-
-@built_once
-def _merged_columns() -> tuple[Column, ...]:
-    """A record's columns, from the stored record ``old``, if any, and the summary ``new``."""
-    is_new = F.isnull("old.record_id")
-    # Only a record that a stream began can turn out to have an earlier first sighting.
-    is_earlier = F.col("new.first_seen_run_id") < F.col("old.first_seen_run_id")
-    has_first = is_new | (F.isnull("old.replay_floor") & is_earlier)
-    has_last = is_new | (F.col("new.last_seen_run_id") > F.col("old.last_seen_run_id"))
-    merged = {
-        "observation_count": F.zeroifnull("old.observation_count") + F.col("new.observation_count"),
-        "has_left": F.col("old.has_left").eqNullSafe(True) | _fresh_run("has_left").isNotNull(),
-        **{name: _new_if(has_first, name) for name in _FROM_FIRST},
-        **{name: _new_if(has_last, name) for name in _FROM_LAST},
-        **{name: _new_if(_fresh_run(name) == _latest_run(name), name) for name in _LAST_KNOWN},
-    }
-    # Until a real occupancy is known, the record shows whatever its first sighting said.
-    never_known = has_first & _latest_run("occupancy").isNull()
-    first_said = F.when(never_known, F.col("new.first_occupancy"))
-    merged["occupancy"] = first_said.otherwise(merged["occupancy"])
-    return tuple(merged.get(name, F.col(name)).alias(name) for name in DEPARTURE_RECORDS.columns)
-
-
-@built_once
-def _next_marks() -> Column:
-    return F.struct("old.replay_floor", *(_latest_run(name).alias(name) for name in _LAST_KNOWN))
-
-
-def _new_if(condition: Column, name: str) -> Column:
-    return F.when(condition, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
-
-
-def _fresh_run(name: str) -> Column:
-    """The run that gave the summary its value of a column; null if none did, or only a replay."""
-    return F.expr(f"IF(new.{name}_run <= old.replay_floor, NULL, new.{name}_run)")
-
-
-def _latest_run(name: str) -> Column:
-    """The later of :func:`_fresh_run` and the run that a stream took the stored value from."""
-    return F.greatest(_fresh_run(name), f"old.marks.{name}")
+        parts[f"new_{name}"] = f"max_by({name}, IF({is_known}, run_id, NULL))"
+        parts[f"{name}_run"] = f"max(IF({is_known}, run_id, NULL))"
+    return aggregate(sightings, *KEY, **parts)

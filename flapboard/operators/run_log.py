@@ -1,12 +1,13 @@
 """Build entries of the run log, and read from it how fresh each station is."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import minutes_between, moment, utc_now
-from flapboard.functions.frames import overall, within_range
+from flapboard.functions.frames import aggregate, overall, within_range_of
 from flapboard.operators.derived import MAX_DELAY_S, MIN_DELAY_S
 from flapboard.operators.hubs import with_requested_hub
 from flapboard.sources.schemas import INGESTION_RUNS
@@ -31,9 +32,9 @@ _POLL_COLUMNS = (
 )
 
 
-def loaded_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ids of the successful runs in the part of the log that ``runs`` could belong to."""
-    return within_range(log, runs, "run_id").where("status = 'success'").select("run_id")
+def loaded_runs(log: DataFrame) -> DataFrame:
+    """The ids of the successful runs."""
+    return log.where("status = 'success'").select("run_id")
 
 
 def opened_entries(polls: DataFrame) -> DataFrame:
@@ -73,7 +74,16 @@ def closed_entries(
 
     entries = succeeded.join(counts, "run_id", "left").unionByName(failed, allowMissingColumns=True)
     written = ["rows_inserted", "rows_updated", "stations_upserted", "vehicles_upserted"]
-    return _as_entries(_finished(entries.fillna(0, written), load_started))
+    return _as_entries(_finished(entries.fillna(0, written), load_started, parsed.count()))
+
+
+def rebooked_entries(log: DataFrame, refolded: DataFrame) -> DataFrame:
+    """The entries of runs that inserted records which a late run has turned out to see first."""
+    displaced = refolded.where("first_seen_run_id < first_run_before")
+    lost = aggregate(displaced, F.col("first_run_before").alias("run_id"), lost="count(*)")
+    entries = log.where(within_range_of(lost, "run_id")).join(lost, "run_id")
+    moved = {"rows_inserted": "rows_inserted - lost", "rows_updated": "rows_updated + lost"}
+    return _as_entries(entries.withColumns({name: F.expr(sql) for name, sql in moved.items()}))
 
 
 def catalogue_entries(pulls: DataFrame, trigger_source: str, load_started: datetime) -> DataFrame:
@@ -90,7 +100,7 @@ def catalogue_entries(pulls: DataFrame, trigger_source: str, load_started: datet
         "0 AS vehicles_upserted",
         "'success' AS status",
     )
-    return _as_entries(_finished(entries, load_started))
+    return _as_entries(_finished(entries, load_started, pulls.count()))
 
 
 def time_of_check(log: DataFrame, now: datetime | None) -> Column:
@@ -109,14 +119,12 @@ def with_staleness(stations: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def _finished(entries: DataFrame, load_started: datetime) -> DataFrame:
-    """Stamp the end of the load. Runs are loaded together, so they share its duration."""
+def _finished(entries: DataFrame, load_started: datetime, runs: int) -> DataFrame:
+    """Stamp the end of the load's work. Its ``runs`` divide the time, so that their sum is true."""
     now = utc_now()
+    share = ceil((now - load_started).total_seconds() * 1000 / max(runs, 1))
     return entries.withColumns(
-        {
-            "finished_utc": F.greatest("started_utc", moment(now)),
-            "duration_ms": F.lit(int((now - load_started).total_seconds() * 1000)),
-        }
+        {"finished_utc": F.greatest("started_utc", moment(now)), "duration_ms": F.lit(share)}
     )
 
 

@@ -1,10 +1,10 @@
 """Expand a published timetable into the departures planned at the hubs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flapboard.functions.codes import uic_from_stop_id
-from flapboard.functions.frames import aggregate, join_summary, spread
+from flapboard.functions.frames import aggregate, join_summary
 from flapboard.functions.text import clean_text
 from flapboard.sources.schemas import SCHEDULED_DEPARTURES
 
@@ -26,7 +26,7 @@ def running_services(service_dates: DataFrame) -> DataFrame:
 def locate_calls(calls: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each call's ``uic_code`` and its hub's ``station_id``, null where it has none."""
     hubs = stations.where("is_hub").groupBy("uic_code").agg(F.min("station_id").alias("station_id"))
-    coded = spread(calls, "call_id").withColumn("uic_code", uic_from_stop_id("gtfs_station_id"))
+    coded = calls.withColumn("uic_code", uic_from_stop_id("gtfs_station_id"))
     return join_summary(coded, hubs, "uic_code")
 
 
@@ -73,3 +73,26 @@ def distinct_departures(dated_calls: DataFrame) -> DataFrame:
     others = [name for name in dated_calls.columns if name not in key + precedence]
     latest = dated_calls.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("call"))
     return latest.select(*key, "call.*")
+
+
+def paired_departures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each departure of two schedules once, as ``old`` and ``new``, of which one may be null.
+
+    Equal times pair first. What is left of a train's calls at a station that day pairs in order.
+    """
+    train = ("station_id", "service_date", "train_number")
+    call = """struct(scheduled_departure_local AS departure, planned_platform AS platform,
+                     gtfs_trip_id AS trip)"""
+    calls = old.selectExpr(*train, f"{call} AS old").unionByName(
+        new.selectExpr(*train, f"{call} AS new"), allowMissingColumns=True
+    )
+    sides = {"old": "min(old)", "new": "min(new)"}
+    by_time = aggregate(calls, *train, F.expr("nvl(old, new).departure AS departure"), **sides)
+    by_time = by_time.selectExpr(
+        "*",
+        "IF(old IS NULL OR new IS NULL, NULL, departure) AS shared_time",
+        "IF(shared_time IS NULL AND train_number IS NULL, nvl(old, new).trip, NULL) AS trip",
+    )
+    group = (*train, "shared_time", "trip")
+    turn = F.row_number().over(Window.partitionBy(*group, F.isnull("old")).orderBy("departure"))
+    return aggregate(by_time.withColumn("turn", turn), *group, "turn", **sides)

@@ -1,17 +1,17 @@
-"""The ways a commit can change a table. Each writes one new folder and leaves old files alone."""
+"""The ways a commit can change a table. Each comes down to new contents for some days, or all."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day, within_range
-from flapboard.sources.files import Files
+from flapboard.functions.frames import days_of, within_range_of
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed
-from flapboard.sources.tables import Layout, Tables
+from flapboard.sources.tables import Tables
+
+Outcome = tuple[DataFrame, Collection[str] | None]
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,121 +22,43 @@ class Change(ABC):
     rows: DataFrame
 
     @abstractmethod
-    def write(self, tables: Tables, folder: str) -> Layout:
-        """Write the new files into ``folder`` and tell where the table's rows lie afterwards."""
+    def outcome(self, tables: Tables) -> Outcome:
+        """The rows to write, and the days whose stored rows they replace; ``None`` for all."""
 
 
 @dataclass(frozen=True, eq=False)
 class Replace(Change):
-    """The rows become the whole table."""
-
-    def write(self, tables: Tables, folder: str) -> Layout:
-        table = self.table
-        rows = self.rows
-        if table.schema:
-            casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
-            rows = rows.selectExpr(*casts)
-        schema = table.public_schema or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        layout = Layout(schema, table.day_column)
-        if table.day_column is None:
-            rows.write.parquet(folder)
-            return replace(layout, base=folder)
-
-        # Rebalancing gives few files for a quiet day and splits a busy one over many tasks.
-        by_day = rows.withColumn("day", F.col(table.day_column).cast("date"))
-        by_day.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-        names = Files(tables.spark, folder).names(f"{folder}/day=*")
-        folders = {name.removeprefix("day="): [f"{folder}/{name}"] for name in names}
-        return replace(layout, day_folders=folders, highest_id=self._highest_id(tables, folder))
-
-    def _highest_id(self, tables: Tables, folder: str) -> int | None:
-        column = self.table.id_column
-        if column is None:
-            return None
-        written = tables.spark.read.schema(f"{column} bigint").parquet(folder)
-        return max(written.agg(F.max(column)).first()[0] or 0, tables.highest_id(self.table))
-
-
-@dataclass(frozen=True, eq=False)
-class Staged(Change):
-    """Rows that are written already become the whole table."""
+    """The rows become the whole table, or all that it holds on ``days``."""
 
-    layout: Layout
+    days: Collection[str] | None = None
 
-    def write(self, tables: Tables, folder: str) -> Layout:
-        return self.layout
+    def outcome(self, tables: Tables) -> Outcome:
+        return self.rows, self.days
 
 
-@dataclass(frozen=True, eq=False)
-class ReplaceDays(Change):
-    """The stored rows of ``days`` go, even where no new row has that day, and the rows come in."""
-
-    days: Collection[str]
-
-    def write(self, tables: Tables, folder: str) -> Layout:
-        written = Replace(self.table, self.rows).write(tables, folder)
-        stored = tables.layouts.get(self.table.name)
-        if stored is None:
-            return written
-        days = set(self.days)
-        folders = {day: paths for day, paths in stored.day_folders.items() if day not in days}
-        for day, paths in written.day_folders.items():
-            folders[day] = folders.get(day, []) + paths
-        superseded = sorted(days.union(stored.superseded_days)) if stored.base else []
-        return replace(
-            stored, day_folders=folders, superseded_days=superseded, highest_id=written.highest_id
-        )
+class Append(Change):
+    """The rows are added."""
 
+    def outcome(self, tables: Tables) -> Outcome:
+        days = days_of(self.rows, self.table.day_column)
+        return tables.read(self.table, days).union(self.rows.select(self.table.columns)), days
 
-@dataclass(frozen=True, eq=False)
-class Append(ReplaceDays):
-    """The rows are added to a table that is split by day."""
 
-    days: Collection[str] = ()
-
-
-@dataclass(frozen=True, eq=False)
 class Insert(Change):
     """The rows whose key is not stored yet are added, so offering them again changes nothing."""
 
-    def write(self, tables: Tables, folder: str) -> Layout:
-        table = self.table
-        if table.name not in tables:
-            return Replace(table, self.rows).write(tables, folder)
-        rows = checkpointed(self.rows)
-        stored = tables.read_near(table, rows, table.key)
-        return Append(table, rows.join(stored, list(table.key), "left_anti")).write(tables, folder)
+    def outcome(self, tables: Tables) -> Outcome:
+        table, rows = self.table, checkpointed(self.rows)
+        stored = tables.read(table, days_of(rows, table.day_column))
+        fresh = checkpointed(rows.join(stored, list(table.key), "left_anti"))
+        return Append(table, fresh).outcome(tables)
 
 
-@dataclass(frozen=True, eq=False)
 class Upsert(Change):
-    """The rows take the place of stored rows with their key. Only their days are rewritten.
-
-    Attributes:
-        keys: the rows' key and day columns, if those are at hand without computing the rows.
-    """
-
-    keys: DataFrame | None = None
-
-    def write(self, tables: Tables, folder: str) -> Layout:
-        table, rows, keys = self.table, self.rows, self.keys
-        if table.name not in tables:
-            return Replace(table, rows).write(tables, folder)
-        if keys is None:
-            keys = rows = checkpointed(rows)
-        touched = keys.select(table.day_column)
-        if table.day_column not in table.key:
-            nearby = within_range(tables.read(table), keys, table.key[0])
-            moved_from = nearby.join(keys, list(table.key), "left_semi")
-            touched = touched.union(moved_from.select(table.day_column))
-        days = count_per_day(touched, table.day_column)
-        if not days:
-            return tables.layouts[table.name]
-        # Broadcasting the ids spares the stored rows, which are far more, a shuffle.
-        identity = [table.id_column] if table.id_column else list(table.key)
-        replaced = keys.select(identity)
-        is_number = [kind for _, kind in replaced.dtypes] == ["bigint"]
-        if is_number and sum(days.values()) <= MAX_BROADCAST_KEYS:
-            replaced = F.broadcast(replaced)
-        kept = tables.read(table, days).join(replaced, identity, "left_anti")
-        return ReplaceDays(table, kept.unionByName(rows), days).write(tables, folder)
+    """The rows take the place of stored rows with their key, on whichever day those lie."""
+
+    def outcome(self, tables: Tables) -> Outcome:
+        table, rows, key = self.table, checkpointed(self.rows), list(self.table.key)
+        replaced = tables.read(table).where(within_range_of(rows, key[0])).join(rows, key, "semi")
+        days = days_of(replaced.unionByName(rows), table.day_column)
+        return tables.read(table, days).join(rows, key, "left_anti").unionByName(rows), days

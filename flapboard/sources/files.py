@@ -20,12 +20,8 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """The names of what matches a glob pattern, ascending."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -47,7 +43,8 @@ class Files:
         """Rename a folder. If ``new_path`` is a folder already, it is moved inside that one."""
         target = self._path(new_path)
         self._system.mkdirs(target.getParent())
-        self._system.rename(self._path(path), target)
+        if not self._system.rename(self._path(path), target):
+            raise OSError(f"could not rename {path} to {new_path}")
 
     def create_transient_folder(self, path: str) -> None:
         """Make a new folder that goes away when the application ends."""
@@ -55,6 +52,3 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
-
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

@@ -21,7 +21,6 @@ class Table:
         key: the columns on which an upsert replaces rows.
         day_column: the files are split by its date, so that a load rewrites only a few days.
         id_column: a surrogate key whose highest value the warehouse remembers.
-        public_schema: the part of ``schema`` that shows when the table is read by name.
     """
 
     name: str
@@ -29,7 +28,6 @@ class Table:
     key: tuple[str, ...] = ()
     day_column: str | None = None
     id_column: str | None = None
-    public_schema: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -4,9 +4,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flapboard.functions.frames import MAX_BROADCAST_KEYS
+from flapboard.functions.frames import broadcast_if_few
 from flapboard.sources.files import Files
 
 
@@ -45,4 +44,4 @@ def counted_keys(keys: DataFrame) -> DataFrame:
     Spark learns that a filtered side is small only after it has shuffled the other one.
     """
     keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return broadcast_if_few(keys, keys.count())

@@ -2,19 +2,22 @@
 
 import json
 import os
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import falls_on
-from flapboard.functions.frames import MAX_BROADCAST_KEYS, count_per_day
 from flapboard.sources.files import Files
 from flapboard.sources.literals import no_rows
 from flapboard.sources.schemas import DECLARED_TABLES, Table
 
-MANIFEST = "manifest.json"
+POINTER = "tables.json"
+
+Folder = str | os.PathLike
 
 
 @dataclass(frozen=True)
@@ -22,125 +25,113 @@ class Layout:
     """Where the rows of one table lie.
 
     Attributes:
-        base: a folder with rows of any day; those on ``superseded_days`` no longer count.
-        day_folders: further folders for each ISO date.
+        base: plain Parquet with the rows of all days that are not in ``loads``.
+        loads: for each ISO date, the load whose partition holds that day; none if it is empty.
         highest_id: no surrogate key above it was ever stored, if known.
-        version: the commit that last changed the table.
     """
 
     schema: str
-    day_column: str | None = None
     base: str | None = None
-    superseded_days: list[str] = field(default_factory=list)
-    day_folders: dict[str, list[str]] = field(default_factory=dict)
+    loads: Mapping[str, str | None] = field(default_factory=dict)
     highest_id: int | None = None
-    version: int = 0
-
-    @property
-    def folders(self) -> list[str]:
-        """Every folder that the table reads."""
-        by_day = [folder for folders in self.day_folders.values() for folder in folders]
-        return [self.base, *by_day] if self.base else by_day
 
 
+@dataclass(frozen=True, eq=False)
 class Tables:
     """One unchanging state of a set of tables; ``tables["stations"]`` is a DataFrame."""
 
-    def __init__(self, spark: SparkSession, layouts: Mapping[str, Layout], version: int = 0):
-        self.spark = spark
-        self.layouts = dict(layouts)
-        self.version = version
-        self._base_scans: dict[tuple[str, str], DataFrame] = {}
-        self._highest_ids = {name: layout.highest_id for name, layout in layouts.items()}
+    spark: SparkSession
+    folder: str
+    layouts: Mapping[str, Layout]
+    version: int = 0
+    conditions: tuple[tuple[str, Column], ...] = ()
+    # Files may keep landing in a plain folder, so each table is listed only once.
+    _scans: dict[Table, DataFrame] = field(default_factory=dict)
+    _highest_ids: dict[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.layouts
 
     def __getitem__(self, name: str) -> DataFrame:
-        unwritten = None if name in self else DECLARED_TABLES.get(name)
-        return self.read(unwritten or Table(name))
-
-    def layout(self, table: Table) -> Layout:
-        """Where the rows of ``table`` lie; nowhere, if it is declared but was never written."""
-        if table.name not in self and table.schema is None:
-            raise KeyError(f"no table {table.name!r}; there are {sorted(self.layouts)}")
-        return self.layouts.get(table.name) or Layout(table.schema)
+        return self.read(DECLARED_TABLES.get(name) or Table(name))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only those on ``days``, opening no other day's folder."""
-        layout = self.layout(table)
-        schema = table.schema or layout.schema
-        reader = self.spark.read.schema(schema)
-        wanted = layout.day_folders if days is None else days
-        folders = [folder for day in wanted for folder in layout.day_folders.get(day, [])]
-        base_days = None if days is None else set(days) - set(layout.superseded_days)
-        if layout.base is None or base_days == set():
-            return reader.parquet(*folders) if folders else no_rows(self.spark, schema)
-
-        # Files may keep landing in a plain folder, so each is listed only once.
-        if (layout.base, schema) not in self._base_scans:
-            self._base_scans.setdefault((layout.base, schema), reader.parquet(layout.base))
-        rows = self._base_scans[layout.base, schema]
-        if base_days:
-            rows = rows.where(falls_on(layout.day_column, base_days))
-        elif layout.superseded_days:
-            rows = rows.where(~falls_on(layout.day_column, layout.superseded_days))
-        return rows.union(reader.parquet(*folders)) if folders else rows
-
-    def read_near(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """A part of ``table`` that holds every row with the day and ``key`` of one of ``rows``.
-
-        Only their days are read. If their keys are few enough to broadcast a hash of each, the
-        other rows of those days are dropped before anything is shuffled.
-        """
-        if table.name not in self:
-            return self.read(table)
-        key_hash = f"xxhash64({', '.join(key)})"
-        days = count_per_day(rows, table.day_column, f"count(DISTINCT {key_hash})")
-        stored = self.read(table, days)
-        if sum(days.values()) > MAX_BROADCAST_KEYS:
-            return stored
-        wanted = F.broadcast(rows.selectExpr(f"{key_hash} AS wanted").distinct())
-        return stored.join(wanted, F.expr(f"{key_hash} = wanted"), "left_semi")
+        """The rows of ``table``, or only those on ``days``; none if it was never written."""
+        if table not in self._scans:
+            self._scans.setdefault(table, self._scan(table))
+        conditions = [condition for name, condition in self.conditions if name == table.name]
+        if days is not None:
+            conditions.append(falls_on("day", days))
+        return reduce(lambda rows, one: rows.where(one), conditions, self._scans[table]).drop("day")
+
+    def where(self, **conditions: Column) -> "Tables":
+        """This state with some tables filtered. Conditions may use the partition column ``day``."""
+        return replace(self, conditions=(*self.conditions, *conditions.items()))
 
     def highest_id(self, table: Table) -> int:
         """The greatest surrogate key in use; the table is scanned only if that is not on record."""
-        if self._highest_ids.get(table.name) is None:
+        if table.name in self and self.layouts[table.name].highest_id is not None:
+            return self.layouts[table.name].highest_id
+        if table.name not in self._highest_ids:
             highest = self.read(table).agg(F.max(table.id_column)).first()[0]
             self._highest_ids[table.name] = highest or 0
         return self._highest_ids[table.name]
 
-    def to_manifest(self) -> str:
-        """This state as the JSON text that a warehouse keeps for each version."""
-        return json.dumps({name: asdict(layout) for name, layout in self.layouts.items()}, indent=1)
+    def _scan(self, table: Table) -> DataFrame:
+        if table.name not in self and table.schema is None:
+            raise KeyError(f"no table {table.name!r}; there are {sorted(self.layouts)}")
+        layout = self.layouts.get(table.name) or Layout(table.schema)
+        schema, root, scans = table.schema or layout.schema, f"{self.folder}/{table.name}", []
+        if layout.base:
+            rows = self.spark.read.schema(schema).parquet(layout.base)
+            if table.day_column:
+                rows = with_day(rows, table).where(~falls_on("day", layout.loads))
+            scans.append(rows)
+        if paths := [f"{root}/load={load}/day={day}" for day, load in layout.loads.items() if load]:
+            reader = self.spark.read.schema(f"{schema}, load string, day date")
+            scans.append(reader.option("basePath", root).parquet(*paths).drop("load"))
+        return reduce(DataFrame.union, scans or [no_rows(self.spark, f"{schema}, day date")])
+
 
+Source = Folder | Tables
 
-Source = str | os.PathLike | Tables
+
+def with_day(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` with the column ``day`` that their table is partitioned by."""
+    return rows.selectExpr("*", f"CAST({table.day_column} AS DATE) AS day")
 
 
 def version_folder(warehouse: str, version: int) -> str:
-    """The folder that holds the manifest of one version of a warehouse."""
-    return f"{warehouse}/_versions/{version:010d}"
+    """The folder that holds the pointer of one commit."""
+    return f"{warehouse}/_commits/{version:010d}"
 
 
-def committed_tables(spark: SparkSession, warehouse: str, version: int | None = None) -> Tables:
-    """The latest or a given version of a warehouse; version 0, with no tables, if there is none."""
+def committed_tables(spark: SparkSession, warehouse: str) -> Tables:
+    """The latest state of a warehouse; version 0, with no tables, if there is none."""
     files = Files(spark, warehouse)
-    if version is None:
-        version = int(files.last_name(f"{warehouse}/_versions/*") or 0)
+
+    def is_free(version: int) -> bool:
+        return not files.exists(version_folder(warehouse, version))
+
+    # Commits are numbered without gaps, so the last is found without listing them.
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
     if version == 0:
-        return Tables(spark, {})
-    manifest = json.loads(files.read_text(f"{version_folder(warehouse, version)}/{MANIFEST}"))
-    return Tables(spark, {name: Layout(**entry) for name, entry in manifest.items()}, version)
+        return Tables(spark, warehouse, {})
+    pointer = files.read_text(f"{version_folder(warehouse, version)}/{POINTER}")
+    layouts = {name: Layout(**entry) for name, entry in json.loads(pointer).items()}
+    return Tables(spark, warehouse, layouts, version)
 
 
-def plain_tables(spark: SparkSession, folder: str | os.PathLike) -> Tables:
+def plain_tables(spark: SparkSession, folder: Folder) -> Tables:
     """The tables of a folder that holds each as ``NAME.parquet``, a file or a folder of files."""
     layouts = {
-        name: Layout(table.schema, table.day_column, base=f"{folder}/{name}.parquet")
+        name: Layout(table.schema, f"{folder}/{name}.parquet")
         for name, table in DECLARED_TABLES.items()
     }
-    return Tables(spark, layouts)
+    return Tables(spark, os.fspath(folder), layouts)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

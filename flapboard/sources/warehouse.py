@@ -1,27 +1,30 @@
-"""Commit changes to several Parquet tables at once.
+"""Switch several Parquet tables to their next state at once.
 
-A load has to show its departures and its log entries together or not at all, which plain Parquet
-folders cannot promise. So files are only ever added, and a numbered manifest lists the ones that
-count. Renaming the manifest into place is the commit: a job that stops earlier changes nothing,
-and of two jobs that race for one number the loser plans again on the winner's result.
+A load has to show its departures and its log entries together or not at all. So it writes new
+partitions, ``TABLE/load=.../day=...``, and then renames a numbered pointer into place that says
+which load holds each day. A job that stops earlier changes nothing, and of two jobs that race for
+one number the loser plans again on the winner's result.
 """
 
+import json
 import logging
 import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
-from flapboard.sources.changes import Change, Replace, Staged
+from flapboard.sources.changes import Change, Replace
 from flapboard.sources.files import Files
-from flapboard.sources.schemas import DEPARTURE_RECORDS, STATIONS, STORED_TABLES, Table
+from flapboard.sources.schemas import STORED_TABLES, Table
 from flapboard.sources.scratch import scratch_folder
 from flapboard.sources.tables import (
-    MANIFEST,
+    POINTER,
+    Folder,
     Layout,
     Source,
     Tables,
@@ -29,11 +32,10 @@ from flapboard.sources.tables import (
     open_tables,
     version_folder,
 )
+from flapboard.sources.writing import as_declared, write_by_day
 
 COMMIT_ATTEMPTS = 10
 
-Folder = str | os.PathLike
-
 logger = logging.getLogger(__name__)
 
 
@@ -56,79 +58,81 @@ class Warehouse:
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)
 
-    def tables(self, version: int | None = None) -> Tables:
-        """The latest committed state, or an earlier one."""
-        return committed_tables(self.spark, self.folder, version)
+    def tables(self) -> Tables:
+        """The latest committed state."""
+        return committed_tables(self.spark, self.folder)
 
-    def commit(
-        self, plan: Callable[[Tables], Iterable[Change]], *, keep_others: bool = True
-    ) -> Tables:
+    def commit(self, plan: Callable[[Tables], Iterable[Change]]) -> Tables:
         """Apply all the changes that ``plan`` derives from the current state, or none of them.
 
         The changes are written side by side, each from the moment that ``plan`` yields it, and
-        ``plan`` is called again if another job commits first. Without ``keep_others`` the new
-        state holds only the tables that the plan names.
+        ``plan`` is called again if another job commits first.
         """
         for _ in range(COMMIT_ATTEMPTS):
             before = self.tables()
-            written = self._write(before, plan(before))
-            layouts = {**before.layouts, **written} if keep_others else written
+            # Names of loads sort in the order of their commits.
+            load = f"{before.version + 1:010d}-{uuid.uuid4().hex}"
+            writes = (partial(self._write, before, change, load) for change in plan(before))
+            layouts = {**before.layouts, **dict(run_together(self.spark, writes))}
             if layouts == before.layouts:
                 return before
-            if after := self._publish(layouts, before.version + 1):
-                logger.info("version %d of %s: %s", after.version, self.folder, ", ".join(written))
-                return after
-            logger.info("another job wrote version %d first; planning again", before.version + 1)
+            if self._switch(layouts, before.version + 1):
+                logger.info("committed load %s to %s", load, self.folder)
+                return Tables(self.spark, self.folder, layouts, before.version + 1)
+            logger.info("another job committed first; planning again")
         raise CommitConflict(f"no commit to {self.folder} in {COMMIT_ATTEMPTS} attempts")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of one table and return them as written."""
         return self.commit(lambda _: [Replace(table, rows)]).read(table)
 
-    def stage(self, table: Table, rows: DataFrame) -> Staged:
-        """Write a table's next contents now, for a later commit; its ``rows`` read them back."""
-        before = self.tables()
-        layout = Replace(table, rows).write(before, self._new_folder(table, before))
-        return Staged(table, Tables(self.spark, {table.name: layout}).read(table), layout)
-
     def adopt(self, source: Tables) -> None:
-        """Start a new warehouse from the stored tables of ``source``, reading them where they lie.
+        """Start a new warehouse from the stored tables of ``source``; leave an old one as it is.
 
-        A warehouse that has a version already stays as it is.
+        Plain tables are read where they lie. Those of another warehouse are copied.
         """
-        if self.tables().version:
-            return
-        layouts = {}
-        for table in STORED_TABLES:
-            layout = source.layouts.get(table.name)
-            if layout and layout.base:
-                files = Files(self.spark, layout.base)
-                if files.exists(layout.base):
-                    layouts[table.name] = replace(layout, base=files.qualified(layout.base))
-            elif layout:
-                layouts[table.name] = layout
-        self._publish({name: replace(layout, version=1) for name, layout in layouts.items()}, 1)
-
-    def _new_folder(self, table: Table, before: Tables) -> str:
-        return f"{self.folder}/{table.name}/v{before.version + 1}-{uuid.uuid4().hex}"
-
-    def _write(self, before: Tables, changes: Iterable[Change]) -> dict[str, Layout]:
-        def write(change: Change) -> tuple[str, Layout]:
-            name = change.table.name
-            layout = change.write(before, self._new_folder(change.table, before))
-            unchanged = layout == before.layouts.get(name)
-            return name, layout if unchanged else replace(layout, version=before.version + 1)
-
-        return dict(run_together(self.spark, (partial(write, change) for change in changes)))
-
-    def _publish(self, layouts: Mapping[str, Layout], version: int) -> Tables | None:
-        state = Tables(self.spark, layouts, version)
-        manifest = state.to_manifest()
+        stored = [table for table in STORED_TABLES if table.name in source]
+        if source.version:
+            copies = (Replace(table, source.read(table)) for table in stored)
+            self.commit(lambda tables: [] if tables.version else copies)
+        elif not self.tables().version:
+            files = Files(self.spark, source.folder)
+            found = {
+                table.name: Layout(table.schema, files.qualified(path))
+                for table in stored
+                if files.exists(path := source.layouts[table.name].base)
+            }
+            self._switch(found, 1)
+
+    def _write(self, before: Tables, change: Change, load: str) -> tuple[str, Layout]:
+        table, folder = change.table, f"{self.folder}/{change.table.name}/load={load}"
+        stored = before.layouts.get(table.name)
+        rows, days = change.outcome(before) if stored else (change.rows, None)
+        if days is not None and not days:
+            return table.name, stored
+        rows = as_declared(rows, table)
+        empty = Layout(", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+        if table.day_column is None:
+            rows.write.parquet(folder)
+            return table.name, replace(empty, base=folder)
+
+        layout = empty if days is None else stored
+        written = dict.fromkeys(write_by_day(rows, table, folder), load)
+        layout = replace(layout, loads={**layout.loads, **dict.fromkeys(days or ()), **written})
+        if table.id_column:
+            ids = self.spark.read.schema(f"{table.id_column} bigint").parquet(folder)
+            highest = ids.agg(F.max(table.id_column)).first()[0] or 0
+            layout = replace(layout, highest_id=max(highest, before.highest_id(table)))
+        return table.name, layout
+
+    def _switch(self, layouts: Mapping[str, Layout], version: int) -> bool:
+        """Try to make ``layouts`` the given version; false if another job has taken that number."""
+        pointer = json.dumps({name: asdict(layout) for name, layout in layouts.items()}, indent=1)
         draft = f"{self.folder}/_drafts/{uuid.uuid4().hex}"
         target = version_folder(self.folder, version)
-        self._files.create_text(f"{draft}/{MANIFEST}", manifest)
+        self._files.create_text(f"{draft}/{POINTER}", pointer)
         self._files.rename(draft, target)
-        return state if self._files.read_text(f"{target}/{MANIFEST}") == manifest else None
+        return self._files.read_text(f"{target}/{POINTER}") == pointer
 
 
 def open_warehouse(spark: SparkSession, source: Source, folder: Folder | None) -> Warehouse:
@@ -138,14 +142,6 @@ def open_warehouse(spark: SparkSession, source: Source, folder: Folder | None) -
     return warehouse
 
 
-def open_target(spark: SparkSession, folder: Folder | None) -> Warehouse:
-    """A place for a published set of tables, which must not displace those of a warehouse."""
-    target = Warehouse(spark, folder)
-    if {DEPARTURE_RECORDS.name, STATIONS.name} & target.tables().layouts.keys():
-        raise ValueError(f"{folder} holds warehouse tables; publish to a folder of its own")
-    return target
-
-
 def stored_tables(spark: SparkSession, source: Source, folder: Folder | None) -> Tables:
     """The tables that :func:`open_warehouse` would start from, without writing anything."""
     committed = committed_tables(spark, os.fspath(folder)) if folder else None

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flapboard.functions.frames import aggregate
 from flapboard.operators.derived import DETERIORATION_S, is_plausible_delay
 from flapboard.sources.changes import Change, Insert
+from flapboard.sources.journal import Journal
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 # Every state that a departure has passed through. Each change raises its number of sightings.
 DELAY_CHANGES = Table(
@@ -22,37 +23,21 @@ DELAY_CHANGES = Table(
     day_column="scheduled_departure_utc",
 )
 
+DELAY_SIGHTINGS = Table(
+    "delay_sightings",
+    """station_id string, vehicle_id string, scheduled_departure_utc timestamp_ntz, run_id bigint,
+    delay_seconds int, seen_utc timestamp_ntz""",
+    day_column="scheduled_departure_utc",
+)
+
 
 def start_delay_tracking(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Add a departure's new state to ``delay_changes`` whenever a batch changes it.
 
-    No sighting is too late, so there is no watermark and the state is kept for good, in RocksDB.
+    No sighting is too late, so no watermark could bound a state store. The sightings go into a
+    journal instead, of which a batch reads only the days that it touches.
     """
-    sightings = (
-        landing.read(store.spark, STAGED_DEPARTURES)
-        .where(is_plausible_delay(F.col("delay_seconds")))
-        .select(*DEPARTURE_KEY, "run_id", "delay_seconds", "seen_utc")
-        .dropDuplicates([*DEPARTURE_KEY, "run_id"])
-    )
-    states = aggregate(
-        sightings,
-        *DEPARTURE_KEY,
-        sightings="count(*)",
-        first_delay_s="min_by(delay_seconds, run_id)",
-        latest_delay_s="max_by(delay_seconds, run_id)",
-        peak_delay_s="max(delay_seconds)",
-        last_seen_utc="max_by(seen_utc, run_id)",
-    ).selectExpr(
-        "*",
-        "latest_delay_s - first_delay_s AS delay_growth_s",
-        f"latest_delay_s - first_delay_s > {DETERIORATION_S} AS deteriorated",
-    )
-
-    def plan(_: Tables, changed: DataFrame) -> list[Change]:
-        return [Insert(DELAY_CHANGES, changed)]
-
-    writer = committing(states, store, plan).outputMode("update")
-    return landing.start(writer, store, "delay_tracking")
+    return landing.start(STAGED_DEPARTURES, store, _plan_batch, "delay_tracking")
 
 
 def current_delays(tables: Tables) -> DataFrame:
@@ -69,3 +54,22 @@ def stream_delay_changes(
     """Replay the staged sightings and return each departure's first, latest and peak delay."""
     arrivals = in_waves(open_tables(spark, source).read(STAGED_DEPARTURES), "landed_utc", waves)
     return current_delays(replay(arrivals, Warehouse(spark), start_delay_tracking))
+
+
+def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
+    journal = Journal(tables, DELAY_SIGHTINGS)
+    days = journal.append(batch.where(is_plausible_delay(F.col("delay_seconds"))))
+    states = aggregate(
+        journal.read(days).distinct(),
+        *DEPARTURE_KEY,
+        sightings="count(*)",
+        first_delay_s="min_by(delay_seconds, run_id)",
+        latest_delay_s="max_by(delay_seconds, run_id)",
+        peak_delay_s="max(delay_seconds)",
+        last_seen_utc="max_by(seen_utc, run_id)",
+    ).selectExpr(
+        "*",
+        "latest_delay_s - first_delay_s AS delay_growth_s",
+        f"latest_delay_s - first_delay_s > {DETERIORATION_S} AS deteriorated",
+    )
+    return [Insert(DELAY_CHANGES, states)]

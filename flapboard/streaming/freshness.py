@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.functions.frames import aggregate, overall
+from flapboard.functions.clock import falls_on
+from flapboard.functions.frames import aggregate, overall, within_range_of
 from flapboard.operators.run_log import with_staleness
-from flapboard.sources.changes import Change, Replace
+from flapboard.sources.changes import Change, Replace, Upsert
 from flapboard.sources.schemas import INGESTION_RUNS, Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, committing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 STATION_FRESHNESS = Table(
     "station_freshness",
@@ -19,24 +20,37 @@ STATION_FRESHNESS = Table(
     minutes_since_last_run bigint, is_stale boolean""",
 )
 
+# The furthest that each run has got, and those entries summed up per station and day.
+WATCHED_RUNS = Table(
+    "watched_runs",
+    "run_id bigint, started_utc timestamp_ntz, station_id string, status string",
+    key=("run_id",),
+    day_column="started_utc",
+)
+STATION_RUN_DAYS = Table(
+    "station_run_days",
+    """station_id string, started_on date,
+    latest struct<last_run_started_utc:timestamp_ntz,last_run_id:bigint,last_run_status:string>,
+    last_success_utc timestamp_ntz, runs bigint, failed_runs bigint""",
+    day_column="started_on",
+)
+
+_TOTALS = {
+    "latest": "max(latest)",
+    "last_success_utc": "max(last_success_utc)",
+    "runs": "sum(runs)",
+    "failed_runs": "sum(failed_runs)",
+}
+
 
 def start_freshness_tracking(landing: Landing, store: Warehouse) -> StreamingQuery:
-    """Keep ``station_freshness`` up to date from log entries, each of which lands once.
+    """Keep ``station_freshness`` up to date from log entries, in whichever order they land.
 
-    The state is one row per station. Every batch rewrites all of them, because the newest run of
-    any station moves the clock and can turn another stale.
+    A run counts once: its closed entry replaces the running one, and a success replaces a failure.
+    Every batch rewrites all stations, because the newest run of any of them moves the clock and can
+    turn another stale.
     """
-    stations = aggregate(
-        landing.read(store.spark, INGESTION_RUNS),
-        "station_id",
-        latest="""max(struct(started_utc AS last_run_started_utc, run_id AS last_run_id,
-                             status AS last_run_status))""",
-        last_success_utc="max(IF(status = 'success', started_utc, NULL))",
-        runs="count(*)",
-        failed_runs="count_if(status = 'failed')",
-    ).select("*", "latest.*")
-    writer = committing(stations, store, _plan_batch).outputMode("complete")
-    return landing.start(writer, store, "freshness_tracking")
+    return landing.start(INGESTION_RUNS, store, _plan_batch, "freshness_tracking")
 
 
 def stream_station_freshness(
@@ -47,8 +61,30 @@ def stream_station_freshness(
     return replay(arrivals, Warehouse(spark), start_freshness_tracking).read(STATION_FRESHNESS)
 
 
-def _plan_batch(_: Tables, batch: DataFrame) -> list[Change]:
-    stations = checkpointed(batch)
+def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
+    nearby = tables.read(WATCHED_RUNS).where(within_range_of(batch, "run_id"))
+    entries = nearby.join(batch, "run_id", "left_semi").union(batch.select(WATCHED_RUNS.columns))
+    progress = "int(status != 'running') + int(status = 'success') AS progress"
+    furthest = f"max(struct({progress}, started_utc, station_id, status))"
+    current = aggregate(entries, "run_id", entry=furthest).select("run_id", "entry.*")
+    runs, days = Upsert(WATCHED_RUNS, current.drop("progress")).outcome(tables)
+
+    counted = runs.selectExpr(
+        "station_id",
+        "CAST(started_utc AS DATE) AS started_on",
+        f"CAST((started_utc, run_id, status) AS {STATION_RUN_DAYS.types['latest']}) AS latest",
+        "IF(status = 'success', started_utc, NULL) AS last_success_utc",
+        "1 AS runs",
+        "int(status = 'failed') AS failed_runs",
+    )
+    recounted = checkpointed(aggregate(counted, "station_id", "started_on", **_TOTALS))
+    other_days = tables.read(STATION_RUN_DAYS).where(~falls_on("started_on", days))
+    stations = aggregate(other_days.union(recounted), "station_id", **_TOTALS)
+    stations = stations.select("*", "latest.*")
     # Runs without a station get no row, but they do move the clock.
     now = overall(stations, "max(last_run_started_utc)")
-    return [Replace(STATION_FRESHNESS, with_staleness(stations.dropna(subset="station_id"), now))]
+    return [
+        Replace(WATCHED_RUNS, runs, days),
+        Replace(STATION_RUN_DAYS, recounted, days),
+        Replace(STATION_FRESHNESS, with_staleness(stations.dropna(subset="station_id"), now)),
+    ]

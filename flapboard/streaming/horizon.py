@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.functions.frames import aggregate, overall
+from flapboard.functions.frames import aggregate, days_of, overall
 from flapboard.sources.changes import Append, Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed
-from flapboard.sources.tables import Source, Tables, open_tables
-from flapboard.sources.warehouse import Folder, Warehouse
+from flapboard.sources.tables import Folder, Source, Tables, open_tables
+from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
 HORIZON_END = "scheduled_departure_utc + INTERVAL 48 HOURS"
@@ -46,7 +46,7 @@ def start_live_delays(landing: Landing, store: Warehouse) -> StreamingQuery:
 
     Departures whose horizon has passed move from ``live_delays`` to ``released_delays``.
     """
-    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "live_delays")
+    return landing.start(STAGED_DEPARTURES, store, _plan_batch, "live_delays")
 
 
 def catch_up_late_sightings(spark: SparkSession, warehouse: Folder) -> DataFrame:
@@ -86,7 +86,7 @@ def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
     yield Insert(LATE_SIGHTINGS, batch.where(f"NOT {IS_TIMELY}").distinct())
 
     timely = _as_states(batch.where(IS_TIMELY))
-    received = tables.read_near(TIMELY_RECEIPTS, timely, DEPARTURE_KEY)
+    received = tables.read(TIMELY_RECEIPTS, days_of(timely, _DAY))
     fresh = checkpointed(timely.distinct().join(received, list(TIMELY_RECEIPTS.key), "left_anti"))
     yield Append(TIMELY_RECEIPTS, fresh)
 

@@ -1,12 +1,10 @@
 """Keep live hourly counts and delays per station.
 
 A later reading of a departure replaces the earlier one instead of adding to it, which a windowed
-aggregation cannot express. So the readings are kept by day, and each batch recomputes the
-station hours that it touches.
+aggregation cannot express. So the readings go into a journal, and each batch recomputes the days
+that it touches.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +13,9 @@ from flapboard.functions.clock import start_of_hour
 from flapboard.functions.frames import aggregate
 from flapboard.operators.derived import is_plausible_delay
 from flapboard.operators.tallies import COUNTERS, mean_delay
-from flapboard.sources.changes import Append, Change, Upsert
+from flapboard.sources.changes import Change, Replace
+from flapboard.sources.journal import Journal
 from flapboard.sources.schemas import DEPARTURE_KEY, STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.horizon import IS_TIMELY
@@ -28,7 +26,6 @@ HOURLY_READINGS = Table(
     """station_id string, vehicle_id string, scheduled_departure_utc timestamp_ntz, run_id bigint,
     hour_start_utc timestamp_ntz, hour_start_local timestamp_ntz, delay_seconds int,
     is_canceled boolean""",
-    key=(*DEPARTURE_KEY, "run_id"),
     day_column="scheduled_departure_utc",
 )
 
@@ -38,7 +35,6 @@ HOURLY_SUMS = Table(
     """station_id string, hour_start_utc timestamp_ntz, hour_start_local timestamp_ntz,
     departures bigint, sightings bigint, cancellations bigint, trains_measured bigint,
     running_delay_sum bigint""",
-    key=("hour_start_utc", "station_id"),
     day_column="hour_start_utc",
 )
 
@@ -48,7 +44,7 @@ _COUNTED = ("departures", "cancellations", "trains_measured", "running_delay_sum
 
 def start_hourly_counts(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Keep ``hourly_sums`` up to date from the timely sightings with a plausible delay."""
-    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "hourly_counts")
+    return landing.start(STAGED_DEPARTURES, store, _plan_batch, "hourly_counts")
 
 
 def hourly_departures(tables: Tables) -> DataFrame:
@@ -67,20 +63,18 @@ def stream_hourly_departures(
     return hourly_departures(replay(arrivals, Warehouse(spark), start_hourly_counts))
 
 
-def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
+def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
     readings = (
         batch.where(F.expr(IS_TIMELY) & is_plausible_delay(F.col("delay_seconds")))
         .withColumn("hour_start_utc", start_of_hour("scheduled_departure_utc"))
         .withColumn("hour_start_local", start_of_hour("scheduled_departure_local"))
-        .select(*HOURLY_READINGS.columns)
     )
-    known = tables.read_near(HOURLY_READINGS, readings, HOURLY_SUMS.key)
-    fresh = checkpointed(readings.distinct().join(known, list(HOURLY_READINGS.key), "left_anti"))
-    yield Append(HOURLY_READINGS, fresh)
+    journal = Journal(tables, HOURLY_READINGS)
+    days = journal.append(readings)
 
     latest = ("hour_start_local", "delay_seconds", "is_canceled")
     departures = aggregate(
-        fresh.unionByName(known),
+        journal.read(days).distinct(),
         *DEPARTURE_KEY,
         "hour_start_utc",
         sightings="count(*)",
@@ -93,4 +87,4 @@ def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
         sightings="sum(sightings)",
         **{name: COUNTERS[name] for name in _COUNTED},
     )
-    yield Upsert(HOURLY_SUMS, hours)
+    return [Replace(HOURLY_SUMS, hours, days)]

@@ -7,31 +7,20 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.concurrency import run_together
-from flapboard.session import unless_set
 from flapboard.sources.changes import Change
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import scratch_folder
-from flapboard.sources.tables import Tables
-from flapboard.sources.warehouse import Folder, Warehouse
+from flapboard.sources.tables import Folder, Tables
+from flapboard.sources.warehouse import Warehouse
 
 DEFAULT_WAVES = 3
 
-# Some streams keep their state for good, so it must not lie on the heap. A stream holds on to the
-# settings of its first start.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 BatchPlan = Callable[[Tables, DataFrame], Iterable[Change]]
 
 
@@ -49,48 +38,27 @@ class Landing:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The arriving rows, in the declared schema of ``table``."""
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(os.fspath(self.folder))
-
-    def start(self, writer: DataStreamWriter, store: Warehouse, name: str) -> StreamingQuery:
-        """Start a stream that saves its progress in the warehouse under ``name``."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = f"{store.folder}/_streams/{name}"
-        with unless_set(store.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-    def start_loading(
-        self, table: Table, store: Warehouse, plan: BatchPlan, name: str
-    ) -> StreamingQuery:
-        """Start a stream that commits ``plan`` for each batch of files.
+    def start(self, table: Table, store: Warehouse, plan: BatchPlan, name: str) -> StreamingQuery:
+        """Start a stream that commits ``plan`` for each batch, and saves its progress as ``name``.
 
-        The stream only finds the new files, and ``plan`` gets them as an ordinary scan. Unlike a
-        stream's own batch, that has a known size and reads just the columns each step asks for.
+        The stream only finds the new files, whose names Spark holds in memory anyway, and ``plan``
+        gets them as an ordinary scan. Unlike a stream's own batch, that has a known size and reads
+        just the columns each step asks for. Spark delivers a batch again if it stops just after
+        the commit, so ``plan`` must be idempotent.
         """
 
-        def plan_files(tables: Tables, batch: DataFrame) -> Iterable[Change]:
-            paths = [_as_pattern(row.file_path) for row in batch.distinct().collect()]
-            reader = store.spark.read.schema(table.schema)
-            return plan(tables, reader.parquet(*paths)) if paths else []
-
-        files = self.read(store.spark, table).select("_metadata.file_path")
-        return self.start(committing(files, store, plan_files), store, name)
-
+        def commit(batch: DataFrame, _batch_id: int) -> None:
+            if paths := [_as_pattern(row.file_path) for row in batch.distinct().collect()]:
+                rows = store.spark.read.schema(table.schema).parquet(*paths)
+                store.commit(lambda tables: plan(tables, rows))
 
-def committing(stream: DataFrame, store: Warehouse, plan: BatchPlan) -> DataStreamWriter:
-    """A writer that makes each batch one commit.
-
-    Spark delivers a batch again if it stops just after the commit, so ``plan`` must be idempotent.
-    """
-
-    def commit(batch: DataFrame, _batch_id: int) -> None:
-        store.commit(lambda tables: plan(tables, batch))
-
-    return stream.writeStream.foreachBatch(commit)
+        reader = store.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        files = reader.parquet(os.fspath(self.folder)).select("_metadata.file_path")
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = files.writeStream.foreachBatch(commit).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{store.folder}/_streams/{name}").start()
 
 
 def in_waves(archive: DataFrame, arrival_column: str, waves: int) -> list[DataFrame]:
@@ -114,13 +82,9 @@ def replay(
     waiting = [f"{folder}/waiting/{number}" for number in range(len(waves))]
     writes = (partial(wave.write.parquet, path) for wave, path in zip(waves, waiting, strict=True))
     run_together(store.spark, writes)
-    cores = store.spark.sparkContext.defaultParallelism
-    one_state_store_per_core = {"spark.sql.shuffle.partitions": str(cores)}
     for number, path in enumerate(waiting):
         Files(store.spark, folder).rename(path, f"{landing.folder}/{number}")
-        with unless_set(store.spark, one_state_store_per_core):
-            stream = start(landing, store)
-        stream.awaitTermination()
+        start(landing, store).awaitTermination()
     return store.tables()
 
 

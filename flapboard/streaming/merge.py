@@ -1,44 +1,39 @@
-"""Merge typed sightings into the departure table as they land, each run exactly once."""
-
-from collections.abc import Iterator
+"""Merge typed sightings into the departure table as they land, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.functions.frames import within_range
-from flapboard.jobs.backlog import plan_merge
-from flapboard.operators.merge import MARKED_RECORDS
-from flapboard.sources.changes import Append, Change
-from flapboard.sources.schemas import STAGED_DEPARTURES, Table
-from flapboard.sources.scratch import checkpointed, counted_keys
+from flapboard.jobs.backlog import REJECTED_SIGHTINGS, storing
+from flapboard.jobs.late_runs import refolded_records
+from flapboard.operators.merge import RECORDS_WITH_BASELINE
+from flapboard.sources.changes import Change, Insert
+from flapboard.sources.schemas import STAGED_DEPARTURES
+from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
-# The runs that the stream has merged or rejected, committed together with their effects.
-HANDLED_RUNS = Table(
-    "handled_runs", "run_id bigint, landed_utc timestamp_ntz", ("run_id",), "landed_utc"
-)
-
 
 def start_sighting_merge(landing: Landing, store: Warehouse) -> StreamingQuery:
-    """Merge arriving sightings; the order of arrival and repeated deliveries make no difference.
+    """Merge arriving sightings; their order, portions and repeated deliveries make no difference.
 
-    All rows of a run must land together, since a run is accepted or rejected as a whole.
+    A run may be spread over many files and batches. It is still rejected as a whole, also if some
+    of it was merged before its implausible delay arrived.
     """
-    return landing.start_loading(STAGED_DEPARTURES, store, _plan_batch, "sighting_merge")
+    return landing.start(STAGED_DEPARTURES, store, _plan_batch, "sighting_merge")
 
 
 def streamed_records(tables: Tables) -> DataFrame:
     """The departures that were last inserted or updated by a stream."""
-    return tables.read(MARKED_RECORDS).where("marks IS NOT NULL").drop("record_id", "marks")
+    records = tables.read(RECORDS_WITH_BASELINE)
+    return records.where("baseline IS NOT NULL").drop("record_id", "baseline")
 
 
 def whole_runs_in_waves(staged: DataFrame, waves: int) -> list[DataFrame]:
     """Sightings in parts by time of arrival, with no run spread over two of them."""
-    parts = in_waves(checkpointed(_runs_of(staged)), "landed_utc", waves)
-    return [staged.join(runs, "run_id", "left_semi") for runs in parts]
+    runs = checkpointed(staged.groupBy("run_id").agg(F.min("landed_utc").alias("landed_utc")))
+    return [staged.join(part, "run_id", "semi") for part in in_waves(runs, "landed_utc", waves)]
 
 
 def stream_merge_sightings(
@@ -50,14 +45,6 @@ def stream_merge_sightings(
     return streamed_records(replay(arrivals, store, start_sighting_merge))
 
 
-def _plan_batch(tables: Tables, batch: DataFrame) -> Iterator[Change]:
-    handled = within_range(tables.read(HANDLED_RUNS), batch, "run_id").select("run_id")
-    staged = batch.join(counted_keys(handled), "run_id", "left_anti")
-    if staged.isEmpty():
-        return
-    yield Append(HANDLED_RUNS, _runs_of(staged))
-    yield from plan_merge(tables, staged, accept_late_runs=True).changes()
-
-
-def _runs_of(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("run_id").agg(F.min("landed_utc").alias("landed_utc"))
+def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
+    records, rejected, days = refolded_records(tables, batch)
+    return [Insert(REJECTED_SIGHTINGS, rejected), storing(tables, records, days)]

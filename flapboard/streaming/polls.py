@@ -1,50 +1,51 @@
 """Streams over board polls as they land."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.functions.clock import utc_now
+from flapboard.functions.frames import days_of
 from flapboard.jobs.ingest import QUARANTINED_POLLS, plan_load
 from flapboard.operators.boards import parse_polls
 from flapboard.sources.changes import Change
-from flapboard.sources.schemas import BOARD_POLLS, DEPARTURE_RECORDS
+from flapboard.sources.journal import Journal
+from flapboard.sources.schemas import BOARD_POLLS, DEPARTURE_RECORDS, Table
+from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
 
-_SORTED_POLLS = "sorted_polls"
+_SORTED = f"{BOARD_POLLS.schema}, reason string"
+_ACCEPTED = Table("sorted_polls/verdict=accepted", _SORTED, day_column="started_utc")
+_QUARANTINED = Table("sorted_polls/verdict=quarantined", _SORTED, day_column="started_utc")
 
 
 def start_poll_ingest(landing: Landing, store: Warehouse) -> StreamingQuery:
-    """Ingest polls continuously. One that lands late takes its place in run order.
+    """Ingest polls continuously. One that lands late takes its place in run order, in all tables.
 
     The run log tells which polls are loaded, so the stream itself holds no state that could grow.
     """
 
-    def plan(tables: Tables, polls: DataFrame) -> list[Change]:
+    def plan(tables: Tables, polls: DataFrame) -> Iterator[Change]:
         return plan_load(tables, polls, utc_now(), accept_late_runs=True)
 
-    return landing.start_loading(BOARD_POLLS, store, plan, "poll_ingest")
+    return landing.start(BOARD_POLLS, store, plan, "poll_ingest")
 
 
 def start_poll_sorting(landing: Landing, store: Warehouse) -> StreamingQuery:
     """Sort polls into the folders ``verdict=accepted`` and ``verdict=quarantined``, each once.
 
-    The state is one id per run, kept for good because a repeat may come at any time.
+    A repeat may come at any time, and is recognised in what those folders hold for its day.
     """
-    polls = parse_polls(landing.read(store.spark, BOARD_POLLS)).selectExpr(
-        *BOARD_POLLS.columns,
-        "failure AS reason",
-        "IF(failure IS NULL, 'accepted', 'quarantined') AS verdict",
-    )
-    writer = polls.writeStream.format("parquet").option("path", f"{store.folder}/{_SORTED_POLLS}")
-    return landing.start(writer.partitionBy("verdict"), store, "poll_sorting")
+    return landing.start(BOARD_POLLS, store, _sort_batch, "poll_sorting")
 
 
 def sorted_polls(store: Warehouse) -> DataFrame:
-    """What :func:`start_poll_sorting` has written: polls with their ``verdict`` and ``reason``."""
-    reader = store.spark.read.schema(f"{BOARD_POLLS.schema}, reason string, verdict string")
-    return reader.parquet(f"{store.folder}/{_SORTED_POLLS}")
+    """What :func:`start_poll_sorting` has written; quarantined polls have a ``reason``."""
+    tables = store.tables()
+    return Journal(tables, _ACCEPTED).read().union(Journal(tables, _QUARANTINED).read())
 
 
 def stream_ingest_polls(
@@ -60,7 +61,17 @@ def stream_poll_quarantine(
     spark: SparkSession, source: Source, *, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
     """Replay the landed polls through the sorter and return those that cannot be loaded."""
-    store = Warehouse(spark)
     arrivals = in_waves(open_tables(spark, source).read(BOARD_POLLS), "landed_utc", waves)
-    replay(arrivals, store, start_poll_sorting)
-    return sorted_polls(store).where("verdict = 'quarantined'").select(*QUARANTINED_POLLS.columns)
+    tables = replay(arrivals, Warehouse(spark), start_poll_sorting)
+    return Journal(tables, _QUARANTINED).read().select(*QUARANTINED_POLLS.columns)
+
+
+def _sort_batch(tables: Tables, polls: DataFrame) -> list[Change]:
+    """Append the new polls to the two journals, which leaves nothing to commit."""
+    accepted, quarantined = Journal(tables, _ACCEPTED), Journal(tables, _QUARANTINED)
+    days = days_of(polls, "started_utc")
+    fresh = polls.join(accepted.read(days).union(quarantined.read(days)), "run_id", "left_anti")
+    judged = checkpointed(parse_polls(fresh).selectExpr(*BOARD_POLLS.columns, "failure AS reason"))
+    accepted.append(judged.where("reason IS NULL"))
+    quarantined.append(judged.where("reason IS NOT NULL"))
+    return []

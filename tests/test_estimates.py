@@ -9,7 +9,6 @@ import pytest
 
 from flapboard.jobs.summaries import approx_distinct_vehicles
 from flapboard.plans.estimates import approx_delay_percentiles
-from flapboard.sources.warehouse import Warehouse
 from tests import rows
 
 
@@ -69,7 +68,7 @@ def test_distinct_trains_are_within_five_percent(spark, source, records, tmp_pat
     for row in result:
         assert row.departures == len(trains[row[:3]])
         assert row.distinct_vehicles == pytest.approx(len(set(trains[row[:3]])), rel=0.05)
-    sketches = Warehouse(spark, tmp_path).tables()["vehicle_sketches"].collect()
+    sketches = spark.read.parquet(str(tmp_path / "vehicle_sketches")).collect()
     assert max(len(row.vehicles) for row in sketches) < 17_000
 
 

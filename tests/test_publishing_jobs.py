@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+import duckdb
 import pytest
 
 from flapboard.jobs import snapshot
@@ -11,7 +12,7 @@ from flapboard.jobs.daily import refresh_daily_punctuality
 from flapboard.jobs.pages import refresh_report_pages
 from flapboard.jobs.status import health_snapshot, stats_snapshot
 from flapboard.jobs.summaries import ENRICHED_DEPARTURES, departure_derived_columns
-from flapboard.sources.schemas import DATES, HOURS, Table
+from flapboard.sources.schemas import DATES, HOURS
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from tests import rows
 from tests.comparing import assert_matches_statement
@@ -32,32 +33,44 @@ def tidy(tmp_path_factory):
     )
 
 
-def test_a_snapshot_is_a_complete_star_that_replaces_the_last(spark, odd, tidy, tmp_path):
+def test_a_snapshot_is_a_complete_star_in_plain_folders(spark, odd, tmp_path):
     departures = snapshot.publish_bi_snapshot(spark, odd, tmp_path)
-    published = Warehouse(spark, tmp_path).tables()
+    published = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("[!_.]*")}
     for table in (snapshot.DEPARTURES, DATES, HOURS, snapshot.FRESHNESS, snapshot.DATA_QUALITY):
-        files = spark.read.parquet(*published.layouts[table.name].folders)
-        assert dict(files.dtypes) == table.types
+        assert dict(published[table.name].dtypes) == table.types
     assert departures.join(published["dates"], "date_key", "anti").isEmpty()
     assert departures.join(published["hours"], "hour_of_day", "anti").isEmpty()
     assert_matches_statement(published["freshness"], odd, "ingestion_health")
 
-    assert snapshot.publish_bi_snapshot(spark, tidy, tmp_path).count() == 2
+
+def test_another_tool_finds_nothing_of_the_earlier_snapshot(spark, odd, tidy, tmp_path):
+    for source in (odd, tidy):
+        snapshot.publish_bi_snapshot(spark, source, tmp_path)
+    found = duckdb.sql(f"SELECT record_id, station_name FROM '{tmp_path}/departures/**/*.parquet'")
+    assert sorted(found.fetchall()) == [(1, "A"), (2, "A")]
+
+
+def test_a_failed_publication_leaves_the_earlier_one(spark, odd, tidy, tmp_path, monkeypatch):
+    snapshot.publish_bi_snapshot(spark, tidy, tmp_path)
+    monkeypatch.setattr(snapshot, "hour_dimension", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        snapshot.publish_bi_snapshot(spark, odd, tmp_path)
+    assert spark.read.parquet(str(tmp_path / "departures")).count() == 2
 
 
 def test_a_snapshot_of_another_shape_must_be_recreated(spark, tidy, tmp_path):
-    target = Warehouse(spark, tmp_path)
-    target.replace(Table("leftover"), spark.range(1))
+    spark.range(1).write.parquet(str(tmp_path / "leftover"))
     with pytest.raises(snapshot.SnapshotShapeChanged):
         snapshot.publish_bi_snapshot(spark, tidy, tmp_path)
     snapshot.publish_bi_snapshot(spark, tidy, tmp_path, recreate=True)
-    assert len(target.tables().layouts) == 5
+    assert len(list(tmp_path.glob("[!_.]*"))) == 5
+    assert len(list(tmp_path.glob("_replaced/*/leftover"))) == 1
 
 
 def test_verification_notices_doubled_rows(spark, tidy, tmp_path):
     departures = snapshot.publish_bi_snapshot(spark, tidy, tmp_path)
     assert all(row.agrees for row in snapshot.verify_bi_snapshot(spark, tidy, tmp_path).collect())
-    Warehouse(spark, tmp_path).replace(snapshot.DEPARTURES, departures.union(departures))
+    departures.write.mode("append").parquet(str(tmp_path / "departures"))
     verdicts = snapshot.verify_bi_snapshot(spark, tidy, tmp_path).collect()
     assert {row.measure for row in verdicts if not row.agrees} == {"departures", "delay_minutes"}
 
@@ -65,7 +78,7 @@ def test_verification_notices_doubled_rows(spark, tidy, tmp_path):
 def test_page_tables_hold_their_reports_and_replace_earlier_ones(spark, odd, tidy, tmp_path):
     refresh_report_pages(spark, tidy, tmp_path)
     refresh_report_pages(spark, odd, tmp_path)
-    written = Warehouse(spark, tmp_path).tables()
+    written = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("[!_.]*")}
     statements = {
         "scorecard": "measure_scorecard",
         "rush_hour": "rush_hour_matrix",
@@ -77,7 +90,7 @@ def test_page_tables_hold_their_reports_and_replace_earlier_ones(spark, odd, tid
         "quality": "data_quality_summary",
         "freshness": "ingestion_health",
     }
-    assert written.layouts.keys() == {*statements, "delay_readings"}
+    assert written.keys() == {*statements, "delay_readings"}
     for page, name in statements.items():
         assert_matches_statement(written[page], odd, name)
 
@@ -116,9 +129,8 @@ def test_the_statistics_report_holds_all_four_parts(spark, odd, tmp_path):
 
 def test_enriched_departures_can_be_read_by_local_date(spark, tidy, tmp_path):
     departure_derived_columns(spark, tidy, tmp_path)
-    tuesday = Warehouse(spark, tmp_path).tables().read(ENRICHED_DEPARTURES, ["2027-01-05"])
-    assert [row.record_id for row in tuesday.collect()] == [2]
-    assert len(tuesday.inputFiles()) == 1
+    tuesday = tmp_path / ENRICHED_DEPARTURES / "departure_date_local=2027-01-05"
+    assert [row.record_id for row in spark.read.parquet(str(tuesday)).collect()] == [2]
 
 
 def daily_delays(daily):
@@ -128,9 +140,8 @@ def daily_delays(daily):
 def test_the_daily_table_is_updated_only_where_the_merge_reaches(spark, tidy, tmp_path):
     first = refresh_daily_punctuality(spark, tidy, tmp_path)
     assert daily_delays(first) == [(60, True), (0, False)]
-    store = Warehouse(spark, tmp_path)
-    built, updated = (store.tables(n).layouts["daily_punctuality"].day_folders for n in (2, 3))
-    assert built["2027-01-05"] == updated["2027-01-05"]
+    loads = Warehouse(spark, tmp_path).tables().layouts["daily_punctuality"].loads
+    assert loads["2027-01-05"] < loads["2027-01-04"]
     again = refresh_daily_punctuality(spark, tidy, tmp_path)
     assert daily_delays(again) == [(60, False), (0, False)]
 
@@ -147,11 +158,11 @@ def test_the_daily_table_catches_up_with_other_jobs(spark, tidy, tmp_path):
 def test_catching_up_crosses_local_midnight_and_leaves_far_days_alone(spark, tidy, tmp_path):
     store = Warehouse(spark, tmp_path / "out")
     refresh_daily_punctuality(spark, tidy, store.folder)
-    before = store.tables().layouts["daily_punctuality"].day_folders
+    before = store.tables().layouts["daily_punctuality"].loads
     late_on_friday = rows.sighting(3, rows.MONDAY.replace(day=8, hour=23), delay_seconds=30)
     other = rows.write_tables(tmp_path / "in", staged_departures=[late_on_friday])
     merge_staged_departures(spark, other, store.folder)
 
     saturday = max(refresh_daily_punctuality(spark, tidy, store.folder).collect())
     assert (saturday.departure_date_local.day, saturday.total_delay_seconds) == (9, 30)
-    assert before.items() <= store.tables().layouts["daily_punctuality"].day_folders.items()
+    assert before.items() <= store.tables().layouts["daily_punctuality"].loads.items()

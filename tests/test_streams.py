@@ -1,17 +1,20 @@
 """Streams reach the same result through shuffled arrivals, repeats, crashes and restarts."""
 
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flapboard.jobs.backlog import merge_staged_departures
+from flapboard.jobs.ingest import ingest_board_polls
+from flapboard.plans.quality import reconcile_run_log
 from flapboard.sources.schemas import BOARD_POLLS, INGESTION_RUNS, STAGED_DEPARTURES
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 from flapboard.streaming import delays, freshness, horizon, hourly, merge, polls
 from flapboard.streaming.landing import Landing
 from tests import rows
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.odd_network import odd_network
 
 # For each statement: the table that lands, the stream, and how its result is read.
@@ -49,6 +52,14 @@ STREAMS = {
 }
 
 
+def land_in_order(landing, table, deliveries):
+    """Write each delivery as a file that is newer than the one before."""
+    for number, delivery in enumerate(deliveries):
+        path = landing.folder / f"{number}.parquet"
+        rows.write_rows(path, table, delivery)
+        os.utime(path, (0, path.stat().st_mtime - len(deliveries) + number))
+
+
 class CrashingWarehouse(Warehouse):
     """Stops a stream between its commit and Spark's note of it, so the batch comes again."""
 
@@ -70,8 +81,7 @@ def test_arrival_order_repeats_and_a_crash_do_not_matter(spark, odd, tmp_path, n
     rows.write_rows(landing.folder / "early.parquet", table, early)
     with pytest.raises(StreamingQueryException, match="stopped after the commit"):
         start(landing, CrashingWarehouse(spark, folder)).awaitTermination()
-    repeats = [] if table is INGESTION_RUNS else early
-    rows.write_rows(landing.folder / "day 2" / "late [1].parquet", table, late + repeats)
+    rows.write_rows(landing.folder / "day 2" / "late [1].parquet", table, late + early)
     start(landing, store).awaitTermination()
 
     assert_matches_statement(result(store), odd, name)
@@ -101,10 +111,8 @@ def test_each_batch_emits_only_the_departures_it_changes(spark, tmp_path):
         delays.start_delay_tracking(landing, store).awaitTermination()
     changes = store.tables()["delay_changes"].select("vehicle_id", "delay_growth_s", "deteriorated")
     assert sorted(changes.collect()) == [("IC1", 0, False), ("IC1", 340, True), ("IC2", 0, False)]
-
-    first_batch = tmp_path / "warehouse" / "_streams" / "delay_tracking" / "offsets" / "0"
-    assert "RocksDBStateStoreProvider" in first_batch.read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    progress = {path.name for path in tmp_path.glob("warehouse/_streams/delay_tracking/*")}
+    assert "offsets" in progress and "state" not in progress
 
 
 def test_live_state_is_released_at_the_horizon_and_late_rows_are_caught_up(spark, tmp_path):
@@ -151,3 +159,61 @@ def test_a_running_stream_shares_the_departures_with_batch_jobs(spark, tmp_path)
     (record,) = store.tables()["departure_records"].collect()
     assert record.observation_count == 4
     assert (record.delay_first_seen_s, record.delay_seconds) == (60, 240)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_a_run_over_several_files_is_merged_or_rejected_whole(spark, tmp_path, files_per_batch):
+    tuesday = rows.MONDAY + timedelta(days=1)
+    deliveries = [
+        [
+            rows.sighting(2, delay_seconds=60),
+            rows.sighting(3, delay_seconds=900),
+            rows.sighting(3, vehicle_id="stored", has_left=True),
+            rows.sighting(3, vehicle_id="ghost"),
+        ],
+        [rows.sighting(2, vehicle_id="IC2", delay_seconds=120), rows.sighting(2, delay_seconds=60)],
+        [rows.sighting(3, tuesday, delay_seconds=172_801)],
+    ]
+    source = rows.write_tables(
+        tmp_path / "in",
+        departure_records=[rows.record(7, vehicle_id="stored")],
+        staged_departures=[row for delivery in deliveries for row in delivery],
+    )
+    landing = Landing(tmp_path / "landing", files_per_batch=files_per_batch)
+    store = open_warehouse(spark, source, tmp_path / "warehouse")
+    land_in_order(landing, STAGED_DEPARTURES, deliveries)
+    merge.start_sighting_merge(landing, store).awaitTermination()
+
+    streamed = store.tables()["departure_records"]
+    shown = streamed.select("vehicle_id", "delay_seconds", "observation_count").collect()
+    assert sorted(shown) == [("IC1", 60, 1), ("IC2", 120, 1), ("stored", 0, 1)]
+    assert store.tables()["rejected_sightings"].count() == 4
+    at_once = merge_staged_departures(spark, source)
+    assert_same_rows(streamed.drop("record_id").collect(), at_once.drop("record_id").collect())
+
+
+def test_polls_that_land_backwards_give_the_tables_of_the_batch_ingest(spark, tmp_path):
+    landed = odd_network(seed=1)["board_polls"]
+    landing = Landing(tmp_path / "landing", files_per_batch=1)
+    deliveries = [[poll for poll in landed if poll["run_id"] % 3 == part] for part in (2, 1, 0)]
+    land_in_order(landing, BOARD_POLLS, deliveries)
+    streamed, batch = Warehouse(spark, tmp_path / "streamed"), Warehouse(spark, tmp_path / "batch")
+    polls.start_poll_ingest(landing, streamed).awaitTermination()
+    ingest_board_polls(spark, rows.write_tables(tmp_path / "in", board_polls=landed), batch.folder)
+
+    for name in ("stations", "vehicles", "vehicle_types", "platforms"):
+        assert_same_rows(streamed.tables()[name].collect(), batch.tables()[name].collect())
+    counts = ("run_id", "status", "rows_inserted", "rows_updated")
+    logs = (store.tables()["ingestion_runs"].select(*counts) for store in (streamed, batch))
+    assert_same_rows(*(log.collect() for log in logs))
+    assert reconcile_run_log(spark, streamed.folder).isEmpty()
+
+
+@pytest.mark.parametrize("statuses", [("running", "failed"), ("failed", "running")])
+def test_a_run_that_is_logged_in_two_steps_is_one_failed_run(spark, tmp_path, statuses):
+    landing, store = Landing(tmp_path / "landing", files_per_batch=1), Warehouse(spark)
+    land_in_order(landing, INGESTION_RUNS, [[rows.logged_run(1, status=one)] for one in statuses])
+    freshness.start_freshness_tracking(landing, store).awaitTermination()
+    assert store.tables()["station_freshness"].collect() == [
+        ("A", 1, rows.MONDAY, "failed", None, 1, 1, 0, False)
+    ]

@@ -11,10 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
-from flapboard.jobs.maintenance import compact_warehouse, expired_folders
-from flapboard.sources.changes import Append, Insert, Replace, ReplaceDays, Upsert
+from flapboard.sources.changes import Append, Insert, Replace, Upsert
+from flapboard.sources.journal import Journal
 from flapboard.sources.literals import literal_rows
-from flapboard.sources.period import Period
+from flapboard.sources.narrowing import in_period
 from flapboard.sources.schemas import STATIONS, STORED_TABLES, Table
 from flapboard.sources.scratch import scratch_folder, shared_folder
 from flapboard.sources.tables import open_tables
@@ -47,9 +47,9 @@ def texts(tables):
 
 
 def test_an_upsert_rewrites_only_the_days_it_touches(store, notes):
-    before = store.tables().layouts["notes"].day_folders
+    before = store.tables().layouts["notes"].loads
     after = store.commit(lambda _: [Upsert(NOTES, notes((2, 2, "deux"), (4, 2, "four")))])
-    folders = after.layouts["notes"].day_folders
+    folders = after.layouts["notes"].loads
     assert texts(after) == ["deux", "four", "one", "three"]
     assert [day for day in before if before[day] != folders[day]] == ["2027-01-02"]
 
@@ -61,7 +61,7 @@ def test_an_upsert_follows_a_key_to_another_day(store, notes):
 
 
 def test_replacing_days_empties_those_without_new_rows(store, notes):
-    change = ReplaceDays(NOTES, notes((9, 1, "nine")), ["2027-01-01", "2027-01-02"])
+    change = Replace(NOTES, notes((9, 1, "nine")), ["2027-01-01", "2027-01-02"])
     assert texts(store.commit(lambda _: [change])) == ["nine", "three"]
 
 
@@ -81,7 +81,7 @@ def test_a_failed_write_changes_no_table(spark, store, notes):
 def test_a_reader_keeps_its_state_while_others_commit(spark, store, notes):
     opened = open_tables(spark, store.folder)
     store.replace(NOTES, notes())
-    assert texts(opened) == texts(store.tables(version=1)) == ["one", "three", "two"]
+    assert texts(opened) == ["one", "three", "two"]
     assert texts(store.tables()) == []
 
 
@@ -106,36 +106,51 @@ def test_a_commit_that_always_loses_gives_up(spark, store, monkeypatch):
     assert store.tables()["totals"].count() == 1
 
 
-def test_compaction_joins_folders_and_lets_the_old_ones_expire(spark, store, notes):
-    appended = store.commit(lambda _: [Append(NOTES, notes((4, 1, "four")))])
-    assert dict(compact_warehouse(spark, store.folder).collect()) == {"notes": 3}
-    assert texts(store.tables()) == ["four", "one", "three", "two"]
+def test_appending_leaves_one_partition_for_each_day(store, notes):
+    for number in (4, 5):
+        after = store.commit(lambda _, added=notes((number, 1, "more")): [Append(NOTES, added)])
+    assert texts(after) == ["more", "more", "one", "three", "two"]
+    assert len({Path(path).parent for path in after["notes"].inputFiles()}) == 3
 
-    (expired,) = expired_folders(spark, store.folder, keep_versions=1).collect()
-    assert appended.layouts["notes"].day_folders["2027-01-01"][1].startswith(expired.folder)
-    assert expired_folders(spark, store.folder, keep_versions=2).isEmpty()
 
+def test_the_latest_commit_is_found_after_any_number_of_them(spark, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    for version in range(10):
+        assert store.tables().version == version
+        store.replace(TOTALS, spark.range(0, version, numPartitions=1))
 
-def test_compaction_takes_over_adopted_tables(spark, odd, tmp_path):
-    store = open_warehouse(spark, odd, tmp_path)
-    adopted = store.tables()
-    compact_warehouse(spark, tmp_path)
+
+def test_a_journal_keeps_repeats_and_is_read_by_day(store, notes):
+    journal = Journal(store.tables(), Table("received", NOTES.schema, day_column="dated"))
+    assert journal.read().isEmpty() and journal.append(notes()) == []
+    assert journal.append(notes((1, 1, "one"), (2, 2, "two"))) == ["2027-01-01", "2027-01-02"]
+    journal.append(notes((1, 1, "one")))
+    assert [row.text for row in journal.read(["2027-01-01", "2027-01-09"]).collect()] == ["one"] * 2
+    assert journal.read().count() == 3
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, odd):
+    """A warehouse that has copied all tables of another, and so holds them by day."""
+    return open_warehouse(spark, open_warehouse(spark, odd, None).tables(), None).tables()
+
+
+def test_a_warehouse_can_start_from_another(spark, odd, partitioned):
+    given = open_tables(spark, odd)
     for table in STORED_TABLES:
-        assert_same_rows(store.tables()[table.name].collect(), adopted[table.name].collect())
-    assert store.tables().layouts["departure_records"].base is None
+        assert_same_rows(partitioned[table.name].collect(), given[table.name].collect())
+    assert partitioned.layouts["departure_records"].base is None
 
 
-def test_a_period_reads_its_local_dates_from_the_nearby_days_only(spark, odd, tmp_path):
-    store = open_warehouse(spark, odd, tmp_path)
-    compact_warehouse(spark, tmp_path)
+@pytest.mark.parametrize("name", ["departure_records", "scheduled_departures"])
+def test_a_period_reads_its_local_dates_from_the_nearby_partitions_only(partitioned, name):
     new_year = date(2027, 1, 1)
-    for name in ("departure_records", "scheduled_departures"):
-        whole = store.tables()[name].collect()
-        expected = [row for row in whole if row.scheduled_departure_local.date() == new_year]
-        narrowed = Period(store.tables(), new_year, new_year)[name]
-        assert_same_rows(narrowed.collect(), expected)
-        days = {Path(path).parent.name for path in narrowed.inputFiles()}
-        assert expected and days <= {"day=2026-12-31", "day=2027-01-01", "day=2027-01-02"}
+    whole = partitioned[name].collect()
+    expected = [row for row in whole if row.scheduled_departure_local.date() == new_year]
+    narrowed = in_period(partitioned, new_year, new_year)[name]
+    assert_same_rows(narrowed.collect(), expected)
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert expected and scan.metrics().apply("numPartitions").value() <= 3
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
