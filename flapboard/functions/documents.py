@@ -14,11 +14,24 @@ _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 def parse_document(payload: Column | str, fields: str) -> Column:
     """The declared ``fields`` of a payload; null unless it is exactly one valid JSON object."""
-    # Spark stops reading at the end of the first value. Reaching a marker placed after the
-    # payload proves that nothing was cut off and that nothing else follows.
-    wrapped = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"body struct<{fields}>, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["body"]
+    # Spark stops reading at the end of the first value. If a seal that the payload cannot know
+    # comes second in a list of both, then nothing was cut off and nothing else follows.
+    seal = F.xxhash64(payload)
+    body = _without_false_objects(F.col(payload) if isinstance(payload, str) else payload)
+    listed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(listed, f"array<struct<{fields}, seal bigint>>", _STRICT)
+    sealed = F.filter(F.array(parsed), lambda both: F.get(both, 1)["seal"] == seal)
+    return F.get(F.get(sealed, 0), 0)
+
+
+def _without_false_objects(payload: Column) -> Column:
+    """``payload`` with a space put into each listed string that starts like an object.
+
+    List elements arrive as text, and such a string could not be told from the object it spells.
+    """
+    may_have_some = payload.contains('"{') | payload.contains("\\u007")
+    spaced = F.regexp_replace(payload, r'([\[,]\s*")(?=\{|\\u007[bB])', "$1 ")
+    return F.when(may_have_some, spaced).otherwise(payload)
 
 
 def parse_objects(elements: Column, fields: str) -> Column:

@@ -65,6 +65,10 @@ CASES = {
             '{"a": 1': None,
             '{"a": 1}}': None,
             '{"a": 1} {"a": 2}': None,
+            '{"a": 1},"x":1': None,
+            '{"a": 1},{"a": 2}': None,
+            '{"a": 1},{"seal": 0}]': None,
+            '{"a": "x,\\"{"}': 'x,"{',
             '[{"a": 1}]': None,
             "{'a': 1}": None,
         },
