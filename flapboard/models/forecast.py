@@ -1,6 +1,7 @@
 """Forecast a departure's final delay from what the boards said well before it was due."""
 
 from datetime import datetime
+from math import log2
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +20,19 @@ from flapboard.sources.schemas import DEPARTURE_KEY
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, open_tables
 
-# Features and the learned growth are bounded, so that one stranded train cannot tilt the fit.
-_BOUND_S = 3_600
-_MIN_TRAINING_ROWS = 30
+# Errors beyond this many times the usual one count linearly, and features grow only with the
+# logarithm beyond an hour. So one stranded train cannot tilt the fit, and none is left out of it.
+_OUTLIER_FACTOR = 5.0
+_LINEAR_UP_TO_S = 3_600
 
 
-def _bounded(seconds: str) -> str:
-    return f"least(greatest({seconds}, -{_BOUND_S}), {_BOUND_S})"
+def _tamed(seconds: str) -> str:
+    return f"asinh(({seconds}) / {_LINEAR_UP_TO_S})"
 
 
 FEATURES = {
-    "known_delay": _bounded("last_known_delay_s"),
-    "growth_so_far": _bounded("last_known_delay_s - first_delay_s"),
+    "known_delay": _tamed("last_known_delay_s"),
+    "growth_so_far": _tamed("last_known_delay_s - first_delay_s"),
     "is_delayed": "last_known_delay_s > 0",
     "in_morning_peak": f"{peak_window_sql('hour_local')} = '{MORNING_PEAK}'",
     "in_evening_peak": f"{peak_window_sql('hour_local')} = '{EVENING_PEAK}'",
@@ -46,7 +48,7 @@ def forecast_final_delay(
 ) -> DataFrame:
     """Forecast the departures from ``train_before`` (UTC) on, beside their real final delay.
 
-    A ridge regression on earlier departures learns how much a delay still grows. A forecast uses
+    A Huber regression on earlier departures learns how much a delay still grows. A forecast uses
     only the departure's sightings from at least ``notice_minutes`` before its time.
     """
     staged = open_tables(spark, source)["staged_departures"]
@@ -81,8 +83,13 @@ def _trajectories(staged: DataFrame, notice_minutes: int) -> DataFrame:
 
 
 def _expected_growth(training: DataFrame) -> Column:
-    labelled = training.withColumn("label", F.expr(_bounded("final_delay_s - last_known_delay_s")))
-    rows, mean, spread = labelled.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-    if rows < _MIN_TRAINING_ROWS or spread == 0:
+    """The fitted growth; a constant only if there is nothing to fit, as all labels are equal."""
+    labelled = training.withColumn("label", F.expr("final_delay_s - last_known_delay_s"))
+    mean, spread = labelled.agg(F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
         return F.lit(mean or 0.0)
-    return fitted_score(LinearRegression(solver="normal", regParam=1.0), labelled, list(FEATURES))
+    # The solver converges in fewer steps on labels of about one.
+    unit = 2.0 ** round(log2(spread))
+    scaled = labelled.withColumn("label", F.col("label") / unit)
+    huber = LinearRegression(loss="huber", epsilon=_OUTLIER_FACTOR, regParam=0.001)
+    return fitted_score(huber, scaled, list(FEATURES)) * unit
