@@ -34,6 +34,17 @@ def with_rank(rows: DataFrame, name: str, score: str, band: Column) -> DataFrame
     return join_summary(rows, ranks, score)
 
 
+def with_count_rank(rows: DataFrame, name: str, count: str, keys: list[str]) -> DataFrame:
+    """Add ``name``: one plus the number of rows with equal ``keys`` and a higher ``count``.
+
+    Only a group's distinct counts meet in one task, and those number about the root of their sum.
+    """
+    higher = Window.partitionBy(*keys).orderBy(F.desc(count))
+    rank = F.sum("ties").over(higher) - F.col("ties") + 1
+    ranks = aggregate(rows, *keys, count, ties="count(*)").withColumn(name, rank.cast("int"))
+    return rows.join(ranks.drop("ties"), [*keys, count])
+
+
 def cumulative(histogram: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add to each ``value`` and its ``count`` the count ``up_to`` it, and its group's ``total``."""
     group = Window.partitionBy(*keys)
@@ -43,13 +54,13 @@ def cumulative(histogram: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def exact_percentiles(
-    rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
+    histogram: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Linearly interpolated percentiles of a whole-numbered ``value`` per ``key``, as decimals.
 
-    They are read off a histogram, so a group costs only as much as it has distinct values.
+    They are read off each value's ``count``, so a group costs no more than its distinct values.
     """
-    histogram = cumulative(rows.groupBy(key, value).count(), [key], value)
+    histogram = cumulative(histogram, [key], value)
     interpolated = {}
     for name, percent in percents.items():
         # A position in the sorted values, counted from zero in hundredths.

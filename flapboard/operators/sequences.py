@@ -7,27 +7,38 @@ from pyspark.sql import functions as F
 
 from flapboard.sources.scratch import checkpointed
 
+_REACHES_PER_SPAN = 4
 _JUMPS_PER_PASS = 3
 
 
 def with_previous(
-    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], time: str, tie: str
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    clock: Column,
+    reach: int,
 ) -> DataFrame:
-    """Add ``name``: the ``value`` of the preceding row with equal ``keys``, by ``time``, ``tie``.
+    """Add ``name``: the ``value`` of the row with equal ``keys`` that precedes each by ``order``.
 
-    A plain window would put all rows of a hot key in one task. Here rows first meet only those of
-    their own instant. Then just the first and last of each instant meet the other instants, so a
-    key brings at most two rows per instant together, however many it has. ``value`` must never be
-    null, and ``tie`` must be unique.
+    ``clock`` is a whole number that never falls along the order. The result is null if the
+    preceding row is more than ``reach`` earlier by it. That bound lets a hot key be cut into short
+    spans of time, each in its own task with a copy of the rows that end the span before.
     """
-    in_instant = Window.partitionBy(time, *keys).orderBy(tie)
-    is_inner = F.lag(tie).over(in_instant).isNotNull() & F.lead(tie).over(in_instant).isNotNull()
-    local = rows.withColumns(
-        {name: F.lag(value).over(in_instant), "set_aside": F.when(is_inner, F.col(tie))}
+    width = _REACHES_PER_SPAN * max(reach, 1)
+    into_span = F.pmod(clock, F.lit(width))
+    copies = F.when(into_span >= width - reach, F.lit([0, 1])).otherwise(F.lit([0]))
+    span = clock - into_span + F.col("is_carried") * width
+    window = Window.partitionBy(*keys, span).orderBy(*order)
+    is_near = clock - F.lag(clock).over(window) <= reach
+    return (
+        rows.withColumn("is_carried", F.explode(copies))
+        .withColumn(name, F.when(is_near, F.lag(value).over(window)))
+        .where("is_carried = 0")
+        .drop("is_carried")
     )
-    across_instants = Window.partitionBy(*keys, "set_aside").orderBy(time, tie)
-    previous = F.coalesce(name, F.lag(value).over(across_instants))
-    return local.withColumn(name, previous).drop("set_aside")
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:

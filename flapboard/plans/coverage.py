@@ -11,7 +11,7 @@ from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage
 from flapboard.operators.lookups import with_station
 from flapboard.operators.matching import with_best_match, with_coverage
-from flapboard.plans.departures import chosen_stations
+from flapboard.sources.narrowing import at_stations
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, Tables, open_tables
 
@@ -30,8 +30,8 @@ def schedule_vs_observed(
     spark: SparkSession, source: Source, *, station: str | None = None
 ) -> DataFrame:
     """Every planned departure with at most one observed one, and how sure the pairing is."""
-    tables = open_tables(spark, source)
-    schedule = with_station(tables["scheduled_departures"], chosen_stations(tables, station))
+    tables = at_stations(open_tables(spark, source), station)
+    schedule = with_station(tables["scheduled_departures"], tables["stations"])
     return with_best_match(schedule, tables["departure_records"], tables["vehicles"]).selectExpr(
         "schedule_id",
         "station_id",
@@ -191,7 +191,8 @@ def silent_cancellation_candidates(
 
 
 def _covered_schedule(tables: Tables, station: str | None = None) -> DataFrame:
-    schedule = with_station(tables["scheduled_departures"], chosen_stations(tables, station))
+    tables = at_stations(tables, station)
+    schedule = with_station(tables["scheduled_departures"], tables["stations"])
     return with_coverage(schedule, tables["departure_records"])
 
 

@@ -9,6 +9,7 @@ from flapboard.functions.ratios import rounded_ratio
 from flapboard.operators.derived import DERIVED_COLUMNS, ON_TIME_S, with_derived_columns
 from flapboard.operators.lookups import with_destination, with_station, with_vehicle
 from flapboard.operators.tallies import DISTINCT_DAYS, pct_on_time, tally
+from flapboard.sources.narrowing import at_stations
 from flapboard.sources.tables import Source, Tables, open_tables
 
 SELECTIONS = {
@@ -17,6 +18,24 @@ SELECTIONS = {
     "late": f"delay_seconds >= {ON_TIME_S}",
 }
 
+LIVE_COLUMNS = (
+    "record_id",
+    "scheduled_departure_local",
+    "station_name",
+    "destination_name",
+    "platform_label",
+    "vehicle_name",
+    "vehicle_type",
+    "delay_minutes",
+    "delay_bucket",
+    "is_canceled",
+    "platform_is_normal",
+    "occupancy",
+    "observation_count",
+    "delay_growth_s",
+    "last_seen_utc",
+)
+
 
 def all_departures(tables: Tables) -> DataFrame:
     """Every stored departure, with the derived columns."""
@@ -28,17 +47,14 @@ def classified_departures(tables: Tables) -> DataFrame:
     return with_vehicle(all_departures(tables), tables["vehicles"], tables["vehicle_types"])
 
 
-def reportable_departures(tables: Tables, station: str | None = None) -> DataFrame:
-    """The classified departures at known stations, or at the ``station`` with this id or name."""
-    return with_station(classified_departures(tables), chosen_stations(tables, station))
+def reportable_departures(tables: Tables, stations: str | list[str] | None = None) -> DataFrame:
+    """The classified departures at known stations, or at those with the given ids or names."""
+    return with_station(classified_departures(at_stations(tables, stations)), tables["stations"])
 
 
-def chosen_stations(tables: Tables, station: str | list[str] | None) -> DataFrame:
-    """The stations with any of the given ids or names; all of them for ``None``."""
-    stations = tables["stations"]
-    if station is None:
-        return stations
-    return stations.where(F.col("station_id").isin(station) | F.col("name").isin(station))
+def latest_first(departures: DataFrame) -> DataFrame:
+    """``departures`` in the order of the live list."""
+    return departures.orderBy(F.desc("scheduled_departure_local"), F.desc("record_id"))
 
 
 def departures_wide(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,27 +130,8 @@ def latest_departures(
     tables = open_tables(spark, source)
     departures = reportable_departures(tables, station)
     lists = (
-        departures.where(condition)
-        .orderBy(F.desc("scheduled_departure_local"), F.desc("record_id"))
-        .limit(limit)
-        .withColumn("selection", F.lit(selection))
-        for selection, condition in SELECTIONS.items()
-    )
-    return with_destination(reduce(DataFrame.union, lists), tables["stations"]).select(
-        "selection",
-        "record_id",
-        "scheduled_departure_local",
-        "station_name",
-        "destination_name",
-        "platform_label",
-        "vehicle_name",
-        "vehicle_type",
-        "delay_minutes",
-        "delay_bucket",
-        "is_canceled",
-        "platform_is_normal",
-        "occupancy",
-        "observation_count",
-        "delay_growth_s",
-        "last_seen_utc",
+        latest_first(departures.where(condition)).limit(limit).withColumn("selection", F.lit(name))
+        for name, condition in SELECTIONS.items()
     )
+    listed = with_destination(reduce(DataFrame.union, lists), tables["stations"])
+    return listed.select("selection", *LIVE_COLUMNS)

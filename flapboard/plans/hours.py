@@ -20,7 +20,8 @@ from flapboard.operators.tallies import (
     tally,
     tally_with_days,
 )
-from flapboard.plans.departures import all_departures, chosen_stations
+from flapboard.plans.departures import all_departures
+from flapboard.sources.narrowing import at_stations
 from flapboard.sources.tables import Source, open_tables
 
 
@@ -28,10 +29,10 @@ def station_hourly_pressure(
     spark: SparkSession, source: Source, *, station: str | None = None
 ) -> DataFrame:
     """Load and delay per station, local hour and day type."""
-    tables = open_tables(spark, source)
+    tables = at_stations(open_tables(spark, source), station)
     keys = ("station_id", "departure_hour_local", "day_type")
     hours = tally_with_days(all_departures(tables), *keys)
-    return with_station(hours, chosen_stations(tables, station)).select(
+    return with_station(hours, tables["stations"]).select(
         "station_id",
         "station_name",
         "departure_hour_local",

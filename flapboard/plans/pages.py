@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import among
 from flapboard.operators import pages
 from flapboard.operators.lookups import with_destination
 from flapboard.operators.measures import MEASURES, evaluate_measures, measures
@@ -42,17 +43,30 @@ def train_class_delay_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def platform_congestion(
-    spark: SparkSession, source: Source, *, station: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    station: str | None = None,
+    classes: list[str] | None = None,
 ) -> DataFrame:
-    """Load and delay per platform beside its share of international trains, which import delay."""
+    """Load and delay per platform beside its share of international trains, which import delay.
+
+    ``classes`` keeps only the trains whose class has one of these labels.
+    """
     tables = open_tables(spark, source)
     departures = with_destination(reportable_departures(tables, station), tables["stations"])
-    return pages.platforms_page(departures)
+    return pages.platforms_page(departures.where(among("vehicle_type", classes)))
+
 
+def hub_comparison_slices(
+    spark: SparkSession, source: Source, *, names: list[str] | None = None
+) -> DataFrame:
+    """All or some station ``names`` under every choice of day type and peak window, or ``all``.
 
-def hub_comparison_slices(spark: SparkSession, source: Source) -> DataFrame:
-    """Station names compared under every choice of day type and peak window, or ``all``."""
-    return pages.hubs_page(reportable_departures(open_tables(spark, source)))
+    The share of delay stays a share of the whole network's.
+    """
+    slices = pages.hubs_page(reportable_departures(open_tables(spark, source)))
+    return slices.where(among("station_name", names))
 
 
 def delay_evolution_by_bucket(spark: SparkSession, source: Source) -> DataFrame:

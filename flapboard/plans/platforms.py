@@ -18,7 +18,8 @@ from flapboard.operators.tallies import (
     roll_up,
     tally,
 )
-from flapboard.plans.departures import all_departures, chosen_stations
+from flapboard.plans.departures import all_departures
+from flapboard.sources.narrowing import at_stations
 from flapboard.sources.tables import Source, open_tables
 
 _PLATFORM = ["station_id", "platform_label"]
@@ -30,12 +31,12 @@ def platform_pressure(
     spark: SparkSession, source: Source, *, station: str | None = None
 ) -> DataFrame:
     """Load, busiest single hour and reliability of each platform, and its rank in its station."""
-    tables = open_tables(spark, source)
+    tables = at_stations(open_tables(spark, source), station)
     departures = all_departures(tables)
     trains = aggregate(departures, *_PLATFORM, distinct_vehicles="count(DISTINCT vehicle_id)")
     platforms = _platform_tallies(departures).join(trains, _PLATFORM)
     share = percentage("departures", "sum(departures) OVER (PARTITION BY station_id)")
-    return with_station(platforms, chosen_stations(tables, station)).select(
+    return with_station(platforms, tables["stations"]).select(
         "station_id",
         "station_name",
         "platform_label",
@@ -57,7 +58,7 @@ def station_platform_comparison(
     spark: SparkSession, source: Source, *, stations: list[str] | None = None
 ) -> DataFrame:
     """How many departures each platform in use has to carry, at all or at the given stations."""
-    tables = open_tables(spark, source)
+    tables = at_stations(open_tables(spark, source), stations)
     totals = roll_up(
         _platform_tallies(all_departures(tables).where(_IS_ALLOCATED)),
         "station_id",
@@ -65,7 +66,7 @@ def station_platform_comparison(
         busiest_platform_hour="max(peak_hour_departures)",
         avg_delay_seconds=f"avg({MEAN_DELAY})",
     )
-    return with_station(totals, chosen_stations(tables, stations)).select(
+    return with_station(totals, tables["stations"]).select(
         "station_id",
         "station_name",
         "platforms_in_use",
@@ -119,8 +120,15 @@ def platform_conflicts(
         epoch_minute("actual_departure_utc").alias("actual"),
         epoch_minute("scheduled_departure_utc").alias("planned"),
     )
-    times = F.struct("actual", "planned")
-    pairs = with_previous(trains, "ahead", times, keys=_PLATFORM, time="actual", tie="record_id")
+    pairs = with_previous(
+        trains,
+        "ahead",
+        F.struct("actual", "planned"),
+        keys=_PLATFORM,
+        order=["actual", "record_id"],
+        clock=F.col("actual"),
+        reach=min_gap_minutes,
+    )
     is_conflict = f"actual - ahead.actual < {min_gap_minutes:d}"
     was_planned_apart = f"abs(planned - ahead.planned) >= {min_gap_minutes:d}"
     return aggregate(

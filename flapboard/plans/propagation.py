@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flapboard.functions.clock import epoch_minute
 from flapboard.functions.frames import aggregate, join_summary
 from flapboard.operators.derived import STRICT_ON_TIME_S
 from flapboard.operators.sequences import trace_roots, with_previous
@@ -17,7 +18,8 @@ def delay_carryover_between_hubs(
 ) -> DataFrame:
     """For each pair of consecutive stops, how much delay trains bring along and add on the way."""
     running = _running(open_tables(spark, source))
-    stops = _with_earlier(running, "origin", ["vehicle_id"], "station_id", "delay_seconds")
+    carried = ("station_id", "delay_seconds")
+    stops = _with_earlier(running, "origin", ["vehicle_id"], max_leg_minutes, *carried)
     legs = stops.where(f"origin.station_id != station_id AND {_within('origin', max_leg_minutes)}")
     links = aggregate(
         legs,
@@ -73,19 +75,24 @@ def _running(tables: Tables) -> DataFrame:
     return running.withColumn("is_late", F.col("delay_seconds") >= STRICT_ON_TIME_S)
 
 
-def _with_earlier(stops: DataFrame, name: str, keys: list[str], *columns: str) -> DataFrame:
+def _with_earlier(
+    stops: DataFrame, name: str, keys: list[str], minutes: int, *columns: str
+) -> DataFrame:
     """Add the time, lateness and other ``columns`` of the preceding stop with the same ``keys``."""
     time = "scheduled_departure_utc"
+    order, clock = [time, "record_id"], epoch_minute(time)
     stop = F.struct(time, "is_late", *columns)
-    return with_previous(stops, name, stop, keys=keys, time=time, tie="record_id")
+    return with_previous(stops, name, stop, keys=keys, order=order, clock=clock, reach=minutes)
 
 
 def _with_late_parent(stops: DataFrame, name: str, keys: list[str], minutes: int) -> DataFrame:
     """Add the id of the preceding stop with the same known ``keys``, if it is late and recent."""
+    # A stop with an unknown key follows no other, so it is put in a group of its own.
     is_known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    inherits = f"{is_known} AND {name}.is_late AND {_within(name, minutes)}"
-    parent = F.expr(f"IF({inherits}, {name}.record_id, NULL)")
-    return _with_earlier(stops, name, keys, "record_id").withColumn(name, parent)
+    stops = stops.withColumn("loner", F.expr(f"IF({is_known}, NULL, record_id)"))
+    stops = _with_earlier(stops, name, [*keys, "loner"], minutes, "record_id")
+    parent = F.expr(f"IF({name}.is_late AND {_within(name, minutes)}, {name}.record_id, NULL)")
+    return stops.withColumn(name, parent)
 
 
 def _within(earlier: str, minutes: int) -> str:

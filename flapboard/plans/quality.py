@@ -1,5 +1,6 @@
 """Checks of the rules that a database would enforce and Parquet files do not."""
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import percentage, rounded_ratio
 from flapboard.operators.derived import UNKNOWN_OCCUPANCY, is_plausible_delay
+from flapboard.sources.literals import literal_rows
 from flapboard.sources.schemas import (
     DEPARTURE_KEY,
     INGESTION_RUNS,
@@ -70,26 +72,15 @@ def staged_violations(staged: DataFrame, tables: Tables) -> DataFrame:
 
 
 def audit_warehouse_integrity(spark: SparkSession, source: Source) -> DataFrame:
-    """How many rows break each key, range and foreign key rule of the warehouse."""
+    """How many rows break each key, range and foreign key rule of the warehouse.
+
+    The departures are scanned twice: for their own rules, and for all their references.
+    """
     tables = open_tables(spark, source)
-    records = tables["departure_records"]
-    row_rules = {
-        "delay_range": ~is_plausible_delay(F.col("delay_seconds")),
-        "observation_count": F.col("observation_count") < 1,
-        "seen_order": F.col("last_seen_utc") < F.col("first_seen_utc"),
-    }
-    per_key = records.groupBy(*DEPARTURE_KEY).count()
-    verdicts = [_verdict("duplicate_key", "departure_records", per_key, "count - 1")]
-    for rule, is_broken in row_rules.items():
-        rows = records.select(F.lit(1).alias("count"), is_broken.alias("is_broken"))
-        verdicts.append(_verdict(rule, "departure_records", rows))
-    for table, foreign_keys in FOREIGN_KEYS.items():
-        rows = tables[table]
-        for rule, foreign_key in foreign_keys.items():
-            values = rows.groupBy(*foreign_key.columns).count()
-            checked = foreign_key.with_verdict(values, tables, "is_broken")
-            verdicts.append(_verdict(rule, table, checked))
-    return reduce(DataFrame.union, verdicts).selectExpr("*", "violations = 0 AS passed")
+    verdicts = _own_rules(tables["departure_records"]).unionByName(_reference_rules(tables))
+    return verdicts.selectExpr(
+        "rule", "table_name", "rows_checked", "violations", "violations = 0 AS passed"
+    )
 
 
 def reconcile_run_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -160,13 +151,43 @@ def data_quality_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _verdict(
-    rule: str, table: str, groups: DataFrame, offenders: str = "IF(is_broken, count, 0)"
-) -> DataFrame:
-    """The audit row of one rule, from groups of ``count`` rows of which some are offenders."""
-    return groups.selectExpr(
-        f"'{rule}' AS rule",
-        f"'{table}' AS table_name",
-        "coalesce(sum(count), 0) AS rows_checked",
-        f"coalesce(sum({offenders}), 0) AS violations",
+def _own_rules(records: DataFrame) -> DataFrame:
+    offenders = {
+        "duplicate_key": F.count("*") - 1,
+        "delay_range": F.count_if(~is_plausible_delay(F.col("delay_seconds"))),
+        "observation_count": F.expr("count_if(observation_count < 1)"),
+        "seen_order": F.expr("count_if(last_seen_utc < first_seen_utc)"),
+    }
+    counts = {"rows_checked": F.count("*"), **offenders}
+    keys = records.groupBy(*DEPARTURE_KEY).agg(*(one.alias(name) for name, one in counts.items()))
+    totals = aggregate(keys, **{name: f"nvl(sum({name}), 0)" for name in counts})
+    verdicts = totals.unpivot("rows_checked", list(offenders), "rule", "violations")
+    return verdicts.withColumn("table_name", F.lit("departure_records"))
+
+
+def _reference_rules(tables: Tables) -> DataFrame:
+    """Count the values of all foreign keys together, and look them up in one join."""
+    rules = [(rule, table, 0, 0) for table in FOREIGN_KEYS for rule in FOREIGN_KEYS[table]]
+    references, parents = [], {}
+    for table, foreign_keys in FOREIGN_KEYS.items():
+        cases = []
+        for rule, (columns, parent) in foreign_keys.items():
+            cases.append(f"'{rule}', '{table}', {_key_of(parent, columns)}")
+            parents[parent] = tables.read(parent).selectExpr(_key_of(parent, parent.key), "true")
+        stacked = f"stack({len(cases)}, {', '.join(cases)}) AS (rule, table_name, key)"
+        references.append(tables[table].selectExpr(stacked))
+
+    values = reduce(DataFrame.union, references).groupBy("rule", "table_name", "key").count()
+    known = reduce(DataFrame.union, parents.values()).toDF("key", "is_known")
+    checked = values.join(known, "key", "left").selectExpr(
+        "rule", "table_name", "count", "IF(key IS NULL OR is_known, 0, count) AS broken"
     )
+    blank = literal_rows(tables.spark, rules, "rule string, name string, count int, broken int")
+    sums = {"rows_checked": "sum(count)", "violations": "sum(broken)"}
+    return aggregate(checked.union(blank), "rule", "table_name", **sums)
+
+
+def _key_of(parent: Table, columns: Sequence[str]) -> str:
+    """SQL for a text that only this key of this table has; null if a part of the key is."""
+    parts = (f"length({column}), ':', {column}" for column in map("string({})".format, columns))
+    return f"concat('{parent.name}:', {', '.join(parts)})"

@@ -88,8 +88,10 @@ def hub_leaderboard(
         days_covered="count(*)",
         worst_delay_s="max(max_delay_seconds)",
     ).where(F.col("trains_measured") >= min_trains)
+    running = tables["departure_records"].where("NOT is_canceled")
+    histogram = running.groupBy("station_id", "delay_seconds").count()
     percentiles = exact_percentiles(
-        tables["departure_records"].where("NOT is_canceled"),
+        histogram.join(tables["stations"].where("is_hub"), "station_id", "left_semi"),
         "station_id",
         "delay_seconds",
         {"median_delay_s": 50, "p90_delay_s": 90},

@@ -12,16 +12,20 @@ from flapboard.operators.sequences import trace_roots, with_previous
 from flapboard.sources.literals import literal_rows
 
 
-def test_the_previous_row_is_found_within_and_across_instants(spark):
+@pytest.mark.parametrize("reach", [0, 1, 3, 500])
+def test_the_previous_row_within_reach_is_found_across_instants_and_spans(spark, reach):
     dice = Random(0)
-    stops = [(dice.choice("aab"), dice.choice([1, 1, dice.randrange(90)]), n) for n in range(300)]
+    stops = [(dice.choice("aab"), dice.choice([1, dice.randrange(-90, 90)]), n) for n in range(300)]
     frame = literal_rows(spark, stops, "train string, at int, id int")
-    result = with_previous(frame, "previous", F.col("id"), keys=["train"], time="at", tie="id")
+    result = with_previous(
+        frame, "last", frame.id, keys=["train"], order=["at", "id"], clock=frame.at, reach=reach
+    )
 
     expected, last = {}, {}
-    for train, _, number in sorted(stops):
-        expected[number], last[train] = last.get(train), number
-    assert dict(result.select("id", "previous").collect()) == expected
+    for train, at, number in sorted(stops):
+        earlier, before = last.get(train, (at, None))
+        expected[number], last[train] = before if at - earlier <= reach else None, (at, number)
+    assert sorted(result.select("id", "last").collect()) == sorted(expected.items())
 
 
 def test_roots_are_found_along_long_chains_and_wide_trees(spark):
@@ -48,7 +52,7 @@ def test_percentiles_interpolate_like_numpy(spark):
     groups = {size: Random(size).choices(range(-5, 30), k=size) for size in (1, 2, 3, 10, 11, 64)}
     pairs = [(size, value) for size, values in groups.items() for value in values]
     percents = {"lowest": 0, "median": 50, "high": 90, "highest": 100}
-    frame = literal_rows(spark, pairs, "size int, delay int")
+    frame = literal_rows(spark, pairs, "size int, delay int").groupBy("size", "delay").count()
     for size, *found in exact_percentiles(frame, "size", "delay", percents).collect():
         expected = numpy.percentile(groups[size], list(percents.values()))
         assert list(map(float, found)) == pytest.approx(expected)

@@ -4,42 +4,96 @@ import re
 
 import pytest
 
+from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.operators import boards
-from flapboard.plans import coverage, hours, platforms
+from flapboard.plans import coverage, departures, hours, platforms, quality
+from flapboard.session import unless_set
 from flapboard.sources.tables import open_tables
 from tests.reports import REPORTS
 
+_LARGE_AND_VERBOSE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "2000",
+}
+
 
 @pytest.fixture
-def plan_of(spark, capsys):
-    """The physical plan of a report as it would be if no table were small enough to broadcast."""
+def plan_of(spark, monkeypatch):
+    """The physical plan of a result and of each checkpoint and write on the way; all of them run.
+
+    Spark is told that no table is small enough to broadcast.
+    """
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(frame):
+        execution = frame._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        return frame
+
+    def explain(*results):
+        for frame in results:
+            noted(frame)
+        return "".join(plans)
 
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(noted(frame))))
+    with unless_set(spark, _LARGE_AND_VERBOSE):
+        yield explain
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+def pushed_filters(plan, table):
+    """What each scan of a plain table has pushed down."""
+    scans = [node for node in plan.split("\n\n") if f"/{table}.parquet]" in node]
+    return ["".join(re.findall("PushedFilters: (.*)", scan)) for scan in scans]
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_no_cross_join_forced_broadcast_or_python(spark, sample, plan_of, monkeypatch, report):
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame)
-    monkeypatch.setattr("flapboard.sources.scratch.MAX_BROADCAST_KEYS", -1)
+def test_no_cross_join_unchecked_broadcast_or_python(spark, sample, plan_of, monkeypatch, report):
+    monkeypatch.setattr("flapboard.functions.frames.MAX_BROADCAST_KEYS", -1)
     assert not re.findall("Cartesian|Broadcast|Python|Pandas", plan_of(report(spark, sample)))
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        coverage.schedule_vs_observed,
+        coverage.schedule_coverage_kpis,
+        departures.latest_departures,
+        hours.station_hourly_pressure,
+        platforms.platform_pressure,
+    ],
+)
+def test_a_station_name_reaches_every_scan_of_departures_as_an_id(spark, odd, plan_of, report):
+    plan = plan_of(report(spark, odd, station="Zèle"))
+    scans = pushed_filters(plan, "departure_records") + pushed_filters(plan, "scheduled_departures")
+    assert scans and all("EqualTo(station_id,all)" in filters for filters in scans)
+
+
+def test_the_audit_scans_the_departures_twice(spark, sample, plan_of):
+    plan = plan_of(quality.audit_warehouse_integrity(spark, sample))
+    assert len(pushed_filters(plan, "departure_records")) == 2
+
+
+def test_a_merge_reads_its_own_days_once_and_the_backlog_three_times(spark, sample, plan_of):
+    merge_staged_departures(spark, sample)
+    plan = plan_of()
+    (stored,) = pushed_filters(plan, "departure_records")
+    assert "GreaterThanOrEqual(scheduled_departure_utc" in stored
+    assert "LessThan(scheduled_departure_utc" in stored
+    assert len(pushed_filters(plan, "staged_departures")) == 3
+
+
 @pytest.mark.parametrize(
     "rows_of",
     [boards.sightings, boards.station_offers, boards.vehicle_offers, boards.platform_offers],
 )
 def test_a_payload_and_its_entries_are_each_parsed_once(spark, sample, plan_of, rows_of):
     parsed = boards.parse_polls(open_tables(spark, sample)["board_polls"])
-    first_fields = re.findall(r"from_json\(StructField\((\w+)", plan_of(rows_of(parsed)))
+    plan = plan_of(rows_of(parsed))
+    first_fields = re.findall(r"from_json\((?:\w+Type\()*StructField\((\w+)", plan)
     # One parser for the board, one for a board whose list is a bare object, one for an entry.
-    assert sorted(first_fields) == ["body", "departures", "time"]
+    assert sorted(first_fields) == ["departures", "time", "timestamp"]
 
 
 def test_unused_counters_are_not_read(spark, sample, plan_of):

@@ -1,16 +1,19 @@
 """Hot keys are split or combined, and the routes for large inputs give the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.jobs.ingest import ingest_run_log
 from flapboard.operators.matching import with_best_match
+from flapboard.operators.sequences import with_previous
 from tests.comparing import assert_matches_statement
 
 # Makes a few thousand rows look as large to Spark as a cluster's tables do.
 SCALED_DOWN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -53,12 +56,21 @@ def test_a_crowded_minute_is_matched_in_split_tasks_without_pairing_all(cramped)
     assert matched._jdf.queryExecution().executedPlan().toString().count("skew=true") == 3
 
 
+def test_one_key_with_many_times_is_spread_over_all_tasks(cramped):
+    stops = cramped.range(200_000).withColumn("train", F.expr("CAST(id < 0 AS STRING)"))
+    time = F.col("id")
+    linked = with_previous(stops, "last", time, keys=["train"], order=["id"], clock=time, reach=120)
+    wrong = F.expr("count_if(last IS DISTINCT FROM nullif(id - 1, -1))")
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), wrong).collect()
+    assert sum(rows for _, rows, _ in tasks) == 200_000
+    assert sum(mistakes for _, _, mistakes in tasks) == 0
+    assert max(rows for _, rows, _ in tasks) < 40_000
+
+
 @pytest.mark.parametrize(
     ("job", "free_column"),
     [(merge_staged_departures, "record_id"), (ingest_run_log, "error_message")],
 )
 def test_loads_too_large_to_broadcast_give_the_same(cramped, odd, monkeypatch, job, free_column):
-    for module in ("changes", "scratch", "tables"):
-        monkeypatch.setattr(f"flapboard.sources.{module}.MAX_BROADCAST_KEYS", -1)
-    monkeypatch.setattr("flapboard.functions.frames._SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr("flapboard.functions.frames.MAX_BROADCAST_KEYS", -1)
     assert_matches_statement(job(cramped, odd).drop(free_column), odd, job.__name__)
