@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flapboard.functions.clock import epoch_minute
+from flapboard.functions.clock import start_of_hour
 from flapboard.functions.frames import aggregate
 from flapboard.functions.ratios import rounded_ratio
 from flapboard.operators.lookups import with_station
@@ -129,31 +129,39 @@ def invocation_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def polling_outages(spark: SparkSession, source: Source, *, min_failures: int = 2) -> DataFrame:
-    """The spells in which a station's polls kept failing, and when they recovered, if they have.
+def polling_outages(spark: SparkSession, source: Source, *, min_failures: int = 1) -> DataFrame:
+    """The spells in which a station's polls failed, and when they recovered, if they have.
 
-    Its boards were not watched in these spells. Runs are combined per minute first, so a station's
-    window is bounded by the calendar; a minute with any success counts as working.
+    Its boards were not watched in these spells. Every failed run belongs to the station's first
+    success that started no earlier. That is looked for within the run's hour and then among the
+    later hours, so a station's whole log never meets in one task.
     """
     log = open_tables(spark, source)["ingestion_runs"]
-    minutes = aggregate(
-        log.where("station_id IS NOT NULL AND status IN ('success', 'failed')"),
+    runs = log.where("station_id IS NOT NULL AND status IN ('success', 'failed')").select(
         "station_id",
-        epoch_minute("started_utc").alias("minute"),
-        runs="count(*)",
+        "started_utc",
+        start_of_hour("started_utc").alias("hour"),
+        F.expr("IF(status = 'success', started_utc, NULL) AS success_utc"),
+    )
+    in_hour = "min(success_utc) OVER (PARTITION BY station_id, hour ORDER BY started_utc DESC)"
+    stretches = aggregate(
+        runs.withColumn("ended_utc", F.expr(in_hour)),
+        "station_id",
+        "hour",
+        "ended_utc",
         first_start="min(started_utc)",
-        last_start="max(started_utc)",
-        success_start="min(started_utc) FILTER (WHERE status = 'success')",
+        first_failure="min(started_utc) FILTER (WHERE success_utc IS NULL)",
+        last_failure="max(started_utc) FILTER (WHERE success_utc IS NULL)",
+        failures="count_if(success_utc IS NULL)",
     )
-    next_success = "min(success_start) OVER (PARTITION BY station_id ORDER BY minute DESC)"
-    failing = minutes.selectExpr("*", f"{next_success} AS recovered_utc")
+    later = "min(ended_utc) OVER (PARTITION BY station_id ORDER BY first_start DESC)"
     spells = aggregate(
-        failing.where("success_start IS NULL"),
+        stretches.withColumn("recovered_utc", F.expr(later)).where("failures > 0"),
         "station_id",
         "recovered_utc",
-        first_failure_utc="min(first_start)",
-        last_failure_utc="max(last_start)",
-        failed_runs="sum(runs)",
+        first_failure_utc="min(first_failure)",
+        last_failure_utc="max(last_failure)",
+        failed_runs="sum(failures)",
     )
     return spells.where(F.col("failed_runs") >= min_failures).select(
         "station_id", "first_failure_utc", "last_failure_utc", "failed_runs", "recovered_utc"
