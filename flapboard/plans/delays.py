@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.functions.clock import minutes_between
-from flapboard.functions.frames import overall
+from flapboard.functions.frames import aggregate, join_summary, overall
 from flapboard.functions.ratios import percentage, rounded_ratio
-from flapboard.operators.derived import DETERIORATION_S
+from flapboard.operators.derived import DETERIORATION_S, ON_TIME_S, is_plausible_delay
 from flapboard.operators.lookups import with_destination
 from flapboard.operators.tallies import DISTINCT_DAYS, pct_on_time, tally
 from flapboard.plans.departures import all_departures, reportable_departures
+from flapboard.sources.schemas import DEPARTURE_KEY
 from flapboard.sources.tables import Source, open_tables
 
 # A delay that moved by no more than this has held steady.
@@ -109,3 +110,41 @@ def occupancy_vs_delay(spark: SparkSession, source: Source) -> DataFrame:
         rounded_ratio("delay_sum", "departures", scale=1).alias("avg_delay_s"),
         pct_on_time(6),
     )
+
+
+def announced_delay_accuracy(
+    spark: SparkSession, source: Source, *, step_minutes: int = 15
+) -> DataFrame:
+    """How far announced delays lay from those confirmed at departure, per station and lead time.
+
+    A departure is confirmed if its last plausible sighting shows it gone and not cancelled. Its
+    earlier sightings of a running train are the readings, and their lead before the planned time is
+    rounded down to ``step_minutes``. A negative bias means that early readings flatter the trains.
+    """
+    staged = open_tables(spark, source)["staged_departures"]
+    plausible = staged.where(is_plausible_delay(F.col("delay_seconds")))
+    finals = aggregate(
+        plausible,
+        *DEPARTURE_KEY,
+        last_run_id="max(run_id)",
+        final_delay_s="max_by(IF(has_left AND NOT is_canceled, delay_seconds, NULL), run_id)",
+    ).where("final_delay_s IS NOT NULL")
+    lead_s = "CAST(CAST(scheduled_departure_utc - seen_utc AS INTERVAL SECOND) AS DECIMAL(20,6))"
+    announced = plausible.where("NOT is_canceled").selectExpr(
+        *DEPARTURE_KEY,
+        "run_id",
+        "delay_seconds",
+        f"bigint(floor({lead_s} / {60 * step_minutes:d})) * {step_minutes:d} AS lead_min",
+    )
+    readings = join_summary(announced.distinct(), finals, list(DEPARTURE_KEY), "inner")
+    return aggregate(
+        readings.where("run_id < last_run_id"),
+        "station_id",
+        "lead_min",
+        readings="count(*)",
+        departures="count(DISTINCT vehicle_id, scheduled_departure_utc)",
+        bias_s="avg(delay_seconds - final_delay_s)",
+        mean_abs_error_s="avg(abs(delay_seconds - final_delay_s))",
+        announced_on_time=f"avg(int(delay_seconds < {ON_TIME_S}))",
+        final_on_time=f"avg(int(final_delay_s < {ON_TIME_S}))",
+    )

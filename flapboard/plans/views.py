@@ -1,12 +1,22 @@
 """Make the main reports available by name, for ``spark.sql`` and for tools that speak SQL."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flapboard.concurrency import run_together
-from flapboard.plans import coverage, hours, operations, platforms, quality, services, stations
+from flapboard.plans import (
+    coverage,
+    delays,
+    hours,
+    operations,
+    platforms,
+    quality,
+    services,
+    stations,
+)
 from flapboard.plans.departures import departures_wide
 from flapboard.sources.schemas import STORED_TABLES
 from flapboard.sources.tables import Source, Tables, open_tables
@@ -38,24 +48,51 @@ VIEWS = (
     coverage.schedule_coverage,
 )
 
+# Further reports that SQL may name. Some compute a part of their result as they are registered.
+ANALYSIS_VIEWS = (
+    hours.busiest_hours,
+    hours.station_peak_hours,
+    hours.busiest_vs_worst_hour,
+    platforms.station_platform_comparison,
+    platforms.platform_rank_divergence,
+    platforms.platform_hour_grid,
+    services.top_destinations,
+    services.destination_morning_ratio,
+    services.service_class_performance,
+    stations.hub_leaderboard,
+    stations.disruption_days,
+    delays.delay_trajectories,
+    delays.worst_deteriorations,
+    delays.repeat_offenders,
+    delays.occupancy_vs_delay,
+)
+
+View = Callable[[SparkSession, Source], DataFrame]
+
 
-def register_views(tables: Tables) -> list[str]:
-    """Register the ``VIEWS`` in the session under their functions' names, and return those.
+def register_views(tables: Tables, views: Iterable[View] = VIEWS) -> list[str]:
+    """Register ``views`` in the session under their functions' names, and return those.
 
     The views show the tables as they are now. Register them again to see later commits.
     """
 
-    def register(view: Callable[[SparkSession, Source], DataFrame]) -> str:
+    def register(view: View) -> str:
         view(tables.spark, tables).createOrReplaceTempView(view.__name__)
         return view.__name__
 
-    return run_together(tables.spark, [partial(register, view) for view in VIEWS])
+    return run_together(tables.spark, [partial(register, view) for view in views])
+
+
+def register_named(tables: Tables, sql: str) -> None:
+    """Register the stored tables and the views whose names occur in some SQL."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    stored = {table.name for table in STORED_TABLES}.union(tables.layouts if tables.version else ())
+    for name in stored & words:
+        tables[name].createOrReplaceTempView(name)
+    register_views(tables, [view for view in VIEWS + ANALYSIS_VIEWS if view.__name__ in words])
 
 
 def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
     """Answer a Spark SQL query over the stored tables and the reporting views."""
-    tables = open_tables(spark, source)
-    for name in tables.layouts if tables.version else (table.name for table in STORED_TABLES):
-        tables[name].createOrReplaceTempView(name)
-    register_views(tables)
+    register_named(open_tables(spark, source), query)
     return spark.sql(query)

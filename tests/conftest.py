@@ -27,15 +27,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample() -> Path:
+def samples() -> Path:
+    """The folder of the sample sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> Path:
     """The smallest set of sample tables."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return samples / "sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_sample() -> Path:
+def larger_sample(samples) -> Path:
     """Sample tables with enough rows to measure the accuracy of a model."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return samples / "sf0.01"
 
 
 @pytest.fixture(scope="session")
