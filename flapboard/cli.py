@@ -15,21 +15,29 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flapboard.jobs.station_list import ingest_station_list
 from flapboard.jobs.status import health_snapshot
 from flapboard.session import build_session
-from flapboard.sources.period import Period
+from flapboard.sources.narrowing import in_period
 from flapboard.sources.tables import open_tables
 from flapboard.sources.warehouse import Warehouse
 from flapboard.streaming.landing import Landing
 
 EXIT_DEGRADED = 3
+EXIT_PARTIAL = 4
+
+# The commands whose result may call for attention, how it shows that, and their exit status then.
+_ALARMS = {
+    health_snapshot: ("status = 'degraded'", EXIT_DEGRADED),
+    ingest_station_list: ("job_status = 'partial'", EXIT_PARTIAL),
+}
 
 _PACKAGES = ("jobs", "streaming", "plans", "models")
 _CONVERTERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, which is 3 if a health check says degraded."""
+    """Run one command and return the exit status: 3 for degraded health, 4 for a partial ingest."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("flapboard").setLevel(logging.INFO)
@@ -94,7 +102,7 @@ def _add_batch_arguments(
         if kind is bool:
             reading = {"action": "store_true"}
         elif typing.get_origin(kind) is list:
-            reading = {"nargs": "+"}
+            reading = {"nargs": "+", "type": typing.get_args(kind)[0]}
         else:
             reading = {"type": _CONVERTERS.get(kind, str), "help": "default: %(default)s"}
         flag = f"--{parameter.name.replace('_', '-')}"
@@ -130,8 +138,8 @@ def _run_batch(
         result.write.format(output_format).option("header", True).save(output)
     else:
         result.show(show, truncate=60)
-    is_degraded = function is health_snapshot and result.first().status == "degraded"
-    return EXIT_DEGRADED if is_degraded else 0
+    alarm, status = _ALARMS.get(function, (None, 0))
+    return status if alarm and not result.where(alarm).isEmpty() else 0
 
 
 def _run_report(
@@ -143,7 +151,7 @@ def _run_report(
     **arguments,
 ) -> int:
     tables = open_tables(spark, source)
-    chosen = Period(tables, since, until) if since or until else tables
+    chosen = in_period(tables, since, until) if since or until else tables
     return _run_batch(spark, report, source=chosen, **arguments)
 
 

@@ -1,10 +1,13 @@
 """What the ingest writes, and how it behaves when it is repeated, stopped or overtaken."""
 
+import time
 from datetime import timedelta
 
 import pytest
 
+from flapboard.cli import EXIT_PARTIAL, main
 from flapboard.jobs import ingest
+from flapboard.jobs.station_list import ingest_station_list
 from flapboard.sources.warehouse import Warehouse
 from tests import rows
 
@@ -50,13 +53,12 @@ ALL_DEPARTURES = [("A", "IC1", 300, 2), ("A", "S7", 0, 1), ("B", "IC1", 0, 1)]
 ALL_CLOSED = [*((run_id, "success") for run_id in range(1, 5)), (5, "failed"), (6, "failed")]
 
 
-def test_runs_are_opened_first_and_closed_together_with_their_rows(loaded):
+def test_runs_are_closed_together_with_their_rows(loaded):
     final = loaded.tables()
-    opened = loaded.tables(final.version - 1)
-    assert statuses(opened) == [(1, "success"), *((run_id, "running") for run_id in range(2, 7))]
-    assert departures(opened) == []
     assert statuses(final) == ALL_CLOSED
     assert departures(final) == ALL_DEPARTURES
+    log, records = final.layouts["ingestion_runs"], final.layouts["departure_records"]
+    assert log.loads["2027-01-04"] == records.loads["2027-01-04"]
 
 
 def test_closed_entries_tell_when_and_why(loaded):
@@ -109,7 +111,9 @@ def test_a_restart_finishes_the_runs_left_open(spark, source, tmp_path, monkeypa
         patch.setattr(ingest, "plan_load", stop)
         ingest.ingest_board_polls(spark, source, tmp_path)
     store = Warehouse(spark, tmp_path)
-    assert (3, "running") in statuses(store.tables())
+    opened = store.tables()
+    assert statuses(opened) == [(1, "success"), *((run_id, "running") for run_id in range(2, 7))]
+    assert departures(opened) == []
 
     ingest.ingest_board_polls(spark, source, tmp_path)
     assert statuses(store.tables()) == ALL_CLOSED
@@ -130,3 +134,41 @@ def test_an_overlapping_ingest_neither_doubles_nor_loses(spark, source, tmp_path
     assert statuses(tables) == ALL_CLOSED
     assert departures(tables) == ALL_DEPARTURES
     assert tables["quarantined_polls"].count() == 2
+
+
+def test_an_empty_board_rewrites_no_dimension_that_it_offers_nothing(spark, tmp_path):
+    polls = [rows.poll(run_id, rows.board([])) for run_id in range(50)]
+    source = rows.write_tables(tmp_path / "in", board_polls=polls)
+    started = time.monotonic()
+    ingest.ingest_board_polls(spark, source, tmp_path / "out")
+    elapsed_ms = 1000 * (time.monotonic() - started)
+
+    written = {path.name for path in (tmp_path / "out").glob("[!_.]*")}
+    assert written == {"ingestion_runs", "quarantined_polls", "stations"}
+    log = Warehouse(spark, tmp_path / "out").tables()["ingestion_runs"].collect()
+    assert 0 < sum(entry.duration_ms for entry in log) <= elapsed_ms
+
+
+def test_a_station_list_reports_each_station_and_leaves_the_others_pending(spark, source, tmp_path):
+    listed = ["008800001", "Nowhere", "alpha", " ", "C"]
+    outcomes = ingest_station_list(spark, source, tmp_path, stations=listed)
+    assert sorted(outcomes.collect()) == [
+        ("A", 3, 2, 1, 3, 2, 1, 2, "partial", "partial"),
+        ("C", 1, 0, 1, 1, 0, 0, 0, "partial", "partial"),
+        ("Nowhere", 0, 0, 0, 0, 0, 0, 0, "ok", "partial"),
+    ]
+    reasons = Warehouse(spark, tmp_path).tables()["station_outcomes"].select("failure_reasons")
+    assert sorted(text.partition(":")[0] for (text,) in reasons.collect()) == [
+        "",
+        "delay_range",
+        "http_error",
+    ]
+    later = ingest_station_list(spark, source, tmp_path, stations=["B"])
+    assert later.collect() == [("B", 1, 1, 0, 1, 1, 0, 1, "ok", "ok")]
+
+
+def test_a_partial_call_is_signalled_and_keeps_what_it_loaded(spark, source, tmp_path):
+    command = ["ingest-station-list", str(source), "--warehouse", str(tmp_path)]
+    assert main(command, spark) == EXIT_PARTIAL
+    assert departures(Warehouse(spark, tmp_path).tables()) == ALL_DEPARTURES[:2]
+    assert main([*command, "--stations", "Nowhere"], spark) == 0

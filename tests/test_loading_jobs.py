@@ -8,6 +8,7 @@ import pytest
 
 from flapboard.jobs import refresh
 from flapboard.jobs.catalogue import seed_station_catalogue
+from flapboard.jobs.history import build_station_history
 from flapboard.jobs.setup import build_date_dimension, migrate_warehouse, set_up
 from flapboard.jobs.timetable import NothingToLoad, load_timetable_baseline
 from flapboard.plans.views import VIEWS
@@ -67,6 +68,25 @@ def test_the_catalogue_takes_hubs_by_id_code_or_name_and_logs_its_pulls(spark, t
     ]
 
 
+def test_a_station_history_is_the_same_in_portions_and_after_a_rerun(spark, tmp_path):
+    tuesday = rows.MONDAY + timedelta(days=1)
+    pulls = [
+        rows.pull(1, [{"id": "A", "name": "Old"}, {"id": "B", "name": "New", "locationX": "4"}]),
+        rows.pull(2, [{"id": "A", "name": "Renamed"}], started_utc=tuesday),
+        rows.pull(3, [{"id": "A", "name": "Old"}, {"id": "B", "name": "New"}], started_utc=SUNDAY),
+    ]
+    stored = [rows.station(name="Old", first_seen_utc=SUNDAY)]
+    for number, portion in enumerate([pulls[:2], pulls, pulls]):
+        source = rows.write_tables(tmp_path / str(number), catalogue_pulls=portion, stations=stored)
+        history = build_station_history(spark, source, tmp_path / "out")
+    assert sorted(history.drop("standard_name", "latitude").collect()) == [
+        ("A", 1, "Old", None, None, SUNDAY, tuesday, False),
+        ("A", 2, "Renamed", None, 2, tuesday, tuesday, False),
+        ("A", 3, "Old", None, 3, tuesday, None, True),
+        ("B", 1, "New", 4, 1, rows.MONDAY, None, True),
+    ]
+
+
 @pytest.fixture
 def timetable(tmp_path):
     return rows.write_tables(
@@ -139,6 +159,7 @@ def test_a_refresh_that_was_stopped_is_simply_run_again(spark, tmp_path, monkeyp
     sizes = dict(growth.select("table_name", "rows_after").collect())
     assert (sizes.pop("vehicle_types"), sizes.pop("ingestion_runs")) == (15, 2)
     assert list(sizes.values()) == [1] * 5
+    assert [row.rows_before for row in growth.collect()] == [0] * 7
     assert Warehouse(spark, tmp_path / "out").tables()["stations"].first()["name"] == "Polled"
     reports = (tmp_path / "out" / "_reports").glob("[!.]*")
     assert sorted(path.name.partition("-")[0] for path in reports) == ["health", "stats"]
