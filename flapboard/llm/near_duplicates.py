@@ -6,14 +6,15 @@ the full sets. A bucket is never expanded into all its pairs:
 
 1. Each member is tried against the bucket's most central one. That joins a family of near copies
    with one link for each member, however large it is.
-2. Only pairs that are still in different components can add anything. In a crowded bucket, they are
-   first held against an exact bound on their overlap, which rules out documents that merely share
-   a passage. All that remain are tried, in tiles.
+2. Only members that are still in different components can add anything. An exact bound on their
+   overlap rules out those that merely share a passage. The rest are compared in tiles of bounded
+   size, each as one matrix product that yields at most one link for each member.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ from flapboard.llm.components import connected_components
 from flapboard.llm.ragged import Ragged, run_offsets
 from flapboard.llm.sketches import REGISTER, JointLikelihood, SetSketch
 from flapboard.llm.tables import written
-from flapboard.llm.tasks import Columns, annotate, text_of
+from flapboard.llm.tasks import Columns, annotate, map_groups, text_of
 from flapboard.llm.tiles import in_tiles
 from flapboard.llm.words import shingles, spaced_words
 from flapboard.sources.scratch import counted_keys
 
-_CROWDED = 8
-_TILE_SIDE = 256
+# A side of a tile holds about this many shingles, with a further charge for each set.
+_TILE_SHINGLES = 1 << 17
+_SET_CHARGE = 1 << 10
+_COLUMNS_AT_ONCE = 1 << 12
 # A true link falls this far below its best log-likelihood less than once in ten million times.
 _IMPLAUSIBLE = 14
 
@@ -67,13 +70,15 @@ def near_duplicate_groups(
     )
     sets = written(sets, "sets")
 
-    members = written(_bucket_members(sets, sketch), "buckets")
-    spokes = members.where("id != centre").select("id", F.col("centre").alias("other"))
-    components = connected_components(_confirmed(spokes, sets, texts, measure))
-    rest = _confirmed(_open_pairs(members, components, texts, measure), sets, texts, measure)
-    components = connected_components(components.union(rest))
+    members = written(_members_by_centre(sets, sketch), "members")
+    candidates = texts.join(counted_keys(members.select("id").distinct()), "id", "left_semi")
+    full = annotate(candidates, text_of("text"), measure.shingle_texts, "shingles array<long>")
+    full = written(full.drop("text"), "shingles")
+    stars = connected_components(_links_to_centres(members, sets, full, measure))
+    merged = connected_components(_links_between(stars, members, full, measure))
 
-    roots = sets.join(components, "id", "left").selectExpr("digest", "coalesce(root, id) AS root")
+    roots = _with_root(sets, stars).join(merged.toDF("root", "least"), "root", "left")
+    roots = roots.selectExpr("digest", "coalesce(least, root) AS root")
     component = F.expr("if(id IS NULL, NULL, coalesce(root, id))")
     return sketches.join(roots, "digest", "left").select(
         F.col("id").alias("doc_id"),
@@ -108,10 +113,29 @@ class _Measure:
         loss = joint.at(estimate) - joint.at(np.maximum(estimate, threshold))
         return [(joint.ceiling >= threshold) & (loss < _IMPLAUSIBLE)]
 
-    def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets with this overlap are linked, in exact arithmetic."""
-        union = size.cast("long") + other_size - overlap
-        return overlap.cast("long") * self.threshold.denominator >= union * self.threshold.numerator
+    def link_tiles(self, tiles: pa.RecordBatch) -> Columns:
+        """For each component that a tile links with others, the least of them."""
+        sets, roots = Ragged.of_lists(tiles["shingles"]), tiles["root"].to_numpy()
+        is_left, least = tiles["is_left"].to_numpy(zero_copy_only=False), roots.copy()
+        for start, end in pairwise(run_offsets(tiles["tile"].to_numpy())):
+            rows = np.arange(start, end)
+            left, right = rows[is_left[rows]], rows[~is_left[rows]]
+            one, other = sets.take(left), sets.take(right)
+            down, across = np.nonzero(
+                self.is_reached(_overlaps(one, other), one.counts[:, None], other.counts)
+            )
+            left, right = left[down], right[across]
+            while (least[left] != least[right]).any():
+                np.minimum.at(least, left, least[right])
+                np.minimum.at(least, right, least[left])
+        return roots[least < roots], least[least < roots]
+
+    def is_reached[Counts: (Column, np.ndarray)](
+        self, overlap: Counts, size: Counts, other_size: Counts
+    ) -> Counts:
+        """Whether two sets with this overlap are linked, in exact 64-bit arithmetic."""
+        part, whole = self.threshold.as_integer_ratio()
+        return overlap * (part + whole) >= (size + other_size) * part
 
     def _sets(self, texts: pa.Array) -> Ragged:
         grams = shingles(spaced_words(texts), self.width)
@@ -121,8 +145,26 @@ class _Measure:
         return Ragged(grams.values[firsts], np.searchsorted(firsts, grams.offsets))
 
 
-def _bucket_members(sets: DataFrame, sketch: SetSketch) -> DataFrame:
-    """The ``id`` and ``size`` of the sets in each shared ``bucket``, with its ``centre``.
+def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """The size of the intersection of each left set with each right one."""
+    shared = np.intersect1d(left.values, right.values)
+    overlaps = np.zeros((len(left.counts), len(right.counts)), np.int64)
+
+    def membership(sets: Ragged, columns: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(columns[:-1], sets.values)
+        is_held = columns[places] == sets.values
+        matrix = np.zeros((len(sets.counts), len(columns)), np.float32)
+        matrix[sets.owners[is_held], places[is_held]] = 1
+        return matrix
+
+    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
+        columns = shared[start : start + _COLUMNS_AT_ONCE]
+        overlaps += (membership(left, columns) @ membership(right, columns).T).astype(np.int64)
+    return overlaps
+
+
+def _members_by_centre(sets: DataFrame, sketch: SetSketch) -> DataFrame:
+    """The ``id`` and ``size`` of each set in a shared bucket, once for each bucket's ``centre``.
 
     The centre is the member whose buckets are fullest, as those of a family's original are.
     """
@@ -133,65 +175,62 @@ def _bucket_members(sets: DataFrame, sketch: SetSketch) -> DataFrame:
     shared = aggregate(bands, "bucket", crowd="count(*)").where("crowd > 1")
     members = join_summary(bands, shared, "bucket", "inner")
     members = members.withColumn("company", F.sum("crowd").over(Window.partitionBy("id")))
-    members = written(members, "bands")
+    members = written(members, "buckets")
     centres = aggregate(members, "bucket", centre="min_by(id, struct(-company, id))")
-    return join_summary(members, centres, "bucket").drop("company")
-
-
-def _full_sets(ids: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
-    """The ``shingles`` of the documents with some ids."""
-    wanted = texts.join(counted_keys(ids.distinct()), "id", "left_semi")
-    sets = annotate(wanted, text_of("text"), measure.shingle_texts, "shingles array<long>")
-    return written(sets.drop("text"), "shingles")
+    return join_summary(members, centres, "bucket").select("centre", "id", "size").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
-    """Those candidate pairs of ``id`` and ``other`` that are links."""
+def _links_to_centres(
+    members: DataFrame, sets: DataFrame, full: DataFrame, measure: _Measure
+) -> DataFrame:
+    """The members that are plausible by their sketches, and links by their ``full`` sets."""
     sets = sets.select("id", "size", "registers")
-    sketched = pairs.distinct().join(sets, "id")
-    sketched = sketched.join(sets.toDF("other", "other_size", "other_registers"), "other")
-    evidence = F.struct("registers", "other_registers", "size", "other_size")
-    screened = annotate(sketched, evidence, measure.screen_pairs, "is_plausible boolean")
-    pairs = written(screened.where("is_plausible").select("id", "other"), "pairs")
+    centres = sets.toDF("centre", "centre_size", "centre_registers")
+    pairs = members.where("id != centre").join(sets, ["id", "size"]).join(centres, "centre")
+    evidence = F.struct("registers", "centre_registers", "size", "centre_size")
+    screened = annotate(pairs, evidence, measure.screen_pairs, "is_plausible boolean")
 
-    full = _full_sets(pairs.selectExpr("explode(array(id, other)) AS id"), texts, measure)
-    compared = pairs.join(full, "id").join(full.toDF("other", "other_shingles"), "other")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    is_link = measure.is_reached(overlap, F.size("shingles"), F.size("other_shingles"))
-    return compared.where(is_link).select("id", "other")
+    compared = screened.where("is_plausible").join(full, "id")
+    compared = compared.join(full.toDF("centre", "centre_shingles"), "centre")
+    both = "shingles", "centre_shingles"
+    sizes = (F.size(one).cast("long") for one in (F.array_intersect(*both), *both))
+    return compared.where(measure.is_reached(*sizes)).select("id", "centre")
 
 
-def _open_pairs(
-    members: DataFrame, components: DataFrame, texts: DataFrame, measure: _Measure
+def _links_between(
+    components: DataFrame, members: DataFrame, full: DataFrame, measure: _Measure
 ) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and might still be links."""
-    members = members.join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    home = "min(if(id = centre, root, NULL))"
-    divided = aggregate(members, "bucket", home=home, is_divided="min(root) < max(root)")
-    members = join_summary(members, divided.where("is_divided"), "bucket", "inner")
-    members = members.where("id != centre").withColumn("is_home", F.expr("root = home"))
-    members = written(members.drop("centre", "home", "is_divided"), "unsettled")
-
-    is_crowded, size, bound = F.col("crowd") > _CROWDED, F.col("size"), F.col("bound")
-    bounds = _overlap_bounds(members.where(is_crowded), texts, measure)
-    members = members.join(bounds, "id", "left")
-    members = members.withColumn("bound", F.when(is_crowded, F.zeroifnull(bound)).otherwise(size))
+    """Links between the roots of ``components``, wherever two members of one centre are linked."""
+    members = _with_root(members, components)
+    others = "FILTER (WHERE id != centre)"
+    centres = aggregate(
+        members,
+        "centre",
+        home="min(root) FILTER (WHERE id = centre)",
+        is_divided=f"min(root) {others} < max(root) {others}",
+    )
+    members = join_summary(members.where("id != centre"), centres, "centre").where("is_divided")
+    members = members.selectExpr("centre AS bucket", "id", "size", "root", "root = home AS is_home")
+    members = written(members, "unsettled")
+
+    size, bound = F.col("size"), F.col("bound")
+    members = members.join(_overlap_bounds(members, full), "id")
     members = written(members.where(measure.is_reached(bound, size, bound)), "hopeful")
 
-    strays, everyone = in_tiles(members.where("NOT is_home"), members, _TILE_SIDE)
-    pairs = strays.alias("a").join(everyone.alias("b"), "tile")
-    overlap = F.least("a.bound", "b.bound")
-    return (
-        pairs.where("a.root != b.root AND (b.is_home OR a.id < b.id)")
-        .where(measure.is_reached(overlap, F.col("a.size"), F.col("b.size")))
-        .selectExpr("greatest(a.id, b.id) AS id", "least(a.id, b.id) AS other")
-    )
+    weight = f"size + {_SET_CHARGE}"
+    strays, everyone = in_tiles(members.where("NOT is_home"), members, _TILE_SHINGLES, weight)
+    tiles = strays.selectExpr("*", "true AS is_left").union(everyone.selectExpr("*", "false"))
+    tiles = tiles.join(full, "id").select("tile", "is_left", "root", "shingles")
+    return map_groups(tiles, "tile", measure.link_tiles, "root long, least long")
 
 
-def _overlap_bounds(members: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
+def _overlap_bounds(members: DataFrame, full: DataFrame) -> DataFrame:
     """For each member, how many of its shingles a member of another component has too."""
-    roots = members.select("id", "root").distinct()
-    held = _full_sets(roots.select("id"), texts, measure).join(roots, "id")
+    held = full.join(members.select("id", "root").distinct(), "id")
     held = held.select("id", "root", F.explode("shingles").alias("shingle"))
     crossing = aggregate(held, "shingle", crosses="min(root) < max(root)").where("crosses")
     return aggregate(join_summary(held, crossing, "shingle", "left_semi"), "id", bound="count(*)")
+
+
+def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))

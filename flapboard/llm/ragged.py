@@ -26,6 +26,11 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array) -> "Ragged":
+        """The numbers of an Arrow array of lists without nulls."""
+        return cls.of_counts(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
     @property
     def counts(self) -> np.ndarray:
         """The length of each list."""

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from flapboard.functions.frames import aggregate, join_summary
 
 
-def in_tiles(left: DataFrame, right: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+def in_tiles(
+    left: DataFrame, right: DataFrame, side: int, weight: str = "1"
+) -> tuple[DataFrame, DataFrame]:
     """Replace ``bucket`` by ``tile`` in two tables that also have an ``id``.
 
-    A left and a right row of one bucket meet in exactly one tile, and a tile holds about ``side``
-    rows of each table at most. Buckets that only one of the tables has are left out.
+    A left and a right row of one bucket meet in exactly one tile, whose rows from each table have
+    an SQL ``weight`` of about ``side`` at most. Buckets that only one table has are left out.
     """
-    sides = left.selectExpr("bucket", "true AS is_left").union(right.selectExpr("bucket", "false"))
+    sides = left.selectExpr("bucket", f"{weight} AS on_left", "0 AS on_right")
     grids = aggregate(
-        sides,
+        sides.union(right.selectExpr("bucket", "0", weight)),
         "bucket",
-        left_blocks=f"ceil(count_if(is_left) / {side})",
-        right_blocks=f"ceil(count_if(NOT is_left) / {side})",
+        left_blocks=f"ceil(sum(on_left) / {side})",
+        right_blocks=f"ceil(sum(on_right) / {side})",
     ).where("left_blocks > 0 AND right_blocks > 0")
     left, right = (join_summary(rows, grids, "bucket", "inner") for rows in (left, right))
     return _placed(left, "left", "right"), _placed(right, "right", "left")
