@@ -2,8 +2,8 @@
 
 A window as long as an item slides over each text, word by word. Its SimHash fingerprint is looked
 up among those of the items, and each candidate is verified by exact weighted Jaccard similarity of
-the word shingles. A shingle weighs less the more items have it, so a prompt that all items share
-counts for little. The corpus is only scanned, never shuffled.
+the word shingles. An item's shingle weighs less the more items have it, so a prompt that they all
+share counts for little. The corpus is only scanned, never shuffled.
 """
 
 from collections import Counter
@@ -16,9 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import aggregate, join_summary
 from flapboard.llm.ragged import Ragged, matches, occurrences, run_offsets
 from flapboard.llm.simhash import HammingIndex, window_fingerprints
-from flapboard.llm.tasks import SLICE_BYTES, Columns, annotate, slices, text_of
+from flapboard.llm.tables import written
+from flapboard.llm.tasks import Columns, annotate, text_of
 from flapboard.llm.words import folded, shingles
 
 _LEAKS = "array<struct<item_id long, similarity double, first_word int>>"
@@ -32,7 +34,7 @@ def find_contamination(
     *,
     shingle_words: int = 5,
     radius: int = 17,
-    index_bytes: int = 1 << 24,
+    index_shingles: int = 1 << 21,
     text: str = "text",
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each whole text holds.
@@ -42,8 +44,7 @@ def find_contamination(
     ``radius`` of the 64 bits is verified: that is every copy, and about 99 in 100 windows right at
     a threshold of 0.8. Raise the radius along with a lower threshold.
 
-    The benchmark is measured first and broadcast in portions of about ``index_bytes`` of text, each
-    of which weighs shingles by its own items.
+    The benchmark is counted first, and broadcast in portions of about ``index_shingles``.
 
     Null and empty texts and items match nothing, and an item shorter than a shingle matches only a
     text of the same words. Repeated items count once; an item's id may be null. Every row of
@@ -51,13 +52,14 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-    items = items.where("text != ''").distinct()
-    portions = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // index_bytes + 1
+    shingled = _weighted_shingles(benchmark, shingle_words)
+    portions = shingled.count() // index_shingles + 1
+    in_order = "sort_array(collect_list(struct(place, shingle, weight)))"
+    items = aggregate(shingled, "item_id", "digest", shingles=in_order)
 
     docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for portion in range(portions):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
+        some = items.where(F.pmod("digest", F.lit(portions)) == portion)
         index = BenchmarkIndex(some.toArrow(), shingle_words, threshold, radius)
         search = partial(_add_leaks, index=docs.sparkSession.sparkContext.broadcast(index))
         source = F.struct(text_of(text).alias("text"), "leaks")
@@ -65,6 +67,26 @@ def find_contamination(
     return docs.withColumn("leaks", F.sort_array("leaks"))
 
 
+def _weighted_shingles(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` of each distinct item, with its ``place`` and ``weight``."""
+
+    def shingle_items(texts: pa.Array) -> Columns:
+        hashes, offsets = _shingled(texts, width)
+        return [Ragged(hashes.view(np.int64), offsets).to_lists()]
+
+    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+    items = annotate(items.distinct(), F.col("text"), shingle_items, "shingles array<long>")
+    shingled = items.selectExpr(
+        "item_id", "xxhash64(text) AS digest", "posexplode(shingles) AS (place, shingle)"
+    )
+    weights = aggregate(shingled, "shingle", weight="1 / (1 + ln(count(DISTINCT digest)))")
+    return written(join_summary(shingled, weights, "shingle"), "benchmark")
+
+
+def _shingled(texts: pa.Array, width: int) -> Ragged:
+    return shingles(folded(texts).words(with_symbols=False), width)
+
+
 def _add_leaks(rows: pa.StructArray, index: Broadcast) -> Columns:
     texts, known = rows.flatten()
     leaks = known.to_pylist()
@@ -79,15 +101,15 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, width: int, threshold: float, radius: int):
         self._width, self._threshold = width, threshold
         self._item_ids = items["item_id"].to_pylist()
-        parts = list(map(self._shingled, slices(items["text"].combine_chunks(), SLICE_BYTES)))
-        hashes = np.concatenate([np.empty(0, np.uint64), *(part.values for part in parts)])
-        sizes = np.concatenate([np.empty(0, np.int64), *(part.counts for part in parts)])
+        lists = items["shingles"].combine_chunks()
+        _, hashes, weights = (field.to_numpy() for field in lists.flatten().flatten())
+        hashes, sizes = hashes.view(np.uint64), lists.value_lengths().to_numpy()
         self._items = Ragged.of_counts(hashes, sizes)
 
         # One entry for each shingle and item that has it, and a filter that spares most look-ups.
         order = np.argsort(hashes, kind="stable")
         order = order[run_offsets(hashes[order], self._items.owners[order])[:-1]]
-        self._known = hashes[order]
+        self._known, self._known_weights = hashes[order], weights[order]
         self._known_sizes = np.repeat(sizes.astype(np.int32), sizes)[order]
         self._shift = np.uint64(64 - (32 * len(order) + 8).bit_length())
         self._filter = np.zeros(1 << (61 - int(self._shift)), np.uint8)
@@ -103,7 +125,7 @@ class BenchmarkIndex:
         """The number of each text with each of its leaks."""
         if not self._by_size:
             return
-        texts = self._shingled(texts)
+        texts = _shingled(texts, self._width)
         cells, bits = self._filter_bits(texts.values)
         hits = np.flatnonzero(self._filter[cells] & bits)
         hits = hits[occurrences(self._known, texts.values[hits]) > 0]
@@ -122,8 +144,8 @@ class BenchmarkIndex:
     def _candidates(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
         """The starts of a text's windows, each with the items whose fingerprint is near.
 
-        A window is skipped only if it cannot pass: no shingle weighs more than one that the
-        benchmark lacks, so a window's similarity is at most its share of known shingles.
+        A window is skipped only if it cannot pass: a shingle that the item lacks weighs 1 and
+        none weighs more, so a window's similarity is at most its share of known shingles.
         """
         counts = np.bincount(known + 1, minlength=len(hashes) + 1).cumsum()
         entries = matches(self._known, np.unique(hashes[known])).values
@@ -143,20 +165,19 @@ class BenchmarkIndex:
         """Weighted Jaccard similarity, as multisets, of an item and a text's first window."""
         window, wanted = Counter(onwards[: len(item)].tolist()), Counter(item.tolist())
         shared, either = window & wanted, window | wanted
-        weights = self._weights(np.fromiter(either, np.uint64))
+        is_wanted = [shingle in wanted for shingle in either]
+        weights = np.where(is_wanted, self._weights(np.fromiter(either, np.uint64)), 1)
         counts = np.array([(shared[shingle], count) for shingle, count in either.items()])
         common, total = (weights[:, None] * counts).sum(axis=0)
         return float(common / total)
 
     def _weights(self, hashes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.log(np.maximum(occurrences(self._known, hashes), 1)))
+        entries = np.searchsorted(self._known[:-1], hashes)
+        return np.where(self._known[entries] == hashes, self._known_weights[entries], 1)
 
     def _fingerprints(self, hashes: np.ndarray, size: int) -> np.ndarray:
         return window_fingerprints(hashes, self._weights(hashes), size)
 
-    def _shingled(self, texts: pa.Array) -> Ragged:
-        return shingles(folded(texts).words(with_symbols=False), self._width)
-
     def _filter_bits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = (hashes >> self._shift).view(np.int64)
         return places >> 3, np.uint8(1) << (places & 7).astype(np.uint8)

@@ -27,13 +27,15 @@ def best_windows(text, items):
     holders = Counter(gram for item in items.values() for gram in set(grams(item)))
     own, best = grams(text), {}
 
-    def weight(bag):
-        return sum(count / (1 + math.log(holders[gram] or 1)) for gram, count in bag.items())
+    def weight(bag, wanted):
+        return sum(bag[gram] / (1 + math.log(holders[gram] if wanted[gram] else 1)) for gram in bag)
 
     for item_id, item in items.items():
         wanted, size = Counter(grams(item)), len(grams(item))
         windows = (Counter(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)))
-        best[item_id] = max(weight(window & wanted) / weight(window | wanted) for window in windows)
+        best[item_id] = max(
+            weight(window & wanted, wanted) / weight(window | wanted, wanted) for window in windows
+        )
     return {item_id: similarity for item_id, similarity in best.items() if similarity >= 0.8}
 
 
@@ -70,11 +72,14 @@ def test_copied_edited_and_cut_items_are_found_like_by_brute_force(table):
     assert 8 < sum(0.8 <= leak.similarity < 1 for row in result for leak in row.leaks) < 30
 
 
-def test_a_large_benchmark_is_searched_in_portions(table):
-    items = {number: prose(number, 20) for number in range(1, 7)}
-    docs = table([(1, " and ".join(items.values()))])
-    (row,) = find_contamination(docs, table(items.items(), ITEMS), index_bytes=300).collect()
-    assert [leak.item_id for leak in row.leaks] == list(items)
+def test_a_benchmark_in_portions_gives_the_same_result(table):
+    items = {number: f"{prose(9, 10)} {prose(number, 100)}" for number in range(1, 7)}
+    docs = table([(1, " and ".join(edited(item, 0, 1) for item in items.values()))])
+    whole, portioned = (
+        find_contamination(docs, table(items.items(), ITEMS), index_shingles=size).first().leaks
+        for size in (1000, 250)
+    )
+    assert portioned == whole and [leak.item_id for leak in whole] == list(items)
 
 
 def test_odd_rows_and_odd_items(table, odd_docs, no_docs):
