@@ -63,6 +63,20 @@ def assign_shards(
     return _with_slots(written(rows.join(homes, "digest"), "shards"))
 
 
+def write_shards(
+    docs: DataFrame, places: DataFrame, path: str, *, doc_id: str = "doc_id", text: str = "text"
+) -> None:
+    """Write a new folder with ``shard=N`` for each shard of :func:`assign_shards`.
+
+    Its files hold ``slot``, ``doc_id`` and ``text`` in slot order, and a large shard has many.
+    """
+    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    same_row = F.expr("doc_id <=> id AND text_crc32 = crc32(binary(text))")
+    rows = places.join(texts.distinct(), same_row).select("shard", "slot", "doc_id", "text")
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def _packed(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
     """The ``shard`` of each group's ``digest``."""
     sums = [F.sum(name) for name in _DEMANDS]

@@ -5,11 +5,12 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flapboard.llm.queries import document_shards
-from flapboard.llm.sharding import assign_shards, place_groups
+from flapboard.llm.sharding import assign_shards, place_groups, write_shards
 from tests.llm.plain import ODD_TEXTS, prose
 
 
@@ -69,6 +70,14 @@ def test_odd_rows(odd_docs, no_docs):
         assign_shards(no_docs, 0)
 
 
+def test_written_shards_hold_every_row_in_slot_order(odd_docs, tmp_path):
+    write_shards(odd_docs, assign_shards(odd_docs, 3), str(tmp_path / "out"))
+    shards = [pq.read_table(tmp_path / "out" / f"shard={shard}").to_pylist() for shard in range(3)]
+    assert all([row["slot"] for row in rows] == list(range(len(rows))) for rows in shards)
+    found = [(row["doc_id"], row["text"]) for rows in shards for row in rows]
+    assert sorted(found, key=str) == sorted(((n, text or "") for n, text in ODD_TEXTS), key=str)
+
+
 def test_the_sample_fills_eight_shards_of_equal_bytes(spark, larger_sample, sample_texts):
     rows = sorted(document_shards(spark, larger_sample).collect())
     contents = ((doc_id, text.encode()) for doc_id, text in sorted(sample_texts.items()))
