@@ -3,13 +3,14 @@
 from itertools import pairwise
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 
 from flapboard.llm import near_duplicates
 from flapboard.llm.components import connected_components
 from flapboard.llm.near_duplicates import near_duplicate_groups
-from flapboard.llm.queries import near_duplicate_documents
+from flapboard.llm.queries import NEAR_DUPLICATE_DOCUMENTS_SQL, near_duplicate_documents
 from flapboard.llm.ragged import Ragged
 from flapboard.llm.sketches import JointLikelihood, SetSketch
 from tests.llm.plain import edited, prose, similarity_groups
@@ -113,4 +114,9 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_the_sample_is_grouped_like_by_all_pairs(spark, larger_sample, sample_texts):
-    assert_like_all_pairs(near_duplicate_documents(spark, larger_sample), sample_texts, 4)
+    result = near_duplicate_documents(spark, larger_sample)
+    assert_like_all_pairs(result, sample_texts, 4)
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{larger_sample}/documents.parquet'")
+        stated = database.execute(NEAR_DUPLICATE_DOCUMENTS_SQL).fetchall()
+    assert sorted(result.collect()) == sorted(stated)

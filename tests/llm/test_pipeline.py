@@ -9,9 +9,9 @@ from tests.llm.plain import ODD_TEXTS, edited, prose
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(50, 20)
 
-# The ids of the odd rows that each stage keeps.
+# The ids of the odd rows that each stage keeps. Most words of 9 fit no learned language.
 SURVIVORS = {
-    "language_id": [5, 5, 6, None, 7, 8, 9],
+    "language_id": [5, 5, 6, None, 7, 8],
     "near_dedup": [1, 2, 3, 4, 5, None, 7, 8, 9],
 }
 
