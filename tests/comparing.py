@@ -6,15 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from flapboard.sources.schemas import DECLARED_TABLES
 from flapboard.statements import statement
 
 
 def run_sql(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a plain folder."""
     with duckdb.connect() as database:
-        for name in DECLARED_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in folder.glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
