@@ -134,9 +134,11 @@ class BenchmarkIndex:
             best = {}
             hashes, known = texts.row(row), hits.row(row) - texts.offsets[row]
             for start, item in self._candidates(hashes, known):
-                similarity = self._similarity(hashes[start:], self._items.row(item))
-                if similarity >= self._threshold and similarity > best.get(item, (0,))[0]:
-                    best[item] = similarity, start
+                to_beat, _ = best.get(item, (0, None))
+                if to_beat < 1:
+                    similarity = self._similarity(hashes[start:], self._items.row(item))
+                    if similarity >= self._threshold and similarity > to_beat:
+                        best[item] = similarity, start
             for item, (similarity, start) in best.items():
                 item_id = self._item_ids[item]
                 yield row, {"item_id": item_id, "similarity": similarity, "first_word": start}
@@ -152,6 +154,8 @@ class BenchmarkIndex:
         for size in np.unique(self._known_sizes[entries]).tolist():
             numbers, index = self._by_size[size]
             length = min(size, len(hashes))
+            if len(known) / length < self._threshold:
+                return
             shares = (counts[length:] - counts[:-length]) / length
             starts = np.flatnonzero(shares >= self._threshold)
             steps = np.arange(len(starts))
