@@ -134,15 +134,16 @@ def plan_load(
         yield merging(tables, dimension, offers(loadable), accept_late_runs=accept_late_runs)
 
     if accept_late_runs:
-        records, _, days = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
+        records, _, changes = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
+        yield from changes
     else:
         records = merged_records(tables, seen, days_of(seen, DEPARTURE_RECORDS.day_column))
-        days = None
+        yield storing(tables, records)
+
     entries = closed_entries(runs, applied_per_run(records), tables.read(STATIONS), started)
     if accept_late_runs:
         entries = entries.union(rebooked_entries(tables.read(INGESTION_RUNS), records))
     yield Upsert(INGESTION_RUNS, entries)
-    yield storing(tables, records, days)
 
 
 def poll_targets(stations: list[str] | None, hubs: DataFrame) -> DataFrame:

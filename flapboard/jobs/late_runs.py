@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
 from flapboard.functions.frames import days_of, within_range_of
+from flapboard.jobs.backlog import storing
 from flapboard.operators.derived import is_plausible_delay
-from flapboard.operators.merge import RECORDS_WITH_BASELINE, refold_sightings, rejected_runs
+from flapboard.operators.merge import RECORDS_WITH_BASELINE, refold_sightings
+from flapboard.sources.changes import Change, Insert
 from flapboard.sources.journal import Journal
 from flapboard.sources.schemas import STAGED_DEPARTURES, Table
 from flapboard.sources.scratch import checkpointed, counted_keys
@@ -25,39 +27,40 @@ RECEIVED_SIGHTINGS = Table(
 
 # The days on which each run has sightings, and whether it has an implausible one.
 RECEIVED_RUNS = Table(
-    "received_runs", "run_id bigint, due_on date, is_rejected boolean", day_column="due_on"
+    "received_runs",
+    "run_id bigint, due_on date, is_rejected boolean",
+    key=("run_id", "due_on", "is_rejected"),
+    day_column="due_on",
 )
 
 
 class Refolded(NamedTuple):
-    """All records of some days, and those days' sightings by rejected runs."""
+    """All records of some days, those days' sightings by rejected runs, and what to commit."""
 
     records: DataFrame
     rejected: DataFrame
-    days: set[str]
+    changes: list[Change]
 
 
 def refolded_records(tables: Tables, sightings: DataFrame) -> Refolded:
     """Take in a portion of sightings, and work out the days that it affects."""
-    received, runs = Journal(tables, RECEIVED_SIGHTINGS), Journal(tables, RECEIVED_RUNS)
+    received = Journal(tables, RECEIVED_SIGHTINGS)
     outline = sightings.select(
         "run_id",
         F.to_date("scheduled_departure_utc").alias("due_on"),
         (~is_plausible_delay(F.col("delay_seconds"))).alias("is_rejected"),
     )
-    arrived, _, discredited = run_together(
-        tables.spark,
-        [
-            lambda: received.append(sightings),
-            lambda: runs.append(outline.distinct()),
-            lambda: counted_keys(rejected_runs(sightings)),
-        ],
+    arrived, runs = run_together(
+        tables.spark, [lambda: received.append(sightings), lambda: checkpointed(outline.distinct())]
     )
-    known = runs.read()
-    undone = known.where(within_range_of(discredited, "run_id")).join(discredited, "run_id", "semi")
-    days = {*arrived, *days_of(undone, "due_on")}
+    earlier = tables.read(RECEIVED_RUNS)
+    nearby = earlier.where(within_range_of(runs, "run_id"))
+    discredited = nearby.join(runs.where("is_rejected"), "run_id", "left_semi")
+    days = {*arrived, *days_of(discredited, "due_on")}
 
-    seen, rejected = received.read(days), counted_keys(known.where("is_rejected").select("run_id"))
+    rejected = counted_keys(earlier.union(runs).where("is_rejected").select("run_id"))
+    seen = received.read(days)
     accepted = seen.join(rejected, "run_id", "left_anti")
     records = checkpointed(refold_sightings(tables.read(RECORDS_WITH_BASELINE, days), accepted))
-    return Refolded(records, seen.join(rejected, "run_id", "left_semi").distinct(), days)
+    changes = [Insert(RECEIVED_RUNS, runs), storing(tables, records, days)]
+    return Refolded(records, seen.join(rejected, "run_id", "left_semi").distinct(), changes)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flapboard.jobs.backlog import REJECTED_SIGHTINGS, storing
+from flapboard.jobs.backlog import REJECTED_SIGHTINGS
 from flapboard.jobs.late_runs import refolded_records
 from flapboard.operators.merge import RECORDS_WITH_BASELINE
 from flapboard.sources.changes import Change, Insert
@@ -46,5 +46,5 @@ def stream_merge_sightings(
 
 
 def _plan_batch(tables: Tables, batch: DataFrame) -> list[Change]:
-    records, rejected, days = refolded_records(tables, batch)
-    return [Insert(REJECTED_SIGHTINGS, rejected), storing(tables, records, days)]
+    refolded = refolded_records(tables, batch)
+    return [Insert(REJECTED_SIGHTINGS, refolded.rejected), *refolded.changes]
