@@ -8,7 +8,6 @@ runs are still open, and the next ingest picks them up.
 import logging
 from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +119,17 @@ def plan_load(
     parsed = parse_polls(_pending(tables, polls))
     parsed = checkpointed(parsed.withColumn("payload", F.expr("nvl2(failure, payload, NULL)")))
     loadable = parsed.where("failure IS NULL")
+
     # Both are read several times, and are much narrower than the boards they come from.
-    narrow = (parsed.drop("polled", "entries"), sightings(loadable))
-    runs, seen = run_together(tables.spark, (partial(checkpointed, rows) for rows in narrow))
-    verdicts = dict(runs.groupBy(F.expr("coalesce(failure, 'ok')")).count().collect())
+    def narrow_runs() -> tuple[DataFrame, dict[str, int]]:
+        runs = checkpointed(parsed.drop("polled", "entries"))
+        return runs, dict(runs.groupBy(F.expr("coalesce(failure, 'ok')")).count().collect())
+
+    def narrow_sightings() -> tuple[DataFrame, list[str]]:
+        seen = checkpointed(sightings(loadable))
+        return seen, days_of(seen, DEPARTURE_RECORDS.day_column)
+
+    (runs, verdicts), (seen, days) = run_together(tables.spark, [narrow_runs, narrow_sightings])
     logger.info("pending polls: %s", verdicts or "none")
     if not verdicts:
         return
@@ -137,13 +143,15 @@ def plan_load(
         records, _, changes = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
         yield from changes
     else:
-        records = merged_records(tables, seen, days_of(seen, DEPARTURE_RECORDS.day_column))
+        records = merged_records(tables, seen, days)
         yield storing(tables, records)
 
     entries = closed_entries(runs, applied_per_run(records), tables.read(STATIONS), started)
     if accept_late_runs:
-        entries = entries.union(rebooked_entries(tables.read(INGESTION_RUNS), records))
-    yield Upsert(INGESTION_RUNS, entries)
+        rebooked = rebooked_entries(tables.read(INGESTION_RUNS), records)
+        yield Upsert(INGESTION_RUNS, entries.union(rebooked))
+    else:
+        yield Upsert(INGESTION_RUNS, entries, keys=runs)
 
 
 def poll_targets(stations: list[str] | None, hubs: DataFrame) -> DataFrame:

@@ -54,11 +54,21 @@ class Insert(Change):
         return Append(table, fresh).outcome(tables)
 
 
+@dataclass(frozen=True, eq=False)
 class Upsert(Change):
-    """The rows take the place of stored rows with their key, on whichever day those lie."""
+    """The rows take the place of stored rows with their key, on whichever day those lie.
+
+    Attributes:
+        keys: the rows' key and day columns, if those are at hand without computing the rows.
+    """
+
+    keys: DataFrame | None = None
 
     def outcome(self, tables: Tables) -> Outcome:
-        table, rows, key = self.table, checkpointed(self.rows), list(self.table.key)
-        replaced = tables.read(table).where(within_range_of(rows, key[0])).join(rows, key, "semi")
-        days = days_of(replaced.unionByName(rows), table.day_column)
-        return tables.read(table, days).join(rows, key, "left_anti").unionByName(rows), days
+        table, rows, keys = self.table, self.rows, self.keys
+        if keys is None:
+            keys = rows = checkpointed(rows)
+        key, day = list(table.key), table.day_column
+        replaced = tables.read(table).where(within_range_of(keys, key[0])).join(keys, key, "semi")
+        days = days_of(replaced.select(day).union(keys.select(day)), day)
+        return tables.read(table, days).join(keys, key, "left_anti").unionByName(rows), days
