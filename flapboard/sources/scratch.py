@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flapboard-")
+        folder = _transient_folder(spark, tempfile.gettempdir(), "shared")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/flapboard-{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).create_transient_folder(folder)
-    return folder
+    return _transient_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -45,3 +43,9 @@ def counted_keys(keys: DataFrame) -> DataFrame:
     """
     keys = checkpointed(keys)
     return broadcast_if_few(keys, keys.count())
+
+
+def _transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/flapboard-{purpose}-{uuid.uuid4().hex}"
+    Files(spark, folder).create_transient_folder(folder)
+    return folder
