@@ -23,6 +23,7 @@ from flapboard.operators.hubs import with_requested_hub
 from flapboard.operators.merge import applied_per_run
 from flapboard.operators.run_log import (
     closed_entries,
+    judged_entries,
     loaded_runs,
     opened_entries,
     rebooked_entries,
@@ -139,14 +140,18 @@ def plan_load(
     for dimension, offers in BOARD_OFFERS.items():
         yield merging(tables, dimension, offers(loadable), accept_late_runs=accept_late_runs)
 
-    if accept_late_runs:
-        records, _, changes = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
-        yield from changes
-    else:
+    def merge() -> tuple[DataFrame, list[Change]]:
+        if accept_late_runs:
+            refolded = refolded_records(tables, seen.withColumn("landed_utc", F.lit(None)))
+            return refolded.records, refolded.changes
         records = merged_records(tables, seen, days)
-        yield storing(tables, records)
+        return records, [storing(tables, records)]
 
-    entries = closed_entries(runs, applied_per_run(records), tables.read(STATIONS), started)
+    (records, changes), judged = run_together(
+        tables.spark, [merge, lambda: checkpointed(judged_entries(runs, tables.read(STATIONS)))]
+    )
+    yield from changes
+    entries = closed_entries(judged, applied_per_run(records), started, sum(verdicts.values()))
     if accept_late_runs:
         rebooked = rebooked_entries(tables.read(INGESTION_RUNS), records)
         yield Upsert(INGESTION_RUNS, entries.union(rebooked))

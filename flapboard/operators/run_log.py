@@ -42,15 +42,12 @@ def opened_entries(polls: DataFrame) -> DataFrame:
     return _as_entries(polls.selectExpr(*_POLL_COLUMNS, "'running' AS status").distinct())
 
 
-def closed_entries(
-    parsed: DataFrame, actions: DataFrame, stations: DataFrame, load_started: datetime
-) -> DataFrame:
-    """The final entries of parsed polls, given each run's ``rows_inserted`` and ``rows_updated``.
+def judged_entries(parsed: DataFrame, stations: DataFrame) -> DataFrame:
+    """What the entries of parsed polls will say, as far as that does not depend on their merge.
 
     A failed poll that names no station is booked on the hub that was asked for, so that the hub's
     failures show in its health.
     """
-    counts = actions.select("run_id", "rows_inserted", "rows_updated")
     succeeded = parsed.where("failure IS NULL").selectExpr(
         *_POLL_COLUMNS,
         "station_id",
@@ -71,10 +68,16 @@ def closed_entries(
         "'failed' AS status",
         f"concat(failure, ': ', CASE failure {reasons} END) AS error_message",
     )
+    return succeeded.unionByName(failed, allowMissingColumns=True)
+
 
-    entries = succeeded.join(counts, "run_id", "left").unionByName(failed, allowMissingColumns=True)
+def closed_entries(
+    judged: DataFrame, actions: DataFrame, load_started: datetime, runs: int
+) -> DataFrame:
+    """The final entries of a load's ``runs``, given what each has inserted and updated."""
     written = ["rows_inserted", "rows_updated", "stations_upserted", "vehicles_upserted"]
-    return _as_entries(_finished(entries.fillna(0, written), load_started, parsed.count()))
+    entries = judged.join(actions, "run_id", "left").fillna(0, written)
+    return _as_entries(_finished(entries, load_started, runs))
 
 
 def rebooked_entries(log: DataFrame, refolded: DataFrame) -> DataFrame:
