@@ -8,8 +8,8 @@ an automaton's matches, and reads the ids off backwards.
 
 import os
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from array import array
+from functools import cached_property
 from itertools import pairwise
 from math import inf
 
@@ -31,7 +31,7 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _CACHED_WORDS = 1 << 17
 _CACHED_WORD_BYTES = 48
 _CACHED_PAIRS = 1 << 17
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def encode_texts(docs: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
@@ -84,6 +84,9 @@ class Encoder:
         self._ids = {piece: number for number, piece in _text_pieces(model).items()}
         self._ranks = {piece: -model.get_score(number) for piece, number in self._ids.items()}
         self._byte_ids = _byte_ids(model)
+        self._words: dict[bytes, bytes] = {}
+        self._pairs: dict[tuple[str, str], bool] = {}
+        self._histories: dict[str, list[tuple[float, str, str]]] = {"": [(inf, "", "")]}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, cut into recurring words wherever no piece can reach across."""
@@ -98,45 +101,51 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binaries().dictionary_encode()
 
-        encoded = [
-            self._cached_word(word) if len(word) <= _CACHED_WORD_BYTES else self._encode_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        encoded = pa.array(encoded, pa.list_(pa.int32())).take(words.indices)
-        ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return Ragged(encoded.values.to_numpy(), ends)
-
-    def _encode_word(self, utf8: bytes) -> tuple[int, ...]:
-        word, compatible = utf8.decode(), self._cached_pair
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._words.get(word) or self._encode_word(word) for word in distinct]
+        ids, ends = Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        for cache, limit in ((self._words, _CACHED_WORDS), (self._pairs, _CACHED_PAIRS)):
+            if len(cache) > limit:
+                cache.clear()
+        return Ragged(ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
+
+    def _encode_word(self, utf8: bytes) -> bytes:
+        """The ids of a word, as packed 32-bit integers."""
+        word, pairs = utf8.decode(), self._pairs
         last = [""] * (len(word) + 1)
         for index, piece in self._automaton.iter(word):
             if not last[index + 1]:
-                before = last[index + 1 - len(piece)]
-                if not before or compatible(before, piece):
+                pair = last[index + 1 - len(piece)], piece
+                if (fits := pairs.get(pair)) is None:
+                    fits = pairs[pair] = self._compatible(*pair)
+                if fits:
                     last[index + 1] = piece
 
-        ids, end = [], len(word)
+        ids, end = array("i"), len(word)
         while end:
             if piece := last[end]:
                 ids.append(self._ids[piece])
             else:
                 ids.extend(self._byte_ids[byte] for byte in reversed(word[end - 1].encode()))
             end -= len(piece) or 1
-        return tuple(reversed(ids))
+        packed = ids[::-1].tobytes()
+        if len(utf8) <= _CACHED_WORD_BYTES:
+            self._words[utf8] = packed
+        return packed
 
     def _compatible(self, left: str, right: str) -> bool:
         """Replay the merges of two pieces side by side, and see that none across them comes first.
 
-        Of merges with equal rank, the leftmost comes first.
+        Of merges with equal rank, the leftmost comes first. ``left`` is empty at a word's start.
         """
-        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
+        lefts, rights = iter(self._history(left)), iter(self._history(right))
         (left_rank, _, left_edge), (right_rank, right_edge, _) = next(lefts), next(rights)
         while True:
-            across = self._ranks.get(left_edge + right_edge, inf)
+            across = self._ranks.get(left_edge + right_edge, inf) if left else inf
             if across < left_rank and across <= right_rank:
                 return False
             if left_rank == right_rank == inf:
-                return True
+                return right_edge == right
             if left_rank <= right_rank:
                 left_rank, _, left_edge = next(lefts)
             else:
@@ -145,25 +154,21 @@ class Encoder:
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
         """At each step of merging a piece's characters: the next rank, and the outer symbols."""
         symbols, steps = list(piece), []
-        while True:
+        while piece not in self._histories:
             ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(symbols)]
             best = min(ranks, default=inf)
             steps.append((best, symbols[0], symbols[-1]))
             if best == inf:
-                return steps
-            at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-    @cached_property
-    def _histories(self) -> dict[str, list[tuple[float, str, str]]]:
-        """The histories of the pieces that merging can reach."""
-        histories = ((piece, self._history(piece)) for piece in self._ids)
-        return {piece: steps for piece, steps in histories if steps[-1][1] == piece}
+                self._histories[piece] = steps
+            else:
+                at = ranks.index(best)
+                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return self._histories[piece]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for piece in self._histories:
+        for piece in self._ids:
             automaton.add_word(piece, piece)
         automaton.make_automaton()
         return automaton
@@ -177,14 +182,6 @@ class Encoder:
             separable[pair] = False
         return separable.ravel()
 
-    @cached_property
-    def _cached_word(self) -> Callable[[bytes], tuple[int, ...]]:
-        return lru_cache(_CACHED_WORDS)(self._encode_word)
-
-    @cached_property
-    def _cached_pair(self) -> Callable[[str, str], bool]:
-        return lru_cache(_CACHED_PAIRS)(self._compatible)
-
 
 class Decoder:
     """The bytes that each id of a model stands for."""

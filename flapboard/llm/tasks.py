@@ -19,6 +19,9 @@ from flapboard.llm.ragged import run_offsets
 SLICE_BYTES = 1 << 18
 _VALUE_BYTES = 16
 
+# Spark's default is 64 MB, which both the executor and its workers then keep several times over.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
@@ -127,7 +130,13 @@ def _name_of(compute: Callable) -> str:
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
-    """Parse a schema, and let workers import this package from a checkout that is not installed."""
+    """Parse a schema, and set the session up for Python tasks.
+
+    Batches are kept small unless the session's owner has chosen their size, and workers can import
+    this package from a checkout that is not installed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if root not in folders:
