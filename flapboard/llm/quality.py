@@ -7,7 +7,7 @@ followed one by one in its own task, and the shards' states are then averaged.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flapboard.llm.ragged import Ragged, run_offsets
-from flapboard.llm.tasks import Columns, annotate, map_batches, text_of
+from flapboard.llm.tasks import Columns, annotate, map_batches, map_groups, text_of
 from flapboard.llm.words import Characters, shingles
 from flapboard.sources.scratch import checkpointed
 
 _EXAMPLES_PER_SHARD = 4000
+_STATE_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,10 @@ def train_quality(
     for _ in range(epochs):
         start = docs.sparkSession.sparkContext.broadcast(state)
         follow = partial(_follow_shards, start=start, grams=grams, ftrl=ftrl)
-        if ends := map_batches(examples, follow, "shard int, state binary").collect():
-            state = sum(np.frombuffer(end.state).reshape(2, -1) for end in sorted(ends)) / len(ends)
+        ends = map_batches(examples, follow, "block long, shard int, state array<double>")
+        means = map_groups(ends, "block", _average_shards, "block long, state array<double>")
+        if blocks := means.toArrow().sort_by("block"):
+            state = Ragged.of_lists(blocks["state"].combine_chunks()).values.reshape(2, -1)
         start.destroy()
     return QualityModel(grams, ftrl.weights(*state))
 
@@ -163,7 +166,15 @@ def _follow_shards(
         state = start.value.copy()
         for _, *example in members:
             ftrl.learn(state, *example)
-        yield [shard], [state.tobytes()]
+        blocks = np.array_split(state.ravel(), _STATE_BLOCKS)
+        yield range(_STATE_BLOCKS), [shard] * _STATE_BLOCKS, blocks
+
+
+def _average_shards(states: pa.RecordBatch) -> Columns:
+    states = states.sort_by([("block", "ascending"), ("shard", "ascending")])
+    rows, runs = Ragged.of_lists(states["state"]).rows(), run_offsets(states["block"].to_numpy())
+    means = [np.mean(rows[start:end], axis=0) for start, end in pairwise(runs)]
+    return states["block"].take(runs[:-1]), means
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
