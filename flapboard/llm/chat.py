@@ -83,8 +83,8 @@ def format_conversations(
     formatted too. An example is one value, so like a document it must fit in a row.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text,
-    and a repeated row is another turn. Rows without an id form one conversation. Other columns are
-    ignored, and an empty table gives no rows.
+    and a repeated row is another turn. A row without an id is a conversation of its own. Other
+    columns are ignored, and an empty table gives no rows.
     """
     spoken = F.struct(
         F.col(turn).isNull().alias("is_unnumbered"),
@@ -92,10 +92,11 @@ def format_conversations(
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
-    conversations = turns.groupBy(F.col(conv_id).alias("conv_id")).agg(
-        F.sort_array(F.collect_list(spoken)).alias("turns")
-    )
-    rendered = conversations.select(
+    turns = turns.select(F.col(conv_id).alias("conv_id"), spoken.alias("spoken"))
+    in_order = F.sort_array(F.collect_list("spoken")).alias("turns")
+    conversations = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(in_order)
+    strays = turns.where("conv_id IS NULL").select("conv_id", F.array("spoken"))
+    rendered = conversations.union(strays).select(
         "conv_id",
         F.flatten(F.transform("turns", lambda one: _segments(one, template))).alias("segments"),
         _run_machine(F.col("turns.role"), template).alias("machine"),

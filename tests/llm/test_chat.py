@@ -60,11 +60,12 @@ def test_no_text_or_role_can_forge_a_turn(table, template):
 
 def test_nulls_ties_and_repeats(table):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
-    turns += [turns[0], (None, 0, None, None)]
+    turns += [turns[0], (None, 0, None, None), (None, 1, "user", None)]
     odd = table(turns, TURNS).selectExpr("*", "1 AS turns", "1 AS segments")
-    assert dict(format_conversations(odd, BRACKETS).select("conv_id", "formatted").collect()) == {
-        1: "[T]user:a[/T] [T]user:b[/T] [T]user:last[/T] [T]user:last[/T] ",
-        None: "[T]:[/T] ",
+    assert dict(format_conversations(odd, BRACKETS).select("formatted", "conv_id").collect()) == {
+        "[T]user:a[/T] [T]user:b[/T] [T]user:last[/T] [T]user:last[/T] ": 1,
+        "[T]:[/T] ": None,
+        "[T]user:[/T] ": None,
     }
     assert conversation_digests(table([], TURNS)).collect() == []
 
