@@ -10,7 +10,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked ids, each ``id`` with the least id ``root`` of its component.
 
     Roots themselves are not listed. The links never grow in number, a node's neighbours are never
-    gathered, and the rounds grow with the logarithm of the longest chain.
+    gathered, and the passes grow with the logarithm of the longest chain.
     """
     links = links.toDF("a", "b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root")
     while True:

@@ -9,8 +9,8 @@ windows are dealt out such that equal ones meet:
    of a copied passage mostly name the same place, so they travel together as one passage.
 3. Each task builds a suffix array of its passages. Suffixes with a long enough common prefix are
    equal windows, and all but the earliest are repeats.
-4. A crowded route is split into parts. What is earliest in its part goes round again with longer
-   anchors, until they are whole windows and each round must shrink what is left.
+4. A crowded route is split into parts. What is earliest in its part is swept again with longer
+   anchors, until they are whole windows and each sweep must shrink what is left.
 
 Hashes only decide where bytes go. What is removed is decided on the bytes themselves.
 """
@@ -62,14 +62,14 @@ def remove_repeats(
     documents = documents.withColumn("version", F.xxhash64("doc_id", "content"))
 
     # An anchor is shorter than a window by the slack.
-    passages, slack, rounds = _passages(documents, min_bytes), 2 * min_bytes // 3, []
-    while not rounds or not passages.isEmpty():
+    passages, slack, sweeps = _passages(documents, min_bytes), 2 * min_bytes // 3, []
+    while not sweeps or not passages.isEmpty():
         routed = written(_routed_ranges(passages, min_bytes, slack, part_bytes), "routes")
-        rounds.append(written(_judged(passages, routed, min_bytes, part_bytes), "repeats"))
-        passages = rounds[-1].where("content IS NOT NULL").drop("end")
+        sweeps.append(written(_judged(passages, routed, min_bytes, part_bytes), "repeats"))
+        passages = sweeps[-1].where("content IS NOT NULL").drop("end")
         slack //= _SLACK_DIVISOR
 
-    repeats = reduce(DataFrame.union, rounds).where("content IS NULL")
+    repeats = reduce(DataFrame.union, sweeps).where("content IS NULL")
     return _without(documents, _merged(repeats, ["doc_id", "version"], overlap=0))
 
 
@@ -134,7 +134,7 @@ def _merged(spans: DataFrame, keys: list[str], overlap: int) -> DataFrame:
 
 
 def _judged(passages: DataFrame, routed: DataFrame, width: int, part_bytes: int) -> DataFrame:
-    """Ranges of repeats, without content, and with content those that must go round again."""
+    """Ranges of repeats, without content, and with content those that need another sweep."""
     sizes = aggregate(routed, "route", parts=f"ceil(sum(end - start) / {part_bytes})")
     cuts = join_summary(routed, sizes, "route").selectExpr(
         "passage",

@@ -53,7 +53,7 @@ def test_length_overlap_and_document_boundaries(table):
     assert_like_brute_force(table, texts, 100)
 
 
-def test_crowded_routes_are_split_and_settled_in_further_rounds(table):
+def test_crowded_routes_are_split_and_settled_in_further_sweeps(table):
     dice, original = Random(0), prose(3, 30)
     texts = {number: edited(original, number, number % 3) for number in range(150)}
     texts |= {number: "".join(dice.choices("ab", k=60)) for number in range(150, 200)}
