@@ -28,9 +28,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "\u2581"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_WORDS = 1 << 17
+_CACHED_WORDS = 1 << 19
 _CACHED_WORD_BYTES = 48
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 18
 _SLICE_BYTES = 1 << 19
 
 
