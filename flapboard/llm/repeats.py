@@ -33,6 +33,8 @@ from flapboard.llm.tasks import Columns, annotate, map_batches, map_groups
 
 _WINDOWS_PER_PASSAGE = 1 << 15
 _SLACK_DIVISOR = 9
+# Within a part, an excerpt counts as at least this many windows long, since its row has a cost too.
+_LEAST_EXCERPT = 4
 _POSITION_MASK = np.uint64((1 << 32) - 1)
 
 
@@ -55,8 +57,8 @@ def remove_repeats(
     character). Other columns are ignored. A null text is empty, and a null id comes last. Rows
     equal in id and text are one document; different texts under one id are ordered by their hash.
     """
-    if not 0 < 2 * min_bytes <= part_bytes:
-        raise ValueError("min_bytes must be positive, and part_bytes at least twice as much")
+    if not 0 < 2 * _LEAST_EXCERPT * min_bytes <= part_bytes:
+        raise ValueError("min_bytes must be positive, and a small fraction of part_bytes")
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     documents = docs.select(F.col(doc_id).cast("long").alias("doc_id"), content.alias("content"))
     documents = documents.withColumn("version", F.xxhash64("doc_id", "content"))
@@ -92,8 +94,9 @@ def _routed_ranges(passages: DataFrame, width: int, slack: int, part_bytes: int)
         partial(_find_anchors, width=width, slack=slack),
         "anchor long, passage long, start int, end int, times int",
     )
-    # The distinct windows of one place fill half a part at most, even if each travels alone.
-    place = f"xxhash64(passage) DIV {_WINDOWS_PER_PASSAGE} + start DIV {part_bytes // (2 * width)}"
+    # Without slack, a place's distinct windows fill half a part at most, even one by one.
+    windows = part_bytes // (2 * width * (1 if slack else _LEAST_EXCERPT))
+    place = f"xxhash64(passage) DIV {_WINDOWS_PER_PASSAGE} + start DIV {windows}"
     routes = aggregate(anchors, "anchor", times="sum(times)", route=f"min({place})")
     routed = join_summary(anchors, routes.where("times > 1").drop("times"), "anchor", "inner")
     return _merged(routed, ["passage", "route"], overlap=width - 1)
@@ -135,7 +138,8 @@ def _merged(spans: DataFrame, keys: list[str], overlap: int) -> DataFrame:
 
 def _judged(passages: DataFrame, routed: DataFrame, width: int, part_bytes: int) -> DataFrame:
     """Ranges of repeats, without content, and with content those that need another sweep."""
-    sizes = aggregate(routed, "route", parts=f"ceil(sum(end - start) / {part_bytes})")
+    weight = f"greatest(end - start, {_LEAST_EXCERPT * width})"
+    sizes = aggregate(routed, "route", parts=f"ceil(sum({weight}) / {part_bytes})")
     cuts = join_summary(routed, sizes, "route").selectExpr(
         "passage",
         "start",
