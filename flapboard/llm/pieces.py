@@ -6,7 +6,6 @@ there, the one compatible with the last piece of what precedes it. The encoder f
 an automaton's matches, and reads the ids off backwards.
 """
 
-import os
 import re
 from array import array
 from functools import cached_property
@@ -21,12 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from flapboard.llm.piece_models import SPACE_MARK, byte_ids, read_model, text_pieces
 from flapboard.llm.ragged import Ragged
 from flapboard.llm.tasks import Columns, annotate, text_of
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
-
-_SPACE_MARK = "\u2581"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _CACHED_WORDS = 1 << 19
 _CACHED_WORD_BYTES = 48
@@ -40,7 +37,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, text: str = "te
     The model is read where the job is submitted, by default from ``$TOKENIZER_DIR``. Null and empty
     texts have no ids. Every row is kept, repeats too, and a column ``ids`` is replaced.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(_read_model(model_path)))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_model(model_path)))
 
     def encode(texts: pa.Array) -> Columns:
         return [encoder.value.encode(texts).to_lists()]
@@ -54,7 +51,7 @@ def decode_ids(rows: DataFrame, model_path: str | None = None, ids: str = "ids")
     Null and empty lists give the empty text. An id that is null or not in the model is the unknown
     piece, and a byte that is no part of a character is U+FFFD. A column ``decoded`` is replaced.
     """
-    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(_read_model(model_path)))
+    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(read_model(model_path)))
 
     def decode(lists: pa.Array) -> Columns:
         return [decoder.value.decode(lists)]
@@ -66,7 +63,7 @@ def round_trip_texts(
     docs: DataFrame, model_path: str | None = None, text: str = "text"
 ) -> DataFrame:
     """:func:`encode_texts` and then :func:`decode_ids`, with one Python worker instead of two."""
-    model = _read_model(model_path)
+    model = read_model(model_path)
     coders = docs.sparkSession.sparkContext.broadcast((Encoder(model), Decoder(model)))
 
     def round_trip(texts: pa.Array) -> Columns:
@@ -81,16 +78,16 @@ class Encoder:
     """A model's pieces and merge ranks. Each worker builds the rest on first use."""
 
     def __init__(self, model: SentencePieceProcessor):
-        self._ids = {piece: number for number, piece in _text_pieces(model).items()}
+        self._ids = {piece: number for number, piece in text_pieces(model).items()}
         self._ranks = {piece: -model.get_score(number) for piece, number in self._ids.items()}
-        self._byte_ids = _byte_ids(model)
+        self._byte_ids = byte_ids(model)
         self._words: dict[bytes, bytes] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._histories: dict[str, list[tuple[float, str, str]]] = {"": [(inf, "", "")]}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, cut into recurring words wherever no piece can reach across."""
-        data, offsets = Ragged.of_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
+        data, offsets = Ragged.of_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         lengths = np.diff(offsets)
         data = np.insert(data, offsets[:-1][lengths > 0], ord(" "))
         offsets = Ragged.of_counts(data, lengths + (lengths > 0)).offsets
@@ -187,11 +184,11 @@ class Decoder:
     """The bytes that each id of a model stands for."""
 
     def __init__(self, model: SentencePieceProcessor):
-        pieces, self._unknown = _text_pieces(model), model.unk_id()
+        pieces, self._unknown = text_pieces(model), model.unk_id()
         surfaces = [pieces.get(number, "").encode() for number in range(len(model))]
         self._opens_word = [surface.startswith(b" ") for surface in surfaces]
         surfaces[self._unknown] = model.decode([self._unknown]).encode()
-        for byte, number in enumerate(_byte_ids(model)):
+        for byte, number in enumerate(byte_ids(model)):
             surfaces[number] = bytes([byte])
         self._surfaces = Ragged.of_bytes(pa.array(surfaces))
 
@@ -218,24 +215,3 @@ def _as_text(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
-
-
-def _read_model(path: str | None) -> SentencePieceProcessor:
-    """Open a model file for its vocabulary, and refuse one whose rules are not implemented."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    model, probe = SentencePieceProcessor(model_file=path), " \ufb01  A\t"
-    if model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
-        raise ValueError(f"{path} does more to a text than to put a space in front of it")
-    if not all(map(model.is_byte, _byte_ids(model))):
-        raise ValueError(f"{path} has no byte fallback")
-    return model
-
-
-def _text_pieces(model: SentencePieceProcessor) -> dict[int, str]:
-    special = model.is_unknown, model.is_control, model.is_unused, model.is_byte
-    numbers = (number for number in range(len(model)) if not any(test(number) for test in special))
-    return {number: model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in numbers}
-
-
-def _byte_ids(model: SentencePieceProcessor) -> list[int]:
-    return [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]

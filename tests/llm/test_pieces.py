@@ -9,14 +9,8 @@ import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
-from flapboard.llm.pieces import (
-    DEFAULT_MODEL,
-    Decoder,
-    Encoder,
-    decode_ids,
-    encode_texts,
-    round_trip_texts,
-)
+from flapboard.llm.piece_models import DEFAULT_MODEL
+from flapboard.llm.pieces import Decoder, Encoder, decode_ids, encode_texts, round_trip_texts
 from flapboard.llm.queries import piece_round_trip
 from tests.llm.plain import ODD_TEXTS
 
@@ -73,6 +67,20 @@ def test_missing_and_foreign_ids_are_the_unknown_piece(library, table):
     assert [row.decoded for row in decode_ids(lists).collect()] == ["", "", library.decode([0] * 3)]
 
 
+# Made up for the test: fields that, appended to a model file, override its type or add a piece.
+@pytest.mark.parametrize(
+    ("appended", "complaint"),
+    [(b"\x12\x02\x18\x01", "not a BPE model"), (b"\x0a\x09\x0a\x05<sep>\x18\x04", "user-defined")],
+    ids=["unigram", "user_defined"],
+)
+def test_a_model_with_other_rules_is_refused(library, no_docs, tmp_path, appended, complaint):
+    path, text = tmp_path / "other.model", "unbelievable <sep> timetables"
+    path.write_bytes(library.serialized_model_proto() + appended)
+    assert SentencePieceProcessor(model_file=str(path)).encode(text) != library.encode(text)
+    with pytest.raises(ValueError, match=complaint):
+        encode_texts(no_docs, str(path))
+
+
 def test_the_sample_has_the_digests_of_the_library(spark, library, larger_sample, sample_texts):
     result = piece_round_trip(spark, larger_sample).collect()
     assert len(result) == len(sample_texts)
