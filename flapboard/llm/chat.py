@@ -9,9 +9,11 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flapboard.functions.frames import join_summary
+
 # From each state, the roles that may speak and the state that they lead to.
 ALTERNATING = {
     "start": {"system": "instructed", "user": "asked"},
@@ -20,6 +22,7 @@ ALTERNATING = {
     "answered": {"user": "asked", "tool": "asked"},
 }
 _REFUSED = ""
+_LAST_BLOCK = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,11 @@ class ChatTemplate:
         """The strings that no text may contain as they are."""
         return self.turn_start, self.turn_end, *self.reserved
 
+    @property
+    def first_state(self) -> str:
+        """Where the machine is before any turn."""
+        return next(iter(self.transitions))
+
     def escaped(self, text: Column) -> Column:
         """``text`` without any control string."""
         starts = "|".join(map(re.escape, (self.escape, *self.controls)))
@@ -80,26 +88,21 @@ def format_conversations(
     It has ``conv_id``, ``segments`` (``text`` and ``loss``), their concatenation ``formatted``,
     ``first_invalid`` (the place, from 0, of the first turn that the machine refuses), ``is_valid``
     (there is none) and ``is_complete`` (it also ends in a final state). Invalid conversations are
-    formatted too. An example is one value, so like a document it must fit in a row.
+    formatted too. An example is one value, so like a document it must fit in a row; for longer
+    conversations there is :func:`format_turns`.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text,
     and a repeated row is another turn. A row without an id is a conversation of its own. Other
     columns are ignored, and an empty table gives no rows.
     """
-    spoken = F.struct(
-        F.col(turn).isNull().alias("is_unnumbered"),
-        F.col(turn).alias("turn"),
-        F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
-        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
-    )
-    turns = turns.select(F.col(conv_id).alias("conv_id"), spoken.alias("spoken"))
+    turns = _spoken(turns, conv_id, turn, role, text)
     in_order = F.sort_array(F.collect_list("spoken")).alias("turns")
     conversations = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(in_order)
     strays = turns.where("conv_id IS NULL").select("conv_id", F.array("spoken"))
     rendered = conversations.union(strays).select(
         "conv_id",
         F.flatten(F.transform("turns", lambda one: _segments(one, template))).alias("segments"),
-        _run_machine(F.col("turns.role"), template).alias("machine"),
+        _run_machine(F.col("turns.role"), template, template.first_state).alias("machine"),
     )
     state = F.col("machine.state")
     is_valid = state != _REFUSED
@@ -113,6 +116,40 @@ def format_conversations(
     )
 
 
+def format_turns(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    block_turns: int = 4096,
+    conv_id: str = "conv_id",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
+) -> DataFrame:
+    """What :func:`format_conversations` emits, turn by turn, for conversations of any length.
+
+    A row has ``conv_id``, ``place`` (from 0), ``segments`` and ``is_valid`` (the machine accepts
+    this turn and all before it). A conversation is cut into blocks of ``block_turns`` turn numbers.
+    The machine runs over each block from every state, and only those outcomes meet in one task.
+
+    Nulls, ties, repeats, other columns and empty tables are treated as in
+    :func:`format_conversations`. A conversation's turns without a number are one block.
+    """
+    if block_turns < 1:
+        raise ValueError("a block must hold at least one turn")
+    turns, keys = _spoken(turns, conv_id, turn, role, text), ["conv_id", "block"]
+    block = F.coalesce(F.floor(F.col("spoken.turn") / block_turns), F.lit(_LAST_BLOCK))
+    members = turns.where("conv_id IS NOT NULL").withColumn("block", block)
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("spoken")) - 1
+    placed = join_summary(members.withColumn("within", within), _blocks(members, template), keys)
+
+    place, segments = F.col("earlier") + F.col("within"), _segments(F.col("spoken"), template)
+    alone = _run_machine(F.array("spoken.role"), template, template.first_state).accepted > 0
+    strays = turns.where("conv_id IS NULL").select("conv_id", F.lit(0), segments, alone)
+    formatted = placed.select("conv_id", place, segments, place < F.col("accepted")).union(strays)
+    return formatted.toDF("conv_id", "place", "segments", "is_valid")
+
+
 def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were given."""
     escape, role_end = re.escape(template.escape), re.escape(template.role_end)
@@ -132,6 +169,45 @@ def text_under_loss(segments: Column, template: ChatTemplate = ChatTemplate()) -
     return template.unescaped(F.array_join(F.filter(segments, lambda one: one.loss).text, ""))
 
 
+def _spoken(turns: DataFrame, conv_id: str, turn: str, role: str, text: str) -> DataFrame:
+    """Each row as ``conv_id`` and ``spoken``, a struct that sorts in the order of the turns."""
+    spoken = F.struct(
+        F.col(turn).isNull().alias("is_unnumbered"),
+        F.col(turn).alias("turn"),
+        F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+    )
+    return turns.select(F.col(conv_id).alias("conv_id"), spoken.alias("spoken"))
+
+
+def _blocks(members: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each block, the ``earlier`` turns and those ``accepted`` in its whole conversation."""
+    roles = F.sort_array(F.collect_list(F.struct("spoken.turn", "spoken.role"))).role
+    outcomes = F.map_from_arrays(
+        F.lit(list(template.transitions)),
+        F.array(*(_run_machine(roles, template, state) for state in template.transitions)),
+    )
+    summary = F.struct("block", F.count("*").alias("turns"), outcomes.alias("outcomes"))
+    blocks = members.groupBy("conv_id", "block").agg(summary.alias("summary"))
+
+    def follow(machine: Column, block: Column) -> Column:
+        stuck = _machine(F.lit(_REFUSED), F.lit(0))
+        outcome = F.coalesce(F.try_element_at(block.outcomes, machine.state), stuck)
+        return _machine(outcome.state, machine.accepted + outcome.accepted)
+
+    in_order = F.array_sort(F.collect_list("summary"), lambda a, b: _compared(a.block, b.block))
+    start = _machine(F.lit(template.first_state), F.lit(0).cast("long"))
+    accepted = F.aggregate(in_order, start, follow).accepted
+    chains = blocks.groupBy("conv_id").agg(in_order.alias("blocks"), accepted.alias("accepted"))
+    earlier = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("turns")
+    listed = chains.select("conv_id", "accepted", F.inline("blocks"))
+    return listed.select("conv_id", "block", "accepted", earlier.alias("earlier"))
+
+
+def _compared(one: Column, other: Column) -> Column:
+    return (one > other).cast("int") - (one < other).cast("int")
+
+
 def _segments(turn: Column, template: ChatTemplate) -> Column:
     role_end, is_learned = F.lit(template.role_end), turn.role.isin(*template.loss_roles)
     escaped_end = F.lit(template.escape + template.role_end)
@@ -145,7 +221,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
+def _run_machine(roles: Column, template: ChatTemplate, start: str) -> Column:
     """The last ``state``, and the number of turns ``accepted`` before any was refused."""
 
     def step(machine: Column, role: Column) -> Column:
@@ -155,8 +231,10 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
             for speaker, target in targets.items()
         ]
         state = F.coalesce(*moves, F.lit(_REFUSED))
-        accepted = machine.accepted + (state != _REFUSED).cast("int")
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
+        return _machine(state, machine.accepted + (state != _REFUSED).cast("int"))
+
+    return F.aggregate(roles, _machine(F.lit(start), F.lit(0)), step)
+
 
-    start = F.lit(next(iter(template.transitions)))
-    return F.aggregate(roles, F.struct(start.alias("state"), F.lit(0).alias("accepted")), step)
+def _machine(state: Column, accepted: Column) -> Column:
+    return F.struct(state.alias("state"), accepted.alias("accepted"))

@@ -6,9 +6,11 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from flapboard.llm.chat import ChatTemplate, format_conversations
+from flapboard.llm.chat import ChatTemplate, format_conversations, format_turns
 from flapboard.llm.queries import conversation_digests
+from flapboard.session import unless_set
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -79,6 +81,38 @@ def test_long_texts_and_conversations_need_no_python(table):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
 
 
+@pytest.mark.parametrize("block_turns", [1, 3])
+def test_turn_by_turn_the_segments_and_refusals_are_those_of_the_whole(table, block_turns):
+    orders = enumerate(product(ROLES.values(), repeat=5))
+    turns = [(n, at - 2, who, f"\\{at}") for n, order in orders for at, who in enumerate(order)]
+    turns += [(-1, None, "user", "last"), (-1, 0, "user", None), (-1, 9, "assistant", "b")]
+    turns += [(-1, None, "user", "last"), (-1, 0, "system", ""), (-2, None, None, None)]
+    turns = table(turns, TURNS).selectExpr("*", "1 AS block", "1 AS place", "1 AS accepted")
+    expected = [
+        (row.conv_id, at, row.segments[4 * at : 4 * at + 4], row.is_valid or at < row.first_invalid)
+        for row in format_conversations(turns).collect()
+        for at in range(len(row.segments) // 4)
+    ]
+    assert sorted(format_turns(turns, block_turns=block_turns).collect()) == sorted(expected)
+
+
+def test_turns_without_a_conversation_stand_alone(table):
+    strays = format_turns(table([(None, 5, "user", "a"), (None, 6, "assistant", "b")], TURNS))
+    assert sorted(strays.select("place", "is_valid").collect()) == [(0, False), (0, True)]
+    assert format_turns(table([], TURNS)).collect() == []
+
+
+def test_one_huge_conversation_is_spread_over_tasks(spark):
+    role = "IF(id % 2 = 0 OR id = 150001, 'user', 'assistant') AS role"
+    turns = spark.range(200_000).selectExpr("7L AS conv_id", "id AS turn", role, "'ok' AS text")
+    tasks = format_turns(turns, block_turns=500).groupBy(F.spark_partition_id())
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        figures = tasks.agg(F.count("*"), F.count_if("is_valid"), F.sum("place")).collect()
+    _, sizes, valid, places = zip(*figures, strict=True)
+    assert max(sizes) < 50_000
+    assert (sum(sizes), sum(valid), sum(places)) == (200_000, 150_001, sum(range(200_000)))
+
+
 @pytest.mark.parametrize("settings", [{"escape": "|"}, {"turn_end": "#"}, {"role_end": ": "}])
 def test_a_template_that_could_not_be_read_back_is_refused(settings):
     with pytest.raises(ValueError):
