@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from flapboard.concurrency import run_together
 from flapboard.operators import pages
 from flapboard.operators.derived import with_derived_columns
+from flapboard.operators.tallies import tally
 from flapboard.plans.departures import departures_wide
 from flapboard.plans.operations import ingestion_health
 from flapboard.plans.pages import delay_evolution_by_bucket
 from flapboard.plans.quality import data_quality_summary
 from flapboard.sources.publishing import Publication
 from flapboard.sources.schemas import Table
+from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Folder, Source, open_tables
 
 # Each reportable departure's first and latest delay, with all that the pages group by.
@@ -25,6 +27,17 @@ DELAY_READINGS = Table(
     observation_count int, is_canceled boolean, is_extra boolean""",
 )
 
+# All that the pages made of tallies group by, so that one pass over the readings serves the four.
+_TALLY_KEYS = (
+    "station_name",
+    "platform_label",
+    "vehicle_type",
+    "destination_name",
+    "is_international",
+    "day_type",
+    "peak_window",
+)
+
 # For each page, SQL for the departures of a row, leaving out the rows that count them again.
 DEPARTURES_ON_PAGE = {
     "scorecard": "IF(scope = 'network', departures, 0)",
@@ -51,14 +64,15 @@ def refresh_report_pages(
     publication.stage(DELAY_READINGS, departures_wide(spark, tables))
     readings = spark.read.parquet(publication.staged_path(DELAY_READINGS.name))
     departures = with_derived_columns(readings)
+    tallies = checkpointed(tally(departures, *_TALLY_KEYS))
     reports = {
         "scorecard": partial(pages.scorecard_page, departures),
         "rush_hour": partial(pages.rush_hour_page, departures),
-        "train_class": partial(pages.train_class_page, departures),
-        "platforms": partial(pages.platforms_page, departures),
-        "hubs": partial(pages.hubs_page, departures),
+        "train_class": partial(pages.train_class_page, tallies),
+        "platforms": partial(pages.platforms_page, tallies),
+        "hubs": partial(pages.hubs_page, tallies),
         "delay_evolution": partial(delay_evolution_by_bucket, spark, tables),
-        "destinations": partial(pages.destinations_page, departures),
+        "destinations": partial(pages.destinations_page, tallies),
         "quality": partial(data_quality_summary, spark, tables),
         "freshness": partial(ingestion_health, spark, tables),
     }

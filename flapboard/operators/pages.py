@@ -1,4 +1,8 @@
-"""The shared measures under each report page's groupings, from departures joined to their names."""
+"""The shared measures under each report page's groupings.
+
+Pages that count days take departures joined to their names. The others only add up, so they take
+tallies of any grain that has their keys.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +45,20 @@ def rush_hour_page(departures: DataFrame) -> DataFrame:
     )
 
 
-def train_class_page(departures: DataFrame) -> DataFrame:
+def train_class_page(tallies: DataFrame) -> DataFrame:
     """Total, share and mean of the delay for each class label and day type."""
     keys = ("vehicle_type", "day_type")
-    cells = checkpointed(tally(departures, *keys))
+    cells = checkpointed(roll_up(tallies, *keys))
     classes = roll_up(also_as_all(cells, "day_type"), *keys)
     names = ("departures", "delay_minutes", "share_of_delay", "mean_delay_min", "on_time_2min")
     return _with_network_delay(classes, cells).select(*keys, *measures(*names))
 
 
-def platforms_page(departures: DataFrame) -> DataFrame:
+def platforms_page(tallies: DataFrame) -> DataFrame:
     """Load, delay and the share of international trains for each platform."""
     keys = ("station_name", "platform_label")
-    return tally(departures, *keys, international_departures="count_if(is_international)").select(
+    international = "sum(IF(is_international, departures, 0))"
+    return roll_up(tallies, *keys, international_departures=international).select(
         *keys,
         "departures",
         "international_departures",
@@ -62,10 +67,10 @@ def platforms_page(departures: DataFrame) -> DataFrame:
     )
 
 
-def hubs_page(departures: DataFrame) -> DataFrame:
+def hubs_page(tallies: DataFrame) -> DataFrame:
     """Six measures for each station name, day type and peak window."""
     keys = ("station_name", "day_type", "peak_window")
-    cells = checkpointed(tally(departures, *keys))
+    cells = checkpointed(roll_up(tallies, *keys))
     slices = roll_up(also_as_all(also_as_all(cells, "day_type"), "peak_window"), *keys)
     return _with_network_delay(slices, cells).select(
         *keys,
@@ -74,9 +79,9 @@ def hubs_page(departures: DataFrame) -> DataFrame:
     )
 
 
-def destinations_page(departures: DataFrame) -> DataFrame:
+def destinations_page(tallies: DataFrame) -> DataFrame:
     """Volume, delay and cancellations for each destination name."""
-    return tally(departures, "destination_name").select(
+    return roll_up(tallies, "destination_name").select(
         "destination_name",
         *measures("departures", "mean_delay_min", "on_time_2min", "cancelled_share"),
     )

@@ -52,6 +52,20 @@ def reportable_departures(tables: Tables, stations: str | list[str] | None = Non
     return with_station(classified_departures(at_stations(tables, stations)), tables["stations"])
 
 
+def reportable_tallies(
+    tables: Tables, *keys: str, stations: str | list[str] | None = None
+) -> DataFrame:
+    """The reportable departures tallied by station, train and ``keys``, with their attributes.
+
+    A train calls day after day, so what meets the dimensions grows with the timetable and not with
+    the history.
+    """
+    departures = all_departures(at_stations(tables, stations))
+    calls = tally(departures, "station_id", "vehicle_id", *keys)
+    classified = with_vehicle(calls, tables["vehicles"], tables["vehicle_types"])
+    return with_station(classified, tables["stations"])
+
+
 def latest_first(departures: DataFrame) -> DataFrame:
     """``departures`` in the order of the live list."""
     return departures.orderBy(F.desc("scheduled_departure_local"), F.desc("record_id"))

@@ -8,7 +8,12 @@ from flapboard.operators import pages
 from flapboard.operators.lookups import with_destination
 from flapboard.operators.measures import MEASURES, evaluate_measures, measures
 from flapboard.operators.tallies import tally
-from flapboard.plans.departures import all_departures, departures_wide, reportable_departures
+from flapboard.plans.departures import (
+    all_departures,
+    departures_wide,
+    reportable_departures,
+    reportable_tallies,
+)
 from flapboard.sources.tables import Source, open_tables
 
 
@@ -39,7 +44,7 @@ def rush_hour_matrix(
 
 def train_class_delay_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each class's delay in total and per train. The two rank the classes very differently."""
-    return pages.train_class_page(reportable_departures(open_tables(spark, source)))
+    return pages.train_class_page(reportable_tallies(open_tables(spark, source), "day_type"))
 
 
 def platform_congestion(
@@ -54,8 +59,9 @@ def platform_congestion(
     ``classes`` keeps only the trains whose class has one of these labels.
     """
     tables = open_tables(spark, source)
-    departures = with_destination(reportable_departures(tables, station), tables["stations"])
-    return pages.platforms_page(departures.where(among("vehicle_type", classes)))
+    calls = reportable_tallies(tables, "platform_label", "destination_station_id", stations=station)
+    of_classes = calls.where(among("vehicle_type", classes))
+    return pages.platforms_page(with_destination(of_classes, tables["stations"]))
 
 
 def hub_comparison_slices(
@@ -65,8 +71,8 @@ def hub_comparison_slices(
 
     The share of delay stays a share of the whole network's.
     """
-    slices = pages.hubs_page(reportable_departures(open_tables(spark, source)))
-    return slices.where(among("station_name", names))
+    calls = reportable_tallies(open_tables(spark, source), "day_type", "peak_window")
+    return pages.hubs_page(calls).where(among("station_name", names))
 
 
 def delay_evolution_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,4 +88,6 @@ def delay_evolution_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
 
 def destination_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, delay and cancellations per destination name; unknown ones share a null name."""
-    return pages.destinations_page(departures_wide(spark, source))
+    tables = open_tables(spark, source)
+    calls = reportable_tallies(tables, "destination_station_id")
+    return pages.destinations_page(with_destination(calls, tables["stations"]))

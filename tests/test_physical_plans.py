@@ -6,7 +6,7 @@ import pytest
 
 from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.operators import boards
-from flapboard.plans import coverage, departures, hours, platforms, quality
+from flapboard.plans import coverage, departures, hours, pages, platforms, quality
 from flapboard.session import unless_set
 from flapboard.sources.tables import open_tables
 from tests.reports import REPORTS
@@ -111,6 +111,24 @@ def test_departures_are_tallied_before_they_are_shuffled(spark, sample, plan_of)
     assert "SortAggregate" not in tree
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        pages.train_class_delay_share,
+        pages.platform_congestion,
+        pages.hub_comparison_slices,
+        pages.destination_performance,
+    ],
+)
+def test_a_page_tallies_departures_before_they_meet_a_dimension(spark, sample, plan_of, report):
+    nodes = plan_of(report(spark, sample)).partition("/departure_records.parquet]")[2]
+    assert re.findall(r"\(\d+\) (Exchange|\w+Aggregate|\w+Join)", nodes)[:3] == [
+        "HashAggregate",
+        "Exchange",
+        "HashAggregate",
+    ]
+
+
 def test_a_list_of_the_latest_needs_no_global_sort(spark, sample, plan_of):
     plan = plan_of(coverage.silent_cancellation_candidates(spark, sample))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
