@@ -6,7 +6,7 @@ the tables' candidates are merged into one ranking.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,7 @@ def nearest_neighbours(
     k: int = 5,
     *,
     tables: int = 6,
+    tables_at_once: int = 2,
     recall: float = 0.97,
     fit_queries: int = 200,
     vec_id: str = "vec_id",
@@ -43,21 +44,31 @@ def nearest_neighbours(
     The score is the exact cosine in double precision. Ties go to the smaller id, and a row is no
     neighbour of the query with its id. Bucket width, functions and probes are fitted so that
     ``recall`` is reached against brute force on at most ``fit_queries`` queries, chosen by hash.
-    A query whose buckets hold fewer than ``k`` rows is compared with all rows.
+    A query whose buckets hold fewer than ``k`` rows is compared with all rows. Each table shuffles
+    every vector once, so ``tables_at_once`` bounds the disk in use; it does not affect the result.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero or hold a null or
     non-finite component. Shorter vectors end in zeros. A repeated id counts once, with its least
     vector. Other columns are ignored, and an empty table gives no rows.
     """
+    if min(k, tables, tables_at_once) < 1:
+        raise ValueError("k, tables and tables_at_once must be at least 1")
     rows, queries, dimensions = _prepared(rows, queries, k, vec_id, vector)
     hashes = _fitted(rows, queries, dimensions, k, tables, recall, fit_queries)
     if hashes is None:
         return _compare_all(rows, queries, dimensions, k)
-    homes = _bucketed(rows, hashes.buckets, dimensions)
-    probes = _bucketed(queries, hashes.probe_sequences, dimensions)
-    homes, probes = in_tiles(homes, probes, _TILE_SIDE)
-    found = _compare(homes.join(rows, "id"), probes.join(queries, "id"), dimensions, k)
-    found = written(found, "neighbours")
+    homes = _bucketed(rows, hashes.buckets, dimensions, tables)
+    probes = _bucketed(queries, hashes.probe_sequences, dimensions, tables)
+
+    def search(first_table: int) -> DataFrame:
+        is_due = F.col("table").between(first_table, first_table + tables_at_once - 1)
+        due = (side.where(is_due).drop("table") for side in (homes, probes))
+        stored, asking = in_tiles(*due, _TILE_SIDE)
+        nearest = _compare(stored.join(rows, "id"), asking.join(queries, "id"), dimensions, k)
+        return written(nearest, "candidates")
+
+    candidates = reduce(DataFrame.union, map(search, range(0, tables, tables_at_once)))
+    found = written(_ranked(candidates, k), "neighbours")
 
     served = found.where(F.col("rank") == k).select("query_id")
     short = written(queries.join(served.toDF("id"), "id", "left_anti"), "queries")
@@ -125,15 +136,18 @@ def _fitted(
 
 
 def _bucketed(
-    rows: DataFrame, locate: Callable[[np.ndarray], np.ndarray], dimensions: int
+    rows: DataFrame, locate: Callable[[np.ndarray], np.ndarray], dimensions: int, tables: int
 ) -> DataFrame:
+    """Each row's ``id`` with every ``bucket`` that it goes to, and that bucket's ``table``."""
+
     def find_buckets(vectors: pa.Array) -> Columns:
         keys = locate(_units(vectors, dimensions))
         return [Ragged(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size).to_lists()]
 
     located = annotate(rows, F.col("vector"), find_buckets, "buckets array<long>")
     located = written(located.select("id", "buckets"), "buckets")
-    return located.select("id", F.explode("buckets").alias("bucket"))
+    listed = located.selectExpr("id", "size(buckets) AS n", "posexplode(buckets) AS (at, bucket)")
+    return listed.selectExpr("id", "bucket", f"at * {tables} DIV n AS table")
 
 
 def _compare_all(rows: DataFrame, queries: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -146,7 +160,11 @@ def _compare(rows: DataFrame, queries: DataFrame, dimensions: int, k: int) -> Da
     asking = queries.select("tile", "id", "vector", F.lit(True).alias("is_query"))
     rerank = partial(_rerank, dimensions=dimensions, k=k)
     schema = "query_id long, vec_id long, score double"
-    candidates = map_groups(stored.union(asking), "tile", rerank, schema, _BATCH_BYTES)
+    return _ranked(map_groups(stored.union(asking), "tile", rerank, schema, _BATCH_BYTES), k)
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best candidates, however often each was found."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = candidates.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()

@@ -57,6 +57,15 @@ def test_crowded_buckets_and_copies_are_searched_whole(table, monkeypatch):
     assert measured_recall(nearest_neighbours(rows, queries, fit_queries=30), exact) >= 0.9
 
 
+def test_searching_the_tables_in_turn_changes_nothing(table):
+    rows = table(enumerate(np.random.default_rng(0).standard_normal((600, 16)).tolist()), VECTORS)
+    in_turn, together = (
+        nearest_neighbours(rows, rows, tables=3, tables_at_once=count, recall=0.6, fit_queries=20)
+        for count in (2, 3)
+    )
+    assert sorted(in_turn.collect()) == sorted(together.collect())
+
+
 def test_a_query_with_empty_buckets_is_compared_with_all_rows(table, monkeypatch):
     monkeypatch.setattr(neighbours, "fit_hashes", lambda *_: StableHashes.draw(16, 1, 30, 0.01))
     vectors = np.random.default_rng(0).standard_normal((40, 16))
