@@ -50,7 +50,7 @@ def standalone_spans(text):
         "hex": ("[0-9a-f]+", 0, 24),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in kinds.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -83,6 +83,16 @@ def test_standalone_spans_follow_their_patterns_in_any_mix(spark, table, sample_
         assert set(expected) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_key_on(spark, table, tmp_path):
+    texts = [f"é token = '{HEX}'", f"{HEX}api_key=hunter2", "token=short"]
+    table(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:47", ""]
+    result = sorted(secret_spans(spark, tmp_path).collect())
+    assert [(row.spans, row.base_sha256) for row in result] == [
+        (spans, sha256(spans.encode()).hexdigest()) for spans in expected
+    ]
+
+
 def test_overlapping_findings_share_a_mask_and_nothing_is_found_again(table):
     docs = table([(1, f"a token={HEX}. b {ACCESS}"), (2, f"{HEX} user=bob " * 20_000)])
     masked = redact_secrets(docs, mask="#")
