@@ -18,6 +18,7 @@ from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS, STAGED_D
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Folder, Source, Tables, open_tables, with_day
 from flapboard.sources.warehouse import open_warehouse
+from flapboard.sources.writing import as_declared, gathered_by_day
 
 REJECTED_SIGHTINGS = Table(
     "rejected_sightings",
@@ -86,15 +87,24 @@ def merged_records(tables: Tables, sightings: DataFrame, days: Collection[str])
     return checkpointed(folded.withColumn("baseline", F.expr(f"IF({WAS_CHANGED}, NULL, baseline)")))
 
 
-def storing(tables: Tables, records: DataFrame, days: Collection[str] | None = None) -> Change:
-    """Number the new ones of merged ``records``, and rewrite ``days`` or else the changed days."""
+def storing(
+    tables: Tables,
+    records: DataFrame,
+    others: DataFrame | None = None,
+    changed: DataFrame | None = None,
+) -> Change:
+    """Number the new ones of merged ``records``, and rewrite the days of the ``changed`` ones.
+
+    The ``others`` of those days, which took no part in the merge, are copied without a shuffle.
+    """
     table = RECORDS_WITH_BASELINE
+    changed = records.where(WAS_CHANGED) if changed is None else changed
     highest_id, days = run_together(
-        tables.spark,
-        [
-            lambda: tables.highest_id(table),
-            lambda: days_of(records.where(WAS_CHANGED), table.day_column) if days is None else days,
-        ],
+        tables.spark, [lambda: tables.highest_id(table), lambda: days_of(changed, table.day_column)]
     )
-    rewritten = records.where(falls_on(table.day_column, days))
-    return Replace(table, with_new_ids(rewritten, table.id_column, table.key, highest_id), days)
+    is_rewritten = falls_on(table.day_column, days)
+    numbered = with_new_ids(records.where(is_rewritten), table.id_column, table.key, highest_id)
+    rows = gathered_by_day(as_declared(numbered, table), table)
+    if others is not None:
+        rows = rows.unionByName(others.where(is_rewritten))
+    return Replace(table, rows, days, is_arranged=True)

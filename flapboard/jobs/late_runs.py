@@ -1,8 +1,8 @@
 """Merge sightings that arrive in any order and in any portions, as they do in a stream.
 
-Every sighting goes into a journal, and the days that a portion touches are folded again from the
-records' baselines. So a late run takes its place in run order, a repeated row counts once, and a
-run whose implausible delay comes last is taken out again.
+Every sighting goes into a journal, and the station hours that a portion touches are folded again
+from the records' baselines. So a late run takes its place in run order, a repeated row counts once,
+and a run whose implausible delay comes last is taken out again.
 """
 
 from typing import NamedTuple
@@ -14,7 +14,14 @@ from flapboard.concurrency import run_together
 from flapboard.functions.frames import days_of, within_range_of
 from flapboard.jobs.backlog import storing
 from flapboard.operators.derived import is_plausible_delay
-from flapboard.operators.merge import RECORDS_WITH_BASELINE, refold_sightings
+from flapboard.operators.merge import KEY, RECORDS_WITH_BASELINE, refold_sightings
+from flapboard.operators.touched import (
+    hour_filter,
+    touched,
+    untouched,
+    with_hour_marks,
+    with_touched,
+)
 from flapboard.sources.changes import Change, Insert
 from flapboard.sources.journal import Journal
 from flapboard.sources.schemas import STAGED_DEPARTURES, Table
@@ -35,7 +42,7 @@ RECEIVED_RUNS = Table(
 
 
 class Refolded(NamedTuple):
-    """All records of some days, those days' sightings by rejected runs, and what to commit."""
+    """The refolded records, their days' sightings by rejected runs, and what to commit."""
 
     records: DataFrame
     rejected: DataFrame
@@ -43,7 +50,7 @@ class Refolded(NamedTuple):
 
 
 def refolded_records(tables: Tables, sightings: DataFrame) -> Refolded:
-    """Take in a portion of sightings, and work out the days that it affects."""
+    """Take in a portion of sightings, and work out the records that it affects."""
     received = Journal(tables, RECEIVED_SIGHTINGS)
     outline = sightings.select(
         "run_id",
@@ -56,11 +63,19 @@ def refolded_records(tables: Tables, sightings: DataFrame) -> Refolded:
     earlier = tables.read(RECEIVED_RUNS)
     nearby = earlier.where(within_range_of(runs, "run_id"))
     discredited = nearby.join(runs.where("is_rejected"), "run_id", "left_semi")
-    days = {*arrived, *days_of(discredited, "due_on")}
+    discredited_days = days_of(discredited, "due_on")
+    days = {*arrived, *discredited_days}
 
     rejected = counted_keys(earlier.union(runs).where("is_rejected").select("run_id"))
+    withdrawn = received.read(discredited_days).join(rejected, "run_id", "left_semi")
+    hours = checkpointed(hour_filter(with_hour_marks(sightings[KEY].union(withdrawn[KEY]))))
     seen = received.read(days)
-    accepted = seen.join(rejected, "run_id", "left_anti")
-    records = checkpointed(refold_sightings(tables.read(RECORDS_WITH_BASELINE, days), accepted))
-    changes = [Insert(RECEIVED_RUNS, runs), storing(tables, records, days)]
+    accepted = touched(with_touched(seen, hours)).join(rejected, "run_id", "left_anti")
+    stored = with_touched(tables.read(RECORDS_WITH_BASELINE, days), hours)
+    refolded = checkpointed(refold_sightings(touched(stored), accepted))
+    records = refolded.where("NOT is_gone")
+    changes = [
+        Insert(RECEIVED_RUNS, runs),
+        storing(tables, records, untouched(stored), refolded.where("is_altered")),
+    ]
     return Refolded(records, seen.join(rejected, "run_id", "left_semi").distinct(), changes)

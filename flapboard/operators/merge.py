@@ -88,14 +88,20 @@ def refold_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """Like :func:`fold_sightings`, but from the records' baselines and with all sightings since.
 
     So the order of arrival leaves no trace, and neither do sightings that are left out this time.
-    ``first_run_before`` is the run that a record had as its first until now.
+    ``first_run_before`` is the run that a record had as its first until now, and ``is_altered``
+    tells whether it differs from the stored one. A record ``is_gone`` if nothing is left of it.
     """
-    baseline = F.expr(f"nvl(baseline, struct({', '.join(_STATE)}))")
-    rewound = stored.withColumn("baseline", baseline).selectExpr(
-        "record_id", *KEY, "baseline.*", "baseline", "first_seen_run_id AS first_run_before"
+    state = f"struct({', '.join(_STATE)})"
+    rewound = stored.withColumn("baseline", F.expr(f"nvl(baseline, {state})")).selectExpr(
+        "record_id", *KEY, "baseline.*", "baseline", f"{state} AS before"
     )
-    folded = fold_sightings(rewound, sightings).where(f"{WAS_CHANGED} OR NOT is_new")
-    return folded.withColumn("baseline", F.when(F.expr(WAS_CHANGED), F.struct("baseline.*")))
+    refolded = {
+        "baseline": F.when(F.expr(WAS_CHANGED), F.struct("baseline.*")),
+        "first_run_before": F.col("before.first_seen_run_id"),
+        "is_altered": F.expr(f"before IS DISTINCT FROM {state}"),
+        "is_gone": F.expr(f"is_new AND NOT {WAS_CHANGED}"),
+    }
+    return fold_sightings(rewound, sightings).withColumns(refolded).drop("before")
 
 
 def applied_per_run(folded: DataFrame) -> DataFrame:

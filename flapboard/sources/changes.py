@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +16,15 @@ Outcome = tuple[DataFrame, Collection[str] | None]
 
 @dataclass(frozen=True, eq=False)
 class Change(ABC):
-    """New rows for one table."""
+    """New rows for one table.
+
+    Attributes:
+        is_arranged: the outcome is written by the tasks that hold it, and not gathered by day.
+    """
 
     table: Table
     rows: DataFrame
+    is_arranged: bool = field(default=False, kw_only=True)
 
     @abstractmethod
     def outcome(self, tables: Tables) -> Outcome:

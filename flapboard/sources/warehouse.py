@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
+from flapboard.session import unless_set
 from flapboard.sources.changes import Change, Replace
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import STORED_TABLES, Table
@@ -32,7 +33,7 @@ from flapboard.sources.tables import (
     open_tables,
     version_folder,
 )
-from flapboard.sources.writing import as_declared, write_by_day
+from flapboard.sources.writing import LOAD_SETTINGS, as_declared, gathered_by_day, write_by_day
 
 COMMIT_ATTEMPTS = 10
 
@@ -72,8 +73,9 @@ class Warehouse:
             before = self.tables()
             # Names of loads sort in the order of their commits.
             load = f"{before.version + 1:010d}-{uuid.uuid4().hex}"
-            writes = (partial(self._write, before, change, load) for change in plan(before))
-            layouts = {**before.layouts, **dict(run_together(self.spark, writes))}
+            with unless_set(self.spark, LOAD_SETTINGS):
+                writes = (partial(self._write, before, change, load) for change in plan(before))
+                layouts = {**before.layouts, **dict(run_together(self.spark, writes))}
             if layouts == before.layouts:
                 return before
             if self._switch(layouts, before.version + 1):
@@ -116,6 +118,8 @@ class Warehouse:
             rows.write.parquet(folder)
             return table.name, replace(empty, base=folder)
 
+        if not change.is_arranged:
+            rows = gathered_by_day(rows, table)
         layout = empty if days is None else stored
         written = dict.fromkeys(write_by_day(rows, table, folder), load)
         layout = replace(layout, loads={**layout.loads, **dict.fromkeys(days or ()), **written})

@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flapboard.concurrency import run_together
+from flapboard.session import unless_set
 from flapboard.sources.changes import Change
 from flapboard.sources.files import Files
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import scratch_folder
 from flapboard.sources.tables import Folder, Tables
 from flapboard.sources.warehouse import Warehouse
+from flapboard.sources.writing import LOAD_SETTINGS
 
 DEFAULT_WAVES = 3
 
@@ -63,12 +65,22 @@ class Landing:
 
 def in_waves(archive: DataFrame, arrival_column: str, waves: int) -> list[DataFrame]:
     """All rows of ``archive`` in parts of similar size, by time of arrival."""
+    starts = wave_starts(archive, arrival_column, waves)
+    wave = wave_of(arrival_column, starts)
+    return [archive.where(wave == number) for number in range(len(starts) + 1)]
+
+
+def wave_starts(archive: DataFrame, arrival_column: str, waves: int) -> list[str]:
+    """The times at which the second and all later of some waves of similar size begin."""
     fractions = [wave / waves for wave in range(waves)]
-    arrival = F.col(arrival_column)
-    quantiles = F.percentile_approx(arrival, fractions, 100).cast("array<string>")
-    starts = sorted(set(archive.agg(quantiles).first()[0] or []))[1:]
-    wave = sum((arrival >= F.lit(start).cast("timestamp_ntz")).cast("int") for start in starts)
-    return [archive.where(F.lit(number) == wave) for number in range(len(starts) + 1)]
+    quantiles = F.percentile_approx(arrival_column, fractions, 100).cast("array<string>")
+    return sorted(set(archive.agg(quantiles).first()[0] or []))[1:]
+
+
+def wave_of(arrival_column: str, starts: Sequence[str]) -> Column:
+    """The number, from 0, of the wave in which a time of arrival falls."""
+    passed = (F.col(arrival_column) >= F.lit(start).cast("timestamp_ntz") for start in starts)
+    return sum((one.cast("int") for one in passed), F.lit(0))
 
 
 def replay(
@@ -81,7 +93,8 @@ def replay(
     landing = Landing(f"{folder}/landed")
     waiting = [f"{folder}/waiting/{number}" for number in range(len(waves))]
     writes = (partial(wave.write.parquet, path) for wave, path in zip(waves, waiting, strict=True))
-    run_together(store.spark, writes)
+    with unless_set(store.spark, LOAD_SETTINGS):
+        run_together(store.spark, writes)
     for number, path in enumerate(waiting):
         Files(store.spark, folder).rename(path, f"{landing.folder}/{number}")
         start(landing, store).awaitTermination()

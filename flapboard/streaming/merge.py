@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flapboard.functions.frames import aggregate
 from flapboard.jobs.backlog import REJECTED_SIGHTINGS
 from flapboard.jobs.late_runs import refolded_records
 from flapboard.operators.merge import RECORDS_WITH_BASELINE
 from flapboard.sources.changes import Change, Insert
 from flapboard.sources.schemas import STAGED_DEPARTURES
-from flapboard.sources.scratch import checkpointed
+from flapboard.sources.scratch import checkpointed, counted_keys
 from flapboard.sources.tables import Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse, open_warehouse
-from flapboard.streaming.landing import DEFAULT_WAVES, Landing, in_waves, replay
+from flapboard.streaming.landing import DEFAULT_WAVES, Landing, replay, wave_of, wave_starts
 
 
 def start_sighting_merge(landing: Landing, store: Warehouse) -> StreamingQuery:
@@ -31,9 +32,18 @@ def streamed_records(tables: Tables) -> DataFrame:
 
 
 def whole_runs_in_waves(staged: DataFrame, waves: int) -> list[DataFrame]:
-    """Sightings in parts by time of arrival, with no run spread over two of them."""
-    runs = checkpointed(staged.groupBy("run_id").agg(F.min("landed_utc").alias("landed_utc")))
-    return [staged.join(part, "run_id", "semi") for part in in_waves(runs, "landed_utc", waves)]
+    """Sightings in parts by time of arrival, with no run spread over two of them.
+
+    A row's own time tells its wave. Only the runs that land across a boundary are looked up.
+    """
+    arrival = {"began": "min(landed_utc)", "ended": "max(landed_utc)"}
+    runs = checkpointed(aggregate(staged, "run_id", **arrival))
+    starts = wave_starts(runs, "began", waves)
+    opening = wave_of("began", starts)
+    spread = runs.where(opening != wave_of("ended", starts)).select("run_id", opening.alias("wave"))
+    placed = staged.join(counted_keys(spread), "run_id", "left")
+    wave = F.coalesce("wave", wave_of("landed_utc", starts))
+    return [placed.where(wave == number).drop("wave") for number in range(len(starts) + 1)]
 
 
 def stream_merge_sightings(

@@ -9,6 +9,7 @@ from flapboard.operators import boards
 from flapboard.plans import coverage, departures, hours, pages, platforms, quality
 from flapboard.session import unless_set
 from flapboard.sources.tables import open_tables
+from flapboard.streaming.merge import whole_runs_in_waves
 from tests.reports import REPORTS
 
 _LARGE_AND_VERBOSE = {
@@ -48,6 +49,12 @@ def pushed_filters(plan, table):
     return ["".join(re.findall("PushedFilters: (.*)", scan)) for scan in scans]
 
 
+def shuffles_of(plan, column):
+    """The shuffles that carry a column."""
+    shuffles = [node for node in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", node)]
+    return [node for node in shuffles if f"{column}#" in node]
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_cross_join_unchecked_broadcast_or_python(spark, sample, plan_of, monkeypatch, report):
     monkeypatch.setattr("flapboard.functions.frames.MAX_BROADCAST_KEYS", -1)
@@ -132,3 +139,8 @@ def test_a_page_tallies_departures_before_they_meet_a_dimension(spark, sample, p
 def test_a_list_of_the_latest_needs_no_global_sort(spark, sample, plan_of):
     plan = plan_of(coverage.silent_cancellation_candidates(spark, sample))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_sightings_are_cut_into_waves_without_a_shuffle(spark, sample, plan_of):
+    plan = plan_of(*whole_runs_in_waves(open_tables(spark, sample)["staged_departures"], 3))
+    assert shuffles_of(plan, "run_id") and not shuffles_of(plan, "vehicle_id")
