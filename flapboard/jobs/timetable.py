@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flapboard.functions.clock import falls_on, moment, utc_now
 from flapboard.functions.frames import days_of
-from flapboard.operators.identifiers import with_new_ids
+from flapboard.operators.identifiers import lane_of, with_new_ids
 from flapboard.operators.timetable import (
     dated_hub_calls,
     distinct_departures,
@@ -89,16 +89,19 @@ def _plan(
 
     calls = locate_calls(landed["timetable_calls"], tables["stations"])
     services = running_services(service_dates.where(falls_on("service_date", dates)))
-    planned = distinct_departures(dated_hub_calls(calls, services)).withColumns(
+    table = SCHEDULED_DEPARTURES
+    # One shuffle serves to drop the repeats, to number what is left and to spread the write.
+    dated = dated_hub_calls(calls, services).withColumn("lane", lane_of(table.key))
+    planned = distinct_departures(dated.repartition("lane"), "lane").withColumns(
         {
             "schedule_id": F.lit(None).cast("bigint"),
             "feed_version": F.lit(feed_version),
             "loaded_utc": moment(utc_now()),
         }
     )
-    table = SCHEDULED_DEPARTURES
-    numbered = with_new_ids(planned, table.id_column, table.key, tables.highest_id(table))
+    highest_id = tables.highest_id(table)
+    numbered = with_new_ids(planned, table.id_column, table.key, highest_id, F.col("lane"))
     return (
-        Replace(table, numbered.select(*table.columns), dates),
+        Replace(table, numbered.select(*table.columns), dates, is_arranged=True),
         Replace(TIMETABLE_SKIPS, skipped_calls(calls, services)),
     )

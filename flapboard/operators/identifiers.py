@@ -2,19 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LANES = 1 << 16
 
 
-def with_new_ids(rows: DataFrame, column: str, key: Sequence[str], above: int) -> DataFrame:
+def lane_of(key: Sequence[str]) -> Column:
+    """The lane in which a row with this ``key`` is numbered."""
+    return F.pmod(F.xxhash64(*key), F.lit(_LANES))
+
+
+def with_new_ids(
+    rows: DataFrame, column: str, key: Sequence[str], above: int, lane: Column | None = None
+) -> DataFrame:
     """Fill the nulls of ``column`` with distinct numbers greater than ``above``.
 
     Those rows are hashed into lanes by their unique ``key``, and the lanes take turns along the
     number line. The numbers depend only on the data, so a retried task hands out the same ones.
+    Rows that are already partitioned by a column with their ``lane`` need no further shuffle.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
+    lane = lane_of(key) if lane is None else lane
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
     numbered = rows.where(F.isnull(column)).withColumn(column, turn * _LANES + lane + (above + 1))
     return rows.where(F.isnotnull(column)).union(numbered)

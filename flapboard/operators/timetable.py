@@ -66,9 +66,12 @@ def dated_hub_calls(located_calls: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def distinct_departures(dated_calls: DataFrame) -> DataFrame:
-    """One call per station, time and train number: the latest service date's last."""
-    key = SCHEDULED_DEPARTURES.key
+def distinct_departures(dated_calls: DataFrame, *partitioning: str) -> DataFrame:
+    """One call per station, time and train number: the latest service date's last.
+
+    Calls with a ``partitioning`` by columns that follow from those three are not shuffled again.
+    """
+    key = (*partitioning, *SCHEDULED_DEPARTURES.key)
     precedence = ("service_date", "call_id")
     others = [name for name in dated_calls.columns if name not in key + precedence]
     latest = dated_calls.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("call"))

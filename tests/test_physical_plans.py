@@ -5,6 +5,7 @@ import re
 import pytest
 
 from flapboard.jobs.backlog import merge_staged_departures
+from flapboard.jobs.timetable import load_timetable_baseline
 from flapboard.operators import boards
 from flapboard.plans import coverage, departures, hours, pages, platforms, quality
 from flapboard.session import unless_set
@@ -144,3 +145,8 @@ def test_a_list_of_the_latest_needs_no_global_sort(spark, sample, plan_of):
 def test_sightings_are_cut_into_waves_without_a_shuffle(spark, sample, plan_of):
     plan = plan_of(*whole_runs_in_waves(open_tables(spark, sample)["staged_departures"], 3))
     assert shuffles_of(plan, "run_id") and not shuffles_of(plan, "vehicle_id")
+
+
+def test_the_expanded_timetable_is_shuffled_once(spark, sample, plan_of):
+    load_timetable_baseline(spark, sample)
+    assert len(shuffles_of(plan_of(), "scheduled_departure_local")) == 1
