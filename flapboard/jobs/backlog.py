@@ -50,7 +50,8 @@ def merge_staged_departures(
 
     def plan(tables: Tables) -> Iterator[Change]:
         yield Insert(REJECTED_SIGHTINGS, backlog.rejected)
-        yield storing(tables, merged_records(tables, backlog.accepted, backlog.days))
+        stored = tables.read(RECORDS_WITH_BASELINE, backlog.days)
+        yield storing(tables, merged_records(stored, backlog.accepted))
 
     return open_warehouse(spark, source, warehouse).commit(plan).read(DEPARTURE_RECORDS)
 
@@ -81,9 +82,9 @@ def sorted_backlog(staged: DataFrame) -> Backlog:
     return Backlog(staged.join(rejected, "run_id", "left_anti"), set_aside, days)
 
 
-def merged_records(tables: Tables, sightings: DataFrame, days: Collection[str]) -> DataFrame:
-    """All records of the ``days`` of some sightings, with those folded in."""
-    folded = fold_sightings(tables.read(RECORDS_WITH_BASELINE, days), sightings)
+def merged_records(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The ``stored`` records that some sightings may concern, with those folded in."""
+    folded = fold_sightings(stored, sightings)
     return checkpointed(folded.withColumn("baseline", F.expr(f"IF({WAS_CHANGED}, NULL, baseline)")))
 
 

@@ -8,7 +8,7 @@ from flapboard.functions.clock import falls_on
 from flapboard.functions.frames import aggregate, days_of
 from flapboard.jobs.backlog import REJECTED_SIGHTINGS, merged_records, sorted_backlog, storing
 from flapboard.operators.derived import with_derived_columns
-from flapboard.operators.merge import WAS_CHANGED
+from flapboard.operators.merge import RECORDS_WITH_BASELINE, WAS_CHANGED
 from flapboard.operators.tallies import pct_on_time, tally
 from flapboard.sources.changes import Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
@@ -53,8 +53,8 @@ def refresh_daily_punctuality(
         return []
 
     def merge(tables: Tables) -> list[Change]:
-        records = merged_records(tables, backlog.accepted, backlog.days)
-        stored = tables.read(DEPARTURE_RECORDS, backlog.days)
+        stored = tables.read(RECORDS_WITH_BASELINE, backlog.days)
+        records = merged_records(stored, backlog.accepted)
         return [
             Insert(REJECTED_SIGHTINGS, backlog.rejected),
             storing(tables, records),

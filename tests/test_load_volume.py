@@ -6,6 +6,7 @@ from threading import Barrier
 import pytest
 
 from flapboard.concurrency import run_together
+from flapboard.jobs.ingest import ingest_board_polls
 from flapboard.operators.merge import fold_sightings
 from flapboard.session import unless_set
 from flapboard.sources.schemas import STAGED_DEPARTURES
@@ -72,3 +73,14 @@ def test_loads_that_overlap_share_their_settings_and_leave_none_behind(spark):
 
     assert run_together(spark, [load, load]) == ["3m", "3m"]
     assert spark.conf.get(name, None) is None
+
+
+def test_an_ingest_folds_only_the_hours_on_its_boards(spark, tmp_path, folds):
+    source = rows.write_tables(
+        tmp_path,
+        departure_records=[rows.record(1), *ELSEWHERE],
+        board_polls=[rows.poll(2, rows.board([rows.entry()]))],
+    )
+    counts = ingest_board_polls(spark, source).select("record_id", "observation_count")
+    assert sorted(counts.collect()) == [(n, 2 if n == 1 else 1) for n in range(1, 200)]
+    assert folds == [(1, 1)]
