@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flapboard.concurrency import run_together
 from flapboard.operators.boards import parse_polls, platform_offers, station_offers, vehicle_offers
 from flapboard.operators.dimensions import discovered_types, merge_offers, with_stream_notes
 from flapboard.sources.changes import Change, Outcome
@@ -15,6 +16,7 @@ from flapboard.sources.schemas import (
     VEHICLE_TYPES,
     Table,
 )
+from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Folder, Source, Tables, open_tables
 from flapboard.sources.warehouse import Warehouse, open_warehouse
 
@@ -37,6 +39,19 @@ class _Merged(Change):
         return self.rows, () if self.offers.isEmpty() else None
 
 
+def condensed_offers(parsed: DataFrame) -> dict[Table, DataFrame]:
+    """The offers to all four dimensions, with each description of a station or train typed once."""
+    stations, vehicles = run_together(
+        parsed.sparkSession,
+        [
+            lambda: checkpointed(station_offers(parsed, condensed=True)),
+            lambda: checkpointed(vehicle_offers(parsed, condensed=True)),
+        ],
+    )
+    platforms = platform_offers(parsed)
+    return {STATIONS: stations, VEHICLE_TYPES: vehicles, VEHICLES: vehicles, PLATFORMS: platforms}
+
+
 def merging(
     tables: Tables, dimension: Table, offers: DataFrame, *, accept_late_runs: bool = False
 ) -> Change:

@@ -7,12 +7,13 @@ import pytest
 
 from flapboard.concurrency import run_together
 from flapboard.jobs.ingest import ingest_board_polls
+from flapboard.operators.dimensions import merge_offers
 from flapboard.operators.merge import fold_sightings
 from flapboard.session import unless_set
-from flapboard.sources.schemas import STAGED_DEPARTURES
+from flapboard.sources.schemas import BOARD_POLLS, STAGED_DEPARTURES
 from flapboard.sources.tables import open_tables
-from flapboard.sources.warehouse import open_warehouse
-from flapboard.streaming import merge
+from flapboard.sources.warehouse import Warehouse, open_warehouse
+from flapboard.streaming import merge, polls
 from flapboard.streaming.landing import Landing
 from tests import rows
 from tests.comparing import assert_matches_statement
@@ -84,3 +85,21 @@ def test_an_ingest_folds_only_the_hours_on_its_boards(spark, tmp_path, folds):
     counts = ingest_board_polls(spark, source).select("record_id", "observation_count")
     assert sorted(counts.collect()) == [(n, 2 if n == 1 else 1) for n in range(1, 200)]
     assert folds == [(1, 1)]
+
+
+def test_boards_that_agree_make_two_offers_in_all(spark, tmp_path, monkeypatch):
+    offered = {}
+
+    def counting(table, stored, offers, **options):
+        offered[table.name] = offers.count()
+        return merge_offers(table, stored, offers, **options)
+
+    monkeypatch.setattr("flapboard.jobs.dimensions.merge_offers", counting)
+    landing, store = Landing(tmp_path / "landing"), Warehouse(spark)
+    landed = [rows.poll(run_id, rows.board([rows.entry()])) for run_id in range(1, 31)]
+    rows.write_rows(landing.folder / "polls.parquet", BOARD_POLLS, landed)
+    polls.start_poll_ingest(landing, store).awaitTermination()
+
+    for name in ("stations", "vehicles"):
+        seen = store.tables()[name].select("first_seen_utc", "last_seen_utc").collect()
+        assert (offered[name], seen) == (2, [(landed[0]["started_utc"], landed[-1]["started_utc"])])
