@@ -5,11 +5,13 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flapboard.functions.frames import days_of, within_range_of
+from flapboard.functions.frames import are_few, days_of, within_range_of
 from flapboard.sources.schemas import Table
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Tables
+from flapboard.sources.writing import gathered_by_day
 
 Outcome = tuple[DataFrame, Collection[str] | None]
 
@@ -68,6 +70,7 @@ class Upsert(Change):
     """
 
     keys: DataFrame | None = None
+    is_arranged: bool = field(default=True, kw_only=True)
 
     def outcome(self, tables: Tables) -> Outcome:
         table, rows, keys = self.table, self.rows, self.keys
@@ -76,4 +79,8 @@ class Upsert(Change):
         key, day = list(table.key), table.day_column
         replaced = tables.read(table).where(within_range_of(keys, key[0])).join(keys, key, "semi")
         days = days_of(replaced.select(day).union(keys.select(day)), day)
-        return tables.read(table, days).join(keys, key, "left_anti").unionByName(rows), days
+        stored, keys = tables.read(table, days), keys.select(key)
+        if [kind for _, kind in keys.dtypes] == ["bigint"] and are_few(keys.count()):
+            kept = stored.join(F.broadcast(keys), key, "left_anti")
+            return kept.unionByName(gathered_by_day(rows, table)), days
+        return gathered_by_day(stored.join(keys, key, "left_anti").unionByName(rows), table), days

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from flapboard.jobs.backlog import merge_staged_departures
+from flapboard.jobs.ingest import ingest_run_log
 from flapboard.jobs.timetable import load_timetable_baseline
 from flapboard.operators import boards
 from flapboard.plans import coverage, departures, hours, pages, platforms, quality
@@ -150,3 +151,8 @@ def test_sightings_are_cut_into_waves_without_a_shuffle(spark, sample, plan_of):
 def test_the_expanded_timetable_is_shuffled_once(spark, sample, plan_of):
     load_timetable_baseline(spark, sample)
     assert len(shuffles_of(plan_of(), "scheduled_departure_local")) == 1
+
+
+def test_stored_log_entries_are_not_shuffled_to_make_way_for_new_ones(spark, sample, plan_of):
+    ingest_run_log(spark, sample)
+    assert not [node for node in shuffles_of(plan_of(), "api_url") if "REBALANCE" not in node]
