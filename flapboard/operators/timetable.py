@@ -23,6 +23,38 @@ def running_services(service_dates: DataFrame) -> DataFrame:
     return service_dates.where("exception_type = 1").select("service_id", "service_date").distinct()
 
 
+def departures_per_call(calls: DataFrame, services: DataFrame) -> DataFrame:
+    """The number of ``departures`` of each ``call_id`` that has any, on all dates of its service.
+
+    Of calls with one stop, time and train number, the latest service date's last one departs. Calls
+    are not expanded to find it: each gets its days as masks of 64 bits, and loses the bits of those
+    that go before it. At one time, the call with fewer ``days_later`` has the later service date.
+    """
+    timed = calls.withColumn("train_number", clean_text("trip_short_name")).selectExpr(
+        "call_id",
+        "service_id",
+        "gtfs_station_id",
+        "train_number",
+        f"pmod(departure_secs, {SECONDS_PER_DAY}) AS time_of_day",
+        f"floor(departure_secs / {SECONDS_PER_DAY}) AS days_later",
+    )
+    pattern = ["service_id", "days_later"]
+    day = "unix_date(service_date) + days_later"
+    masks = aggregate(
+        timed.select(pattern).distinct().join(services, "service_id"),
+        *pattern,
+        F.expr(f"shiftright({day}, 6) AS block"),
+        days=f"bit_or(shiftleft(1L, int(pmod({day}, 64))))",
+    )
+    rivals = Window.partitionBy("gtfs_station_id", "train_number", "time_of_day", "block")
+    in_turn = rivals.orderBy("days_later", F.desc("call_id"))
+    ahead = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    claims = join_summary(timed, masks, pattern, "inner")
+    claims = claims.withColumn("taken", F.bit_or("days").over(ahead))
+    counts = aggregate(claims, "call_id", departures="sum(bit_count(days & ~nvl(taken, 0L)))")
+    return counts.where("departures > 0")
+
+
 def locate_calls(calls: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each call's ``uic_code`` and its hub's ``station_id``, null where it has none."""
     hubs = stations.where("is_hub").groupBy("uic_code").agg(F.min("station_id").alias("station_id"))

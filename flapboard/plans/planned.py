@@ -1,13 +1,11 @@
 """What the timetable plans at all stops and dates, which no polling schedule has biased."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flapboard.functions.frames import aggregate
-from flapboard.functions.text import clean_text
 from flapboard.operators.derived import UNKNOWN_PLATFORM
 from flapboard.operators.ranking import with_count_rank
-from flapboard.operators.timetable import SECONDS_PER_DAY, running_services
+from flapboard.operators.timetable import SECONDS_PER_DAY, departures_per_call, running_services
 from flapboard.sources.scratch import checkpointed
 from flapboard.sources.tables import Source, open_tables
 
@@ -30,15 +28,8 @@ def rank_planned_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     calls = tables["timetable_calls"].where("gtfs_station_id IS NOT NULL")
-    numbered = calls.withColumn("train_number", clean_text("trip_short_name"))
-    departures = aggregate(
-        numbered.join(running_services(tables["service_dates"]), "service_id"),
-        F.expr(f"unix_date(service_date) * {SECONDS_PER_DAY}L + departure_secs"),
-        "gtfs_station_id",
-        "train_number",
-        call_id="max(struct(service_date, call_id)).call_id",
-    )
-    operating = calls.join(aggregate(departures, "call_id", departures="count(*)"), "call_id")
+    departures = departures_per_call(calls, running_services(tables["service_dates"]))
+    operating = calls.join(departures, "call_id")
     cases = ", ".join(f"'{name}', {scope}, {item}" for name, (scope, item) in _RANKINGS.items())
     items = operating.selectExpr(
         f"stack({len(_RANKINGS)}, {cases}) AS (ranking, scope, item)", "departures"

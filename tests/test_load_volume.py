@@ -1,6 +1,7 @@
 """A load works on the departures that it concerns, not on all that share their days."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from random import Random
 from threading import Barrier
 
 import pytest
@@ -9,6 +10,7 @@ from flapboard.concurrency import run_together
 from flapboard.jobs.ingest import ingest_board_polls
 from flapboard.operators.dimensions import merge_offers
 from flapboard.operators.merge import fold_sightings
+from flapboard.plans.planned import rank_planned_traffic
 from flapboard.session import unless_set
 from flapboard.sources.schemas import BOARD_POLLS, STAGED_DEPARTURES
 from flapboard.sources.tables import open_tables
@@ -103,3 +105,22 @@ def test_boards_that_agree_make_two_offers_in_all(spark, tmp_path, monkeypatch):
     for name in ("stations", "vehicles"):
         seen = store.tables()[name].select("first_seen_utc", "last_seen_utc").collect()
         assert (offered[name], seen) == (2, [(landed[0]["started_utc"], landed[-1]["started_utc"])])
+
+
+def test_rival_calls_are_settled_across_midnights_and_a_long_calendar(spark, tmp_path):
+    dice, days = Random(0), [date(1969, 10, 1) + timedelta(number) for number in range(200)]
+    dates = [
+        rows.service_date(day, service_id=one) for one in "abcd" for day in dice.sample(days, 90)
+    ]
+    calls = [
+        rows.call(
+            number,
+            service_id=dice.choice("abcde"),
+            departure_secs=dice.choice([0, 3600]) + 86_400 * dice.randint(0, 2),
+            trip_short_name=dice.choice([None, " ", "7", " 7"]),
+            platform_code=str(number),
+        )
+        for number in range(60)
+    ]
+    source = rows.write_tables(tmp_path, timetable_calls=calls, service_dates=dates)
+    assert_matches_statement(rank_planned_traffic(spark, source), source, "rank_planned_traffic")

@@ -8,7 +8,7 @@ from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.jobs.ingest import ingest_run_log
 from flapboard.jobs.timetable import load_timetable_baseline
 from flapboard.operators import boards
-from flapboard.plans import coverage, departures, hours, pages, platforms, quality
+from flapboard.plans import coverage, departures, hours, pages, planned, platforms, quality
 from flapboard.session import unless_set
 from flapboard.sources.tables import open_tables
 from flapboard.streaming.merge import whole_runs_in_waves
@@ -156,3 +156,8 @@ def test_the_expanded_timetable_is_shuffled_once(spark, sample, plan_of):
 def test_stored_log_entries_are_not_shuffled_to_make_way_for_new_ones(spark, sample, plan_of):
     ingest_run_log(spark, sample)
     assert not [node for node in shuffles_of(plan_of(), "api_url") if "REBALANCE" not in node]
+
+
+def test_planned_traffic_is_ranked_without_a_row_for_each_call_and_date(spark, sample, plan_of):
+    nodes = plan_of(planned.rank_planned_traffic(spark, sample)).split("\n\n")
+    assert not [node for node in nodes if "call_id#" in node and "service_date#" in node]
