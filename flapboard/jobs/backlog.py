@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from flapboard.concurrency import run_together
 from flapboard.functions.clock import falls_on
-from flapboard.functions.frames import broadcast_if_few, count_per_day, days_of
+from flapboard.functions.frames import aggregate, broadcast_if_few, days_of
 from flapboard.operators.derived import is_plausible_delay
 from flapboard.operators.identifiers import with_new_ids
 from flapboard.operators.merge import RECORDS_WITH_BASELINE, WAS_CHANGED, fold_sightings
+from flapboard.operators.touched import (
+    hour_filter,
+    touched,
+    untouched,
+    with_hour_marks,
+    with_touched,
+)
 from flapboard.plans.quality import staged_violations
 from flapboard.sources.changes import Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_KEY, DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
@@ -31,11 +38,16 @@ QUARANTINED_SIGHTINGS = Table("quarantined_sightings")
 
 
 class Backlog(NamedTuple):
-    """The sightings of accepted and of rejected runs, and the days of their departures."""
+    """The sightings of accepted and of rejected runs, and their departures' days and hours."""
 
     accepted: DataFrame
     rejected: DataFrame
     days: Collection[str]
+    hours: DataFrame
+
+    def stored_records(self, tables: Tables) -> DataFrame:
+        """All records of the backlog's days; each tells whether it ``is_touched``."""
+        return with_touched(tables.read(RECORDS_WITH_BASELINE, self.days), self.hours)
 
 
 def merge_staged_departures(
@@ -50,8 +62,8 @@ def merge_staged_departures(
 
     def plan(tables: Tables) -> Iterator[Change]:
         yield Insert(REJECTED_SIGHTINGS, backlog.rejected)
-        stored = tables.read(RECORDS_WITH_BASELINE, backlog.days)
-        yield storing(tables, merged_records(stored, backlog.accepted))
+        stored = checkpointed(backlog.stored_records(tables))
+        yield storing(tables, merged_records(touched(stored), backlog.accepted), untouched(stored))
 
     return open_warehouse(spark, source, warehouse).commit(plan).read(DEPARTURE_RECORDS)
 
@@ -72,14 +84,18 @@ def validate_staged_departures(
 
 
 def sorted_backlog(staged: DataFrame) -> Backlog:
-    """Find the days and the rejected runs of some sightings, in one scan of three columns."""
+    """Find the days, hours and rejected runs of some sightings, in one scan of four columns."""
     rejected_run = F.when(~is_plausible_delay(F.col("delay_seconds")), F.col("run_id"))
-    outline = with_day(staged, DEPARTURE_RECORDS).select("day", rejected_run.alias("run_id"))
+    marked = with_day(with_hour_marks(staged), DEPARTURE_RECORDS)
+    outline = marked.select("day", "word", "bits", rejected_run.alias("run_id"))
     outline = checkpointed(outline.distinct())
-    days = count_per_day(outline, "day")
-    rejected = broadcast_if_few(outline.select("run_id"), sum(days.values()))
+    per_day = aggregate(outline, "day", rejections="count(run_id)").collect()
+    days = sorted(row.day.isoformat() for row in per_day)
+    rejections = sum(row.rejections for row in per_day)
+    rejected = broadcast_if_few(outline.select("run_id").dropna(), rejections)
+    accepted = staged.join(rejected, "run_id", "left_anti")
     set_aside = staged.join(rejected, "run_id", "left_semi").distinct()
-    return Backlog(staged.join(rejected, "run_id", "left_anti"), set_aside, days)
+    return Backlog(accepted, set_aside, days, checkpointed(hour_filter(outline)))
 
 
 def merged_records(stored: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from threading import Barrier
 import pytest
 
 from flapboard.concurrency import run_together
+from flapboard.jobs.backlog import merge_staged_departures
 from flapboard.jobs.ingest import ingest_board_polls
 from flapboard.operators.dimensions import merge_offers
 from flapboard.operators.merge import fold_sightings
@@ -124,3 +125,17 @@ def test_rival_calls_are_settled_across_midnights_and_a_long_calendar(spark, tmp
     ]
     source = rows.write_tables(tmp_path, timetable_calls=calls, service_dates=dates)
     assert_matches_statement(rank_planned_traffic(spark, source), source, "rank_planned_traffic")
+
+
+@pytest.fixture
+def small_backlog(tmp_path):
+    """One sighting, of the first of 199 departures on one day."""
+    stored = [rows.record(1), *ELSEWHERE]
+    staged = [rows.sighting(2, delay_seconds=60)]
+    return rows.write_tables(tmp_path, departure_records=stored, staged_departures=staged)
+
+
+def test_a_backlog_is_folded_only_into_the_hours_that_it_holds(spark, small_backlog, folds):
+    delays = merge_staged_departures(spark, small_backlog).select("record_id", "delay_seconds")
+    assert sorted(delays.collect()) == [(n, 60 if n == 1 else 0) for n in range(1, 200)]
+    assert folds == [(1, 1)]
