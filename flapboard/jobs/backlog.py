@@ -105,10 +105,7 @@ def merged_records(stored: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def storing(
-    tables: Tables,
-    records: DataFrame,
-    others: DataFrame | None = None,
-    changed: DataFrame | None = None,
+    tables: Tables, records: DataFrame, others: DataFrame, changed: DataFrame | None = None
 ) -> Change:
     """Number the new ones of merged ``records``, and rewrite the days of the ``changed`` ones.
 
@@ -121,7 +118,5 @@ def storing(
     )
     is_rewritten = falls_on(table.day_column, days)
     numbered = with_new_ids(records.where(is_rewritten), table.id_column, table.key, highest_id)
-    rows = gathered_by_day(as_declared(numbered, table), table)
-    if others is not None:
-        rows = rows.unionByName(others.where(is_rewritten))
-    return Replace(table, rows, days, is_arranged=True)
+    merged = gathered_by_day(as_declared(numbered, table), table)
+    return Replace(table, merged.unionByName(others.where(is_rewritten)), days, is_arranged=True)

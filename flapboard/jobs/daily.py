@@ -8,8 +8,9 @@ from flapboard.functions.clock import falls_on
 from flapboard.functions.frames import aggregate, days_of
 from flapboard.jobs.backlog import REJECTED_SIGHTINGS, merged_records, sorted_backlog, storing
 from flapboard.operators.derived import with_derived_columns
-from flapboard.operators.merge import RECORDS_WITH_BASELINE, WAS_CHANGED
+from flapboard.operators.merge import WAS_CHANGED
 from flapboard.operators.tallies import pct_on_time, tally
+from flapboard.operators.touched import touched, untouched
 from flapboard.sources.changes import Change, Insert, Replace
 from flapboard.sources.schemas import DEPARTURE_RECORDS, STAGED_DEPARTURES, Table
 from flapboard.sources.tables import Folder, Source, Tables, open_tables
@@ -53,12 +54,12 @@ def refresh_daily_punctuality(
         return []
 
     def merge(tables: Tables) -> list[Change]:
-        stored = tables.read(RECORDS_WITH_BASELINE, backlog.days)
-        records = merged_records(stored, backlog.accepted)
+        stored = backlog.stored_records(tables)
+        records = merged_records(touched(stored), backlog.accepted)
         return [
             Insert(REJECTED_SIGHTINGS, backlog.rejected),
-            storing(tables, records),
-            _after_merge(tables, stored, records.where(WAS_CHANGED)),
+            storing(tables, records, untouched(stored)),
+            _after_merge(tables, touched(stored), records.where(WAS_CHANGED)),
         ]
 
     caught_up = store.commit(catch_up)

@@ -8,6 +8,7 @@ import pytest
 
 from flapboard.concurrency import run_together
 from flapboard.jobs.backlog import merge_staged_departures
+from flapboard.jobs.daily import refresh_daily_punctuality
 from flapboard.jobs.ingest import ingest_board_polls
 from flapboard.operators.dimensions import merge_offers
 from flapboard.operators.merge import fold_sightings
@@ -139,3 +140,9 @@ def test_a_backlog_is_folded_only_into_the_hours_that_it_holds(spark, small_back
     delays = merge_staged_departures(spark, small_backlog).select("record_id", "delay_seconds")
     assert sorted(delays.collect()) == [(n, 60 if n == 1 else 0) for n in range(1, 200)]
     assert folds == [(1, 1)]
+
+
+def test_the_daily_refresh_folds_only_the_hours_of_its_backlog(spark, small_backlog, folds):
+    daily = refresh_daily_punctuality(spark, small_backlog).collect()
+    refreshed = [(row.station_id, row.total_delay_seconds) for row in daily if row.refreshed]
+    assert (len(daily), refreshed, folds) == (199, [("A", 60)], [(1, 1)])
